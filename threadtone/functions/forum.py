@@ -82,7 +82,7 @@ def without_prefix(column: str) -> Column:
 
 def is_top_level(column: str = "parent_id") -> Column:
     """Whether a comment answers its story directly."""
-    return F.coalesce(F.col(column).startswith(STORY_PREFIX), F.lit(False))
+    return F.col(column).startswith(STORY_PREFIX)
 
 
 def answered_id(column: str = "parent_id") -> Column:

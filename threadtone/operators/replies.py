@@ -1,7 +1,5 @@
 """Sentiment along reply chains. All operators take one scored row per comment id."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +12,6 @@ from threadtone.operators.tallies import count_flags, rates, rates_by
 from threadtone.operators.versions import latest_comments
 from threadtone.runtime import materialize_table
 
-# Each pass follows this many pointers, so the distance covered grows fourfold per pass.
 _JUMPS_PER_PASS = 3
 
 
@@ -53,42 +50,41 @@ def tree_summaries(graph: DataFrame) -> DataFrame:
 
 
 def find_roots(graph: DataFrame) -> DataFrame:
-    """The ``root_id`` and ``depth`` of every comment whose parents lead up to the top level.
-
-    This is pointer jumping: every comment points at an ancestor and repeatedly takes over that
-    ancestor's pointer, so the number of passes grows with the logarithm of the greatest depth.
-    Chains with a missing comment drop out of the joins. Depths have no gaps, so once a pass
-    settles nothing, whatever is still open hangs on a cycle.
-    """
-    top = is_top_level()
-    pointers = graph.select(
-        "id",
-        F.when(top, F.col("id")).otherwise(answered_id()).alias("ancestor"),
-        F.when(top, 0).otherwise(1).cast("bigint").alias("distance"),
-        top.alias("settled"),
-    ).dropna(subset=["ancestor"])
-    settled = [pointers.where("settled")]
-    while True:
-        unsettled = pointers.where("NOT settled")
-        known = reduce(DataFrame.union, settled, unsettled)
-        for _ in range(_JUMPS_PER_PASS):
-            unsettled = _jump(unsettled, known)
-        pointers = materialize_table(unsettled)
-        settled.append(pointers.where("settled"))
-        progress = pointers.agg(F.bool_or("settled") & ~F.bool_and("settled")).first()[0]
-        if not progress:
-            break
-    return reduce(DataFrame.union, settled).select(
+    """The ``root_id`` and ``depth`` of every comment whose parents lead up to the top level."""
+    roots = graph.where(is_top_level()).select("id", F.col("id").alias("ancestor"))
+    pointers = graph.select("id", answered_id().alias("ancestor"), F.expr("1L AS distance"))
+    chain_ends = _follow_to_end(pointers.dropna())
+    rooted = skew_safe_join(chain_ends, roots.select("ancestor"), "ancestor", "left_semi")
+    return rooted.unionByName(roots.withColumn("distance", F.lit(0))).select(
         "id", F.col("ancestor").alias("root_id"), F.col("distance").cast("int").alias("depth")
     )
 
 
+def _follow_to_end(pointers: DataFrame) -> DataFrame:
+    """Point every id at its first ancestor that has no pointer; ids that reach a cycle drop out.
+
+    This is pointer jumping. A few jumps finish the short chains, and leave the others with
+    pointers that are four times as long. Those form a smaller problem of the same kind, so the
+    number of passes grows with the logarithm of the depth, and each pass handles fewer rows.
+    Every chain without a cycle has an end, so if a pass finishes nothing, only cycles are left.
+    """
+    jumped = pointers
+    for _ in range(_JUMPS_PER_PASS):
+        jumped = _jump(jumped, pointers)
+    jumped = materialize_table(jumped)
+    finished = jumped.where("at_end").drop("at_end")
+    if not jumped.agg(F.bool_or("at_end") & ~F.bool_and("at_end")).first()[0]:
+        return finished
+    near_the_end = _follow_to_end(jumped.where("NOT at_end").drop("at_end"))
+    return finished.union(_jump(near_the_end, finished).drop("at_end"))
+
+
 def _jump(pointers: DataFrame, known: DataFrame) -> DataFrame:
-    """Move each pointer on to where its ancestor points. A root points at itself."""
-    onward = known.toDF("ancestor", "next_ancestor", "next_distance", "next_settled")
-    return skew_safe_join(pointers, onward, "ancestor").selectExpr(
+    """Move each pointer on to where its ancestor points; ``at_end`` if ``known`` does not say."""
+    onward = known.toDF("ancestor", "next_ancestor", "next_distance")
+    return skew_safe_join(pointers, onward, "ancestor", "left").selectExpr(
         "id",
-        "next_ancestor AS ancestor",
-        "distance + next_distance AS distance",
-        "next_settled AS settled",
+        "coalesce(next_ancestor, ancestor) AS ancestor",
+        "distance + coalesce(next_distance, 0) AS distance",
+        "next_ancestor IS NULL AS at_end",
     )

@@ -11,7 +11,7 @@ from threadtone.sources.archive import Archive
 def join_key_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How many keys are null, repeated, unmatched or hot on each side of the two joins."""
     archive = Archive(spark, folder)
-    return audits.audit_join_keys(archive.comments, archive.submissions, archive.labels)
+    return audits.audit_join_keys(archive.comment_scan, archive.submissions, archive.labels)
 
 
 JOIN_KEY_AUDIT_SQL = """
@@ -44,7 +44,7 @@ GROUP BY r.relation
 def scoring_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """How many comments reach the reports each month, and why the others drop out."""
     archive = Archive(spark, folder)
-    return audits.scoring_funnel(archive.comments, archive.submissions)
+    return audits.scoring_funnel(archive.comment_scan, archive.submissions)
 
 
 SCORING_FUNNEL_SQL = rf"""
@@ -64,7 +64,7 @@ FROM paired GROUP BY ALL
 def label_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """The comments whose hand labels contradict each other."""
     archive = Archive(spark, folder)
-    return audits.label_conflicts(archive.comments, archive.labels)
+    return audits.label_conflicts(archive.comment_scan, archive.labels)
 
 
 LABEL_CONFLICTS_SQL = f"""

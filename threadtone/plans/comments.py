@@ -18,7 +18,7 @@ UNMARKED_SQL = r"NOT contains(body, '&gt;') AND NOT contains(body, '\s')"
 
 def filter_comments(spark: SparkSession, folder: str) -> DataFrame:
     """The comments that are scored: those with a body that neither quotes nor is marked ironic."""
-    return Archive(spark, folder).comments.where(is_unmarked()).select("id", "body")
+    return Archive(spark, folder).comment_scan.where(is_unmarked()).select("id", "body")
 
 
 FILTER_COMMENTS_SQL = f"SELECT id, body FROM forum_comments WHERE {UNMARKED_SQL}"
@@ -27,7 +27,7 @@ FILTER_COMMENTS_SQL = f"SELECT id, body FROM forum_comments WHERE {UNMARKED_SQL}
 def comments_with_stories(spark: SparkSession, folder: str) -> DataFrame:
     """Every comment with the title and score of its story."""
     archive = Archive(spark, folder)
-    return stories.comments_with_stories(archive.comments, archive.submissions)
+    return stories.comments_with_stories(archive.comment_scan, archive.submissions)
 
 
 COMMENTS_WITH_STORIES_SQL = """
@@ -40,14 +40,14 @@ FROM forum_comments c JOIN submissions s ON s.id = substr(c.link_id, 4)
 def sample_comments(spark: SparkSession, folder: str) -> DataFrame:
     """A repeatable fifth of the comment ids with their stories, for cheap trial runs."""
     archive = Archive(spark, folder)
-    drawn = archive.comments.where(in_sample("id", SAMPLE_FRACTION))
+    drawn = archive.comment_scan.where(in_sample("id", SAMPLE_FRACTION))
     return stories.comments_with_stories(drawn, archive.submissions)
 
 
 def labeled_comments(spark: SparkSession, folder: str) -> DataFrame:
     """Every hand label with its comment and the two training targets."""
     archive = Archive(spark, folder)
-    return labels.labeled_comments(archive.comments, archive.labels)
+    return labels.labeled_comments(archive.comment_scan, archive.labels)
 
 
 STANCE_VALUES_SQL = """
@@ -81,7 +81,7 @@ QUALIFY row_number() OVER (
 def latest_comments(spark: SparkSession, folder: str) -> DataFrame:
     """Overlapping crawls compacted into a stored table with each comment's current version."""
     table = comment_table(spark, work_folder(spark, "comments"))
-    return table.upsert(Archive(spark, folder).comments).read().drop(*STAMPS)
+    return table.upsert(Archive(spark, folder).comment_scan).read().drop(*STAMPS)
 
 
 LATEST_COMMENTS_SQL = f"WITH fetches AS (FROM forum_comments) {NEWEST_COMMENT_FETCHES_SQL}"

@@ -55,4 +55,4 @@ FROM trees JOIN graph member USING (id) JOIN graph root ON root.id = root_id GRO
 
 def _graph(spark: SparkSession, folder: str) -> DataFrame:
     archive = Archive(spark, folder)
-    return replies.reply_graph(archive.comments, archive.model)
+    return replies.reply_graph(archive.comment_scan, archive.model)

@@ -77,7 +77,7 @@ FROM ({SCORED_ROWS_SQL})
 def explain_flags(spark: SparkSession, folder: str) -> DataFrame:
     """For each flag on a comment's current version, the three terms that did most to raise it."""
     archive = Archive(spark, folder)
-    return scoring.explain_flags(latest_comments(archive.comments), archive.model)
+    return scoring.explain_flags(latest_comments(archive.comment_scan), archive.model)
 
 
 EXPLAIN_FLAGS_SQL = f"""

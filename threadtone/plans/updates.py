@@ -52,7 +52,7 @@ def upsert_comments(spark: SparkSession, folder: str) -> DataFrame:
     """The stored comments after the delivery, with what the merge did to each."""
     archive = Archive(spark, folder)
     table = comment_table(spark, work_folder(spark, "comments"))
-    return _store_and_merge(table, archive.comments, _delivered_comments(archive))
+    return _store_and_merge(table, archive.comment_scan, _delivered_comments(archive))
 
 
 UPSERT_COMMENTS_SQL = f"""
@@ -88,7 +88,7 @@ def refresh_daily_report(spark: SparkSession, folder: str) -> DataFrame:
         map_concurrently(spark, lambda merge: RecordTable.upsert(*merge), merges)
         return daily_report.refresh_daily_report(report, comments, stories, archive.model)
 
-    earlier = apply(archive.comments, archive.submissions)
+    earlier = apply(archive.comment_scan, archive.submissions)
     later = apply(_delivered_comments(archive), _delivered_submissions(archive))
     return daily_report.compare_reports(later, earlier)
 

@@ -18,6 +18,8 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 10
 
+_ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def session_builder(app_name: str = "threadtone") -> SparkSession.Builder:
     """A session builder with the settings the jobs are designed for.
@@ -29,6 +31,8 @@ def session_builder(app_name: str = "threadtone") -> SparkSession.Builder:
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.skewJoin.enabled": "true",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE_STORE,
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         }
     )
 

@@ -20,10 +20,15 @@ class Archive:
     spark: SparkSession
     folder: str
 
+    @cached_property
+    def comment_scan(self) -> DataFrame:
+        """One row per fetch of a comment, partitioned as the files are."""
+        return self._table("forum_comments", schemas.COMMENTS)
+
     @cached_property
     def comments(self) -> DataFrame:
-        """One row per fetch of a comment."""
-        return spread(self._table("forum_comments", schemas.COMMENTS))
+        """The same rows in enough partitions to clean their text on every core."""
+        return spread(self.comment_scan)
 
     @cached_property
     def submissions(self) -> DataFrame:
