@@ -43,7 +43,8 @@ CASES = [
     (None, None, None, None),
 ]
 
-FRAGMENTS = [*"aB_'|+[]()&#\\/.,!?;: \n\té🙂\u2003", "  ", "\\n", "/r", "/u", "http://", "https://", ")."]
+CHARACTERS = "aB_'|+[]()&#\\/.,!?;: \n\té🙂\u2003"
+FRAGMENTS = [*CHARACTERS, "  ", "\\n", "/r", "/u", "http://", "https://", ")."]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join)
 
 

@@ -51,19 +51,23 @@ class StoredTable:
         self.schema = schema
         self.part = part
         self.data = Location(spark, folder) / "data"
-        self.manifests = Location(spark, folder) / "manifests"
+        self._manifests = Location(spark, folder) / "manifests"
+        self._last_seen = 0
 
     def latest(self) -> "TableVersion":
-        """The newest published version."""
-        names = self.manifests.names()
-        return self.version(int(names[-1].removesuffix(".json")) if names else 0)
+        """The newest published version. The history is listed once, and then only probed."""
+        if not self._last_seen and (names := self._manifests.names()):
+            self._last_seen = int(names[-1].removesuffix(".json"))
+        while self.manifest(self._last_seen + 1).exists():
+            self._last_seen += 1
+        return self.version(self._last_seen)
 
     def version(self, number: int) -> "TableVersion":
         """The table after ``number`` changes; version 0 is empty."""
         return TableVersion(self, number, **(self.manifest(number).read_json() if number else {}))
 
     def manifest(self, number: int) -> Location:
-        return self.manifests / f"{number:012d}.json"
+        return self._manifests / f"{number:012d}.json"
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -74,7 +78,10 @@ class StoredTable:
         return sorted(part for (part,) in rows.select(self.part).distinct().collect())
 
     def unused_folders(self) -> list[str]:
-        """The data folders that the newest version does not read, for a retention job to expire."""
+        """The data folders that the newest version does not read.
+
+        A retention job may expire them once nothing is writing or reading an older version.
+        """
         live = set(self.latest().paths())
         attempts = (self.data / name for name in self.data.names())
         folders = ((attempt / name).path for attempt in attempts for name in attempt.names())
