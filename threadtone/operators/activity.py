@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadtone.functions.dates import SECONDS_PER_DAY
-from threadtone.operators.joins import skew_safe_join
 from threadtone.operators.stories import with_copies
 from threadtone.operators.tallies import COUNTS, flag_counts, rates, scale, summed_counts
 
@@ -21,24 +20,34 @@ def posting_times(submissions: DataFrame) -> DataFrame:
 def first_day_matches(second_tallies: DataFrame, postings: DataFrame) -> DataFrame:
     """Tallies of the comments written within 24 hours of a posting, with their ``first_delay``.
 
-    ``second_tallies`` is keyed by ``link_id`` and ``created_utc``. Each posting is filed under
-    the two calendar days that its first 24 hours touch, so a long-lived story's later comments
-    never meet it.
+    ``second_tallies`` is keyed by ``link_id`` and ``created_utc``. No pairs are formed: a running
+    sum along each story's day tells how many postings are open at every second. A posting opens
+    on its own day, is open when the next one starts, and closes during that.
     """
+    posted, copies = F.col("posted_utc"), F.col("copies")
+    closed = F.try_add(posted, F.lit(SECONDS_PER_DAY))
 
-    def story_day(time: str, offset: int = 0) -> Column:
-        day = F.floor(F.col(time) / SECONDS_PER_DAY) + offset
-        return F.concat(day.cast("string"), F.lit(":"), F.col("link_id"))
+    def day_of(time: Column) -> Column:
+        return F.floor(time / SECONDS_PER_DAY).alias("day")
 
-    days = F.explode(F.array(story_day("posted_utc"), story_day("posted_utc", 1)))
-    matches = skew_safe_join(
-        second_tallies.withColumn("story_day", story_day("created_utc")),
-        postings.select(days.alias("story_day"), "posted_utc", "copies"),
-        "story_day",
+    def event(day: Column, time: Column, change: Column) -> Column:
+        return F.struct(day, time.alias("created_utc"), change.alias("change"))
+
+    events = F.array(
+        event(day_of(posted), posted, copies),
+        event(day_of(closed), posted, copies),
+        event(day_of(closed), closed, -copies),
+    )
+    timeline = second_tallies.select("*", day_of(F.col("created_utc"))).unionByName(
+        postings.select("link_id", posted, F.inline(events)), allowMissingColumns=True
+    )
+    so_far = Window.partitionBy("link_id", "day").orderBy("created_utc")
+    in_time = (
+        timeline.withColumn("open", F.sum("change").over(so_far))
+        .withColumn("first_delay", F.col("created_utc") - F.max(posted).over(so_far))
+        .where("n > 0 AND open > 0")
     )
-    delay = F.try_subtract("created_utc", "posted_utc")
-    in_time = matches.where((delay >= 0) & (delay < SECONDS_PER_DAY))
-    return scale(in_time, F.col("copies")).select("link_id", *COUNTS, delay.alias("first_delay"))
+    return scale(in_time, F.col("open")).select("link_id", *COUNTS, "first_delay")
 
 
 def first_day_reactions(matches: DataFrame) -> DataFrame:

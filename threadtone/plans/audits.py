@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadtone.operators import audits
+from threadtone.operators import audits, reliability
+from threadtone.operators.tallies import tally_each_story
 from threadtone.plans.comments import COMMENTS_WITH_STORIES_SQL, STANCE_VALUES_SQL, UTC_MONTH_SQL
-from threadtone.plans.scoring import RATES_SQL, TEXT_SCORES_SQL
+from threadtone.plans.scoring import RATES_SQL, SCORED_ROWS_SQL, TEXT_SCORES_SQL, flagged
 from threadtone.sources.archive import Archive
 
 
@@ -88,3 +89,48 @@ SELECT contains(text, '&gt;') AS has_quote, contains(text, '\s') AS has_backslas
     ends_with(text, '/s') AS ends_slash_s, count(*) AS n, {RATES_SQL}
 FROM ({TEXT_SCORES_SQL}) GROUP BY ALL
 """
+
+
+def sentiment_uncertainty_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly shares with standard errors that allow for like-minded comments in a story."""
+    archive = Archive(spark, folder)
+    story_tallies = tally_each_story(flagged(archive), archive.submissions, "month")
+    return reliability.clustered_errors(story_tallies)
+
+
+SENTIMENT_UNCERTAINTY_BY_MONTH_SQL = f"""
+WITH stories AS (
+    SELECT month, unnest(['pos', 'neg']) AS polarity, count(*) AS size,
+        unnest([sum(pos), sum(neg)]) AS flagged
+    FROM ({SCORED_ROWS_SQL}) GROUP BY month, link_id
+), rated AS (
+    SELECT *, sum(flagged) OVER whole / sum(size) OVER whole AS rate
+    FROM stories WINDOW whole AS (PARTITION BY month, polarity)
+)
+SELECT month, polarity, count(*) AS n_stories, sum(size) AS n, rate,
+    sqrt(sum((flagged - rate * size) ** 2) * n_stories / nullif(n_stories - 1, 0)) / n AS std_error,
+    std_error ** 2 / nullif(rate * (1 - rate) / n, 0) AS design_effect
+FROM rated GROUP BY month, polarity, rate
+"""
+
+
+def sentiment_after_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """How edits and deletions between fetches change flags, to see if crawl timing matters."""
+    archive = Archive(spark, folder)
+    return reliability.edit_effects(archive.comment_scan, archive.model)
+
+
+SENTIMENT_AFTER_EDITS_SQL = f"""
+WITH changed AS (
+    SELECT id,
+        first(body ORDER BY retrieved_on DESC, score DESC, body DESC) AS newest,
+        last(body ORDER BY retrieved_on DESC, score DESC, body DESC) AS oldest
+    FROM forum_comments GROUP BY id HAVING newest IS DISTINCT FROM oldest
+),
+earlier AS (WITH texts AS (SELECT id, oldest AS text FROM changed) FROM ({TEXT_SCORES_SQL})),
+later AS (WITH texts AS (SELECT id, newest AS text FROM changed) FROM ({TEXT_SCORES_SQL}))
+SELECT CASE WHEN l.text NOT IN ('[deleted]', '[removed]') THEN 'edited' ELSE 'withdrawn' END
+    AS change, e.pos AS first_pos, e.neg AS first_neg,
+    count(*) AS n, avg(l.pos) AS pos, avg(l.neg) AS neg
+FROM earlier e JOIN later l USING (id) GROUP BY ALL
+"""

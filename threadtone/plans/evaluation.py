@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from threadtone.learning import evaluation
+from threadtone.operators.reliability import corrected_rates
 from threadtone.plans.comments import LABELED_COMMENTS_SQL, UTC_MONTH_SQL
-from threadtone.plans.scoring import SCORED_ROWS_SQL, TEXT_SCORES_SQL, flagged
+from threadtone.plans.scoring import SCORED_ROWS_SQL, TEXT_SCORES_SQL, flagged, tallied
 from threadtone.sources.archive import Archive
 
 _PREDICTIONS_SQL = f"""
@@ -108,5 +109,26 @@ FROM ({_PREDICTIONS_SQL}) GROUP BY ALL
 """
 
 
+def corrected_sentiment_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly shares, corrected for the model's misses and false alarms on the labels."""
+    archive = Archive(spark, folder)
+    return corrected_rates(tallied(archive, "month"), _predictions(archive))
+
+
+CORRECTED_SENTIMENT_BY_MONTH_SQL = f"""
+WITH errors AS (
+    SELECT polarity, avg(flag) FILTER (target = 1) AS tpr, avg(flag) FILTER (target = 0) AS fpr
+    FROM ({_PREDICTIONS_SQL}) GROUP BY polarity
+), months AS (
+    SELECT unnest(['pos', 'neg']) AS polarity, month, count(*) AS n,
+        unnest([avg(pos), avg(neg)]) AS flagged_rate
+    FROM ({SCORED_ROWS_SQL}) GROUP BY month
+)
+SELECT *, CASE WHEN tpr > fpr THEN least(greatest((flagged_rate - fpr) / (tpr - fpr), 0), 1) END
+    AS corrected_rate
+FROM months LEFT JOIN errors USING (polarity)
+"""
+
+
 def _predictions(archive: Archive) -> DataFrame:
     return evaluation.predict_labeled(archive.comments, archive.labels, archive.model)

@@ -17,6 +17,7 @@ from threadtone.operators.activity import (
     merge_into_bursts,
     posting_times,
 )
+from threadtone.operators.joins import skew_safe_join
 from threadtone.operators.scoring import flag_comments, score
 from threadtone.operators.stories import comment_facts, with_copies
 from threadtone.operators.tallies import count_flags, net_tallies, roll_up, scale
@@ -78,8 +79,8 @@ def start_first_day_reactions(
         flagged = flag_comments(batch.where("NOT is_story"), model)
         new_seconds = materialize(count_flags(flagged, "link_id", "created_utc").dropna())
         new_postings = materialize(posting_times(batch.where("is_story")))
-        parts = reactions.parts_of(new_seconds.unionByName(new_postings, allowMissingColumns=True))
-        old_seconds, old_postings = seconds.latest().read(parts), postings.latest().read(parts)
+        old_seconds = _history_of(new_postings, seconds, "link_id")
+        old_postings = _history_of(new_seconds, postings, "link_id")
         of_new_comments = first_day_matches(new_seconds, old_postings.unionByName(new_postings))
         matches = of_new_comments.union(first_day_matches(old_seconds, new_postings))
         merge_once(reactions, batch_id, first_day_reactions(matches), first_day_reactions)
@@ -118,7 +119,7 @@ def start_story_sentiment(
 
     def apply(newest: DataFrame, batch_id: int) -> None:
         owed = materialize(_contributions(newest, model))
-        booked = ledger.latest().read(ledger.parts_of(owed)).join(owed, "comment_id", "left_semi")
+        booked = _history_of(owed, ledger, "comment_id")
         differences = roll_up(scale(booked, -1).unionByName(owed), "comment_id", "link_id")
         corrections = materialize(differences.where("n != 0 OR n_pos != 0 OR n_neg != 0"))
         changes = with_copies(roll_up(corrections, "link_id"), submissions, how="left_semi")
@@ -137,5 +138,11 @@ def _contributions(comments: DataFrame, model: SentimentModel) -> DataFrame:
     return counted.select("comment_id", "link_id", "n", "n_pos", "n_neg")
 
 
+def _history_of(batch: DataFrame, table: StoredTable, key: str) -> DataFrame:
+    """The stored rows whose ``key`` occurs in the batch, read from the parts that can hold them."""
+    candidates = table.latest().read(table.parts_of(batch))
+    return skew_safe_join(candidates, batch.select(key).distinct(), key, "left_semi")
+
+
 def _by_story(spark: SparkSession, folder: str, columns: str) -> StoredTable:
     return StoredTable(spark, folder, f"link_id string, {columns}", id_range_part("link_id"))
