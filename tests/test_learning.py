@@ -13,21 +13,11 @@ from tests.brute_force import (
     pairwise_auc,
 )
 from tests.checks import assert_rows, sql_rows
-from tests.forum import (
-    comment,
-    comments_frame,
-    labels_frame,
-    learnable_forum,
-    stories_frame,
-    story,
-    toy_model,
-    write_archive,
-)
+from tests.forum import comment, comments_frame, labels_frame, learnable_forum, write_archive
 from threadtone.functions.draws import fold_of
 from threadtone.learning.fitting import describe_weights, prepare_examples, train_model
-from threadtone.learning.topics import TopicSettings, rates_by_topic
+from threadtone.learning.topics import TopicSettings, story_topics
 from threadtone.learning.vocabulary import fit_vocabulary, select_vocabulary
-from threadtone.operators.scoring import flag_comments
 from threadtone.plans import breakdowns, training
 from threadtone.plans.comments import labeled_comments, train_test_split
 from threadtone.plans.scoring import SCORED_ROWS_SQL
@@ -224,17 +214,13 @@ def test_training_without_labels(spark, empty_folder, query, expected):
     assert_rows(query(spark, empty_folder), both)
 
 
-def test_topics_separate_two_subjects(spark):
-    bodies = ["good harbor ferry dock boat " * 3, "bad budget tax wage rent " * 3]
-    comments = comments_frame(spark, *(comment(f"c{i}", bodies[i % 2]) for i in range(400)))
-    rates = rates_by_topic(
-        flag_comments(comments, toy_model(spark)),
-        stories_frame(spark, story("s1")),
-        TopicSettings(topics=2, max_share=0.6),
-    )
+def test_topics_recover_planted_subjects_and_ignore_everyday_words(spark):
+    subjects = ["boat dock ferry harbor pier", "budget price rent tax wage"] + [""] * 4
+    rows = [comment("c", f"so it is {subjects[i % 6]}", link_id=f"{i % 60}") for i in range(1_200)]
+    topics = story_topics(comments_frame(spark, *rows), TopicSettings(topics=2))
     assert_rows(
-        rates.select(F.array_sort(F.split("top_words", " ")), "n", "pos", "neg"),
-        [(sorted(set(bodies[0].split())), 200, 1, 0), (sorted(set(bodies[1].split())), 200, 0, 1)],
+        topics.select("link_id", F.array_sort(F.split("top_words", " "))),
+        [(f"{i}", subjects[i % 6].split()) for i in range(60) if subjects[i % 6]],
     )
 
 

@@ -135,6 +135,7 @@ def test_the_command_line_gives_the_same_reports_in_one_step_or_in_several(
     run("charts", outlines, reports="reports", output="charts")
     run("backfill", **staged, output="scored")
     run("update", **staged, output="store")
+    run("stream", "--job=daily", inbox=staged.pop("comments"), **staged, output="live")
 
     daily = rows_of(read_report(spark, str(tmp_path / "job" / "reports" / "day"), "day"))
     assert len(daily) == len(comments)
@@ -142,6 +143,7 @@ def test_the_command_line_gives_the_same_reports_in_one_step_or_in_several(
     for table in (
         spark.read.parquet(str(tmp_path / "charts" / "time")),
         daily_table(spark, str(tmp_path / "store" / "daily")).read(),
+        daily_table(spark, str(tmp_path / "live")).read(),
     ):
         assert_rows(table.select("day", "pos", "neg"), daily)
     assert scored_table(spark, str(tmp_path / "scored")).read().count() == len(comments)

@@ -19,6 +19,19 @@ from threadtone.jobs.training import train_and_test
 from threadtone.runtime import session_builder, spread
 from threadtone.sources import schemas
 from threadtone.sources.model_store import load_model
+from threadtone.streaming.appends import start_classifying
+from threadtone.streaming.batches import arriving_rows
+from threadtone.streaming.reports import start_alerts, start_daily_sentiment, start_state_weeks
+from threadtone.streaming.stories import start_bursts, start_story_sentiment
+
+STREAMING_JOBS = {
+    "classify": start_classifying,
+    "daily": start_daily_sentiment,
+    "state-weeks": start_state_weeks,
+    "alerts": start_alerts,
+    "bursts": start_bursts,
+    "stories": start_story_sentiment,
+}
 
 
 def run_dumps(
@@ -31,7 +44,7 @@ def run_dumps(
 ) -> None:
     """Run the whole job from JSON Lines dumps and CSV label files."""
     result = run_from_dumps(spark, comments, submissions, labels, output, stance_header)
-    result.reports["overall"].show()
+    result.report("overall").show()
 
 
 def run_tables(
@@ -39,7 +52,7 @@ def run_tables(
 ) -> None:
     """Run the whole job from Parquet tables, or finish a run that was stopped."""
     tables = _comments(spark, comments), _submissions(spark, submissions), _labels(spark, labels)
-    run_from_tables(*tables, output).reports["overall"].show()
+    run_from_tables(*tables, output).report("overall").show()
 
 
 def sanitize(spark: SparkSession, dump: str, output: str) -> None:
@@ -72,7 +85,7 @@ def train(spark: SparkSession, comments: str, labels: str, model: str) -> None:
 def report(spark: SparkSession, comments: str, submissions: str, model: str, output: str) -> None:
     """Write the nine reports with a saved model."""
     tables = _comments(spark, comments), _submissions(spark, submissions)
-    write_reports(*tables, load_model(spark, model), output).reports["overall"].show()
+    write_reports(*tables, load_model(spark, model), output).report("overall").show()
 
 
 def charts(spark: SparkSession, reports: str, outlines: str, output: str) -> None:
@@ -97,6 +110,21 @@ def update(spark: SparkSession, comments: str, submissions: str, model: str, out
     refresh_daily_report(daily, stored_comments, stored_stories, load_model(spark, model))
 
 
+def stream(
+    spark: SparkSession,
+    job: str,
+    inbox: str,
+    submissions: str,
+    model: str,
+    output: str,
+    interval: str | None = None,
+) -> None:
+    """Keep a table current as Parquet files of comments arrive; without an interval, catch up."""
+    arrivals = arriving_rows(spark, inbox, schemas.COMMENTS)
+    static = _submissions(spark, submissions), load_model(spark, model)
+    STREAMING_JOBS[job](arrivals, *static, output, interval).awaitTermination()
+
+
 COMMANDS = (
     run_dumps,
     run_tables,
@@ -109,6 +137,7 @@ COMMANDS = (
     charts,
     backfill,
     update,
+    stream,
 )
 
 
@@ -126,6 +155,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
                 f"--{parameter.name.replace('_', '-')}",
                 required=parameter.default is parameter.empty,
                 default=argparse.SUPPRESS,
+                choices=STREAMING_JOBS if parameter.name == "job" else None,
             )
     options = vars(parser.parse_args(arguments))
     options.pop("command")(session_builder().getOrCreate(), **options)

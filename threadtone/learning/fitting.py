@@ -99,18 +99,22 @@ class LabeledSet:
 
     @classmethod
     def of(cls, examples: DataFrame, polarity: str) -> "LabeledSet":
-        """Split each example into its target and its non-target rows, and count them."""
-        classes = F.expr(f"stack(2, 1, n_{polarity}, 0, n - n_{polarity}) AS (label, weight)")
-        rows = examples.select("*", classes).where("weight > 0")
-        totals = rows.selectExpr("sum(weight)", "sum(weight * label)", "sum(pow(weight, 2))")
-        return cls(rows, *(total or 0 for total in totals.first()))
+        """The labelled rows of all the examples."""
+        return cls.split(examples, polarity, F.lit(True))[0]
 
     @classmethod
     def split(
         cls, examples: DataFrame, polarity: str, trains: Column
     ) -> tuple["LabeledSet", "LabeledSet"]:
         """The training set, where ``trains`` holds, and the test set, where it does not."""
-        return cls.of(examples.where(trains), polarity), cls.of(examples.where(~trains), polarity)
+        classes = F.expr(f"stack(2, 1, n_{polarity}, 0, n - n_{polarity}) AS (label, weight)")
+        rows = examples.select("*", classes).where("weight > 0")
+        sums = map(F.expr, ("sum(weight)", "sum(weight * label)", "sum(pow(weight, 2))"))
+        totals = {row[0]: row[1:] for row in rows.groupBy(trains).agg(*sums).collect()}
+        return (
+            cls(rows.where(trains), *totals.get(True, (0, 0, 0.0))),
+            cls(rows.where(~trains), *totals.get(False, (0, 0, 0.0))),
+        )
 
     @property
     def has_both_classes(self) -> bool:

@@ -1,7 +1,12 @@
-"""Topics learned from the comments' words, and the sentiment within each."""
+"""Topics learned from the comments' words, and the sentiment within each.
+
+A single comment is too short to show a topic, so the word counts of a story's comments are pooled
+into one document. Stories are then grouped by their strongest topic.
+"""
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -11,10 +16,13 @@ from threadtone.functions.draws import DEFAULT_SEED
 from threadtone.functions.text import TextOptions, split_tokens
 from threadtone.learning.fitting import settle, with_features
 from threadtone.learning.vocabulary import index_vocabulary, select_vocabulary
+from threadtone.operators.joins import skew_safe_join
 from threadtone.operators.ngrams import MIN_SUPPORT
-from threadtone.operators.tallies import COUNTS, rates_by, tally_each_comment
-from threadtone.operators.text import explode_entries
-from threadtone.runtime import materialize, small_table
+from threadtone.operators.tallies import rates_by, tally_each_story
+from threadtone.operators.text import explode_entries, with_clean_text
+from threadtone.runtime import materialize_table, small_table, spread
+
+_WORD_PATTERN = r"\A\p{L}[\p{L}\p{M}-]+\z"
 
 
 @dataclass(frozen=True)
@@ -23,73 +31,94 @@ class TopicSettings:
 
     Attributes:
         topics: How many topics to learn.
-        words: The size of the topic vocabulary.
+        words: The most words in the topic vocabulary.
         min_support: The fewest comments that must use a word.
-        max_share: Words in a greater share of all comments are too common to mark a topic.
-        batches: Online LDA makes one pass over the comments, in this many random batches.
+        min_clumping: How many times more often than by chance two uses of a word must fall into
+            the same story. Everyday words score about 1, so no stop list is needed.
+        passes: How often LDA goes over all stories.
         label_words: How many of its strongest words describe a topic.
+        seed: Decides LDA's starting point.
     """
 
-    topics: int = 8
+    topics: int = 10
     words: int = 20_000
     min_support: int = MIN_SUPPORT
-    max_share: float = 0.05
-    batches: int = 10
+    min_clumping: float = 2.5
+    passes: int = 10
     label_words: int = 5
     seed: int = DEFAULT_SEED
 
 
-def rates_by_topic(
-    flagged: DataFrame, submissions: DataFrame, settings: TopicSettings = TopicSettings()
-) -> DataFrame:
-    """Rates per ``topic`` and ``month``, with each topic described by its ``top_words``.
+DEFAULT_TOPICS = TopicSettings()
+
+
+def story_topics(facts: DataFrame, settings: TopicSettings = DEFAULT_TOPICS) -> DataFrame:
+    """Learn topics from the ``body`` and ``link_id`` of comments, and give each story one.
 
-    Every scored row counts towards its strongest topic. Rows without a topical word form the
-    null topic, so the counts add up to the scored table.
+    The result has ``link_id``, ``topic`` and the topic's ``top_words``. Stories without any
+    topical word are left out.
     """
-    rows = tally_each_comment(flagged, submissions)
-    documents = materialize(rows.select("month", *COUNTS, "clean_text"))
-    index = index_vocabulary(_topical_words(documents, settings), TextOptions(("unigrams",)))
-    features = settle(with_features(documents, index))
-    has_words = F.size(F.unwrap_udt("features")["indices"]) > 0
-
-    labels = []
-    assigned = features.withColumn("topic", F.lit(None).cast("int"))
-    if len(index.terms):
-        lda = LDA(
-            k=settings.topics,
-            maxIter=settings.batches,
-            subsamplingRate=1 / settings.batches,
-            learningOffset=1.0,
-            seed=settings.seed,
-        ).fit(features.where(has_words))
-        mixture = F.col("mixture")
-        strongest = (F.array_position(mixture, F.array_max(mixture)) - 1).cast("int")
-        assigned = (
-            lda.transform(features)
-            .withColumn("mixture", vector_to_array("topicDistribution"))
-            .withColumn("topic", F.when(has_words, strongest))
-        )
-        labels = [
-            {"topic": row.topic, "top_words": " ".join(index.terms.take(row.termIndices).tolist())}
-            for row in lda.describeTopics(settings.label_words).collect()
-        ]
-    described = small_table(flagged.sparkSession, labels, "topic int, top_words string")
+    spark = facts.sparkSession
+    uses = materialize_table(_word_uses(facts))
+    index = index_vocabulary(_topical_words(uses, settings), TextOptions(("unigrams",)))
+    if not len(index.terms):
+        return small_table(spark, [], "link_id string, topic int, top_words string")
+
+    # Damped counts keep a huge story from deciding every topic, and bound each document's length.
+    damped = F.expr("repeat(concat(term, ' '), int(1 + log2(uses)))")
+    documents = (
+        uses.join(F.broadcast(index.as_table()), "term")
+        .groupBy("link_id")
+        .agg(F.array_join(F.collect_list(damped), "").alias("clean_text"))
+    )
+    features = spread(settle(with_features(documents, index)))
+    lda = LDA(
+        k=settings.topics,
+        maxIter=settings.passes,
+        subsamplingRate=1.0,
+        learningOffset=1.0,
+        seed=settings.seed,
+    ).fit(features)
+
+    # A word describes a topic if it is frequent there and most of its uses belong there.
+    weights = lda.topicsMatrix().toArray().T
+    rankings = np.argsort(-weights * weights / weights.sum(axis=0))[:, : settings.label_words]
+    top_words = [" ".join(index.terms.take(ranking).tolist()) for ranking in rankings]
+    return (
+        lda.transform(features)
+        .select("link_id", vector_to_array("topicDistribution").alias("mixture"))
+        .selectExpr("link_id", "int(array_position(mixture, array_max(mixture)) - 1) AS topic")
+        .withColumn("top_words", F.lit(top_words)[F.col("topic")])
+    )
+
+
+def rates_by_topic(flagged: DataFrame, submissions: DataFrame, topics: DataFrame) -> DataFrame:
+    """Rates per topic and ``month``. Stories missing from ``topics`` form the null topic."""
+    tallies = tally_each_story(flagged, submissions, "month")
+    assigned = skew_safe_join(tallies, topics, "link_id", "left")
+    return rates_by(assigned, "topic", "top_words", "month")
+
+
+def _word_uses(facts: DataFrame) -> DataFrame:
+    """Per ``link_id`` and alphabetic ``term``, the number of comments that use it."""
+    tokens = F.array_distinct(split_tokens(F.col("clean_text"))).alias("terms")
     return (
-        rates_by(assigned, "topic", "month")
-        .join(described, "topic", "left")
-        .select("topic", "top_words", "month", "n", "pos", "neg")
+        explode_entries(with_clean_text(facts).select("link_id", tokens), "terms", "term")
+        .where(F.col("term").rlike(_WORD_PATTERN))
+        .groupBy("link_id", "term")
+        .agg(F.count("*").alias("uses"))
     )
 
 
-def _topical_words(documents: DataFrame, settings: TopicSettings) -> DataFrame:
-    """The commonest alphabetic words that are neither rare nor everywhere."""
-    tokens = documents.select(F.array_distinct(split_tokens(F.col("clean_text"))).alias("terms"))
+def _topical_words(uses: DataFrame, settings: TopicSettings) -> DataFrame:
+    """The commonest of the words that clump in stories, by the Potthoff-Whittinghill statistic."""
+    sizes = uses.groupBy("link_id").agg(F.sum("uses").alias("size"))
+    all_uses = uses.agg(F.sum("uses")).first()[0] or 0
     statistics = (
-        explode_entries(tokens, "terms", "term")
+        skew_safe_join(uses, sizes, "link_id")
         .groupBy("term")
-        .agg(F.count("*").alias("doc_freq"), F.count("*").alias("term_count"))
-        .where(F.col("term").rlike(r"\A\p{L}[\p{L}\p{M}-]+\z"))
-        .where(F.col("doc_freq") <= settings.max_share * documents.count())
+        .agg(F.sum("uses").alias("doc_freq"), F.expr("sum(uses / size * (uses - 1)) AS meetings"))
+        .where(F.col("meetings") * all_uses >= settings.min_clumping * F.pow("doc_freq", 2))
+        .withColumn("term_count", F.col("doc_freq"))
     )
     return select_vocabulary(statistics, settings.min_support, settings.words)

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadtone.learning.topics import rates_by_topic
+from threadtone.learning.topics import rates_by_topic, story_topics
 from threadtone.operators import authors, highlights, ngrams, trends, votes
+from threadtone.operators.stories import comment_facts
 from threadtone.operators.tallies import tally_each_story
 from threadtone.plans.reports import IS_STATE_SQL
 from threadtone.plans.scoring import RATES_SQL, SCORED_ROWS_SQL, TEXT_SCORES_SQL, flagged, tallied
@@ -214,4 +215,5 @@ FROM ({TEXT_SCORES_SQL}) t GROUP BY t.pos, t.neg
 def sentiment_by_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Sentiment per learned topic and month, where single titles are too fine."""
     archive = Archive(spark, folder)
-    return rates_by_topic(flagged(archive), archive.submissions)
+    topics = story_topics(comment_facts(archive.comments))
+    return rates_by_topic(flagged(archive), archive.submissions, topics)

@@ -1,9 +1,8 @@
 """Session set-up, intermediate results and concurrent Spark jobs."""
 
 import tempfile
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 from uuid import uuid4
 
@@ -75,16 +74,6 @@ def materialize_table(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``frame`` for the length of a block. Lost partitions are recomputed."""
-    frame.persist()
-    try:
-        yield frame
-    finally:
-        frame.unpersist()
-
-
 def small_table(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
     """A DataFrame of a few rows that are already in memory, such as the metrics of a fit."""
     struct = StructType.fromDDL(schema)
@@ -94,7 +83,7 @@ def small_table(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> Da
 def spread(scan: DataFrame) -> DataFrame:
     """Share a small file scan among all cores; a scan with enough splits is not shuffled.
 
-    Cleaning text costs far more per byte than Spark assumes when it sizes file splits.
+    Working on text costs far more per byte than Spark assumes when it sizes splits.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadtone.functions.dates import month_of
-from threadtone.runtime import cached, small_table
+from threadtone.runtime import materialize, small_table
 from threadtone.sources.files import Location
 
 UNDATED = "undated"
@@ -151,7 +151,7 @@ class TableVersion:
         ``combine`` gets those parts' stored rows together with the changes, and returns their
         new rows.
         """
-        with cached(changes):
-            parts = self.table.parts_of(changes)
-            together = self.read(parts).unionByName(changes, allowMissingColumns=True)
-            return self.replace(parts, combine(together), **notes)
+        changes = materialize(changes)
+        parts = self.table.parts_of(changes)
+        together = self.read(parts).unionByName(changes, allowMissingColumns=True)
+        return self.replace(parts, combine(together), **notes)
