@@ -124,7 +124,10 @@ def test_the_command_line_gives_the_same_reports_in_one_step_or_in_several(
         main([command, *flags, *(f"--{name}={tmp_path / path}" for name, path in paths.items())])
 
     tone = "--stance-header=tone"
-    run("run-dumps", tone, comments="c.json", submissions="s.json", labels="l.csv", output="job")
+    dumps = {"comments": "c.json", "submissions": "s.json", "labels": "l.csv"}
+    with stop_before_publishing("staged/labels"):
+        run("run-dumps", tone, **dumps, output="job")
+    run("run-dumps", tone, **dumps, output="job")
     run("stage-comments", dump="c.json", output="c")
     run("stage-submissions", dump="s.json", output="s")
     run("stage-labels", tone, files="l.csv", output="l")

@@ -63,7 +63,7 @@ def test_a_hot_key_is_split_even_between_two_groupings_by_that_key(spark, plan_o
 def test_text_is_cleaned_and_scored_at_most_once(spark, odd_folder, plan_of, query):
     plan = plan_of(query(spark, odd_folder))
     assert plan.count("lower(") == 1
-    assert plan.count("ArrowEvalPython") <= 1
+    assert plan.count("sum_weights(") <= 1
     assert not re.search("BatchEvalPython|Cartesian|NestedLoop|SinglePartition", plan)
 
 

@@ -6,6 +6,7 @@ each text's terms together again. These Arrow functions keep featurizing and sco
 
 import sys
 from collections.abc import Mapping
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,21 +28,28 @@ _UNICODE_SPACE = r"[\t-\r\x85\p{Z}]"
 
 
 class TermIndex:
-    """A list of distinct terms that every executor holds."""
-
-    def __init__(self, spark: SparkSession, terms: pa.ChunkedArray, options: TextOptions) -> None:
+    """A list of distinct terms, and any named weights for them, that every executor holds."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        terms: pa.ChunkedArray,
+        options: TextOptions,
+        weights: Mapping[str, np.ndarray] | None = None,
+    ) -> None:
         if len(terms) > MAX_INDEXED_TERMS:
             raise ValueError(f"{len(terms)} terms exceed the limit of {MAX_INDEXED_TERMS}")
         self.terms = terms.combine_chunks().cast(pa.string())
         self.options = options
         self._spark = spark
-        lookup = (self.terms, options.views, options.raw_whitespace)
-        self._shared = spark.sparkContext.broadcast(lookup)
+        self._weights = dict(weights or {})
+        lookup = _Lookup(self.terms, self._weights, options.views, options.raw_whitespace)
+        self._shared = spark.sparkContext.broadcast(tuple(lookup))
 
     def as_table(self) -> DataFrame:
-        """Each ``term`` with its ``position`` in the vectors of ``counts``."""
-        positions = np.arange(len(self.terms), dtype=np.int32)
-        return self._spark.createDataFrame(pa.table({"position": positions, "term": self.terms}))
+        """Each ``term`` with its ``position`` in the vectors of ``counts``, and its weights."""
+        columns = {"position": np.arange(len(self.terms), dtype=np.int32), "term": self.terms}
+        return self._spark.createDataFrame(pa.table(columns | self._weights))
 
     def counts(self, clean_text: str) -> Column:
         """A sparse MLlib vector of how often each term is in the text's bag."""
@@ -51,7 +59,7 @@ class TermIndex:
 
         @F.arrow_udf(VectorUDT())
         def count_terms(texts: pa.Array) -> pa.Array:
-            rows, positions = _known_entries(texts, *shared.value)
+            rows, positions = _Lookup(*shared.value).known_entries(texts)
             cells, counts = np.unique(rows * size + positions, return_counts=True)
             offsets = np.searchsorted(cells, np.arange(len(texts) + 1) * size).astype(np.int32)
             fields = {
@@ -64,18 +72,19 @@ class TermIndex:
 
         return count_terms(clean_text)
 
-    def sums(self, clean_text: str, weights: Mapping[str, np.ndarray]) -> Column:
-        """A struct with, for each named weight vector, its sum over the text's bag."""
-        shared, shared_weights = self._shared, self._spark.sparkContext.broadcast(dict(weights))
+    def sums(self, clean_text: str) -> Column:
+        """A struct with, for each of the named weights, its sum over the text's bag."""
+        shared = self._shared
 
-        @F.arrow_udf(", ".join(f"{name} double" for name in weights))
+        @F.arrow_udf(", ".join(f"{name} double" for name in self._weights))
         def sum_weights(texts: pa.Array) -> pa.Array:
-            rows, positions = _known_entries(texts, *shared.value)
+            lookup = _Lookup(*shared.value)
+            rows, positions = lookup.known_entries(texts)
             totals = [
-                np.bincount(rows, vector[positions], len(texts)).astype(np.float64)
-                for vector in shared_weights.value.values()
+                np.bincount(rows, weights[positions], len(texts)).astype(np.float64)
+                for weights in lookup.weights.values()
             ]
-            return pa.StructArray.from_arrays(totals, list(shared_weights.value))
+            return pa.StructArray.from_arrays(totals, list(lookup.weights))
 
         return sum_weights(clean_text)
 
@@ -85,32 +94,37 @@ class TermIndex:
 
         @F.arrow_udf("entries bigint, known bigint")
         def measure_bag(texts: pa.Array) -> pa.Array:
-            rows, positions = _look_up(texts, *shared.value)
+            rows, positions = _Lookup(*shared.value).entries(texts)
             sizes = [np.bincount(r, minlength=len(texts)) for r in (rows, rows[positions >= 0])]
             return pa.StructArray.from_arrays(sizes, ["entries", "known"])
 
         return measure_bag(clean_text)
 
 
-def _known_entries(texts: pa.Array, *lookup: object) -> tuple[np.ndarray, np.ndarray]:
-    """The result of ``_look_up`` without the unknown entries."""
-    rows, positions = _look_up(texts, *lookup)
-    known = np.flatnonzero(positions >= 0)
-    return rows[known], positions[known]
-
-
-def _look_up(
-    texts: pa.Array, terms: pa.Array, views: tuple[str, ...], raw_whitespace: bool
-) -> tuple[np.ndarray, np.ndarray]:
-    """For every bag entry: the row of its text, and its position in ``terms`` or -1."""
-    entries_by_view = _entries_by_view(texts)
-    rows = np.concatenate([entries_by_view[view][0] for view in views])
-    entries = pa.chunked_array([entries_by_view[view][1] for view in views])
-    if raw_whitespace:
-        pieces = pc.split_pattern_regex(entries.combine_chunks(), _UNICODE_SPACE)
-        origins, entries = _flatten(pieces)
-        rows = rows[origins]
-    return rows, pc.index_in(entries, value_set=terms).fill_null(-1).to_numpy()
+class _Lookup(NamedTuple):
+    """An index as a task sees it. It is broadcast as a plain tuple, which needs no import."""
+
+    terms: pa.Array
+    weights: dict[str, np.ndarray]
+    views: tuple[str, ...]
+    raw_whitespace: bool
+
+    def entries(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """For every bag entry: the row of its text, and its position among the terms or -1."""
+        by_view = _entries_by_view(texts)
+        rows = np.concatenate([by_view[view][0] for view in self.views])
+        entries = pa.chunked_array([by_view[view][1] for view in self.views])
+        if self.raw_whitespace:
+            pieces = pc.split_pattern_regex(entries.combine_chunks(), _UNICODE_SPACE)
+            origins, entries = _flatten(pieces)
+            rows = rows[origins]
+        return rows, pc.index_in(entries, value_set=self.terms).fill_null(-1).to_numpy()
+
+    def known_entries(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``entries``, without the unknown ones."""
+        rows, positions = self.entries(texts)
+        known = np.flatnonzero(positions >= 0)
+        return rows[known], positions[known]
 
 
 def _entries_by_view(texts: pa.Array) -> dict[str, tuple[np.ndarray, pa.Array]]:

@@ -15,7 +15,12 @@ from threadtone.functions.text import DEFAULT_TEXT, TextOptions
 from threadtone.operators.ngrams import MIN_SUPPORT
 from threadtone.operators.ranking import with_running_totals
 from threadtone.operators.tallies import COUNTS, roll_up
-from threadtone.operators.text import explode_marking_first, with_clean_text, with_terms
+from threadtone.operators.text import (
+    explode_marking_first,
+    explode_term_counts,
+    with_clean_text,
+    with_terms,
+)
 from threadtone.runtime import materialize
 
 # The most terms that a vocabulary holds.
@@ -74,14 +79,8 @@ def index_vocabulary(vocabulary: DataFrame, options: TextOptions = DEFAULT_TEXT)
 
 def count_terms(comments: DataFrame, index: TermIndex) -> DataFrame:
     """One row per comment row and known term in its bag: ``id``, ``term`` and its count ``n``."""
-    vector = F.unwrap_udt(index.counts("clean_text"))
-    vectors = with_clean_text(comments, "body", index.options).select("id", vector.alias("vector"))
-    cells = vectors.select("id", F.inline(F.arrays_zip("vector.indices", "vector.values")))
-    return (
-        cells.toDF("id", "position", "n")
-        .join(F.broadcast(index.as_table()), "position")
-        .select("id", "term", F.col("n").cast("bigint"))
-    )
+    cleaned = with_clean_text(comments, "body", index.options)
+    return explode_term_counts(cleaned, index).select("id", "term", "n")
 
 
 def coverage_by_month(comments: DataFrame, index: TermIndex) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 from threadtone.functions.polarity import POLARITIES
 from threadtone.functions.term_index import MAX_INDEXED_TERMS, TermIndex
@@ -36,15 +36,11 @@ class SentimentModel:
     broadcast_limit: int = MAX_INDEXED_TERMS
 
     @cached_property
-    def weight_sums(self) -> Column | None:
-        """The ``pos_sum`` and ``neg_sum`` of a ``clean_text`` column, as a struct.
-
-        None if the model is too large to broadcast. It is broadcast once, however often it scores.
-        """
-        columns = ["term", *(f"{polarity}_weight" for polarity in POLARITIES)]
-        table = self.weights.select(columns).limit(self.broadcast_limit + 1).toArrow()
+    def index(self) -> TermIndex | None:
+        """The terms and weights, broadcast once per model; None if there are too many."""
+        columns = [f"{polarity}_weight" for polarity in POLARITIES]
+        table = self.weights.select("term", *columns).limit(self.broadcast_limit + 1).toArrow()
         if table.num_rows > self.broadcast_limit:
             return None
-        index = TermIndex(self.weights.sparkSession, table["term"], self.text)
-        vectors = {f"{p}_sum": table[f"{p}_weight"].fill_null(0.0).to_numpy() for p in POLARITIES}
-        return index.sums("clean_text", vectors)
+        weights = {column: table[column].fill_null(0.0).to_numpy() for column in columns}
+        return TermIndex(self.weights.sparkSession, table["term"], self.text, weights)

@@ -12,7 +12,12 @@ from threadtone.model import SentimentModel
 from threadtone.operators.joins import skew_safe_join
 from threadtone.operators.ranking import top_per_group
 from threadtone.operators.stories import comment_facts, with_stories
-from threadtone.operators.text import explode_entries, with_clean_text, with_terms
+from threadtone.operators.text import (
+    explode_entries,
+    explode_term_counts,
+    with_clean_text,
+    with_terms,
+)
 
 SCORED_COLUMNS = (
     "comment_id",
@@ -25,6 +30,7 @@ SCORED_COLUMNS = (
     "pos",
     "neg",
 )
+_WEIGHTS = ("pos_weight", "neg_weight")
 
 
 def score(frame: DataFrame, model: SentimentModel, column: str = "body") -> DataFrame:
@@ -41,12 +47,12 @@ def score_clean_text(cleaned: DataFrame, model: SentimentModel) -> DataFrame:
     """Like ``score``, for rows whose ``clean_text`` was made with the model's text options."""
     scores = {}
     for polarity in POLARITIES:
-        margin = F.col(f"{polarity}_sum") + F.lit(model.intercepts[polarity])
+        margin = F.col(f"{polarity}_weight") + F.lit(model.intercepts[polarity])
         probability = logistic(margin)
         scores[f"z_{polarity}"] = margin
         scores[f"p_{polarity}"] = probability
         scores[polarity] = F.when(probability > model.thresholds[polarity], 1).otherwise(0)
-    return _with_weight_sums(cleaned, model).withColumns(scores).drop("pos_sum", "neg_sum")
+    return _with_weight_sums(cleaned, model).withColumns(scores).drop(*_WEIGHTS)
 
 
 def flag_comments(
@@ -76,12 +82,10 @@ def explain_flags(comments: DataFrame, model: SentimentModel, places: int = 3) -
     ``comments`` must have one row per id. Ties go to the lower term.
     """
     flagged = score(comments, model).where("pos = 1 OR neg = 1")
-    entries = _weighted_entries(flagged.select("id", "pos", "neg", "clean_text"), model)
     contributions = (
-        entries.select("id", "term", per_polarity(flag="{}", weight="{}_weight"))
+        _weighted_terms(flagged.select("id", "pos", "neg", "clean_text"), model)
+        .select("id", "term", "n", per_polarity(flag="{}", weight="{}_weight"))
         .where("flag = 1 AND weight > 0")
-        .groupBy("id", "polarity", "term", "weight")
-        .agg(F.count("*").alias("n"))
         .withColumn("contribution", F.col("n") * F.col("weight"))
     )
     order = [F.desc("contribution"), F.asc("term")]
@@ -90,22 +94,24 @@ def explain_flags(comments: DataFrame, model: SentimentModel, places: int = 3) -
 
 
 def _with_weight_sums(cleaned: DataFrame, model: SentimentModel) -> DataFrame:
-    """Add ``pos_sum`` and ``neg_sum``, the weights of all entries in the row's bag."""
-    if model.weight_sums is not None:
+    """Add ``pos_weight`` and ``neg_weight``, summed over all entries in the row's bag."""
+    if model.index is not None:
         # A generator keeps Spark from scoring a second time inside a later filter on the flags.
-        return cleaned.select("*", F.inline(F.array(model.weight_sums)))
+        return cleaned.select("*", F.inline(F.array(model.index.sums("clean_text"))))
 
     keyed = cleaned.withColumn("text_key", F.sha2(F.coalesce("clean_text", F.lit("")), 256))
     sums = (
-        _weighted_entries(keyed.select("text_key", "clean_text").distinct(), model)
+        _weighted_terms(keyed.select("text_key", "clean_text").distinct(), model)
         .groupBy("text_key")
-        .agg(*(F.sum(f"{p}_weight").alias(f"{p}_sum") for p in POLARITIES))
+        .agg(*(F.sum(F.col("n") * F.col(weight)).alias(weight) for weight in _WEIGHTS))
     )
-    joined = skew_safe_join(keyed, sums, "text_key", "left")
-    return joined.fillna(0.0, ["pos_sum", "neg_sum"]).drop("text_key")
+    return skew_safe_join(keyed, sums, "text_key", "left").fillna(0.0, _WEIGHTS).drop("text_key")
 
 
-def _weighted_entries(cleaned: DataFrame, model: SentimentModel) -> DataFrame:
-    """One row per bag entry that the model knows, with its ``term`` and both weights."""
+def _weighted_terms(cleaned: DataFrame, model: SentimentModel) -> DataFrame:
+    """For each of the distinct rows, every known ``term`` with its count ``n`` and its weights."""
+    if model.index is not None:
+        return explode_term_counts(cleaned, model.index)
     entries = explode_entries(with_terms(cleaned, model.text).drop("clean_text"), "terms", "term")
-    return skew_safe_join(entries, model.weights.select("term", "pos_weight", "neg_weight"), "term")
+    counts = entries.groupBy(entries.columns).agg(F.count("*").alias("n"))
+    return skew_safe_join(counts, model.weights.select("term", *_WEIGHTS), "term")

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadtone.functions import text
+from threadtone.functions.term_index import TermIndex
 from threadtone.functions.text import DEFAULT_TEXT, GRAM_VIEWS, VIEWS, TextOptions
 
 
@@ -85,3 +86,18 @@ def explode_marking_first(frame: DataFrame, entries: str, name: str) -> DataFram
         .withColumn("is_first", ~F.col(name).eqNullSafe(F.col("previous")))
         .drop("previous")
     )
+
+
+def explode_term_counts(cleaned: DataFrame, index: TermIndex) -> DataFrame:
+    """Replace ``clean_text`` by one row per indexed ``term`` in its bag, with the count ``n``.
+
+    The index's weights come along as columns. The index is small enough to broadcast by design.
+    """
+    vectors = cleaned.withColumn("vector", F.unwrap_udt(index.counts("clean_text")))
+    cells = F.inline(F.arrays_zip("vector.indices", "vector.values")).alias("position", "n")
+    return (
+        vectors.select("*", cells)
+        .join(F.broadcast(index.as_table()), "position")
+        .withColumn("n", F.col("n").cast("bigint"))
+        .drop("clean_text", "vector", "position")
+    )

@@ -16,17 +16,16 @@ _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
 
 
 def read_label_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the files under ``path``, with ``is_header`` true for each file's first."""
+    """The lines of the files under ``path``, each with a ``position`` that orders its file.
+
+    They are stored first, so that every later scan sees the same positions.
+    """
     position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    lines = materialize_table(
+    return materialize_table(
         read_lines(spark.read, path)
         .withColumn("position", position)
         .withColumn("line", F.regexp_replace("line", r"\r\z", ""))
     )
-    starts = lines.groupBy("file_name").agg(F.min("position").alias("start"))
-    return skew_safe_join(lines, starts, "file_name").selectExpr(
-        "file_name", "line", "position = start AS is_header"
-    )
 
 
 def parse_label_lines(
@@ -38,14 +37,18 @@ def parse_label_lines(
     names both columns exactly once, in any case. Fields are unquoted but not trimmed, and an
     empty one is null.
     """
-    headers = lines.where("is_header").select("file_name", _fields(F.lower("line")).alias("names"))
+    headers = lines.groupBy("file_name").agg(
+        F.min("position").alias("header_at"),
+        _fields(F.lower(F.min_by("line", "position"))).alias("names"),
+    )
     layouts = headers.select(
         "file_name",
+        "header_at",
         F.array_size("names").alias("width"),
         _sole_position(F.col("names"), id_header.lower()).alias("id_at"),
         _sole_position(F.col("names"), stance_header.lower()).alias("stance_at"),
     )
-    records = skew_safe_join(skip_blank(lines.where("NOT is_header")), layouts, "file_name", "left")
+    records = skew_safe_join(skip_blank(lines), layouts, "file_name").where("position > header_at")
     return screen(
         records.withColumn("fields", _fields(F.col("line"))),
         F.expr("array_size(fields) = width AND id_at IS NOT NULL AND stance_at IS NOT NULL"),
