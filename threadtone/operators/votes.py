@@ -50,7 +50,8 @@ def score_correlations(score_tallies: DataFrame) -> DataFrame:
     flagged, unflagged = F.col("flagged"), n - F.col("flagged")
 
     def mean_score(rows: Column) -> Column:
-        return F.try_divide(F.sum(score * rows), F.sum(rows))
+        exact_sum = F.sum(F.col("score").cast("decimal(19, 0)") * rows)
+        return F.try_divide(exact_sum.cast("double"), F.sum(rows))
 
     def correlation(value: Column) -> Column:
         flag_spread = F.sum(flagged) / F.sum(n) * F.sum(unflagged)
