@@ -7,7 +7,9 @@ import numpy as np
 import pytest
 
 from tests.checks import assert_rows, rows_of, sql_rows
+from tests.forum import stories_frame, story
 from threadtone.functions.draws import fold_of, in_sample
+from threadtone.operators.sketches import frequent_ngrams
 from threadtone.plans import comments, estimates
 from threadtone.plans.comments import COMMENTS_WITH_STORIES_SQL, LABELED_COMMENTS_SQL, UTC_MONTH_SQL
 from threadtone.plans.reports import IS_STATE_SQL
@@ -128,3 +130,14 @@ def test_draws_depend_on_the_seed_but_not_on_partitioning(spark):
     assert sizes == pytest.approx(dict.fromkeys(range(5), 2_000), abs=160)
     with pytest.raises(ValueError):
         in_sample("id", 20)
+
+
+def test_frequent_words_are_found_among_more_words_than_a_sketch_can_track(spark):
+    size = 300_000
+    word = "CASE WHEN id % 990 = 0 THEN 'common' WHEN id % 1300 = 1 THEN 'rare' ELSE string(id) END"
+    flagged = spark.range(0, size, numPartitions=1).selectExpr(
+        "'s1' AS link_id", "1 AS pos", "0 AS neg", f"concat({word}, ' . w', id) AS clean_text"
+    )
+    (row,) = frequent_ngrams(flagged, stories_frame(spark, story("s1"))).collect()
+    assert (row.gram, row.total) == ("common", 2 * size)
+    assert row.est_count == pytest.approx(len(range(0, size, 990)), abs=0.0001 * row.total)

@@ -7,8 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.checks import session_settings
+from tests.forum import NEW_YEAR, comment, story, write_archive
+from threadtone.operators.activity import first_day_matches, first_day_reactions, posting_times
 from threadtone.operators.joins import skew_safe_join
-from threadtone.plans import breakdowns, estimates, reports, scoring, text
+from threadtone.operators.tallies import count_flags
+from threadtone.plans import breakdowns, estimates, evaluation, reports, scoring, text
 from threadtone.runtime import shared_folder, spread, work_folder
 from threadtone.sources import schemas
 from threadtone.sources.archive import Archive
@@ -46,6 +49,29 @@ def test_a_hot_key_is_split_even_between_two_groupings_by_that_key(spark, plan_o
     assert "skew=true" in plan_of(result)
 
 
+def test_copies_on_both_sides_of_a_join_are_multiplied_not_listed(spark, tmp_path):
+    copies = 60_000
+    folder = write_archive(
+        tmp_path,
+        forum_comments=[comment("c", "good", created_utc=NEW_YEAR + i) for i in range(copies)],
+        submissions=[story("s1", created_utc=NEW_YEAR + i) for i in range(copies)],
+        stance_labels=[{"input_id": "c", "stance": "1"}] * copies,
+    )
+    for query in (
+        breakdowns.sentiment_by_word,
+        breakdowns.sentiment_by_score_decile,
+        estimates.approx_probability_quantiles,
+        evaluation.classifier_auc,
+        reports.reports_from_saved_model,
+    ):
+        assert {row.n for row in query(spark, folder).collect()} == {copies**2}
+
+    archive = Archive(spark, folder)
+    seconds = count_flags(scoring.flagged(archive), "link_id", "created_utc")
+    matches = first_day_matches(seconds, posting_times(archive.submissions))
+    assert first_day_reactions(matches).first().n == copies * (copies + 1) // 2
+
+
 @pytest.mark.parametrize(
     "query",
     [

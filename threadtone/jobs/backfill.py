@@ -6,9 +6,10 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadtone.functions.dates import utc_day
+from threadtone.functions.dates import utc_day, utc_month
 from threadtone.model import SentimentModel
 from threadtone.operators.scoring import classify_comments
+from threadtone.operators.tallies import flag_counts
 from threadtone.sources import schemas
 from threadtone.sources.stored_table import UNDATED, StoredTable, month_part
 
@@ -23,7 +24,7 @@ def backfill_scores(
     submissions: DataFrame,
     model: SentimentModel,
     table: StoredTable,
-    months_per_commit: int = 6,
+    months_per_commit: int = 12,
     max_months: int | None = None,
 ) -> list[str]:
     """Score the months that ``table`` does not list as complete; return those still left.
@@ -46,6 +47,15 @@ def backfill_scores(
     return remaining[len(planned) :]
 
 
+def monthly_counts(scored: DataFrame) -> DataFrame:
+    """The rows, comments and flags of each month of a scored table, to reconcile a backfill."""
+    return (
+        scored.groupBy(utc_month().alias("month"))
+        .agg(F.count_distinct("comment_id").alias("n_comments"), *flag_counts())
+        .select("month", "n", "n_comments", "n_pos", "n_neg")
+    )
+
+
 def _month_filters(comments: DataFrame) -> dict[str, Column]:
     """For each month that has comments, a time range that the Parquet scan can skip data by."""
     time = F.col("created_utc")

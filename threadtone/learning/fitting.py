@@ -23,7 +23,8 @@ from threadtone.model import SentimentModel
 from threadtone.operators.labels import labeled_examples
 from threadtone.operators.ngrams import MIN_SUPPORT
 from threadtone.operators.text import with_clean_text
-from threadtone.runtime import map_concurrently, materialize
+from threadtone.runtime import map_concurrently, materialize, small_table
+from threadtone.sources.schemas import TERM_WEIGHTS
 
 # A fitted regression, or None where the training rows lacked one of the two classes.
 Classifier = LogisticRegressionModel | None
@@ -50,8 +51,8 @@ class TrainingSettings:
     text: TextOptions = DEFAULT_TEXT
 
 
-# Ten iterations rank comments as well as the exact minimum does; weights and probabilities that
-# are reported should come from a converged fit.
+# Ten iterations rank comments almost exactly as the minimum does. Weights and probabilities that
+# are reported for their own sake should come from a converged fit.
 QUICK = TrainingSettings()
 CONVERGED = replace(QUICK, max_iterations=200)
 
@@ -106,7 +107,10 @@ class LabeledSet:
     def split(
         cls, examples: DataFrame, polarity: str, trains: Column
     ) -> tuple["LabeledSet", "LabeledSet"]:
-        """The training set, where ``trains`` holds, and the test set, where it does not."""
+        """The training set, where ``trains`` holds, and the test set, where it does not.
+
+        An example whose labels disagree becomes two rows, one for each class.
+        """
         classes = F.expr(f"stack(2, 1, n_{polarity}, 0, n - n_{polarity}) AS (label, weight)")
         rows = examples.select("*", classes).where("weight > 0")
         sums = map(F.expr, ("sum(weight)", "sum(weight * label)", "sum(pow(weight, 2))"))
@@ -178,10 +182,8 @@ def assemble_model(
 
 def describe_weights(model: SentimentModel) -> DataFrame:
     """One row per polarity and term with its ``sd`` and ``weight``, and one for ``<intercept>``."""
-    intercepts = model.weights.sparkSession.range(0, 1, numPartitions=1).select(
-        F.lit("<intercept>").alias("term"),
-        *(F.lit(model.intercepts[p]).cast("double").alias(f"{p}_weight") for p in POLARITIES),
-    )
+    row = {"term": "<intercept>"} | {f"{p}_weight": model.intercepts[p] for p in POLARITIES}
+    intercepts = small_table(model.weights.sparkSession, [row], TERM_WEIGHTS)
     return (
         model.weights.unionByName(intercepts, allowMissingColumns=True)
         .select("term", "sd", per_polarity(weight="{}_weight"))

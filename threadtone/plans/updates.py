@@ -1,8 +1,9 @@
-"""Applying the delivery in an archive's ``*_lines`` tables to tables stored from that archive."""
+"""Tables stored from an archive, and brought up to date with the delivery in its ``*_lines``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from threadtone.jobs import daily_report
+from threadtone.jobs.backfill import backfill_scores, monthly_counts, scored_table
 from threadtone.jobs.records import RecordTable, comment_table, submission_table, with_actions
 from threadtone.plans.comments import LATEST_COMMENTS_SQL, NEWEST_COMMENT_FETCHES_SQL
 from threadtone.plans.scoring import SCORED_ROWS_SQL
@@ -113,6 +114,23 @@ FROM later l LEFT JOIN earlier e ON l.day IS NOT DISTINCT FROM e.day
 """
 
 
+def resume_scoring_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly counts of a backfill that stops after half of the months and is started again."""
+    archive, output = Archive(spark, folder), work_folder(spark, "scored")
+    inputs = archive.comments, archive.submissions, archive.model
+    months = scored_table(spark, output).parts_of(archive.comment_scan)
+    backfill_scores(*inputs, scored_table(spark, output), max_months=len(months) // 2)
+    backfill_scores(*inputs, scored_table(spark, output))
+    return monthly_counts(scored_table(spark, output).read())
+
+
+RESUME_SCORING_BACKFILL_SQL = f"""
+SELECT month, count(*) AS n, count(DISTINCT comment_id) AS n_comments, sum(pos) AS n_pos,
+    sum(neg) AS n_neg
+FROM ({SCORED_ROWS_SQL}) GROUP BY month
+"""
+
+
 def _store_and_merge(table: RecordTable, fetches: DataFrame, delivery: DataFrame) -> DataFrame:
     stored = table.upsert(fetches)
     return with_actions(table.upsert(delivery), stored)
