@@ -1,7 +1,6 @@
 """A stream that refits and publishes the model whenever hand labels arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from threadtone.learning.fitting import CONVERGED, TrainingSettings, prepare_examples, train_model
@@ -10,7 +9,7 @@ from threadtone.runtime import spread
 from threadtone.sources import schemas
 from threadtone.sources.files import Location
 from threadtone.sources.model_store import load_model, save_model
-from threadtone.sources.stored_table import StoredTable
+from threadtone.sources.stored_table import StoredTable, id_range_part
 from threadtone.streaming.batches import append_once, start
 
 
@@ -27,7 +26,7 @@ def start_model_refresh(
     """
     spark = labels.sparkSession
     schema = f"id string, {schemas.COUNTS}, clean_text string"
-    examples = StoredTable(spark, f"{folder}/examples", schema, F.lit("all"))
+    examples = StoredTable(spark, f"{folder}/examples", schema, id_range_part("id"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         append_once(examples, batch_id, prepare_examples(comments, batch, options=settings.text))
