@@ -74,12 +74,13 @@ def _changed_comments(
     lists are stored first, so that Spark sees their true size and broadcasts them if it can.
     """
     rewritten = F.col("updated_in") > old_comments.number
-    written = new_comments.read().where(rewritten)
+    months = new_comments.parts_changed_since(old_comments)
+    written = new_comments.read(months).where(rewritten)
     superseded = written.where(F.col("inserted_in") <= old_comments.number).select("id")
     arrivals = new_stories.read().where(F.col("inserted_in") > old_stories.number)
 
     waiting = new_comments.read().where(~rewritten).withColumn("story", without_prefix("link_id"))
     arrived = materialize_table(arrivals.select(F.col("id").alias("story")))
     adopted = skew_safe_join(waiting, arrived, "story", "left_semi").drop("story")
-    lost = old_comments.read().join(materialize_table(superseded), "id", "left_semi")
+    lost = old_comments.read(months).join(materialize_table(superseded), "id", "left_semi")
     return written.unionByName(adopted), lost

@@ -29,6 +29,7 @@ class Location:
         return self._file_system().exists(self._hadoop_path())
 
     def require_absent(self) -> None:
+        """Raise ``FileExistsError`` if something is already here."""
         if self.exists():
             raise FileExistsError(f"Refusing to overwrite {self.path}")
 

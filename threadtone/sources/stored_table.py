@@ -67,6 +67,7 @@ class StoredTable:
         return TableVersion(self, number, **(self.manifest(number).read_json() if number else {}))
 
     def manifest(self, number: int) -> Location:
+        """The file that publishes version ``number``."""
         return self._manifests / f"{number:012d}.json"
 
     def read(self) -> DataFrame:
@@ -103,6 +104,7 @@ class TableVersion:
     notes: dict[str, object] = field(default_factory=dict)
 
     def paths(self, parts: Collection[str] | None = None) -> list[str]:
+        """The data folders of the given parts, or of all."""
         return [
             (self.table.data / write / f"{_PART}={part}").path
             for part, writes in self.parts.items()
@@ -110,6 +112,10 @@ class TableVersion:
             for write in writes
         ]
 
+    def parts_changed_since(self, earlier: "TableVersion") -> list[str]:
+        """The parts that were added, rewritten or emptied after an earlier version."""
+        return [p for p in earlier.parts | self.parts if earlier.parts.get(p) != self.parts.get(p)]
+
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The rows of the given parts, or of all."""
         spark, schema, paths = self.table.spark, self.table.schema, self.paths(parts)
