@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 
 def skew_safe_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join on a string key such that adaptive execution can split a hot key over many tasks.
+    """Join on a key such that adaptive execution can split a hot key over many tasks.
 
     Spark broadcasts a side that it finds small enough, and otherwise shuffles both. It splits an
     oversized partition only if both sides come straight out of that shuffle and no later step
@@ -14,6 +14,6 @@ def skew_safe_join(left: DataFrame, right: DataFrame, key: str, how: str = "inne
 
     In outer, semi and anti joins only the left side can be split.
     """
-    rebuilt = F.concat(F.col(key), F.lit(""))
+    rebuilt = F.greatest(key, key)
     joined = left.withColumn(key, rebuilt).join(right.withColumn(key, rebuilt), key, how)
     return joined.withColumn(key, rebuilt)

@@ -1,8 +1,9 @@
 """Session set-up, intermediate results and concurrent Spark jobs."""
 
 import tempfile
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 from uuid import uuid4
 
@@ -18,6 +19,7 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_JOBS = 10
 
 _ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def session_builder(app_name: str = "threadtone") -> SparkSession.Builder:
@@ -74,6 +76,20 @@ def materialize_table(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within this block, Spark frees a query's shuffle files as soon as the query ends.
+
+    By default they stay until the next garbage collection, so the steps of a long job add up.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
     """A DataFrame of a few rows that are already in memory, such as the metrics of a fit."""
     struct = StructType.fromDDL(schema)
