@@ -4,10 +4,15 @@ The folder holds ``documents.parquet`` (doc_id, text), ``labels.parquet`` (doc_i
 ``benchmark.parquet`` (item_id, text) and ``pages.parquet`` (page_id, url).
 """
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtone.llm.decontamination import find_contamination
+from threadtone.llm.line_dedup import remove_repeated_lines
+from threadtone.llm.near_dedup import Similarity, find_near_duplicates
+from threadtone.llm.packing import cut_pieces, group_count, pack_pieces
 from threadtone.llm.quality import judge_quality, style_rules, with_measures
 from threadtone.llm.secret_scan import (
     LEARNED,
@@ -16,8 +21,15 @@ from threadtone.llm.secret_scan import (
     scan_secrets,
     train_secret_model,
 )
+from threadtone.llm.substring_dedup import remove_repeated_bytes
+from threadtone.llm.token_files import read_documents, write_token_files
+from threadtone.llm.tokens import DocumentEncoder
 from threadtone.llm.toxicity import score_toxicity, train_toxicity
 from threadtone.llm.urls import ALLOW, BLOCK, judge_urls
+from threadtone.runtime import work_folder
+
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_ID = 1
 
 # The verdict, host and path of each rule that ``url_filter`` applies.
 URL_RULES = (
@@ -33,12 +45,25 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def word_encoder(spark: SparkSession, tokenizer_folder: str | None = None) -> DocumentEncoder:
+    """The encoder for ``TOKENIZER_FILE``, by default from the folder that TOKENIZER_DIR names."""
+    path = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return DocumentEncoder(spark, path, END_ID, by_word=True)
+
+
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's basic counts, and whether it passes all quality rules."""
     rules = {"base": F.col("base_failed")} | style_rules()
     return judge_quality(with_measures(_texts(spark, folder)), rules).drop("text", "rejected_by")
 
 
+def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text without later copies of runs of lines, and the runs that it lost."""
+    cleaned = remove_repeated_lines(_texts(spark, folder))
+    sizes = F.transform("removed_runs", lambda run: run["last"] - run["first"] + 1)
+    return cleaned.select("doc_id", "text", _total(sizes).alias("n_removed_lines"), "removed_runs")
+
+
 def toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity, from a model that never saw the labels of a held-out quarter."""
     docs = _texts(spark, folder)
@@ -48,6 +73,20 @@ def toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def packing(spark: SparkSession, folder: str) -> DataFrame:
+    """Each piece of each document with its place in a sequence, and a checksum of its ids."""
+    docs = _texts(spark, folder)
+    pieces = cut_pieces(docs, word_encoder(spark)).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"
+    )
+    return pack_pieces(pieces, group_count(docs))
+
+
+def near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of texts that share 85% of their three-word shingles."""
+    return find_near_duplicates(_texts(spark, folder), Similarity(words=3, percent=85))
+
+
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's pattern matches, counted and digested, and all its spans of secrets."""
     docs = _texts(spark, folder)
@@ -69,6 +108,18 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each document's bytes repeat an earlier document, and a digest of the rest."""
+    sizes = F.transform("removed_spans", lambda span: span["end"] - span["start"])
+    return remove_repeated_bytes(_texts(spark, folder)).select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        _total(sizes).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def url_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Each page's host and path, and its verdict under ``URL_RULES``."""
     values = (F.lit(value) for rule in URL_RULES for value in rule)
@@ -77,6 +128,14 @@ def url_filter(spark: SparkSession, folder: str) -> DataFrame:
     return judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
 
 
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token files, and give each one's place and checksum from the files."""
+    path = work_folder(spark, "tokens")
+    write_token_files(_texts(spark, folder), word_encoder(spark), path)
+    stored = read_documents(spark, path)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def decontamination(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document is benchmark text, and from which items."""
     found = find_contamination(_texts(spark, folder), read_table(spark, folder, "benchmark"))
@@ -92,3 +151,7 @@ def decontamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")
+
+
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, number: total + number)
