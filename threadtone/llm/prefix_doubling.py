@@ -59,7 +59,7 @@ def with_longest_repeat(ranked: DataFrame, slab_entries: int = SLAB_ENTRIES) ->
     settled = F.col("interval").isNull()
     rivals = Window.partitionBy("interval", F.when(settled, F.col("rank"))).orderBy(position)
     repeats = (
-        found.withColumn("later", settled | (F.row_number().over(rivals) > 1))
+        found.withColumn("later", settled | (F.rank().over(rivals) > 1))
         .groupBy("rank")
         .agg(F.max(F.when(F.col("later"), F.col("repeat"))).alias("repeat"))
     )
