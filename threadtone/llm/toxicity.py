@@ -24,6 +24,9 @@ THRESHOLD = 0.3
 TOXIC_SHARE = 0.02
 MAX_TRAINING_DOCUMENTS = 250_000
 
+# Every text is taken to have this many more characters, so that one gram cannot decide a short one.
+_NEUTRAL_CHARACTERS = 100
+
 _FOLDS = 3
 _CELLS = [f"{label}_{fold}" for fold in range(_FOLDS) for label in ("ordinary", "toxic")]
 
@@ -128,7 +131,9 @@ def _log_ratios(grams: np.ndarray, counts: np.ndarray, toxic_share: float) -> np
     table = np.zeros((2, GRAMS), np.int64)
     table[:, grams] = counts
     ordinary, toxic = class_models(table)
-    return np.log1p((toxic_share * (toxic / ordinary - 1)).astype(np.float32))
+    # The smaller class backs off more, which must not make grams that it never used look like it.
+    ratios = np.where(table[1] > 0, toxic / ordinary, np.minimum(toxic / ordinary, 1))
+    return np.log1p((toxic_share * (ratios - 1)).astype(np.float32))
 
 
 def _margin(spark: SparkSession, models: list[np.ndarray], choice: Column) -> Column:
@@ -142,7 +147,8 @@ def _margin(spark: SparkSession, models: list[np.ndarray], choice: Column) -> Co
             grams, offsets = character_grams(texts[rows])
             lengths = np.diff(offsets)
             ratios = shared.value.take(grams + np.repeat(choices[rows].to_numpy() * GRAMS, lengths))
-            means[rows] = np.add.reduceat(ratios, offsets[:-1], dtype=np.float64) / lengths
+            totals = np.add.reduceat(ratios, offsets[:-1], dtype=np.float64)
+            means[rows] = totals / (lengths + _NEUTRAL_CHARACTERS)
         return pa.array(means)
 
     return margin(text_or_empty(), choice)
