@@ -17,6 +17,11 @@ NOT_ONE_OBJECT = [
     '{"id":"a"}{"id":"b"}',
     '{"id":"a"},{"id":"b"}',
     '{"id":"a"}]}',
+    '{"id":"x"}],"items":[{"id":"smuggled"}',
+    '{"id":"x"}],"items":[{},{"id":"smuggled"}',
+    '{"id":"a","body":01.5}',
+    '{"id":"a","body":1.}',
+    '{"id":"a",1.5:1.5}',
     '[{"id":"a"}]',
     "{'id':'a'}",
     '{"id":"a","score":NaN}',
@@ -64,6 +69,18 @@ def test_comment_fields_are_decoded_and_typed(spark, tmp_path):
     )
 
 
+def test_numbers_in_text_fields_keep_their_source_text(spark, tmp_path):
+    numbers = ["1.50", "1e3", "-0", "12e4567", "-0.0E+1", "123456789012345678901234567890"]
+    lines = [f'{{"id": {n} ,"x":[1.0,{{"y":2.0}}],"body":{n},"title":{n}}}' for n in numbers]
+    inside_a_string = 'a \\": 1.50, b: 2.0} \\\\' * 20_000
+    lines.append(f'{{"body":"{inside_a_string}","title":"{inside_a_string}","id":2.50}}')
+    expected = [*zip(numbers, numbers), ("2.50", json.loads(f'"{inside_a_string}"'))]
+    dump = write_files(tmp_path / "dump", {"a.json": lines})
+    assert_rows(ingest_comments(spark, dump, str(tmp_path / "c")).select("id", "body"), expected)
+    stories = ingest_submissions(spark, dump, str(tmp_path / "s"))
+    assert_rows(stories.select("id", "title"), expected)
+
+
 def test_bad_lines_are_quarantined_and_blank_ones_skipped(spark, tmp_path):
     bad = [*NOT_ONE_OBJECT, "{}", '{"id":null}', '{"ID":"a"}', '{"inner":{"id":"a"}}']
     dump = write_files(tmp_path / "dump", {"s.json.bz2": ['{"id":"ok"}', "", " \t", *bad]})

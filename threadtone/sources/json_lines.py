@@ -12,6 +12,11 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 
+# A field's value that is a number which the parser would spell differently, as 1.50, 1e3 or -0.
+_FRAGILE = r"(?:-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?|-0)(?=\s*[,}])"
+# Everything from the previous match up to the next such value, with strings skipped whole.
+_UP_TO_FRAGILE = rf'\G((?:[^":]++|"(?:[^"\\]++|\\.)*+"|:(?!\s*+{_FRAGILE}))*+:\s*+)({_FRAGILE})'
+
 
 def parse_json_lines(lines: DataFrame, schema: str, *, require_id: bool = True) -> DataFrame:
     """Screen raw lines, accepting each that is one well-formed JSON object.
@@ -36,19 +41,28 @@ def _parse_object(line: Column, names: list[str]) -> Column:
     """The named top-level fields as strings, or null if the line is not exactly one object.
 
     Spark's parser ignores whatever follows the first value. To notice such leftovers, the line is
-    parsed as the first item of a list whose second item must be the line's own checksum.
+    parsed as the middle item of a list whose other two must be the line's own checksum.
     """
     checksum = F.xxhash64(line).cast("string")
-    wrapped = F.concat(F.lit('{"items":['), line, F.lit(',{"id":"'), checksum, F.lit('"}]}'))
+    guard = F.concat(F.lit('{"id":"'), checksum, F.lit('"}'))
+    items = F.concat_ws(",", guard, _quote_fragile_numbers(line), guard)
+    wrapped = F.concat(F.lit('{"items":['), items, F.lit("]}"))
     item = ", ".join(f"{name}: string" for name in names)
     parsed = F.from_json(wrapped, f"items array<struct<{item}>>, corrupt string", _STRICT_JSON)
 
     def unwrap(document: Column) -> Column:
-        ends_cleanly = F.get(document["items"], 1)["id"] == checksum
-        return F.when(document["corrupt"].isNull() & ends_cleanly, F.get(document["items"], 0))
+        before, record, after = (F.get(document["items"], at) for at in range(3))
+        stands_alone = (before["id"] == checksum) & (after["id"] == checksum)
+        return F.when(document["corrupt"].isNull() & stands_alone, record)
 
     return F.transform(F.array(parsed), unwrap)[0]
 
 
+def _quote_fragile_numbers(line: Column) -> Column:
+    """Turn those numbers into strings, so that they keep their source text."""
+    quoted = F.regexp_replace(line, _UP_TO_FRAGILE, '$1"$2"')
+    return F.when(line.rlike(rf":\s*+{_FRAGILE}"), quoted).otherwise(line)
+
+
 def _integer(text: Column) -> Column:
     return F.when(text.rlike(r"\A-?[0-9]+\z"), text.try_cast("bigint"))
