@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from tests.checks import session_settings
 from tests.forum import NEW_YEAR, comment, story, write_archive
+from threadtone.operators import joins
 from threadtone.operators.activity import first_day_matches, first_day_reactions, posting_times
 from threadtone.operators.joins import skew_safe_join
+from threadtone.operators.sketches import frequent_ngrams
 from threadtone.operators.tallies import count_flags
 from threadtone.plans import breakdowns, estimates, evaluation, reports, scoring, text
 from threadtone.runtime import shared_folder, spread, work_folder
@@ -105,6 +107,35 @@ def test_the_state_report_reads_only_what_it_needs(spark, odd_folder, plan_of):
     assert re.search(r"PushedFilters: \[.*In\(author_flair_text", plan)
 
 
+@pytest.mark.parametrize(("keys", "limit"), [(5, 1 << 20), (300, 1 << 20), (300, 0)])
+def test_a_lookup_reaches_the_scan_and_shuffles_the_table_only_if_it_must(
+    spark, sample_folder, plan_of, monkeypatch, keys, limit
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEY_BYTES", limit)
+    table = Archive(spark, sample_folder).comment_scan
+    wanted = spark.createDataFrame(table.select("id").distinct().take(keys))
+    with session_settings(spark, AS_IF_LARGE):
+        found = joins.rows_with_keys(table, wanted, "id")
+        plan = plan_of(found)
+    assert re.search(r"PushedFilters: \[.*(In|GreaterThanOrEqual)\(id", plan)
+    assert ("SortMergeJoin" in plan) == (limit == 0)
+    assert found.count() == table.join(wanted, "id").count()
+
+
+def test_the_overall_report_shuffles_each_side_once(spark, odd_folder, plan_of):
+    with session_settings(spark, AS_IF_LARGE):
+        plan = plan_of(reports.sentiment_overall(spark, odd_folder))
+    assert plan.count("Exchange hashpartitioning(link_id") == 2
+
+
+def test_sketch_lists_never_enter_a_window(spark, odd_folder, plan_of):
+    plan = plan_of(estimates.approx_frequent_ngrams(spark, odd_folder))
+    assert plan.index("Window") < plan.index("HashAggregate") < plan.index("commonest")
+    archive = Archive(spark, odd_folder)
+    with pytest.raises(ValueError, match="min_share"):
+        frequent_ngrams(scoring.flagged(archive), archive.submissions, min_share=1e-6)
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, odd_folder, plan_of):
     plan = plan_of(breakdowns.strongest_comments_by_story(spark, odd_folder))
     assert re.search(r"WindowGroupLimit .* Partial", plan)

@@ -1,8 +1,14 @@
-"""The equi-join for keys that may be hot."""
+"""Equi-joins for keys that may be hot, and for a few keys in a large table."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Up to this many keys become a filter that the scan applies, and up to this size is broadcast.
+MAX_LISTED_KEYS = 200
+MAX_BROADCAST_KEY_BYTES = 32 << 20
+
+_KEY_OVERHEAD_BYTES = 32
+
 
 def skew_safe_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join on a key such that adaptive execution can split a hot key over many tasks.
@@ -17,3 +23,22 @@ def skew_safe_join(left: DataFrame, right: DataFrame, key: str, how: str = "inne
     rebuilt = F.greatest(key, key)
     joined = left.withColumn(key, rebuilt).join(right.withColumn(key, rebuilt), key, how)
     return joined.withColumn(key, rebuilt)
+
+
+def rows_with_keys(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows of ``table`` whose string ``key`` occurs in ``keys``, which must be cheap to reread.
+
+    The keys' range, or a short list of them, reaches the scan, which then skips most of a table
+    that is sorted by the key. The table is shuffled only if the keys are too many to broadcast.
+    """
+    column = F.col(key)
+    keys = keys.select(key).where(column.isNotNull()).distinct()
+    listed = [value for (value,) in keys.take(MAX_LISTED_KEYS + 1)]
+    if len(listed) <= MAX_LISTED_KEYS:
+        return table.where(column.isin(listed))
+    size = F.sum(F.octet_length(key) + _KEY_OVERHEAD_BYTES)
+    least, greatest, total_size = keys.agg(F.min(key), F.max(key), size).first()
+    in_range = table.where(column.between(least, greatest))
+    if total_size <= MAX_BROADCAST_KEY_BYTES:
+        return in_range.join(F.broadcast(keys), key, "left_semi").select(table.columns)
+    return skew_safe_join(in_range, keys, key, "left_semi").select(table.columns)

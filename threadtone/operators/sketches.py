@@ -25,6 +25,7 @@ _TRACKED_GRAMS = 90_000
 _LISTED_GRAMS = 30_000
 _UNLISTED_SHARE = 0.000065
 _SKETCHES_PER_GROUP = 64
+_LANES = 64
 
 # Together these keep a quantile's rank within 0.0012 of the requested one.
 _QUANTILE_POINTS = 500
@@ -75,8 +76,10 @@ def frequent_ngrams(
 
     Counts are per polarity and gram size, and within 0.0001 of that group's ``total``; grams
     that fall short of the share by less than that may be listed too. Each group is spread over
-    several sketches, whose counts and error bounds add up.
+    several sketches, whose counts and error bounds add up. A share too small for them is refused.
     """
+    if min_share <= _UNLISTED_SHARE:
+        raise ValueError(f"min_share must exceed {_UNLISTED_SHARE}, got {min_share}")
     marked = flagged.where("pos = 1 OR neg = 1").select("link_id", *POLARITIES, "clean_text")
     lists = with_views(with_copies(marked, submissions)).select(
         *POLARITIES,
@@ -95,13 +98,25 @@ def frequent_ngrams(
         .where("flag = 1")
     )
     group = ["polarity", "gram_size"]
-    copies = F.col("copies")
-    total = F.sum(F.col("entries") * copies).over(Window.partitionBy(group))
+
+    def count(item: Column) -> Column:
+        lane = F.pmod(F.hash(item["item"]), F.lit(_LANES)).alias("lane")
+        return F.struct(lane, item["item"].alias("gram"), item["count"].alias("count"))
+
+    def size(lane: Column) -> Column:
+        no_gram = F.lit(None).cast("string").alias("gram")
+        return F.struct(lane.alias("lane"), no_gram, F.col("entries").alias("count"))
+
+    # Grams are dealt into lanes, and every lane also gets each sketch's size under a null gram.
+    lanes = F.sequence(F.lit(0), F.lit(_LANES - 1))
+    counts = F.concat(F.transform("commonest", count), F.transform(lanes, size))
+    total = F.max(F.when(F.col("gram").isNull(), F.col("est_count")))
     return (
-        sketches.withColumn("total", total)
-        .select(*group, "total", "copies", F.inline("commonest"))
-        .groupBy(*group, F.col("item").alias("gram"), "total")
-        .agg(F.sum(F.col("count") * copies).alias("est_count"))
+        sketches.select(*group, "copies", F.inline(counts))
+        .groupBy(*group, "lane", "gram")
+        .agg(F.sum(F.col("count") * F.col("copies")).alias("est_count"))
+        .withColumn("total", total.over(Window.partitionBy(*group, "lane")))
+        .where(F.col("gram").isNotNull())
         .where(F.col("est_count") >= (min_share - _UNLISTED_SHARE) * F.col("total"))
         .select(*group, "gram", "est_count", "total")
     )

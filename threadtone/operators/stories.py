@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from threadtone.functions.dates import utc_day, utc_month
 from threadtone.functions.forum import without_prefix
-from threadtone.operators.joins import skew_safe_join
+from threadtone.operators.joins import rows_with_keys, skew_safe_join
 
 STORY_COLUMNS = ("title", "s_score")
 PAIR_COLUMNS = ("comment_id", "link_id", "state", "body", "created_utc", "c_score", *STORY_COLUMNS)
@@ -36,12 +36,22 @@ def with_stories(facts: DataFrame, submissions: DataFrame) -> DataFrame:
     return skew_safe_join(facts, story_facts(submissions), "link_id")
 
 
+def stories_of(facts: DataFrame, submissions: DataFrame) -> DataFrame:
+    """The submissions rows of the stories that a small table names in its ``link_id``."""
+    return rows_with_keys(submissions, facts.select(F.col("link_id").alias("id")), "id")
+
+
+def story_copies(submissions: DataFrame, *story_keys: str) -> DataFrame:
+    """Per ``link_id`` and ``story_keys``, the number of story rows in ``copies``."""
+    stories = story_facts(submissions).groupBy("link_id", *story_keys)
+    return stories.agg(F.count("*").alias("copies"))
+
+
 def with_copies(
     facts: DataFrame, submissions: DataFrame, *story_keys: str, how: str = "inner"
 ) -> DataFrame:
     """Add the story columns ``story_keys``, and in ``copies`` how many story rows have them."""
-    stories = story_facts(submissions).groupBy("link_id", *story_keys)
-    return skew_safe_join(facts, stories.agg(F.count("*").alias("copies")), "link_id", how)
+    return skew_safe_join(facts, story_copies(submissions, *story_keys), "link_id", how)
 
 
 def comments_with_stories(comments: DataFrame, submissions: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadtone.functions.polarity import POLARITIES
-from threadtone.operators.stories import STORY_COLUMNS, with_copies
+from threadtone.operators.stories import STORY_COLUMNS, story_copies, with_copies
 
 COUNTS = ("n", "n_pos", "n_neg")
 
@@ -43,7 +43,12 @@ def tally_each_story(flagged: DataFrame, submissions: DataFrame, *keys: str) ->
     """
     story_keys = [key for key in keys if key in STORY_COLUMNS]
     comment_keys = [key for key in keys if key not in STORY_COLUMNS]
-    paired = with_copies(count_flags(flagged, "link_id", *comment_keys), submissions, *story_keys)
+    counts = count_flags(flagged, "link_id", *comment_keys)
+    if keys:
+        paired = with_copies(counts, submissions, *story_keys)
+    else:
+        # With one row per story on both sides no key is hot, so their partitioning can be reused.
+        paired = counts.join(story_copies(submissions), "link_id")
     return scale(paired, F.col("copies")).select("link_id", *keys, *COUNTS)
 
 
@@ -72,6 +77,11 @@ def rates_by(tallies: DataFrame, *keys: str) -> DataFrame:
     return roll_up(tallies, *keys).select(*keys, "n", *rates())
 
 
+def net_changes(tallies: DataFrame, *keys: str) -> DataFrame:
+    """Sum tallies and corrections, leaving out the groups in which they cancel."""
+    return roll_up(tallies, *keys).where("n != 0 OR n_pos != 0 OR n_neg != 0")
+
+
 def net_tallies(tallies: DataFrame, *keys: str) -> DataFrame:
     """Sum tallies and corrections, keeping counts and rates; groups left empty disappear."""
     return roll_up(tallies, *keys).where("n > 0").select(*keys, *COUNTS, *rates())
