@@ -3,12 +3,20 @@
 import csv
 import datetime
 import json
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
 
 from tests.checks import assert_rows, rows_of, sql_rows
-from tests.forum import comments_frame, labels_frame, learnable_forum, stories_frame, story
+from tests.forum import (
+    comments_frame,
+    labels_frame,
+    learnable_forum,
+    stories_frame,
+    story,
+    write_archive,
+)
 from tests.stops import file_times, stop_before_publishing
 from threadtone.cli import main
 from threadtone.jobs.backfill import scored_table
@@ -39,6 +47,11 @@ def csv_rows(folder):
         return list(csv.reader(file))
 
 
+def json_rows(folder: Path):
+    lines = (line for path in folder.glob("*.json") for line in path.read_text().splitlines())
+    return [json.loads(line) for line in sorted(lines)]
+
+
 def test_written_reports_hold_their_own_columns_and_are_never_overwritten(
     spark, odd_folder, tmp_path
 ):
@@ -67,11 +80,14 @@ def test_awkward_titles_survive_any_csv_reader(spark, tmp_path):
     assert [row[0] for row in csv_rows(tmp_path / "title")] == [title or "" for title in titles]
 
 
-def test_unreadable_daily_lines_are_dropped(spark, tmp_path):
-    # The last five lines are corrupted on purpose.
+@pytest.mark.parametrize("order", [1, -1])
+def test_unreadable_daily_lines_are_dropped(spark, tmp_path, order):
+    # All lines but the first two are corrupted on purpose.
     lines = ["2018-01-09,1.0,0", "2018-01-01,0.5,0.5", ",1,1", "soon,1,1", "2018-02-30,1,1"]
+    lines += ["2018-01-02,high,1", "2018-01-03,1", "2018,1,1", "2018-02-02 junk,1,1"]
+    lines += ["2018-01-04,Infinity,1", "2018-01-05,NaN,1", "2018-01-06,1e999,1", '"2018-01-07,1,1']
     path = tmp_path / "day.csv"
-    path.write_text("\r\n".join([*lines, "2018-01-02,high,1", "2018-01-03,1"]))
+    path.write_text("\r\n".join(lines[::order]))
     assert_rows(
         read_complete_rows(spark, str(path), "day"),
         [(datetime.date(2018, 1, 9), 1.0, 0.0), (datetime.date(2018, 1, 1), 0.5, 0.5)],
@@ -98,8 +114,47 @@ def test_a_stopped_job_is_finished_with_the_model_it_saved(spark, tmp_path):
         run_from_tables(*inputs)
 
 
-def test_the_trained_reports_agree_with_each_other(spark, sample_folder):
-    summary = reports.sentiment_job_from_tables(spark, sample_folder)
+def test_a_stop_between_model_and_metrics_loses_no_metric(spark, tmp_path):
+    comments, labels = learnable_forum()
+    tables = comments_frame(spark, *comments), stories_frame(spark, story("s1"))
+    inputs = *tables, labels_frame(spark, *labels), str(tmp_path / "job")
+    with stop_before_publishing("job/metrics"):
+        run_from_tables(*inputs)
+    (unpublished,) = (tmp_path / "job").glob("_staging-*")
+    with patch("threadtone.jobs.reporting.train_and_test", side_effect=AssertionError):
+        run_from_tables(*inputs)
+    assert json_rows(tmp_path / "job" / "metrics") == json_rows(unpublished)
+    assert [row["cv_auc"] for row in json_rows(unpublished)] == [1.0, 1.0]
+
+
+def test_the_command_line_takes_model_settings_thresholds_and_a_scope(spark, tmp_path):
+    comments, labels = learnable_forum()
+    judgements = [{"input_id": id, "stance": stance} for id, stance in labels]
+    posts = [story("s1")]
+    write_archive(tmp_path, forum_comments=comments, submissions=posts, stance_labels=judgements)
+    tables = f"--comments {tmp_path}/forum_comments.parquet"
+    tables += f" --submissions {tmp_path}/submissions.parquet"
+    training = f"--labels {tmp_path}/stance_labels.parquet --penalties 3 0.5 --min-support 60"
+    main(f"run-tuned {tables} {training} --raw-whitespace --output {tmp_path}/job".split())
+    model = load_model(spark, f"{tmp_path}/job/model")
+    assert model.text.raw_whitespace and model.validation["pos"] == {"reg_param": 0.5, "cv_auc": 1}
+    assert_rows(read_report(spark, f"{tmp_path}/job/reports/overall", "overall"), [(1 / 3, 1 / 3)])
+
+    options = "--pos-threshold 0 --sample 0.5 --markers bad plain"
+    paths = f"--model {tmp_path}/job/model --output {tmp_path}/trial"
+    main(f"report {tables} {options} {paths}".split())
+    days = read_report(spark, f"{tmp_path}/trial/day", "day").collect()
+    assert 15 < len(days) < 45 and {(day.pos, day.neg) for day in days} == {(1, 0)}
+    main(f"months --daily {tmp_path}/trial/day --output {tmp_path}/rolled".split())
+    assert sorted(csv_rows(tmp_path / "rolled/month")) == sorted(csv_rows(tmp_path / "trial/month"))
+
+
+def test_the_trained_reports_agree_with_each_other(spark, sample_folder, tmp_path):
+    with patch.object(reports, "work_folder", return_value=str(tmp_path)):
+        summary = reports.sentiment_job_from_tables(spark, sample_folder)
+    metrics = json_rows(tmp_path / "metrics")
+    areas = [row[area] for row in metrics for area in ("cv_auc", "test_auc")]
+    assert len(areas) == 4 and min(areas) > 0.6
     groups = f"SELECT report, grp, n FROM ({reports.REPORTS_FROM_SAVED_MODEL_SQL})"
     expected = sql_rows(sample_folder, f"{groups} WHERE report NOT LIKE 'top%'")
     assert_rows(summary.select("report", "grp", "n"), expected)

@@ -1,24 +1,31 @@
 """The command line: one command per batch job.
 
-A command is a function whose parameters after ``spark`` become its options.
+A command is a function whose parameters after ``spark`` become its options. A parameter named
+in ``OPTION_GROUPS`` stands for the options of the function that builds it.
 """
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadtone.jobs import ingest
+from threadtone.functions.forum import MARKERS
+from threadtone.functions.text import TextOptions
+from threadtone.jobs import ingest, reporting
 from threadtone.jobs.backfill import backfill_scores, scored_table
 from threadtone.jobs.charts import write_chart_tables
 from threadtone.jobs.daily_report import daily_table, refresh_daily_report
 from threadtone.jobs.records import comment_table, submission_table
-from threadtone.jobs.reporting import run_from_dumps, run_from_tables, write_reports
-from threadtone.jobs.training import train_and_test
+from threadtone.jobs.reporting import Scope
+from threadtone.jobs.training import TUNING, train_and_test
+from threadtone.learning.fitting import QUICK, TrainingSettings
 from threadtone.runtime import session_builder, spread
 from threadtone.sources import schemas
 from threadtone.sources.model_store import load_model
+from threadtone.sources.report_csv import write_report
 from threadtone.streaming.appends import start_classifying
 from threadtone.streaming.batches import arriving_rows
 from threadtone.streaming.reports import start_alerts, start_daily_sentiment, start_state_weeks
@@ -34,25 +41,83 @@ STREAMING_JOBS = {
 }
 
 
+def training_options(
+    penalties: Sequence[float] = (), min_support: int | None = None, raw_whitespace: bool = False
+) -> dict:
+    """The training settings that differ from the job's own."""
+    chosen = {"penalties": tuple(penalties), "min_support": min_support}
+    given = {name: value for name, value in chosen.items() if value}
+    return given | {"text": TextOptions(raw_whitespace=raw_whitespace)}
+
+
+def threshold_options(
+    pos_threshold: float | None = None, neg_threshold: float | None = None
+) -> dict:
+    """The flag thresholds that were given."""
+    chosen = {"pos": pos_threshold, "neg": neg_threshold}
+    return {polarity: value for polarity, value in chosen.items() if value is not None}
+
+
+def scope_options(markers: Sequence[str] = MARKERS, sample: float = 1.0) -> Scope:
+    return Scope(tuple(markers), sample)
+
+
+OPTION_GROUPS = {
+    "training": training_options,
+    "thresholds": threshold_options,
+    "scope": scope_options,
+}
+
+
 def run_dumps(
     spark: SparkSession,
     comments: str,
     submissions: str,
     labels: str,
     output: str,
+    training: dict,
+    thresholds: dict,
+    scope: Scope,
     stance_header: str = "stance",
 ) -> None:
     """Run the whole job from JSON Lines dumps and CSV label files."""
-    result = run_from_dumps(spark, comments, submissions, labels, output, stance_header)
-    result.report("overall").show()
+    paths = comments, submissions, labels, output
+    settings = _settings(QUICK, training, thresholds)
+    reporting.run_from_dumps(spark, *paths, stance_header, settings, scope).report("overall").show()
 
 
 def run_tables(
-    spark: SparkSession, comments: str, submissions: str, labels: str, output: str
+    spark: SparkSession,
+    comments: str,
+    submissions: str,
+    labels: str,
+    output: str,
+    training: dict,
+    thresholds: dict,
+    scope: Scope,
 ) -> None:
     """Run the whole job from Parquet tables, or finish a run that was stopped."""
     tables = _comments(spark, comments), _submissions(spark, submissions), _labels(spark, labels)
-    run_from_tables(*tables, output).report("overall").show()
+    settings = _settings(QUICK, training, thresholds)
+    reporting.run_from_tables(*tables, output, settings, scope).report("overall").show()
+
+
+def run_tuned(
+    spark: SparkSession,
+    comments: str,
+    submissions: str,
+    labels: str,
+    output: str,
+    training: dict,
+    thresholds: dict,
+    scope: Scope,
+) -> None:
+    """Run the whole job on all labels, tuning penalties and, if none is given, thresholds."""
+    tables = _comments(spark, comments), _submissions(spark, submissions), _labels(spark, labels)
+    settings = _settings(TUNING, training, thresholds)
+    tune = not thresholds
+    _, reports = reporting.run_tuned(*tables, output, settings, scope, tune_thresholds=tune)
+    reports.report("overall").show()
 
 
 def sanitize(spark: SparkSession, dump: str, output: str) -> None:
@@ -77,15 +142,33 @@ def stage_labels(
     ingest.ingest_labels(spark, files, output, stance_header)
 
 
-def train(spark: SparkSession, comments: str, labels: str, model: str) -> None:
+def train(
+    spark: SparkSession, comments: str, labels: str, model: str, training: dict, thresholds: dict
+) -> None:
     """Train, test and save both classifiers."""
-    train_and_test(_comments(spark, comments), _labels(spark, labels), model).show()
+    settings = _settings(QUICK, training, thresholds)
+    train_and_test(_comments(spark, comments), _labels(spark, labels), model, settings).show()
 
 
-def report(spark: SparkSession, comments: str, submissions: str, model: str, output: str) -> None:
-    """Write the nine reports with a saved model."""
+def report(
+    spark: SparkSession,
+    comments: str,
+    submissions: str,
+    model: str,
+    output: str,
+    thresholds: dict,
+    scope: Scope,
+) -> None:
+    """Write the nine reports with a saved model, at its own thresholds unless others are given."""
     tables = _comments(spark, comments), _submissions(spark, submissions)
-    write_reports(*tables, load_model(spark, model), output).report("overall").show()
+    saved = load_model(spark, model)
+    adjusted = replace(saved, thresholds={**saved.thresholds, **thresholds})
+    reporting.write_reports(*tables, adjusted, output, scope=scope).report("overall").show()
+
+
+def months(spark: SparkSession, daily: str, output: str) -> None:
+    """Roll a written daily report up into the report named month."""
+    write_report(reporting.monthly_report_from_files(spark, daily), output, "month")
 
 
 def charts(spark: SparkSession, reports: str, outlines: str, output: str) -> None:
@@ -128,12 +211,14 @@ def stream(
 COMMANDS = (
     run_dumps,
     run_tables,
+    run_tuned,
     sanitize,
     stage_comments,
     stage_submissions,
     stage_labels,
     train,
     report,
+    months,
     charts,
     backfill,
     update,
@@ -149,16 +234,37 @@ def main(arguments: Sequence[str] | None = None) -> None:
         name = command.__name__.replace("_", "-")
         subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
-        _, *parameters = inspect.signature(command).parameters.values()
-        for parameter in parameters:
-            subparser.add_argument(
-                f"--{parameter.name.replace('_', '-')}",
+        _add_options(subparser, command)
+    options = vars(parser.parse_args(arguments))
+    _call(options["command"], options | {"spark": session_builder().getOrCreate()})
+
+
+def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
+    for name, parameter in inspect.signature(function).parameters.items():
+        flag, kind = f"--{name.replace('_', '-')}", parameter.annotation
+        if name in OPTION_GROUPS:
+            _add_options(parser, OPTION_GROUPS[name])
+        elif kind is bool:
+            parser.add_argument(flag, action="store_true")
+        elif kind is not SparkSession:
+            parser.add_argument(
+                flag,
+                type=(get_args(kind) or [kind])[0],
+                nargs="*" if get_origin(kind) is Sequence else None,
                 required=parameter.default is parameter.empty,
-                default=argparse.SUPPRESS,
-                choices=STREAMING_JOBS if parameter.name == "job" else None,
+                default=parameter.default,
+                choices=STREAMING_JOBS if name == "job" else None,
             )
-    options = vars(parser.parse_args(arguments))
-    options.pop("command")(session_builder().getOrCreate(), **options)
+
+
+def _call(function: Callable, options: Mapping[str, object]) -> object:
+    names = inspect.signature(function).parameters
+    groups = {name: _call(OPTION_GROUPS[name], options) for name in names if name in OPTION_GROUPS}
+    return function(**{name: options[name] for name in names if name not in groups}, **groups)
+
+
+def _settings(defaults: TrainingSettings, training: dict, thresholds: dict) -> TrainingSettings:
+    return replace(defaults, **training, thresholds={**defaults.thresholds, **thresholds})
 
 
 def _comments(spark: SparkSession, path: str) -> DataFrame:

@@ -5,7 +5,7 @@ weights, where a term's standard deviation is taken over the labelled rows it is
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from threadtone.functions.polarity import POLARITIES, per_polarity
 from threadtone.functions.term_index import TermIndex
 from threadtone.functions.text import DEFAULT_TEXT, TextOptions
 from threadtone.learning.vocabulary import fit_vocabulary, index_vocabulary
-from threadtone.model import SentimentModel
+from threadtone.model import DEFAULT_THRESHOLDS, SentimentModel
 from threadtone.operators.labels import labeled_examples
 from threadtone.operators.ngrams import MIN_SUPPORT
 from threadtone.operators.text import with_clean_text
@@ -41,6 +41,7 @@ class TrainingSettings:
         seed: Decides the halves and the folds.
         min_support: The fewest labelled rows that must hold a term for it to be counted.
         text: How a text becomes terms.
+        thresholds: The probabilities above which the model flags a text.
     """
 
     penalties: tuple[float, ...] = (1.0,)
@@ -49,6 +50,7 @@ class TrainingSettings:
     seed: int = DEFAULT_SEED
     min_support: int = MIN_SUPPORT
     text: TextOptions = DEFAULT_TEXT
+    thresholds: Mapping[str, float] = field(default_factory=DEFAULT_THRESHOLDS.copy)
 
 
 # Ten iterations rank comments almost exactly as the minimum does. Weights and probabilities that
@@ -75,9 +77,12 @@ def settle(features: DataFrame) -> DataFrame:
     return materialize(features.hint("rebalance"))
 
 
-def featurize(examples: DataFrame, settings: TrainingSettings) -> tuple[TermIndex, DataFrame]:
-    """Fit a vocabulary on the examples and count its terms in each of them."""
-    vocabulary = fit_vocabulary(examples, settings.text, settings.min_support)
+def featurize(
+    examples: DataFrame, settings: TrainingSettings, vocabulary: DataFrame | None = None
+) -> tuple[TermIndex, DataFrame]:
+    """Count a vocabulary's terms in each example. By default it is fitted on the examples."""
+    if vocabulary is None:
+        vocabulary = fit_vocabulary(examples, settings.text, settings.min_support)
     index = index_vocabulary(vocabulary, settings.text)
     return index, settle(with_features(examples, index))
 
@@ -152,15 +157,18 @@ class LabeledSet:
         return evaluator.evaluate(self.rows)
 
 
-def train_model(examples: DataFrame, settings: TrainingSettings = CONVERGED) -> SentimentModel:
-    """Fit the vocabulary and both classifiers on all the examples."""
-    index, features = featurize(examples, settings)
+def train_model(
+    examples: DataFrame, settings: TrainingSettings = CONVERGED, vocabulary: DataFrame | None = None
+) -> SentimentModel:
+    """Fit both classifiers on all the examples, and the vocabulary too unless it is given."""
+    index, features = featurize(examples, settings, vocabulary)
 
     def fit(polarity: str) -> Classifier:
         return LabeledSet.of(features, polarity).fit(settings.penalties[0], settings.max_iterations)
 
     classifiers = map_concurrently(examples.sparkSession, fit, POLARITIES)
-    return assemble_model(index, features, dict(zip(POLARITIES, classifiers)))
+    model = assemble_model(index, features, dict(zip(POLARITIES, classifiers)))
+    return replace(model, thresholds=settings.thresholds)
 
 
 def assemble_model(

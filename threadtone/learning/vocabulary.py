@@ -48,6 +48,11 @@ def term_statistics(
     )
 
 
+def sum_statistics(statistics: DataFrame) -> DataFrame:
+    """Add up each term's ``doc_freq`` and ``term_count`` over disjoint sets of labelled rows."""
+    return statistics.groupBy("term").agg(*(F.sum(c).alias(c) for c in ("doc_freq", "term_count")))
+
+
 def select_vocabulary(
     statistics: DataFrame, min_support: int = MIN_SUPPORT, capacity: int = CAPACITY
 ) -> DataFrame:

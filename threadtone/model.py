@@ -25,6 +25,7 @@ class SentimentModel:
             not be fitted; it gives null probabilities and flags nothing.
         thresholds: The probabilities that a text must exceed to be flagged.
         text: How a text becomes terms.
+        validation: Per polarity, the ``reg_param`` that cross-validation chose and its ``cv_auc``.
         broadcast_limit: The most terms that are sent to every executor. A larger model is
             applied through a shuffle join.
     """
@@ -33,6 +34,7 @@ class SentimentModel:
     intercepts: Mapping[str, float | None]
     thresholds: Mapping[str, float] = field(default_factory=DEFAULT_THRESHOLDS.copy)
     text: TextOptions = DEFAULT_TEXT
+    validation: Mapping[str, Mapping[str, float | None]] = field(default_factory=dict)
     broadcast_limit: int = MAX_INDEXED_TERMS
 
     @cached_property
