@@ -1,5 +1,7 @@
 """Fitted models, checked against exact minimisers and on held-out rows."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -15,12 +17,17 @@ from tests.brute_force import (
 from tests.checks import assert_rows, sql_rows
 from tests.forum import comment, comments_frame, labels_frame, learnable_forum, write_archive
 from threadtone.functions.draws import fold_of
+from threadtone.functions.forum import is_unmarked
+from threadtone.functions.text import TextOptions
 from threadtone.learning.fitting import describe_weights, prepare_examples, train_model
 from threadtone.learning.topics import TopicSettings, story_topics
 from threadtone.learning.vocabulary import fit_vocabulary, select_vocabulary
+from threadtone.operators.stories import comments_with_stories
+from threadtone.operators.text import with_clean_text, with_terms
 from threadtone.plans import breakdowns, training
 from threadtone.plans.comments import labeled_comments, train_test_split
 from threadtone.plans.scoring import SCORED_ROWS_SQL
+from threadtone.sources.archive import Archive
 
 
 @pytest.fixture(scope="module", params=["sample_folder", "odd_folder"])
@@ -224,6 +231,36 @@ def test_topics_recover_planted_subjects_and_ignore_everyday_words(spark):
     )
 
 
+def test_every_topical_word_counts_however_many_there_are(spark):
+    words = ["".join(letters) for letters in product("abcdefghijklm", repeat=4)]
+    rows = [comment("c", " ".join(words[n::300]), link_id=f"{n}") for n in range(300)] * 2
+    topics = story_topics(comments_frame(spark, *rows), TopicSettings(2, min_support=2, passes=2))
+    assert len(words) > 28_000 and topics.count() == 300
+
+
+def test_the_tuned_job_saves_a_converged_model_and_flags_with_it(spark, folder):
+    rows = training.tuned_sentiment_job(spark, folder).collect()
+    archive, options = Archive(spark, folder), TextOptions(raw_whitespace=True)
+
+    def bags(frame):
+        return with_terms(with_clean_text(frame, "body", options), options).collect()
+
+    labeled = bags(labeled_comments(spark, folder))
+    scored = bags(comments_with_stories(archive.comments.where(is_unmarked()), archive.submissions))
+    for polarity, target in (("pos", "positive"), ("neg", "negative")):
+        own = {row.term: row for row in rows if row.polarity == polarity}
+        chosen, terms = own.pop("<intercept>"), list(own)
+        weights = np.array([row.weight for row in own.values()])
+        counts = count_matrix([row.terms for row in labeled], terms)
+        problem = counts, np.array([row[target] for row in labeled])
+        best = objective(*problem, *exact_fit(*problem, chosen.reg_param), chosen.reg_param)
+        assert objective(*problem, weights, chosen.weight, chosen.reg_param) < 1.001 * best
+
+        margins = count_matrix([row.terms for row in scored], terms) @ weights + chosen.weight
+        assert chosen.n_scored == len(scored)
+        assert chosen.n_flagged == (logistic(margins) > chosen.threshold).sum()
+
+
 @pytest.mark.parametrize("archive", ["sample_folder", "odd_folder", "empty_folder"])
 def test_topics_account_for_every_scored_row(spark, request, archive):
     folder = request.getfixturevalue(archive)

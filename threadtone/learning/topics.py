@@ -7,20 +7,22 @@ into one document. Stories are then grouped by their strongest topic.
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadtone.functions.draws import DEFAULT_SEED
-from threadtone.functions.text import TextOptions, split_tokens
-from threadtone.learning.fitting import settle, with_features
-from threadtone.learning.vocabulary import index_vocabulary, select_vocabulary
+from threadtone.functions.text import split_tokens
+from threadtone.learning.fitting import settle
 from threadtone.operators.joins import skew_safe_join
 from threadtone.operators.ngrams import MIN_SUPPORT
+from threadtone.operators.ranking import top_per_group
 from threadtone.operators.tallies import rates_by, tally_each_story
 from threadtone.operators.text import explode_entries, with_clean_text
-from threadtone.runtime import materialize_table, small_table, spread
+from threadtone.runtime import materialize, materialize_table, small_table, spread
 
 _WORD_PATTERN = r"\A\p{L}[\p{L}\p{M}-]+\z"
 
@@ -31,7 +33,7 @@ class TopicSettings:
 
     Attributes:
         topics: How many topics to learn.
-        words: The most words in the topic vocabulary.
+        slots: Into how many slots all topical words are hashed, which bounds the model.
         min_support: The fewest comments that must use a word.
         min_clumping: How many times more often than by chance two uses of a word must fall into
             the same story. Everyday words score about 1, so no stop list is needed.
@@ -41,7 +43,7 @@ class TopicSettings:
     """
 
     topics: int = 10
-    words: int = 20_000
+    slots: int = 1 << 18
     min_support: int = MIN_SUPPORT
     min_clumping: float = 2.5
     passes: int = 10
@@ -58,20 +60,13 @@ def story_topics(facts: DataFrame, settings: TopicSettings = DEFAULT_TOPICS) ->
     The result has ``link_id``, ``topic`` and the topic's ``top_words``. Stories without any
     topical word are left out.
     """
-    spark = facts.sparkSession
     uses = materialize_table(_word_uses(facts))
-    index = index_vocabulary(_topical_words(uses, settings), TextOptions(("unigrams",)))
-    if not len(index.terms):
-        return small_table(spark, [], "link_id string, topic int, top_words string")
-
-    # Damped counts keep a huge story from deciding every topic, and bound each document's length.
-    damped = F.expr("repeat(concat(term, ' '), int(1 + log2(uses)))")
-    documents = (
-        uses.join(F.broadcast(index.as_table()), "term")
-        .groupBy("link_id")
-        .agg(F.array_join(F.collect_list(damped), "").alias("clean_text"))
-    )
-    features = spread(settle(with_features(documents, index)))
+    topical = _topical_words(uses, settings)
+    uses = materialize_table(skew_safe_join(uses, topical, "term", "left_semi"))
+    if uses.isEmpty():
+        return small_table(facts.sparkSession, [], "link_id string, topic int, top_words string")
+
+    features = spread(settle(_story_vectors(uses, settings.slots)))
     lda = LDA(
         k=settings.topics,
         maxIter=settings.passes,
@@ -79,17 +74,13 @@ def story_topics(facts: DataFrame, settings: TopicSettings = DEFAULT_TOPICS) ->
         learningOffset=1.0,
         seed=settings.seed,
     ).fit(features)
-
-    # A word describes a topic if it is frequent there and most of its uses belong there.
-    weights = lda.topicsMatrix().toArray().T
-    rankings = np.argsort(-weights * weights / weights.sum(axis=0))[:, : settings.label_words]
-    top_words = [" ".join(index.terms.take(ranking).tolist()) for ranking in rankings]
-    return (
+    topics = materialize(
         lda.transform(features)
         .select("link_id", vector_to_array("topicDistribution").alias("mixture"))
         .selectExpr("link_id", "int(array_position(mixture, array_max(mixture)) - 1) AS topic")
-        .withColumn("top_words", F.lit(top_words)[F.col("topic")])
     )
+    labels = _topic_labels(skew_safe_join(uses, topics, "link_id"), settings.label_words)
+    return topics.join(F.broadcast(labels), "topic").select("link_id", "topic", "top_words")
 
 
 def rates_by_topic(flagged: DataFrame, submissions: DataFrame, topics: DataFrame) -> DataFrame:
@@ -111,7 +102,7 @@ def _word_uses(facts: DataFrame) -> DataFrame:
 
 
 def _topical_words(uses: DataFrame, settings: TopicSettings) -> DataFrame:
-    """The commonest of the words that clump in stories, by the Potthoff-Whittinghill statistic."""
+    """All words that clump in stories, by the Potthoff-Whittinghill statistic."""
     sizes = uses.groupBy("link_id").agg(F.sum("uses").alias("size"))
     all_uses = uses.agg(F.sum("uses")).first()[0] or 0
     statistics = (
@@ -119,6 +110,40 @@ def _topical_words(uses: DataFrame, settings: TopicSettings) -> DataFrame:
         .groupBy("term")
         .agg(F.sum("uses").alias("doc_freq"), F.expr("sum(uses / size * (uses - 1)) AS meetings"))
         .where(F.col("meetings") * all_uses >= settings.min_clumping * F.pow("doc_freq", 2))
-        .withColumn("term_count", F.col("doc_freq"))
     )
-    return select_vocabulary(statistics, settings.min_support, settings.words)
+    return statistics.where(F.col("doc_freq") >= settings.min_support).select("term")
+
+
+def _story_vectors(uses: DataFrame, slots: int) -> DataFrame:
+    """Each story's hashed words, with one dimension for each slot that any word falls into.
+
+    Damped counts keep a huge story from deciding every topic.
+    """
+    hashed = uses.withColumn("slot", F.pmod(F.hash("term"), F.lit(slots)))
+    used = np.sort(hashed.select("slot").distinct().toArrow()["slot"].to_numpy())
+
+    @F.arrow_udf(VectorUDT())
+    def sparse_vectors(own_slots: pa.Array, values: pa.Array) -> pa.Array:
+        header = np.zeros(len(values), np.int8), np.full(len(values), len(used), np.int32)
+        positions = np.searchsorted(used, own_slots.values.to_numpy()).astype(np.int32)
+        indices = pa.ListArray.from_arrays(own_slots.offsets, positions)
+        names = ["type", "size", "indices", "values"]
+        return pa.StructArray.from_arrays([*header, indices, values], names)
+
+    return (
+        hashed.groupBy("link_id", "slot")
+        .agg((1 + F.log2(F.sum("uses"))).alias("weight"))
+        .groupBy("link_id")
+        .agg(F.sort_array(F.collect_list(F.struct("slot", "weight"))).alias("slots"))
+        .select("link_id", sparse_vectors("slots.slot", "slots.weight").alias("features"))
+    )
+
+
+def _topic_labels(uses: DataFrame, words: int) -> DataFrame:
+    """A word describes a ``topic`` if it is frequent there and most of its uses belong there."""
+    strength = F.pow("uses", 2) / F.sum("uses").over(Window.partitionBy("term"))
+    strengths = uses.groupBy("topic", "term").agg(F.sum("uses").alias("uses"))
+    strengths = strengths.withColumn("strength", strength)
+    strongest = top_per_group(strengths, ["topic"], [F.desc("strength"), F.asc("term")], words)
+    ranked = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
+    return strongest.groupBy("topic").agg(F.array_join(ranked, " ").alias("top_words"))
