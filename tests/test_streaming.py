@@ -4,6 +4,7 @@ import datetime
 from unittest.mock import patch
 from uuid import uuid4
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.checks import assert_rows, rows_of
@@ -23,6 +24,7 @@ from tests.forum import (
 from tests.stops import stop_before_publishing
 from threadtone.jobs.daily_report import daily_table
 from threadtone.learning.fitting import describe_weights, prepare_examples, train_model
+from threadtone.operators.alerts import first_alerts
 from threadtone.sources import schemas
 from threadtone.sources.screening import accepted, rejected
 from threadtone.streaming import appends, models, reports, stories
@@ -67,15 +69,18 @@ def at(offset, body="plain", **fields):
     return comment("c", body, created_utc=time, retrieved_on=time) | fields
 
 
+USUAL_DAY = [at(0, "bad")] * 20 + [at(0)] * 80
+
+
 def test_lines_are_sanitized_or_set_aside(spark, tmp_path, output):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     for name in ("1.json", "2.json"):
         # The second line is cut off on purpose.
-        (inbox / name).write_text('{"id":"a","body":"Hi you"}\n{"id":\n')
+        (inbox / name).write_text('{"id":1e3,"body":"Hi you"}\n{"id":\n')
         appends.start_sanitizing(arriving_lines(spark, str(inbox)), output).awaitTermination()
     screened = appends.read_sanitized(spark, output)
-    assert_rows(accepted(screened), [("a", "hi you", "hi you", "hi_you", "")] * 2)
+    assert_rows(accepted(screened), [("1e3", "hi you", "hi you", "hi_you", "")] * 2)
     assert_rows(rejected(screened).select("line"), [('{"id":',)] * 2)
 
 
@@ -113,19 +118,77 @@ def test_each_row_lies_in_seven_windows(spark, run, output):
     )
 
 
-def test_an_alert_is_raised_once_while_its_day_is_open(spark, run, output):
+@pytest.mark.parametrize(
+    ("job", "read"),
+    [
+        (appends.start_classifying, appends.read_classified),
+        (reports.start_daily_sentiment, lambda *place: daily_table(*place).read()),
+        (reports.start_state_weeks, lambda *place: reports.state_week_table(*place).read()),
+        (reports.start_alerts, lambda *place: reports.alert_table(*place).read()),
+        (stories.start_bursts, lambda *place: stories.burst_table(*place).read()),
+        (stories.start_story_sentiment, lambda *at: stories.story_sentiment_table(*at).read()),
+    ],
+)
+def test_a_model_too_large_to_broadcast_gives_the_same_table(spark, tmp_path, job, read):
+    inbox = Inbox(spark, tmp_path / "inbox", schemas.COMMENTS)
+    inbox.receive(*USUAL_DAY, *[at(DAY, "bad", author_flair_text="Ohio")] * 16)
+    tables = []
+    for model in (toy_model(spark), toy_model(spark, broadcast_limit=1)):
+        folder = str(tmp_path / uuid4().hex)
+        job(inbox.stream, stories_frame(spark, story("s1")), model, folder).awaitTermination()
+        tables.append(rows_of(read(spark, folder)))
+    assert tables[0] == tables[1] != []
+
+
+def test_an_alert_follows_its_whole_hour_and_outlasts_later_ones(spark, run, output):
     alerts = reports.alert_table(spark, output)
-    run(reports.start_alerts, *[at(0, "bad")] * 20, *[at(0)] * 80, *[at(DAY, "bad")] * 9)
-    run(reports.start_alerts, *[at(DAY, "bad", retrieved_on=None)] * 50)
+    fetched_late = [row | {"retrieved_on": NEW_YEAR + DAY} for row in USUAL_DAY]
+    never_fetched = [at(DAY, "bad", retrieved_on=None)] * 50
+    run(reports.start_alerts, *fetched_late, *never_fetched, *[at(DAY, "bad")] * 9)
     assert_rows(alerts.read(), [])
 
     with stop_before_publishing("alerts/manifests"):
         run(reports.start_alerts, *[at(DAY + 3 * HOUR, "bad")] * 7)
-    run(reports.start_alerts)
-    raised = [(JANUARY_2, "neg", 3, 16, 1.0, 0.2, 8.0)]
-    assert_rows(alerts.read(), raised)
-    run(reports.start_alerts, *[at(DAY + 3 * HOUR)] * 64)
-    assert_rows(alerts.read(), raised)
+    run(reports.start_alerts, *[at(DAY + 4 * HOUR)] * 64)
+    assert_rows(alerts.read(), [(JANUARY_2, "neg", 3, 16, 1.0, 0.2, 8.0)])
+    run(reports.start_alerts, *[at(DAY + 3 * HOUR)] * 40)
+    assert_rows(alerts.read(), [])
+
+
+def test_a_tiny_drift_on_a_very_large_day_raises_nothing(spark):
+    hours = [(JANUARY_1, 0, 10**6, 200_000, 200_000), (JANUARY_2, 0, 10**6, 205_000, 250_000)]
+    alerts = first_alerts(spark.createDataFrame(hours, f"day date, hour int, {schemas.COUNTS}"))
+    assert_rows(alerts.select("polarity"), [("neg",)])
+
+
+@pytest.mark.parametrize(
+    "story_id",
+    [lambda n: f"p00{n:05x}", lambda n: f"{n * 2654435761 % 2**32:x}"],
+    ids=["sequential", "scattered"],
+)
+def test_a_small_batch_on_a_long_history_writes_only_its_own_rows(spark, tmp_path, story_id):
+    ids = [story_id(n) for n in range(100_000)]
+    comments = Inbox(spark, tmp_path / "comments", schemas.COMMENTS)
+    submissions = Inbox(spark, tmp_path / "submissions", schemas.SUBMISSIONS)
+    submissions.receive(*map(story, ids))
+    static, model = spark.read.parquet(str(submissions.folder)), toy_model(spark)
+    jobs = {
+        stories.start_bursts: static,
+        stories.start_story_sentiment: static,
+        stories.start_first_day_reactions: submissions.stream,
+    }
+
+    def rows_written(offset, ids):
+        comments.receive(*(at(offset, id=f"{offset}{id}", link_id=f"t3_{id}") for id in ids))
+        for job, posted in jobs.items():
+            folder = str(tmp_path / "out" / job.__name__)
+            job(comments.stream, posted, model, folder).awaitTermination()
+        files = (tmp_path / "out").rglob("*.parquet")
+        return sum(pq.read_metadata(file).num_rows for file in files)
+
+    history = rows_written(0, ids)
+    # Ten rows for each of the three results, and for the two histories of comments.
+    assert rows_written(5, ids[::10_000]) - history == 50
 
 
 def test_a_late_comment_joins_two_bursts(spark, run, output):

@@ -1,7 +1,10 @@
 """Stored tables under deliveries, repeats and stops."""
 
 import datetime
+from pathlib import Path
+from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,9 +14,12 @@ from tests.stops import file_times, stop_before_publishing
 from threadtone.jobs.backfill import backfill_scores, scored_table
 from threadtone.jobs.daily_report import compare_reports, daily_table, refresh_daily_report
 from threadtone.jobs.records import comment_table, submission_table, with_actions
+from threadtone.operators.tallies import net_changes
 from threadtone.plans.scoring import CLASSIFY_COMMENTS_SQL
+from threadtone.sources import schemas
 from threadtone.sources.archive import Archive
-from threadtone.sources.stored_table import StoredTable
+from threadtone.sources.delta_table import DeltaTable
+from threadtone.sources.stored_table import StoredTable, TableVersion
 
 LATER = NEW_YEAR + 1
 FEBRUARY, MARCH, APRIL = (NEW_YEAR + days * DAY for days in (31, 59, 90))
@@ -44,6 +50,22 @@ def test_many_appends_are_compacted(spark, numbers, monkeypatch):
     assert_rows(numbers.read(), [(0,)] * 5)
 
 
+def test_deltas_are_sorted_and_compacted_in_levels(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("threadtone.sources.delta_table.FANOUT", 2)
+    schema = f"key string, {schemas.COUNTS}"
+    table = DeltaTable(spark, str(tmp_path), schema, "key", lambda rows: net_changes(rows, "key"))
+    for keys, n in [(50, 1), (50, 1), (40, -1), (30, -1), (1, 5)]:
+        counts = f"{n}L AS n", "0L AS n_pos", "0L AS n_neg"
+        version = table.add(spark.range(keys).selectExpr("string(id) AS key", *counts))
+    assert {level: len(writes) for level, writes in version.parts.items()} == {"0": 1, "2": 1}
+    expected = {"0": 5} | {str(key): key // 10 - 2 for key in range(30, 50)}
+    assert dict(table.read().select("key", "n").collect()) == expected
+    assert_rows(table.lookup(spark.createDataFrame([("7",), ("45",)], ["key"])), [("45", 2, 0, 0)])
+    for file in Path(*version.paths(["2"])).glob("*.parquet"):
+        keys = pq.read_table(file, columns=["key"])["key"].to_pylist()
+        assert keys == sorted(keys)
+
+
 def test_a_merge_is_atomic_repeatable_and_leaves_other_months_alone(spark, tmp_path):
     table = comment_table(spark, str(tmp_path))
     stored = table.upsert(
@@ -117,6 +139,22 @@ def test_the_daily_report_follows_edits_late_stories_and_emptied_days(spark, tmp
     assert refresh_daily_report(*inputs) == later
 
 
+def test_a_late_story_counts_its_comments_without_reading_them_again(spark, tmp_path):
+    comments = comment_table(spark, str(tmp_path / "comments"))
+    stories = submission_table(spark, str(tmp_path / "stories"))
+    inputs = daily_table(spark, str(tmp_path / "daily")), comments, stories, toy_model(spark)
+    for version in (comment("a", "good"), comment("a", "bad", retrieved_on=LATER)):
+        comments.upsert(comments_frame(spark, version))
+        assert_rows(refresh_daily_report(*inputs).read(), [])
+
+    stories.upsert(stories_frame(spark, story("s1")))
+    with patch.object(TableVersion, "read", autospec=True, side_effect=TableVersion.read) as read:
+        report = refresh_daily_report(*inputs)
+    calls = (call.args for call in read.call_args_list)
+    assert not any(version.paths(*parts) for version, *parts in calls if version.table is comments)
+    assert_rows(report.read().select("n", "n_pos", "n_neg"), [(1, 0, 1)])
+
+
 @pytest.mark.parametrize("finished_commits", [0, 2])
 def test_a_stopped_backfill_ends_like_an_uninterrupted_one(
     spark, odd_folder, tmp_path, finished_commits

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadtone.functions.forum import without_prefix
 from threadtone.jobs.records import RecordTable
 from threadtone.model import SentimentModel
-from threadtone.operators.joins import skew_safe_join
+from threadtone.operators.joins import rows_with_keys
 from threadtone.operators.scoring import flag_comments
-from threadtone.operators.tallies import COUNTS, net_tallies, scale, tally
-from threadtone.runtime import materialize_table
+from threadtone.operators.stories import stories_of, with_copies
+from threadtone.operators.tallies import COUNTS, count_flags, net_changes, net_tallies, scale
+from threadtone.runtime import materialize
 from threadtone.sources import schemas
+from threadtone.sources.delta_table import DeltaTable
 from threadtone.sources.stored_table import StoredTable, TableVersion, month_part
 
 
@@ -27,23 +28,28 @@ def refresh_daily_report(
 
     The report notes which table versions it reflects, so a refresh can be repeated, or can catch
     up on several deliveries at once. All refreshes of one report must use the same model.
+
+    A ledger beside the report holds daily tallies. Those of comments whose story is still missing
+    wait under its ``link_id``, and all others lie under null. A story that arrives late thus only
+    moves its tallies, and none of its comments is read again.
     """
     base = report.latest()
-    new_comments, new_stories = comments.latest(), stories.latest()
-    reflected = {"comments": new_comments.number, "stories": new_stories.number}
+    reflected = {"comments": comments.latest().number, "stories": stories.latest().number}
     if base.notes == reflected:
         return base
 
-    def daily(rows: DataFrame, known_stories: TableVersion) -> DataFrame:
-        return tally(flag_comments(rows, model), known_stories.read(), "day")
+    schema = f"link_id string, day date, {schemas.COUNTS}"
+    ledger = DeltaTable(report.spark, f"{report.folder}/ledger", schema, "link_id", _net_entries)
+    booked = ledger.latest().notes
+    if booked != reflected:
+        old, new = (comments.version(notes.get("comments", 0)) for notes in (booked, reflected))
+        known = stories.version(reflected["stories"]).read()
+        arrivals = known.where(F.col("inserted_in") > booked.get("stories", 0))
+        adopted = ledger.lookup(arrivals.selectExpr("id AS link_id"))
+        ledger.add(_entries(_changed_tallies(old, new, model), adopted, known), **reflected)
 
-    if base.number == 0:
-        corrections = daily(new_comments.read(), new_stories)
-    else:
-        old_comments = comments.version(base.notes["comments"])
-        old_stories = stories.version(base.notes["stories"])
-        gained, lost = _changed_comments(old_comments, new_comments, old_stories, new_stories)
-        corrections = daily(gained, new_stories).union(scale(daily(lost, old_stories), -1))
+    counted = ledger.read().where(F.col("link_id").isNull()).drop("link_id")
+    corrections = net_changes(counted.union(scale(base.read(), -1).select(counted.columns)), "day")
     return base.merge(corrections, lambda rows: net_tallies(rows, "day"), **reflected)
 
 
@@ -62,25 +68,26 @@ def compare_reports(later: TableVersion, earlier: TableVersion) -> DataFrame:
     )
 
 
-def _changed_comments(
-    old_comments: TableVersion,
-    new_comments: TableVersion,
-    old_stories: TableVersion,
-    new_stories: TableVersion,
-) -> tuple[DataFrame, DataFrame]:
-    """The comments that start to count, and the superseded ones that stop counting.
+def _changed_tallies(old: TableVersion, new: TableVersion, model: SentimentModel) -> DataFrame:
+    """Per story and day, the comments written between two versions less those they replaced."""
+    months = new.parts_changed_since(old)
+    written = new.read(months).where(F.col("updated_in") > old.number)
+    replacements = written.where(F.col("inserted_in") <= old.number)
+    gained, lost = (
+        count_flags(flag_comments(rows, model), "link_id", "day")
+        for rows in (written, rows_with_keys(old.read(months), replacements, "id"))
+    )
+    return gained.union(scale(lost, -1)).where(F.col("link_id").isNotNull())
+
 
-    A comment starts to count when it is written, or when its story arrives after it. The two id
-    lists are stored first, so that Spark sees their true size and broadcasts them if it can.
-    """
-    rewritten = F.col("updated_in") > old_comments.number
-    months = new_comments.parts_changed_since(old_comments)
-    written = new_comments.read(months).where(rewritten)
-    superseded = written.where(F.col("inserted_in") <= old_comments.number).select("id")
-    arrivals = new_stories.read().where(F.col("inserted_in") > old_stories.number)
-
-    waiting = new_comments.read().where(~rewritten).withColumn("story", without_prefix("link_id"))
-    arrived = materialize_table(arrivals.select(F.col("id").alias("story")))
-    adopted = skew_safe_join(waiting, arrived, "story", "left_semi").drop("story")
-    lost = old_comments.read(months).join(materialize_table(superseded), "id", "left_semi")
-    return written.unionByName(adopted), lost
+def _entries(changes: DataFrame, adopted: DataFrame, stories: DataFrame) -> DataFrame:
+    """Ledger entries that book the changes, and move the tallies whose story has arrived."""
+    tallies = materialize(changes.union(adopted))
+    placed = with_copies(tallies, stories_of(tallies, stories), how="left").select(
+        F.when(F.col("copies").isNull(), F.col("link_id")).alias("link_id"), "day", *COUNTS
+    )
+    return _net_entries(placed.union(scale(adopted, -1)))
+
+
+def _net_entries(entries: DataFrame) -> DataFrame:
+    return net_changes(entries, "link_id", "day")

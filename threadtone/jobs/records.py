@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtone.functions.dates import utc_day
+from threadtone.operators.joins import rows_with_keys
 from threadtone.operators.versions import COMMENT_PRECEDENCE, SUBMISSION_PRECEDENCE, latest_versions
-from threadtone.runtime import materialize_table
+from threadtone.runtime import materialize, materialize_table
 from threadtone.sources import schemas
 from threadtone.sources.stored_table import StoredTable, TableVersion, month_part
 
@@ -38,7 +39,8 @@ class RecordTable(StoredTable):
         if base.number == 0:
             return base.append(delivered.withColumn("inserted_in", stamp))
 
-        stored = base.read().select(
+        delivered = materialize(delivered)
+        stored = rows_with_keys(base.read(), delivered, "id").select(
             "id",
             "inserted_in",
             F.col("retrieved_on").alias("stored_on"),

@@ -19,12 +19,15 @@ class AlertRule:
 
     Attributes:
         min_departure: How many standard errors it must lie above or below the expected share.
+        min_difference: By how much it must differ from it. On a very large day even a trifle is
+            many standard errors.
         min_rows: The fewest scored rows that the day must have so far.
         min_baseline_rows: The fewest scored rows that the expected share must rest on.
         baseline_days: Over how many preceding calendar days the expected share is pooled.
     """
 
     min_departure: float = 3.0
+    min_difference: float = 0.02
     min_rows: int = 10
     min_baseline_rows: int = 100
     baseline_days: int = BASELINE_DAYS
@@ -33,36 +36,39 @@ class AlertRule:
 DEFAULT_RULE = AlertRule()
 
 
-def open_day_tallies(flagged: DataFrame, submissions: DataFrame) -> DataFrame:
-    """Tally the rows that were fetched on the day they were written, by ``day`` and fetch ``hour``.
+def hourly_tallies(flagged: DataFrame, submissions: DataFrame) -> DataFrame:
+    """Tally the dated rows by the ``day`` they were written and the ``hour`` they were fetched.
 
-    The fetch time is the clock: rows that came in after their day had ended cannot raise an
-    alert in time, and are left out.
+    The fetch time is the clock. Rows that were not fetched on their own day have a null hour: they
+    came too late to raise an alert, but count in the baseline of later days.
     """
     hour = F.floor(F.pmod("retrieved_on", F.lit(SECONDS_PER_DAY)) / SECONDS_PER_HOUR).cast("int")
-    in_time = flagged.where(F.col("day") == utc_day("retrieved_on")).withColumn("hour", hour)
-    return tally(in_time, submissions, "day", "hour")
+    in_time = F.when(F.col("day") == utc_day("retrieved_on"), hour)
+    dated = flagged.where(F.col("day").isNotNull()).withColumn("hour", in_time)
+    return tally(dated, submissions, "day", "hour")
 
 
-def first_alerts(hourly_tallies: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
+def first_alerts(hours: DataFrame, rule: AlertRule = DEFAULT_RULE) -> DataFrame:
     """Per day and polarity, the first hour at which the running share broke the rule.
 
     ``n`` and ``rate`` cover the day up to that ``hour``; ``departure`` is the signed distance
     from the ``expected`` rate in standard errors.
     """
-    history = roll_up(carry_forward(roll_up(hourly_tallies, "day"), 1, rule.baseline_days), "day")
+    history = roll_up(carry_forward(roll_up(hours, "day"), 1, rule.baseline_days), "day")
     baselines = history.where(F.col("n") >= rule.min_baseline_rows).select(
         "day", *((F.col(f"n_{p}") / F.col("n")).alias(f"expected_{p}") for p in POLARITIES)
     )
     so_far = Window.partitionBy("day").orderBy("hour")
     breaches = (
-        hourly_tallies.withColumns({count: F.sum(count).over(so_far) for count in COUNTS})
+        hours.where(F.col("hour").isNotNull())
+        .withColumns({count: F.sum(count).over(so_far) for count in COUNTS})
         .where(F.col("n") >= rule.min_rows)
         .join(baselines, "day")
         .select("day", "hour", "n", per_polarity(flagged="n_{}", expected="expected_{}"))
         .withColumn("rate", F.col("flagged") / F.col("n"))
         .withColumn("departure", departure(F.col("rate"), F.col("n"), F.col("expected")))
         .where(F.abs("departure") >= rule.min_departure)
+        .where(F.abs(F.col("rate") - F.col("expected")) >= rule.min_difference)
     )
     first = top_per_group(breaches, ["day", "polarity"], [F.asc("hour")], 1)
     return first.select("day", "polarity", "hour", "n", "rate", "expected", "departure")

@@ -23,7 +23,7 @@ def latest_versions(fetches: DataFrame, precedence: Sequence[str]) -> DataFrame:
     """One whole row per ``id``: the greatest by ``precedence``, with null ranking lowest.
 
     Each task reduces its own rows first, so an id with very many copies is no burden. Columns
-    outside ``precedence`` are dropped. This also works on a stream, in update mode.
+    outside ``precedence`` are dropped.
     """
     newest = fetches.groupBy("id").agg(F.max(F.struct(*precedence)).alias("newest"))
     return newest.select("id", *(f"newest.{c}" for c in fetches.columns if c in precedence))

@@ -18,7 +18,6 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 10
 
-_ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -32,8 +31,6 @@ def session_builder(app_name: str = "threadtone") -> SparkSession.Builder:
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.skewJoin.enabled": "true",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-            "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE_STORE,
-            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         }
     )
 

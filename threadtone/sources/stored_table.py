@@ -20,7 +20,6 @@ from threadtone.sources.files import Location
 UNDATED = "undated"
 
 _PART = "part"
-_ID_RANGE_PARTS = 64
 _MAX_FOLDERS_PER_PART = 32
 
 
@@ -29,27 +28,22 @@ def month_part(day: Column) -> Column:
     return F.coalesce(month_of(day), F.lit(UNDATED))
 
 
-def id_range_part(column: str) -> Column:
-    """Divide a table into a fixed number of parts, keeping ids together that start alike.
-
-    Forum ids are handed out in sequence, so current activity touches few parts. Any other kind
-    of id is spread evenly.
-    """
-    stem = F.left(F.col(column), F.length(column) - 4)
-    return F.pmod(F.xxhash64(stem), F.lit(_ID_RANGE_PARTS)).cast("string")
-
-
 class StoredTable:
     """A table under ``folder`` with a declared schema, divided by the string expression ``part``.
 
     The number of parts must be bounded. Their size need not be: a large part is written by many
-    tasks. A table takes one writer at a time.
+    tasks. With ``sorted_by``, each write is sorted by that column, so that filters on it skip data.
+    A table takes one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, part: Column) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, part: Column, sorted_by: str = ""
+    ) -> None:
         self.spark = spark
+        self.folder = folder
         self.schema = schema
         self.part = part
+        self.sorted_by = sorted_by
         self.data = Location(spark, folder) / "data"
         self._manifests = Location(spark, folder) / "manifests"
         self._last_seen = 0
@@ -74,6 +68,10 @@ class StoredTable:
         """The current rows."""
         return self.latest().read()
 
+    def add(self, rows: DataFrame, **notes: object) -> "TableVersion":
+        """Publish a version with ``rows`` added."""
+        return self.latest().append(rows, **notes)
+
     def parts_of(self, rows: DataFrame) -> list[str]:
         """The parts that ``rows`` fall into."""
         return sorted(part for (part,) in rows.select(self.part).distinct().collect())
@@ -129,7 +127,11 @@ class TableVersion:
         folder = self.table.data / write
         columns = StructType.fromDDL(self.table.schema).names
         labelled = rows.select(*columns, self.table.part.alias(_PART))
-        labelled.hint("rebalance", _PART).write.partitionBy(_PART).parquet(folder.path)
+        if key := self.table.sorted_by:
+            arranged = labelled.repartitionByRange(key).sortWithinPartitions(_PART, key)
+        else:
+            arranged = labelled.hint("rebalance", _PART)
+        arranged.write.partitionBy(_PART).parquet(folder.path)
 
         live = {part: writes for part, writes in self.parts.items() if part not in parts}
         for name in folder.names():

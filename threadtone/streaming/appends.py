@@ -1,14 +1,15 @@
-"""Streams that append one result per arriving row, through Spark's exactly-once file sink."""
+"""Streams that append one result per arriving row."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from threadtone.jobs.backfill import scored_table
 from threadtone.jobs.ingest import sanitize_lines
 from threadtone.model import SentimentModel
 from threadtone.operators.scoring import classify_comments
 from threadtone.sources import schemas
 from threadtone.sources.screening import read_screened
-from threadtone.streaming.batches import start
+from threadtone.streaming.batches import add_once, start
 
 
 def start_sanitizing(lines: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
@@ -29,11 +30,18 @@ def start_classifying(
     folder: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Append arriving comments to the scored table, with their stories and flags."""
-    writer = classify_comments(comments, submissions, model).writeStream.format("parquet")
-    return start(writer.option("path", f"{folder}/scored"), folder, interval)
+    """Append arriving comments to the scored table, with their stories and flags.
+
+    Each batch is scored like a batch job, which works for a model of any size.
+    """
+    scored = scored_table(comments.sparkSession, f"{folder}/scored")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        add_once(scored, batch_id, classify_comments(batch, submissions, model))
+
+    return start(comments.writeStream.foreachBatch(apply), folder, interval)
 
 
 def read_classified(spark: SparkSession, folder: str) -> DataFrame:
     """The scored table that ``start_classifying`` has written so far."""
-    return spark.read.schema(schemas.SCORED).parquet(f"{folder}/scored")
+    return scored_table(spark, f"{folder}/scored").read()

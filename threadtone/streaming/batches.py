@@ -47,11 +47,10 @@ def merge_once(
         version.merge(changes, combine, batch=batch_id)
 
 
-def append_once(table: StoredTable, batch_id: int, rows: DataFrame) -> None:
-    """Append a batch's rows to a table, with the same protection as ``merge_once``."""
-    version = table.latest()
-    if version.notes.get("batch", -1) < batch_id:
-        version.append(rows, batch=batch_id)
+def add_once(table: StoredTable, batch_id: int, rows: DataFrame) -> None:
+    """Add a batch's rows to a table, with the same protection as ``merge_once``."""
+    if table.latest().notes.get("batch", -1) < batch_id:
+        table.add(rows, batch=batch_id)
 
 
 def _reader(spark: SparkSession, max_files: int) -> DataStreamReader:

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from threadtone.learning.fitting import CONVERGED, TrainingSettings, prepare_examples, train_model
+from threadtone.learning.vocabulary import select_vocabulary, sum_statistics, term_statistics
 from threadtone.model import SentimentModel
-from threadtone.runtime import spread
+from threadtone.runtime import materialize, spread
 from threadtone.sources import schemas
+from threadtone.sources.delta_table import DeltaTable
 from threadtone.sources.files import Location
 from threadtone.sources.model_store import load_model, save_model
-from threadtone.sources.stored_table import StoredTable, id_range_part
-from threadtone.streaming.batches import append_once, start
+from threadtone.streaming.batches import add_once, start
 
 
 def start_model_refresh(
@@ -22,17 +23,30 @@ def start_model_refresh(
 ) -> StreamingQuery:
     """After each batch, publish a vocabulary and both classifiers fitted on all labels so far.
 
-    A label's comment is looked up and cleaned only once, when the label arrives.
+    The first start stores the ``comments`` sorted by id, and labels are looked up there from then
+    on. A label's comment is cleaned, and its terms are counted, only once, when the label arrives.
     """
     spark = labels.sparkSession
-    schema = f"id string, {schemas.COUNTS}, clean_text string"
-    examples = StoredTable(spark, f"{folder}/examples", schema, id_range_part("id"))
+
+    def by_id(name: str, columns: str) -> DeltaTable:
+        schema = f"id string, {columns}"
+        return DeltaTable(spark, f"{folder}/{name}", schema, "id", lambda rows: rows)
+
+    bodies = by_id("bodies", "body string")
+    examples = by_id("examples", f"{schemas.COUNTS}, clean_text string")
+    counts = "term string, doc_freq bigint, term_count bigint"
+    terms = DeltaTable(spark, f"{folder}/terms", counts, "term", sum_statistics)
+    add_once(bodies, 0, comments.select("id", "body"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        append_once(examples, batch_id, prepare_examples(comments, batch, options=settings.text))
+        judged = spread(bodies.lookup(batch.selectExpr("input_id AS id")))
+        fresh = materialize(prepare_examples(judged, batch, options=settings.text))
+        add_once(examples, batch_id, fresh)
+        add_once(terms, batch_id, sum_statistics(term_statistics(fresh, options=settings.text)))
         release = _releases(spark, folder) / f"{batch_id:012d}"
         if not release.exists():
-            save_model(train_model(spread(examples.read()), settings), release.path)
+            vocabulary = select_vocabulary(terms.read(), settings.min_support)
+            save_model(train_model(spread(examples.read()), settings, vocabulary), release.path)
 
     return start(labels.writeStream.foreachBatch(apply), folder, interval)
 

@@ -11,14 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 from threadtone.functions.forum import is_state
 from threadtone.jobs.daily_report import daily_table
 from threadtone.model import SentimentModel
-from threadtone.operators.alerts import DEFAULT_RULE, AlertRule, first_alerts, open_day_tallies
+from threadtone.operators.alerts import DEFAULT_RULE, AlertRule, first_alerts, hourly_tallies
 from threadtone.operators.scoring import flag_comments
 from threadtone.operators.tallies import net_tallies, roll_up, tally
 from threadtone.operators.trends import state_week_tallies
-from threadtone.runtime import materialize
 from threadtone.sources import schemas
 from threadtone.sources.stored_table import StoredTable, month_part
-from threadtone.streaming.batches import append_once, merge_once, start
+from threadtone.streaming.batches import merge_once, start
 
 
 def start_daily_sentiment(
@@ -66,12 +65,12 @@ def start_state_weeks(
 
 
 def alert_table(spark: SparkSession, folder: str) -> StoredTable:
-    """The alerts raised so far: at most one per day and polarity."""
+    """The alerts that stand: at most one per day and polarity."""
     schema = (
         "day date, polarity string, hour int, n bigint, rate double, expected double, "
         "departure double"
     )
-    return StoredTable(spark, f"{folder}/alerts", schema, month_part(F.col("day")))
+    return StoredTable(spark, f"{folder}/alerts", schema, F.col("polarity"))
 
 
 def start_alerts(
@@ -82,9 +81,12 @@ def start_alerts(
     interval: str | None = None,
     rule: AlertRule = DEFAULT_RULE,
 ) -> StreamingQuery:
-    """Add to the ``alert_table`` as soon as a day's running share breaks the rule.
+    """Put an alert in the ``alert_table`` as soon as a day's running share breaks the rule.
 
-    An alert stands even if the day later returns to normal.
+    The rule is about whole hours. An alert from part of an hour is corrected or withdrawn when the
+    rest comes in, as is one whose baseline late rows move, so batch boundaries leave no trace. An
+    alert stands even if later hours return to normal. A day takes 25 stored rows at most, so the
+    rule is simply applied to all of them after each batch.
     """
     spark = comments.sparkSession
     alerts = alert_table(spark, folder)
@@ -92,9 +94,9 @@ def start_alerts(
     hours = StoredTable(spark, f"{folder}/hours", schema, month_part(F.col("day")))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        tallies = materialize(open_day_tallies(flag_comments(batch, model), submissions))
+        tallies = hourly_tallies(flag_comments(batch, model), submissions)
         merge_once(hours, batch_id, tallies, lambda rows: roll_up(rows, "day", "hour"))
-        due = first_alerts(hours.read(), rule).join(tallies, "day", "left_semi")
-        append_once(alerts, batch_id, due.join(alerts.read(), ["day", "polarity"], "left_anti"))
+        standing = alerts.latest()
+        standing.replace(standing.parts, first_alerts(hours.read(), rule))
 
     return start(comments.writeStream.foreachBatch(apply), folder, interval)

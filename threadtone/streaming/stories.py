@@ -1,14 +1,17 @@
 """Streams that keep one or more rows per story current.
 
-Where a job keeps a history next to its result, it publishes the result first. A batch that is
-replayed before that point thus still finds the history as it was before the batch.
+A batch writes only its own changes, and reads history only for its own keys. Where a job keeps a
+history next to its result, it publishes the result first. A batch that is replayed before that
+point thus still finds the history as it was before the batch.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from threadtone.functions.forum import is_unmarked
+from threadtone.functions.forum import is_unmarked, without_prefix
 from threadtone.model import SentimentModel
 from threadtone.operators.activity import (
     activity_spans,
@@ -17,21 +20,24 @@ from threadtone.operators.activity import (
     merge_into_bursts,
     posting_times,
 )
-from threadtone.operators.joins import skew_safe_join
 from threadtone.operators.scoring import flag_comments, score
-from threadtone.operators.stories import comment_facts, with_copies
-from threadtone.operators.tallies import count_flags, net_tallies, roll_up, scale
-from threadtone.operators.versions import latest_comments
+from threadtone.operators.stories import stories_of
+from threadtone.operators.tallies import COUNTS, count_flags, net_changes, scale
+from threadtone.operators.versions import latest_versions
 from threadtone.runtime import materialize
 from threadtone.sources import schemas
-from threadtone.sources.stored_table import StoredTable, id_range_part
-from threadtone.streaming.batches import append_once, merge_once, start
+from threadtone.sources.delta_table import DeltaTable
+from threadtone.streaming.batches import add_once, start
+
+# The part of a comment's precedence that decides what it adds to its story.
+_DECISIVE = "retrieved_on bigint, score bigint, body string, created_utc bigint, link_id string"
+_PRECEDENCE = tuple(column.split()[0] for column in _DECISIVE.split(", "))
 
 
-def burst_table(spark: SparkSession, folder: str) -> StoredTable:
+def burst_table(spark: SparkSession, folder: str) -> DeltaTable:
     """The span, counts and rates of each story's bursts of activity."""
     columns = f"first_utc bigint, last_utc bigint, {schemas.COUNTS_AND_RATES}"
-    return _by_story(spark, f"{folder}/bursts", columns)
+    return _by_story(spark, f"{folder}/bursts", columns, merge_into_bursts)
 
 
 def start_bursts(
@@ -45,16 +51,18 @@ def start_bursts(
     bursts = burst_table(comments.sparkSession, folder)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spans = activity_spans(flag_comments(batch, model), submissions)
-        merge_once(bursts, batch_id, spans, merge_into_bursts)
+        flagged = flag_comments(batch, model).select("link_id", "created_utc", "pos", "neg")
+        flagged = materialize(flagged)
+        spans = activity_spans(flagged, stories_of(flagged, submissions))
+        add_once(bursts, batch_id, merge_into_bursts(spans))
 
     return start(comments.writeStream.foreachBatch(apply), folder, interval)
 
 
-def reaction_table(spark: SparkSession, folder: str) -> StoredTable:
+def reaction_table(spark: SparkSession, folder: str) -> DeltaTable:
     """Each story's reception in its first 24 hours, and the delay of its first comment."""
     columns = f"{schemas.COUNTS_AND_RATES}, first_delay bigint"
-    return _by_story(spark, f"{folder}/reactions", columns)
+    return _by_story(spark, f"{folder}/reactions", columns, first_day_reactions)
 
 
 def start_first_day_reactions(
@@ -72,20 +80,29 @@ def start_first_day_reactions(
     """
     spark = comments.sparkSession
     reactions = reaction_table(spark, folder)
-    seconds = _by_story(spark, f"{folder}/comments", f"created_utc bigint, {schemas.COUNTS}")
-    postings = _by_story(spark, f"{folder}/stories", "posted_utc bigint, copies bigint")
+    seconds = _by_story(
+        spark,
+        f"{folder}/comments",
+        f"created_utc bigint, {schemas.COUNTS}",
+        lambda rows: net_changes(rows, "link_id", "created_utc"),
+    )
+    postings = _by_story(
+        spark,
+        f"{folder}/stories",
+        "posted_utc bigint, copies bigint",
+        lambda rows: rows.groupBy("link_id", "posted_utc").agg(F.sum("copies").alias("copies")),
+    )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         flagged = flag_comments(batch.where("NOT is_story"), model)
         new_seconds = materialize(count_flags(flagged, "link_id", "created_utc").dropna())
         new_postings = materialize(posting_times(batch.where("is_story")))
-        old_seconds = _history_of(new_postings, seconds, "link_id")
-        old_postings = _history_of(new_seconds, postings, "link_id")
+        old_seconds, old_postings = seconds.lookup(new_postings), postings.lookup(new_seconds)
         of_new_comments = first_day_matches(new_seconds, old_postings.unionByName(new_postings))
         matches = of_new_comments.union(first_day_matches(old_seconds, new_postings))
-        merge_once(reactions, batch_id, first_day_reactions(matches), first_day_reactions)
-        append_once(seconds, batch_id, new_seconds)
-        append_once(postings, batch_id, new_postings)
+        add_once(reactions, batch_id, first_day_reactions(matches))
+        add_once(seconds, batch_id, new_seconds)
+        add_once(postings, batch_id, new_postings)
 
     arrivals = comments.withColumn("is_story", F.lit(False)).unionByName(
         submissions.select("id", "created_utc", F.lit(True).alias("is_story")),
@@ -94,9 +111,9 @@ def start_first_day_reactions(
     return start(arrivals.writeStream.foreachBatch(apply), folder, interval)
 
 
-def story_sentiment_table(spark: SparkSession, folder: str) -> StoredTable:
+def story_sentiment_table(spark: SparkSession, folder: str) -> DeltaTable:
     """Per story, the counts of its comments in their current versions."""
-    return _by_story(spark, f"{folder}/stories", schemas.COUNTS)
+    return _by_story(spark, f"{folder}/stories", schemas.COUNTS, _net_by_story)
 
 
 def start_story_sentiment(
@@ -108,41 +125,43 @@ def start_story_sentiment(
 ) -> StreamingQuery:
     """Keep the ``story_sentiment_table`` current while comments are refetched and edited.
 
-    Spark's state store holds the newest version of each comment and emits it whenever the id
-    comes up. A ledger records what each comment has added to a story, so the story only takes
-    the difference.
+    One table holds the newest version of each comment with what it added to its story, so the
+    story only takes the difference. Bodies are in it because they break ties between versions.
     """
     spark = comments.sparkSession
     stories = story_sentiment_table(spark, folder)
-    schema = f"comment_id string, link_id string, {schemas.COUNTS}"
-    ledger = StoredTable(spark, f"{folder}/ledger", schema, id_range_part("comment_id"))
+    schema = f"id string, {_DECISIVE}, {schemas.COUNTS}"
+    ledger = DeltaTable(spark, f"{folder}/ledger", schema, "id", _newest)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        arrived = materialize(_with_counts(latest_versions(batch, _PRECEDENCE), model))
+        booked = materialize(ledger.lookup(arrived))
+        differences = _newest(booked.unionByName(arrived)).unionByName(scale(booked, -1))
+        differences = differences.withColumn("link_id", without_prefix("link_id"))
+        changes = materialize(_net_by_story(differences))
+        known = stories_of(changes, submissions).select(F.col("id").alias("link_id")).distinct()
+        add_once(stories, batch_id, changes.join(known, "link_id", "left_semi"))
+        add_once(ledger, batch_id, arrived)
+
+    return start(comments.writeStream.foreachBatch(apply), folder, interval)
 
-    def apply(newest: DataFrame, batch_id: int) -> None:
-        owed = materialize(_contributions(newest, model))
-        booked = _history_of(owed, ledger, "comment_id")
-        differences = roll_up(scale(booked, -1).unionByName(owed), "comment_id", "link_id")
-        corrections = materialize(differences.where("n != 0 OR n_pos != 0 OR n_neg != 0"))
-        changes = with_copies(roll_up(corrections, "link_id"), submissions, how="left_semi")
-        merge_once(stories, batch_id, changes, lambda rows: net_tallies(rows, "link_id"))
-        append_once(ledger, batch_id, corrections)
 
-    writer = latest_comments(comments).writeStream.outputMode("update")
-    return start(writer.foreachBatch(apply), folder, interval)
+def _with_counts(versions: DataFrame, model: SentimentModel) -> DataFrame:
+    """Add what each comment adds to its story; all zeros if its body is missing or marked."""
+    counts = {"n": F.lit(1), "n_pos": F.col("pos"), "n_neg": F.col("neg")}
+    counted = scale(score(versions, model).withColumns(counts), is_unmarked().cast("bigint"))
+    return counted.select("id", *_PRECEDENCE, *COUNTS)
 
 
-def _contributions(comments: DataFrame, model: SentimentModel) -> DataFrame:
-    """What each comment adds to its story; all zeros if its body is missing or marked."""
-    flagged = score(comment_facts(comments), model)
-    counts = flagged.withColumns({"n": F.lit(1), "n_pos": F.col("pos"), "n_neg": F.col("neg")})
-    counted = scale(counts, is_unmarked().cast("bigint"))
-    return counted.select("comment_id", "link_id", "n", "n_pos", "n_neg")
+def _newest(versions: DataFrame) -> DataFrame:
+    return latest_versions(versions, (*_PRECEDENCE, *COUNTS))
 
 
-def _history_of(batch: DataFrame, table: StoredTable, key: str) -> DataFrame:
-    """The stored rows whose ``key`` occurs in the batch, read from the parts that can hold them."""
-    candidates = table.latest().read(table.parts_of(batch))
-    return skew_safe_join(candidates, batch.select(key).distinct(), key, "left_semi")
+def _net_by_story(tallies: DataFrame) -> DataFrame:
+    return net_changes(tallies, "link_id")
 
 
-def _by_story(spark: SparkSession, folder: str, columns: str) -> StoredTable:
-    return StoredTable(spark, folder, f"link_id string, {columns}", id_range_part("link_id"))
+def _by_story(
+    spark: SparkSession, folder: str, columns: str, combine: Callable[[DataFrame], DataFrame]
+) -> DeltaTable:
+    return DeltaTable(spark, folder, f"link_id string, {columns}", "link_id", combine)
