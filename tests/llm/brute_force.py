@@ -15,7 +15,7 @@ def quality_counts(text):
     lines = [line for line in text.split("\n") if re.search(_WORD, line)]
     windows = [tuple(words[n : n + 5]) for n in range(len(words) - 4)]
     uses = Counter(windows)
-    repeated = len({n + k for n, window in enumerate(windows) if uses[window] > 1 for k in range(5)})
+    repeated = len({n + k for n, own in enumerate(windows) if uses[own] > 1 for k in range(5)})
     symbols = sum(map(text.count, "#*$%&|<>"))
     failed = len(words) < 10 or 100 * repeated > 20 * len(words)
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed

@@ -28,7 +28,8 @@ def documents(spark, rows, **extras):
 def prose(seed, words):
     random = Random(seed)
     syllables = [start + vowel for start in "bdfgklmnprst" for vowel in "aeiou"]
-    return " ".join("".join(random.choices(syllables, k=random.randint(1, 4))) for _ in range(words))
+    drawn = (random.choices(syllables, k=random.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def as_blob(ids):

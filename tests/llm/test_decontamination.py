@@ -17,26 +17,28 @@ def test_hits_match_a_plain_search(spark, window, automaton_bytes):
     random = Random(window)
 
     def babble(words):
-        return "".join(random.choice("aAé") + random.choice([" ", "_", ",\n"]) for _ in range(words))
+        gaps = [" ", "_", ",\n"]
+        return "".join(random.choice("aAé") + random.choice(gaps) for _ in range(words))
 
     items = [(n, babble(size)) for n, size in enumerate([7, 12, 13, 14, 20, 21, 40, 60], 5)]
     items += [items[0], (5, babble(9)), (None, babble(9)), (1, None), (2, "?!")]
     docs = dict(enumerate([*ODD_TEXTS, *map(babble, range(150)), babble(50_000)]))
-    found = find_contamination(
-        documents(spark, docs), benchmark(spark, items), window=window, max_automaton_bytes=automaton_bytes
-    )
+    tables = documents(spark, docs), benchmark(spark, items)
+    found = find_contamination(*tables, window=window, max_automaton_bytes=automaton_bytes)
     rows = {row.doc_id: (row.n_words, row.n_hit, row.item_ids) for row in found.collect()}
     assert rows == brute_force.contamination(docs, items, window)
 
 
 def test_questions_and_answers_are_found_at_their_original_offsets(spark):
-    items = spark.createDataFrame([("q1", "Who is Zoë?", "A pilot")], ["item_id", "question", "answer"])
+    columns = ["item_id", "question", "answer"]
+    items = spark.createDataFrame([("q1", "Who is Zoë?", "A pilot")], columns)
     text = "😀 -- WHO,  is\nZoë? Not a (pilot)."
     rows = [(None, text), (None, text), (1, "a pilot" + " x" * 38), (2, "a pilot" + " x" * 39)]
     docs = documents(spark, rows, n_hit="old", _hits="mine")
     found = find_contamination(docs, items, ["question", "answer"]).orderBy("doc_id").collect()
     assert [text[p.start : p.end] for p in found[0].passages] == ["WHO,  is\nZoë", "a (pilot"]
-    assert [(row.contaminated, row["_hits"]) for row in found] == [(True, "mine")] * 3 + [(False, "mine")]
+    assert [row.contaminated for row in found] == [True, True, True, False]
+    assert {row["_hits"] for row in found} == {"mine"}
 
 
 def test_empty_tables(spark):

@@ -6,7 +6,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, as_blob, assert_gapless, documents, prose
-from threadtone.llm.packing import assemble_sequences, cut_pieces, first_fit, group_count, pack_pieces
+from threadtone.llm.packing import (
+    assemble_sequences,
+    cut_pieces,
+    first_fit,
+    group_count,
+    pack_pieces,
+)
 from threadtone.llm.tokens import DocumentEncoder
 
 
@@ -42,7 +48,8 @@ def test_the_tournament_tree_picks_the_first_bin_with_room(lengths):
 
 
 def test_odd_rows_reach_their_sequences_whole(spark, encoder, ids_of):
-    rows = [*enumerate(ODD_TEXTS), (3, "word"), (None, "no id"), (8, "a " * 63), (9, prose(9, 20_000))]
+    rows = [*enumerate(ODD_TEXTS), (3, "word"), (None, "no id"), (8, "a " * 63)]
+    rows.append((9, prose(9, 20_000)))
     docs = documents(spark, rows, start="mine", ids="mine")
     packed = pack_pieces(cut_pieces(docs, encoder, capacity=64), groups=3, capacity=64)
     pieces = packed.collect()

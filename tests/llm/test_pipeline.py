@@ -11,7 +11,8 @@ CLASHING = dict.fromkeys(["kept", "removed_runs", "contaminated", "row", "n_char
 
 def write_tables(spark, folder, rows):
     documents(spark, rows, **CLASHING).write.parquet(f"{folder}/documents.parquet")
-    documents(spark, [(1, QUESTION)]).toDF("item_id", "text").write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = documents(spark, [(1, QUESTION)]).toDF("item_id", "text")
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 

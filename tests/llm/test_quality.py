@@ -14,7 +14,7 @@ JUNK = {
     "symbols": GOOD.replace(" ", " | "),
     "shouting": GOOD.upper(),
     "few_letters": " ".join(map(str, range(1000, 1100))),
-    "copied_lines": "\n".join(f"{word}{n}\nhome\nhome\nhome" for n, word in enumerate(GOOD.split())),
+    "copied_lines": "\n".join(f"{w}{n}\nhome\nhome\nhome" for n, w in enumerate(GOOD.split())),
 }
 
 

@@ -99,7 +99,8 @@ def test_token_files(spark, sample_folder, sample_texts, ids_of):
 def test_decontamination(spark, sample_folder, sample_texts):
     items = table_rows(sample_folder, "benchmark", "item_id", "text")
     expected = [
-        (doc_id, words, hit, len(ids), sha256(",".join(ids).encode()).hexdigest(), 20 * hit >= words > 0)
+        (doc_id, words, hit, len(ids), digest, 20 * hit >= words > 0)
         for doc_id, (words, hit, ids) in brute_force.contamination(sample_texts, items).items()
+        for digest in [sha256(",".join(ids).encode()).hexdigest()]
     ]
     assert_rows(queries.decontamination(spark, sample_folder), expected)

@@ -14,9 +14,10 @@ from threadtone.llm.segments import Layout, concatenated
 from threadtone.llm.substring_dedup import remove_repeated_bytes
 
 PASSAGE = prose("passage", 12)
+SCRAPS = st.sampled_from([b"a" * 9, b"ab", b"\xff", b"\0"])
 
 
-@given(st.lists(st.sampled_from([b"a" * 9, b"ab", b"\xff", b"\0"]), max_size=60), st.integers(1, 40))
+@given(st.lists(SCRAPS, max_size=60), st.integers(1, 40))
 @settings(deadline=None)
 def test_deep_shallow_sorting_equals_plain_sorting(parts, depth):
     data = b"".join(parts) + b"a" * depth
@@ -35,7 +36,8 @@ def test_spans_match_a_plain_search(spark, window, hot_sample):
     texts += [*ODD_TEXTS, long[:49], long[100:150], long, long[130_000:132_000], "xyz" * 50_000]
     docs = dict(zip(random.sample(range(-999, 999), len(texts)), texts)) | {-1000: "xyz" * 17}
     table = documents(spark, docs)
-    rows = remove_repeated_bytes(table, window, bucket_suffixes=2000, hot_sample=hot_sample).collect()
+    cleaned = remove_repeated_bytes(table, window, bucket_suffixes=2000, hot_sample=hot_sample)
+    rows = cleaned.collect()
     found = {row.doc_id: (row.kept_bytes, list(map(tuple, row.removed_spans))) for row in rows}
     assert found == brute_force.without_repeated_bytes(docs, window)
 
@@ -49,7 +51,8 @@ def test_the_windows_of_a_hot_anchor_spread_over_the_buckets():
         routes = layout.routes(concatenated(list(layout.cut(batch, hot))), hot)
         return np.unique(routes, return_counts=True)[1].max()
 
-    anchors, counts = np.unique(layout.anchors(next(layout.cut(batch, nothing))), return_counts=True)
+    segments = concatenated(list(layout.cut(batch, nothing)))
+    anchors, counts = np.unique(layout.anchors(segments), return_counts=True)
     assert largest_route(nothing) > 400 and largest_route(anchors[counts > 20]) <= 20
 
 

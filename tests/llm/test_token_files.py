@@ -8,8 +8,10 @@ from tests.llm.corpus import ODD_TEXTS, as_blob, documents, prose
 from threadtone.llm.grammar import compress, extract
 from threadtone.llm.token_files import read_documents, read_range, write_token_files
 
+VOCABULARY_SIZES = st.sampled_from([1, 2, 30, 61_440, 70_000])
 
-@given(st.integers(0, 99), st.integers(1, 9000), st.sampled_from([1, 2, 30, 61_440, 70_000]), st.data())
+
+@given(st.integers(0, 99), st.integers(1, 9000), VOCABULARY_SIZES, st.data())
 @settings(deadline=None, max_examples=60)
 def test_any_stretch_decodes_to_what_was_compressed(seed, size, terminals, data):
     ids = np.random.default_rng(seed).integers(max(terminals - 30, 0), terminals, size)

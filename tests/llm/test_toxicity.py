@@ -19,9 +19,8 @@ def labels(spark, pairs):
 
 
 def test_each_class_model_is_a_distribution_with_shared_backoff():
-    counts = np.stack(
-        [np.bincount(character_grams(pa.array([text]))[0], minlength=GRAMS) for text in ("ab", "xy")]
-    )
+    grams = [character_grams(pa.array([text]))[0] for text in ("ab", "xy")]
+    counts = np.stack([np.bincount(own, minlength=GRAMS) for own in grams])
     first, second = class_models(counts)
     assert np.allclose(first.reshape(-1, SYMBOLS).sum(axis=1), 1) and first.min() > 0
     x_then_y = character_grams(pa.array(["xy"]))[0][1]
@@ -40,7 +39,8 @@ def test_calibration_recovers_a_known_curve():
 def test_scores_follow_the_whole_text_and_nothing_else(spark):
     training = [(n, f"{prose(n, 60)} {INSULTS * (n % 5 == 0)}") for n in range(300)]
     known = [(n, int(n % 5 == 0)) for n in range(300)] + [(0, 0), (1, None), (None, 1), (999, 1)]
-    model = train_toxicity(documents(spark, [*training, training[0], (7, None)]), labels(spark, known))
+    docs = documents(spark, [*training, training[0], (7, None)])
+    model = train_toxicity(docs, labels(spark, known))
 
     long_text = prose("long", 50_000)
     clean = [prose("new", 60), long_text, None, ""]
@@ -57,7 +57,8 @@ def test_scores_follow_the_whole_text_and_nothing_else(spark):
 def test_without_toxic_labels_nothing_is_flagged(spark, known):
     docs = documents(spark, [(n, prose(n, 20)) for n in range(9)])
     model = train_toxicity(docs, labels(spark, known))
-    assert [row[1] for row in score_toxicity(docs, model)["score", "predicted"].distinct().collect()] == [0]
+    (only,) = score_toxicity(docs, model).select("score", "predicted").distinct().collect()
+    assert only.predicted == 0
     assert score_toxicity(documents(spark, []), model).isEmpty()
 
 

@@ -89,7 +89,9 @@ def _forward(network: Network, examples: Sequence[Example]) -> _Activations:
     """Run examples of any lengths as one sequence, with padding that keeps them apart."""
     padding = "\0" * (_WIDTH // 2)
     parts = [
-        part for before, value, after in examples for part in (padding + before, value, after + padding)
+        part
+        for before, value, after in examples
+        for part in (padding + before, value, after + padding)
     ]
     joined = f"{padding}{''.join(parts)}{padding}".encode("ascii", "replace")
     windows = np.lib.stride_tricks.sliding_window_view(np.frombuffer(joined, np.uint8), _WIDTH)

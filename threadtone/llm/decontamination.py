@@ -125,8 +125,8 @@ def _build_automaton(items: Sequence[tuple[str, str]], window: int) -> ahocorasi
         needed = min(window, len(words)) - length
         for start in range(0, len(words) - length + 1, length):
             end = start + length
-            setting = (words[max(start - needed, 0) : start][::-1], words[end : end + needed], needed)
-            tiles[words[start:end]][setting].add(item_id)
+            before, after = words[max(start - needed, 0) : start], words[end : end + needed]
+            tiles[words[start:end]][before[::-1], after, needed].add(item_id)
 
     automaton = ahocorasick.Automaton()
     for tile, settings in tiles.items():

@@ -49,7 +49,9 @@ def _multikey_quicksort(
         depths[slots[(keys == pivots)[moved]]] += _WORD_BYTES
 
 
-def _blind_tries(tails: np.ndarray, starts: np.ndarray, order: np.ndarray, heads: np.ndarray) -> None:
+def _blind_tries(
+    tails: np.ndarray, starts: np.ndarray, order: np.ndarray, heads: np.ndarray
+) -> None:
     """Grow each group's blind trie from the root, one level of nodes per pass.
 
     A node skips the bytes on which all its suffixes agree, and branches on the single byte after
@@ -76,7 +78,9 @@ def _tied(heads: np.ndarray, slots: np.ndarray) -> np.ndarray:
     return slots[~(begins & np.roll(begins, -1))]
 
 
-def _split(order: np.ndarray, heads: np.ndarray, slots: np.ndarray, parts: np.ndarray) -> np.ndarray:
+def _split(
+    order: np.ndarray, heads: np.ndarray, slots: np.ndarray, parts: np.ndarray
+) -> np.ndarray:
     moved = np.argsort(parts, kind="stable")
     order[slots] = order[slots[moved]]
     heads[slots] = run_heads(parts[moved])

@@ -12,6 +12,11 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
+def ids_and_texts(docs: DataFrame) -> DataFrame:
+    """Only ``doc_id``, as a 64-bit integer, and ``text``, with null as empty."""
+    return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, even where ``body`` uses it in a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from threadtone.llm.buffers import offsets_of, ranges, run_heads
+from threadtone.llm.buffers import offsets_of, run_heads
 
 # A rule takes the room of four symbols, so a rarer pair would not pay for it.
 MIN_COUNT = 5

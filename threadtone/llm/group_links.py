@@ -35,9 +35,8 @@ def link_within_groups(members: DataFrame, details: DataFrame, matcher: Matcher)
 
     draw = F.pmod(F.xxhash64("doc_id", "group"), F.col("size"))
     is_hub = (F.col("blocks") > 1) & (draw < F.least(F.lit(HUBS), F.col("size") / F.col("blocks")))
-    dealt = sized.withColumn("hub", is_hub).withColumn(
-        "block", F.explode(F.when(F.col("hub"), _every("blocks")).otherwise(F.array(_own("blocks"))))
-    )
+    blocks = F.when(is_hub, _every("blocks")).otherwise(F.array(_own("blocks")))
+    dealt = sized.select("*", is_hub.alias("hub"), F.explode(blocks).alias("block"))
     within = saved(
         skew_safe_join(dealt, details, "doc_id")
         .groupBy("group", "block")
@@ -67,9 +66,8 @@ def _link_strays(within: DataFrame, details: DataFrame, matcher: Matcher) -> Dat
 
     asking = F.transform(_every("blocks"), lambda n: tile(_own("stray_blocks"), n, True))
     asked = F.transform(_every("stray_blocks"), lambda n: tile(n, _own("blocks"), False))
-    tiles = skew_safe_join(members, strays, "group").select(
-        "group", "doc_id", F.inline(F.when(F.col("stray"), F.concat(asking, asked)).otherwise(asked))
-    )
+    places = F.when(F.col("stray"), F.concat(asking, asked)).otherwise(asked)
+    tiles = skew_safe_join(members, strays, "group").select("group", "doc_id", F.inline(places))
     return (
         skew_safe_join(tiles, details, "doc_id")
         .groupBy("group", "stray_block", "block")

@@ -119,7 +119,7 @@ def _without(text: Column, runs: Column) -> Column:
     def kept(lines: Column) -> Column:
         starts = F.array_prepend(F.transform(runs, lambda run: run["last"] + 1), 0)
         stops = F.array_append(runs["first"], F.size(lines))
-        gaps = F.zip_with(starts, stops, lambda start, stop: F.slice(lines, start + 1, stop - start))
+        gaps = F.zip_with(starts, stops, lambda at, stop: F.slice(lines, at + 1, stop - at))
         return F.array_join(F.flatten(gaps), "\n")
 
     return let(F.split(text, "\n"), kept)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from threadtone.llm import hyperminhash
 from threadtone.llm.buffers import flat_bytes, offsets_of, run_heads, small_batches
 from threadtone.llm.components import connected_components
-from threadtone.llm.frames import distinct_documents, saved, text_or_empty
+from threadtone.llm.frames import distinct_documents, ids_and_texts, saved
 from threadtone.llm.group_links import Matches, link_within_groups
 from threadtone.llm.hyperminhash import REGISTERS
 from threadtone.llm.shingles import hashed_shingles, numbered_shingles
@@ -86,11 +86,10 @@ def find_near_duplicates(
     with the greatest of their texts, and rows without an id get no result. Other columns are
     ignored, and an empty table gives an empty one.
     """
-    texts = distinct_documents(docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text")))
+    texts = distinct_documents(ids_and_texts(docs))
     sketches = saved(_sketches(texts, similarity.words))
-    originals = saved(
-        sketches.where(F.col("n_shingles") > 0).groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
-    )
+    with_words = sketches.where(F.col("n_shingles") > 0)
+    originals = saved(with_words.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
     distinct = sketches.drop("digest").join(originals, "doc_id", "semi")
 
     buckets = _buckets(distinct, hyperminhash.band_width(similarity.percent / 100))

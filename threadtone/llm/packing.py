@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from threadtone.functions.draws import DEFAULT_SEED
 from threadtone.llm.buffers import blob_array, offsets_of, ranges, small_batches
-from threadtone.llm.frames import text_or_empty, unused_name
+from threadtone.llm.frames import ids_and_texts, unused_name
 from threadtone.llm.tokens import BATCH_BYTES, DocumentEncoder
 
 CAPACITY = 2048
@@ -48,8 +48,8 @@ def cut_pieces(docs: DataFrame, encoder: DocumentEncoder, capacity: int = CAPACI
             blobs = blob_array(ids, offsets_of(lengths))
             yield pa.record_batch({"doc_id": batch["doc_id"].take(rows), **places, "ids": blobs})
 
-    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
+    schema = "doc_id long, start long, length long, doc_tokens long, ids binary"
+    return ids_and_texts(docs).mapInArrow(cut, schema)
 
 
 def group_count(docs: DataFrame) -> int:

@@ -31,7 +31,8 @@ def rank_suffixes(suffixes: DataFrame) -> DataFrame:
         second = F.when(F.size("ids") > depth, onward).otherwise(0).alias("second")
         paired = saved(ranked.withColumn("pair", F.struct("rank", second)).drop("rank"))
         pairs = paired.select("pair.*").distinct().orderBy("rank", "second")
-        names = saved(pairs.select(F.struct("rank", "second").alias("pair"), serial().alias("rank")))
+        pair = F.struct("rank", "second").alias("pair")
+        names = saved(pairs.select(pair, serial().alias("rank")))
         ranked, depth = skew_safe_join(paired, names, "pair").drop("pair"), 2 * depth
     return saved(ranked)
 

@@ -61,7 +61,8 @@ def join_prefixes(keys: DataFrame, prefixes: DataFrame) -> DataFrame:
 
 def _sorted_events(keys: DataFrame, prefixes: DataFrame) -> DataFrame:
     opening = F.col("prefix").cast("binary")
-    bounds = F.stack(F.lit(2), opening, F.lit(_PUSH), F.concat(opening, F.lit(_BEYOND)), F.lit(_POP))
+    closing = F.concat(opening, F.lit(_BEYOND))
+    bounds = F.stack(F.lit(2), opening, F.lit(_PUSH), closing, F.lit(_POP))
     probes = keys.select(F.col("key").cast("binary").alias("at"), F.lit(_PROBE).alias("step"))
     events = probes.union(prefixes.select(bounds)).where(F.col("at").isNotNull())
     ranges = events.repartitionByRange(F.col("at"), F.col("step").desc())

@@ -62,7 +62,8 @@ class Layout:
         self.reach = window - ANCHOR_BYTES
         self.words = -(-(window + self.reach) // 8)
         # Row n keeps the first n bytes of a segment's row.
-        self._masks = (np.tri(8 * self.words + 1, 8 * self.words, -1, np.uint8) * 255).view(np.uint64)
+        staircase = np.tri(8 * self.words + 1, 8 * self.words, -1, np.uint8)
+        self._masks = (staircase * 255).view(np.uint64)
 
     def from_blob(self, blob: bytes) -> Segments:
         data = np.frombuffer(zstandard.decompress(blob), np.uint8)

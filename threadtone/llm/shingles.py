@@ -34,7 +34,9 @@ def numbered_shingles(texts: pa.Array, width: int) -> list[np.ndarray]:
     return np.split(numbers, np.cumsum(counts)[:-1])
 
 
-def _coded_words(texts: pa.Array, width: int) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+def _coded_words(
+    texts: pa.Array, width: int
+) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
     """The distinct words, all words as codes from 1, where shingles start, and how many per text.
 
     Each text's codes are followed by enough zeros to fill up the shingle of a short one.

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from threadtone.functions.draws import in_sample
 from threadtone.llm.buffers import mix, offsets_of, run_heads, small_batches
-from threadtone.llm.frames import distinct_documents, let, saved, text_or_empty
+from threadtone.llm.frames import distinct_documents, ids_and_texts, let, saved, text_or_empty
 from threadtone.llm.segments import Layout, collapse, concatenated, copied_spans
 
 WINDOW_BYTES = 50
@@ -57,14 +57,14 @@ def remove_repeated_bytes(
     layout = Layout(window)
     docs = docs.drop("removed_spans", "kept_bytes")
     named = distinct_documents(docs)
-    texts = named.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+    texts = ids_and_texts(named)
 
-    spark = docs.sparkSession
+    context = docs.sparkSession.sparkContext
     suffixes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(math.ceil(suffixes / passes / bucket_suffixes), spark.sparkContext.defaultParallelism)
+    buckets = max(math.ceil(suffixes / passes / bucket_suffixes), context.defaultParallelism)
     bucket_segments = suffixes / passes / buckets / (layout.reach / 2 + 1)
     sample = texts.where(in_sample("doc_id", hot_sample))
-    hot = spark.sparkContext.broadcast(_hot_anchors(sample, layout, hot_sample * bucket_segments / 2))
+    hot = context.broadcast(_hot_anchors(sample, layout, hot_sample * bucket_segments / 2))
 
     marks = [
         saved(_sort_buckets(_deal(texts, layout, hot, buckets, turn, passes), layout, buckets))
@@ -88,7 +88,8 @@ def _hot_anchors(sample: DataFrame, layout: Layout, least_documents: float) -> n
                 found = layout.anchors(segments).view(np.int64)
                 yield pa.record_batch({"anchor": found, "doc_id": segments.doc_ids})
 
-    counts = sample.mapInArrow(anchors, "anchor long, doc_id long").distinct().groupBy("anchor").count()
+    uses = sample.mapInArrow(anchors, "anchor long, doc_id long").distinct()
+    counts = uses.groupBy("anchor").count()
     frequent = counts.where(F.col("count") > max(least_documents, 2))
     top = frequent.orderBy(F.desc("count"), "anchor").limit(MAX_HOT_ANCHORS).toArrow()
     return np.sort(top["anchor"].to_numpy().view(np.uint64))
@@ -106,7 +107,8 @@ def _deal(
         blobs = {bucket: segments.take(rows).to_blob() for bucket, rows in _rows_by_key(routes)}
         keys = sorted(blobs.keys() | marks.keys())
         columns = [pa.array(map(parts.get, keys), pa.binary()) for parts in (blobs, marks)]
-        yield pa.record_batch([pa.array(keys, pa.int64()), *columns], ["bucket", "segments", "marks"])
+        names = ["bucket", "segments", "marks"]
+        yield pa.record_batch([pa.array(keys, pa.int64()), *columns], names)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
@@ -140,8 +142,10 @@ def _sort_buckets(dealt: DataFrame, layout: Layout, homes: int) -> DataFrame:
 def _gather_spans(packed: DataFrame, window: int) -> DataFrame:
     def gather(home: pa.Table) -> pa.Table:
         marks = _unpack_marks(home["marks"])
-        spans = {doc_id: copied_spans(marks[rows], window) for doc_id, rows in _rows_by_key(marks[:, 0])}
-        bounds = pa.StructArray.from_arrays(list(np.concatenate([*spans.values()]).T), ["start", "end"])
+        by_document = _rows_by_key(marks[:, 0])
+        spans = {doc_id: copied_spans(marks[rows], window) for doc_id, rows in by_document}
+        starts, ends = np.concatenate(list(spans.values())).T
+        bounds = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
         lists = pa.ListArray.from_arrays(offsets_of([len(own) for own in spans.values()]), bounds)
         return pa.table({"doc_id": list(spans), "removed_spans": lists})
 
@@ -169,7 +173,7 @@ def _without(data: Column, spans: Column) -> Column:
     def kept(data: Column) -> Column:
         starts = F.array_prepend(spans["end"], F.lit(0).cast("long"))
         stops = F.array_append(spans["start"], F.length(data).cast("long"))
-        gaps = F.zip_with(starts, stops, lambda start, stop: F.substr(data, start + 1, stop - start))
+        gaps = F.zip_with(starts, stops, lambda at, stop: F.substr(data, at + 1, stop - at))
         # Only strings can be joined in one step; the casts leave their bytes as they are.
         return F.array_join(gaps.cast("array<string>"), "").cast("binary")
 

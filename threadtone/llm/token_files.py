@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtone.llm.buffers import blob_array, offsets_of, small_batches
-from threadtone.llm.frames import text_or_empty
+from threadtone.llm.frames import ids_and_texts
 from threadtone.llm.grammar import Grammar, compress, extract, symbol_type
 from threadtone.llm.tokens import BATCH_BYTES, DocumentEncoder
 from threadtone.operators.ranking import with_running_totals
@@ -63,9 +63,9 @@ def write_token_files(
             yield pa.record_batch(row | {name: [array.tobytes()] for name, array in arrays.items()})
 
     spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     order = [F.col("doc_id"), F.xxhash64("text")]
-    shards = texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(encode, _SHARDS)
+    ordered = ids_and_texts(docs).repartitionByRange(*order).sortWithinPartitions(*order)
+    shards = ordered.mapInArrow(encode, _SHARDS)
     with Location(spark, path).staged() as folder, releasing_shuffles(spark):
         shards.write.options(**_LARGE_ROWS).parquet((folder / "shards").path)
         sizes = spark.read.schema(_SHARDS).parquet((folder / "shards").path)
@@ -116,7 +116,8 @@ def _index(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _placed_shards(spark: SparkSession, path: str, index: DataFrame) -> DataFrame:
-    return spark.read.schema(_SHARDS).parquet(f"{path}/shards").join(index.drop("n_tokens"), "shard")
+    shards = spark.read.schema(_SHARDS).parquet(f"{path}/shards")
+    return shards.join(index.drop("n_tokens"), "shard")
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:

@@ -47,7 +47,10 @@ class DocumentEncoder:
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             state["cache"] = _WordCache(Tokenizer.from_str(state["definition"]))
         cache = state["cache"]
-        lists = cache.encode(texts) if self._by_word else _encode(cache.tokenizer, texts.to_pylist())
+        if self._by_word:
+            lists = cache.encode(texts)
+        else:
+            lists = _encode(cache.tokenizer, texts.to_pylist())
         offsets = lists.offsets.to_numpy().astype(np.int64)
         ids = np.insert(lists.flatten().to_numpy(), offsets[1:], self.end_id)
         return ids.astype("<u4", copy=False), offsets + np.arange(len(offsets))

@@ -89,7 +89,9 @@ def train_toxicity(
     return ToxicityModel(log_ratios, scale, curve)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """Add ``score``, the probability of being toxic, and ``predicted``, 1 from ``threshold`` up.
 
     The score depends on the whole text and on nothing else, and takes no shuffle. A null text is

@@ -19,7 +19,7 @@ _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
-    """Add the ``host`` and ``path`` of each ``url``, the ``rule`` that decides, and its ``verdict``.
+    """Add each ``url``'s ``host`` and ``path``, the ``rule`` that decides, and its ``verdict``.
 
     ``rules`` has a ``host``, a ``path`` and a ``verdict``, and may be of any size. A rule fits its
     host and all subdomains if the URL's path starts with the rule's. The longest rule wins, then
