@@ -47,7 +47,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each piece of each document with its token ids, their checksum and its place in a sequence."""
+    """Each piece of each document with its ids, their checksum and its place in a sequence."""
     packed = pack_pieces(cut_pieces(docs, word_encoder(spark)), group_count(docs))
     return packed.withColumn("ids_crc32", F.crc32("ids"))
 
