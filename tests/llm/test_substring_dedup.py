@@ -10,7 +10,7 @@ from tests.checks import assert_rows
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from threadtone.llm.deep_shallow import sort_suffixes
-from threadtone.llm.segments import Layout, concatenated
+from threadtone.llm.segments import Layout, collapse_stream, concatenated
 from threadtone.llm.substring_dedup import remove_repeated_bytes
 
 PASSAGE = prose("passage", 12)
@@ -29,7 +29,8 @@ def test_deep_shallow_sorting_equals_plain_sorting(parts, depth):
 
 
 @pytest.mark.parametrize(("window", "hot_sample"), [(50, 0.0), (50, 1.0), (21, 1.0)])
-def test_spans_match_a_plain_search(spark, window, hot_sample):
+def test_spans_match_a_plain_search(spark, monkeypatch, window, hot_sample):
+    monkeypatch.setattr("threadtone.llm.substring_dedup._SEGMENTS_PER_LOT", 100)
     random, long = Random(window), prose("long", 50_000)
     scraps = [PASSAGE, "é" * 20, "ab" * 30, "a" * 49, " ", *(prose(n, 5) for n in range(5))]
     texts = ["".join(random.choices(scraps, k=n % 9)) for n in range(150)]
@@ -56,6 +57,14 @@ def test_the_windows_of_a_hot_anchor_spread_over_the_buckets():
     assert largest_route(nothing) > 400 and largest_route(anchors[counts > 20]) <= 20
 
 
+def test_a_passage_that_is_everywhere_leaves_a_task_once():
+    layout, nothing = Layout(50), np.empty(0, np.uint64)
+    batches = [pa.record_batch({"doc_id": [n], "text": [PASSAGE]}) for n in range(300, 0, -1)]
+    chunks = [chunk for batch in batches for chunk in layout.cut(batch, nothing)]
+    sent = concatenated([lot for lot, _ in collapse_stream(iter(chunks), 20)])
+    assert sent.doc_ids.tolist() == [1] * len(chunks[0].rows)
+
+
 def test_odd_ids_and_other_columns(spark):
     rows = [(None, PASSAGE), (1, PASSAGE), (1, PASSAGE), (2, ""), (2, f"{PASSAGE}!")]
     assert_rows(

@@ -178,6 +178,26 @@ def collapse(segments: Segments) -> tuple[Segments, np.ndarray]:
     return segments.take(np.delete(np.arange(len(hashes)), later[equal])), marks
 
 
+def collapse_stream(chunks: Iterator[Segments], size: int) -> Iterator[tuple[Segments, np.ndarray]]:
+    """Regroup a task's segments into lots of about ``size``, with identical ones collapsed.
+
+    A segment that recurs is held back for the next lot, so one that is all over the corpus leaves
+    each task only once.
+    """
+    waiting, arrived = [], 0
+    for chunk in chunks:
+        waiting.append(chunk)
+        arrived += len(chunk.rows)
+        if arrived >= size:
+            lot = concatenated(waiting)
+            recurs = _repeated(_row_hashes(lot.rows))
+            held, marks = collapse(lot.take(np.flatnonzero(recurs)))
+            waiting, arrived = [held], 0
+            yield lot.take(np.flatnonzero(~recurs)), marks
+    if waiting:
+        yield collapse(concatenated(waiting))
+
+
 def copied_spans(marks: np.ndarray, window: int) -> np.ndarray:
     """The start and end of each maximal run of bytes that one document's copied windows cover."""
     _, starts, counts, sources = marks.T
@@ -185,8 +205,8 @@ def copied_spans(marks: np.ndarray, window: int) -> np.ndarray:
     copied[ranges(starts[direct], counts[direct])] = True
     if not direct.all():
         echoes, originals = (ranges(at[~direct], counts[~direct]) for at in (starts, sources))
-        # Segments are collapsed before and after the shuffle, so a source may have a source.
-        for _ in range(2):
+        # Segments are collapsed more than once, so a source may have a source.
+        while (copied[echoes] != copied[originals]).any():
             copied[echoes] = copied[originals]
     windows = np.flatnonzero(copied)
     opens = np.diff(windows, prepend=-window - 1) > window

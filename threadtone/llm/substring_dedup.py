@@ -8,6 +8,7 @@ sorting, which leaves equal windows side by side. Bytes are compared, never just
 import math
 from collections.abc import Iterator
 from functools import reduce
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from threadtone.functions.draws import in_sample
 from threadtone.llm.buffers import mix, offsets_of, run_heads, small_batches
 from threadtone.llm.frames import distinct_documents, ids_and_texts, let, saved, text_or_empty
-from threadtone.llm.segments import Layout, collapse, concatenated, copied_spans
+from threadtone.llm.segments import Layout, Segments, collapse_stream, concatenated, copied_spans
 
 WINDOW_BYTES = 50
 PASSES = 2
@@ -31,7 +32,7 @@ HOT_SAMPLE = 0.01
 MAX_HOT_ANCHORS = 1 << 20
 
 _BATCH_BYTES = 6 << 20
-_SEGMENTS_PER_FLUSH = 200_000
+_SEGMENTS_PER_LOT = 200_000
 
 
 def remove_repeated_bytes(
@@ -100,27 +101,19 @@ def _deal(
 ) -> DataFrame:
     """One turn's segments, packed by ``bucket``, with marks for the copies already seen."""
 
-    def pack(collapsed: list[tuple]) -> Iterator[pa.RecordBatch]:
-        segments = concatenated([segments for segments, _ in collapsed])
-        marks = _pack_marks(np.concatenate([marks for _, marks in collapsed]), buckets)
+    def pack(segments: Segments, seen: np.ndarray) -> pa.RecordBatch:
+        marks = _pack_marks(seen, buckets)
         routes = (layout.routes(segments, hot.value) % buckets).astype(np.int64)
         blobs = {bucket: segments.take(rows).to_blob() for bucket, rows in _rows_by_key(routes)}
         keys = sorted(blobs.keys() | marks.keys())
         columns = [pa.array(map(parts.get, keys), pa.binary()) for parts in (blobs, marks)]
         names = ["bucket", "segments", "marks"]
-        yield pa.record_batch([pa.array(keys, pa.int64()), *columns], names)
+        return pa.record_batch([pa.array(keys, pa.int64()), *columns], names)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = [], 0
-        for batch in small_batches(batches, _BATCH_BYTES):
-            for segments in layout.cut(batch, hot.value, turn, passes):
-                waiting.append(collapse(segments))
-                size += len(segments.rows)
-                if size >= _SEGMENTS_PER_FLUSH:
-                    yield from pack(waiting)
-                    waiting, size = [], 0
-        if size:
-            yield from pack(waiting)
+        parts = small_batches(batches, _BATCH_BYTES)
+        chunks = (chunk for part in parts for chunk in layout.cut(part, hot.value, turn, passes))
+        return starmap(pack, collapse_stream(chunks, _SEGMENTS_PER_LOT))
 
     return texts.mapInArrow(deal, "bucket long, segments binary, marks binary")
 
