@@ -5,7 +5,7 @@ each text's terms together again. These Arrow functions keep featurizing and sco
 """
 
 import sys
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +15,7 @@ from pyspark import cloudpickle
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from threadtone.functions.text import GRAM_VIEWS, MARK_PATTERN, TextOptions
 
@@ -24,6 +25,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The most terms that are ever broadcast: some tens of megabytes with their weights.
 MAX_INDEXED_TERMS = 1 << 20
 
+# Arrow cannot keep a hash table between calls. Texts are therefore gathered up to this many bytes
+# per term, so that building the table stays a small part of each call.
+_TEXT_BYTES_PER_TERM = 16
+_MAX_GATHERED_BYTES = 8 << 20
+
 _UNICODE_SPACE = r"[\t-\r\x85\p{Z}]"
 
 
@@ -53,13 +59,11 @@ class TermIndex:
 
     def counts(self, clean_text: str) -> Column:
         """A sparse MLlib vector of how often each term is in the text's bag."""
-        shared = self._shared
         # MLlib rejects vectors without dimensions.
         size = max(len(self.terms), 1)
 
-        @F.arrow_udf(VectorUDT())
-        def count_terms(texts: pa.Array) -> pa.Array:
-            rows, positions = _Lookup(*shared.value).known_entries(texts)
+        def count_terms(lookup: _Lookup, texts: pa.Array) -> pa.Array:
+            rows, positions = lookup.known_entries(texts)
             cells, counts = np.unique(rows * size + positions, return_counts=True)
             offsets = np.searchsorted(cells, np.arange(len(texts) + 1) * size).astype(np.int32)
             fields = {
@@ -70,15 +74,12 @@ class TermIndex:
             }
             return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
-        return count_terms(clean_text)
+        return self._apply(count_terms, clean_text, VectorUDT())
 
     def sums(self, clean_text: str) -> Column:
         """A struct with, for each of the named weights, its sum over the text's bag."""
-        shared = self._shared
 
-        @F.arrow_udf(", ".join(f"{name} double" for name in self._weights))
-        def sum_weights(texts: pa.Array) -> pa.Array:
-            lookup = _Lookup(*shared.value)
+        def sum_weights(lookup: _Lookup, texts: pa.Array) -> pa.Array:
             rows, positions = lookup.known_entries(texts)
             totals = [
                 np.bincount(rows, weights[positions], len(texts)).astype(np.float64)
@@ -86,19 +87,30 @@ class TermIndex:
             ]
             return pa.StructArray.from_arrays(totals, list(lookup.weights))
 
-        return sum_weights(clean_text)
+        result = ", ".join(f"{name} double" for name in self._weights)
+        return self._apply(sum_weights, clean_text, result)
 
     def sizes(self, clean_text: str) -> Column:
         """A struct with the number of ``entries`` in the text's bag, and how many are ``known``."""
-        shared = self._shared
 
-        @F.arrow_udf("entries bigint, known bigint")
-        def measure_bag(texts: pa.Array) -> pa.Array:
-            rows, positions = _Lookup(*shared.value).entries(texts)
+        def measure_bag(lookup: _Lookup, texts: pa.Array) -> pa.Array:
+            rows, positions = lookup.entries(texts)
             sizes = [np.bincount(r, minlength=len(texts)) for r in (rows, rows[positions >= 0])]
             return pa.StructArray.from_arrays(sizes, ["entries", "known"])
 
-        return measure_bag(clean_text)
+        return self._apply(measure_bag, clean_text, "entries bigint, known bigint")
+
+    def _apply(self, function: Callable, column: str, result: DataType | str) -> Column:
+        shared = self._shared
+        least_bytes = min(_TEXT_BYTES_PER_TERM * len(self.terms), _MAX_GATHERED_BYTES)
+
+        def per_task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            lookup = _Lookup(*shared.value)
+            for texts in _gathered(batches, least_bytes):
+                yield function(lookup, texts)
+
+        per_task.__name__ = function.__name__
+        return F.arrow_udf(per_task, result)(column)
 
 
 class _Lookup(NamedTuple):
@@ -127,6 +139,17 @@ class _Lookup(NamedTuple):
         return rows[known], positions[known]
 
 
+def _gathered(batches: Iterator[pa.Array], least_bytes: int) -> Iterator[pa.Array]:
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(texts.nbytes for texts in waiting) >= least_bytes:
+            yield pa.concat_arrays(waiting)
+            waiting = []
+    if waiting:
+        yield pa.concat_arrays(waiting)
+
+
 def _entries_by_view(texts: pa.Array) -> dict[str, tuple[np.ndarray, pa.Array]]:
     """The entries of each view for a batch of clean texts, with the row each comes from."""
     rows, tokens = _flatten(pc.split_pattern(texts.cast(pa.large_string()), " "))
