@@ -26,7 +26,7 @@ def skew_safe_join(left: DataFrame, right: DataFrame, key: str, how: str = "inne
 
 
 def rows_with_keys(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """The rows of ``table`` whose string ``key`` occurs in ``keys``, which must be cheap to reread.
+    """The rows of ``table`` whose ``key`` occurs in ``keys``, which must be cheap to reread.
 
     The keys' range, or a short list of them, reaches the scan, which then skips most of a table
     that is sorted by the key. The table is shuffled only if the keys are too many to broadcast.
@@ -36,7 +36,7 @@ def rows_with_keys(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     listed = [value for (value,) in keys.take(MAX_LISTED_KEYS + 1)]
     if len(listed) <= MAX_LISTED_KEYS:
         return table.where(column.isin(listed))
-    size = F.sum(F.octet_length(key) + _KEY_OVERHEAD_BYTES)
+    size = F.sum(F.octet_length(column.cast("string")) + _KEY_OVERHEAD_BYTES)
     least, greatest, total_size = keys.agg(F.min(key), F.max(key), size).first()
     in_range = table.where(column.between(least, greatest))
     if total_size <= MAX_BROADCAST_KEY_BYTES:
