@@ -34,7 +34,8 @@ def remove_repeated_lines(
     suffixes = rank_suffixes(saved(_suffixes(_repeated_lines(named), min_chars)))
     runs = saved(_maximal_runs(with_longest_repeat(suffixes, slab_entries), min_chars))
 
-    marked = named.join(runs, "doc_id", "left")
+    # The runs grow with the corpus, so they are joined the same way at every size.
+    marked = named.join(runs.hint("merge"), "doc_id", "left")
     marked = docs.where(F.col("doc_id").isNull()).unionByName(marked, allowMissingColumns=True)
     removed = F.col("removed_runs")
     text = F.when(removed.isNull(), F.col("text")).otherwise(_without(F.col("text"), removed))
