@@ -16,7 +16,7 @@ from threadtone.llm.packing import (
 from threadtone.llm.tokens import DocumentEncoder
 
 
-@given(st.lists(st.text() | st.text(" \n\t\x1f\x85́'sΣ.1a"), max_size=5))
+@given(st.lists(st.text() | st.text(" \n\t\x1f\x85́'sΣ.!)1aJÉ"), max_size=5))
 @settings(deadline=None)
 def test_encoding_by_word_gives_the_ids_of_the_whole_text(encoder, ids_of, texts):
     ids, offsets = encoder.encode(pa.array(texts, pa.string()))

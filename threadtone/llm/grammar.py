@@ -15,7 +15,7 @@ from threadtone.llm.buffers import offsets_of, run_heads
 MIN_COUNT = 5
 SEEK_STEP = 1024
 
-_NEAR_HIGHEST = 8
+_NEAR_HIGHEST = 4
 _SLOT_BITS = 17
 _NO_RULE = np.iinfo(np.uint16).max
 _LEAST_ROOM_FOR_RULES = 4096
@@ -44,9 +44,13 @@ def compress(ids: np.ndarray, terminals: int) -> Grammar:
     symbols = ids.astype(symbol_type(terminals))
     rules = np.empty((0, 2), symbols.dtype)
     lengths = np.ones(terminals, "<u4")
+    least = len(symbols)
     while room := min(np.iinfo(symbols.dtype).max + 1 - len(lengths), _NO_RULE):
         pairs = _pair_keys(symbols)
-        chosen = _most_frequent(pairs)[:room]
+        values, counts = _repeated_pairs(pairs)
+        # The bar falls in every pass, so that a few left-over pairs do not get one to themselves.
+        least = min(least, counts.max(initial=0)) // _NEAR_HIGHEST
+        chosen = _best_first(values[counts >= least], counts[counts >= least])[:room]
         if not len(chosen):
             break
         symbols = _replace(symbols, pairs, chosen, first_symbol=len(lengths))
@@ -90,11 +94,17 @@ def _slots(pairs: np.ndarray) -> np.ndarray:
     return ((pairs * factor) >> (bits - _SLOT_BITS)).astype(np.intp)
 
 
-def _most_frequent(pairs: np.ndarray) -> np.ndarray:
-    """The pairs for one pass, best first. A pair whose hash slot is taken waits for the next."""
-    values, counts = np.unique(pairs, return_counts=True)
-    near = np.flatnonzero(counts >= max(MIN_COUNT, counts.max(initial=0) // _NEAR_HIGHEST))
-    best = values[near[np.argsort(-counts[near], kind="stable")]]
+def _repeated_pairs(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs that occur ``MIN_COUNT`` times or more, and their counts."""
+    ordered, gap = np.sort(pairs), MIN_COUNT - 1
+    surplus = ordered[gap:].compress(ordered[gap:] == ordered[:-gap])
+    firsts = np.flatnonzero(run_heads(surplus))
+    return surplus[firsts], np.diff(firsts, append=len(surplus)) + gap
+
+
+def _best_first(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Order the pairs of one pass. A pair whose hash slot is taken waits for the next."""
+    best = pairs[np.argsort(-counts, kind="stable")]
     return best[np.sort(np.unique(_slots(best), return_index=True)[1])]
 
 

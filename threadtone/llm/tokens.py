@@ -9,12 +9,16 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from threadtone.llm.buffers import blob_array, flat_bytes
+
 # How much text to hand to ``DocumentEncoder.encode`` at a time.
 BATCH_BYTES = 3 << 20
 
 _CACHE_BYTES = 48 << 20
-_WORDS_PER_CALL = 2000
-_PROBE = " It's  2 o'clock,\n\nsaid\tZoë - (twice)! "
+_TEXTS_PER_CALL = 32
+_PUNCTUATION = ".,;:!?#$%&*)\""
+_LATIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+_PROBE = " It's  2 o'clock,\n\nSaid\tZoë. - (twice)! NO!?"
 _ID_LISTS = pa.list_(pa.uint32())
 
 
@@ -23,16 +27,16 @@ class DocumentEncoder:
 
     The file is read where the encoder is made and broadcast, so executors do not need it.
 
-    Set ``by_word`` for a tokenizer that drops white space and never merges across it. Each worker
-    then asks the tokenizer only about words that it has not seen lately, which is several times
-    faster and gives the same ids.
+    Set ``by_word`` for a tokenizer that ignores case, drops white space, and encodes each word
+    apart from its neighbours and from punctuation. Each worker then asks the tokenizer only about
+    words that it has not seen lately, which is many times faster and gives the same ids.
     """
 
     def __init__(self, spark: SparkSession, path: str, end_id: int, by_word: bool = False) -> None:
         definition = Path(path).read_text(encoding="utf-8")
         tokenizer = Tokenizer.from_str(definition)
-        whole, words = (_encode(tokenizer, texts).flatten() for texts in ([_PROBE], _PROBE.split()))
-        if by_word and whole != words:
+        probe = pa.array([_PROBE])
+        if by_word and _WordCache(tokenizer).encode(probe) != _encode(tokenizer, probe):
             raise ValueError(f"{path} does not encode a text word by word")
         self.end_id = end_id
         self.id_count = max(*tokenizer.get_vocab().values(), end_id) + 1
@@ -47,10 +51,7 @@ class DocumentEncoder:
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             state["cache"] = _WordCache(Tokenizer.from_str(state["definition"]))
         cache = state["cache"]
-        if self._by_word:
-            lists = cache.encode(texts)
-        else:
-            lists = _encode(cache.tokenizer, texts.to_pylist())
+        lists = cache.encode(texts) if self._by_word else _encode(cache.tokenizer, texts)
         offsets = lists.offsets.to_numpy().astype(np.int64)
         ids = np.insert(lists.flatten().to_numpy(), offsets[1:], self.end_id)
         return ids.astype("<u4", copy=False), offsets + np.arange(len(offsets))
@@ -70,9 +71,11 @@ class _WordCache:
             self._words, self._ids = self._words[:kept], self._ids[:kept]
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
         coded = words.flatten().dictionary_encode()
-        slots = self._slots(coded.dictionary)
-        ids = self._ids.take(slots).take(coded.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.flatten())
+        parts = _stems_and_tails(coded.dictionary).dictionary_encode()
+        slots = self._slots(parts.dictionary)
+        by_part = self._ids.take(slots).take(parts.indices)
+        by_word = _joined(by_part, np.arange(0, len(by_part) + 1, 2))
+        return _joined(by_word.take(coded.indices), words.offsets)
 
     def _slots(self, distinct: pa.Array) -> np.ndarray:
         """Where each word is in the cache, once the missing ones have been added."""
@@ -83,13 +86,33 @@ class _WordCache:
 
         missing = distinct.filter(slots < 0)
         slots[slots < 0] = len(self._words) + np.arange(len(missing))
-        calls = range(0, len(missing), _WORDS_PER_CALL)
-        ids = [_encode(self.tokenizer, missing[n : n + _WORDS_PER_CALL].to_pylist()) for n in calls]
         self._words = pa.concat_arrays([self._words, missing])
-        self._ids = pa.concat_arrays([self._ids, *ids])
+        self._ids = pa.concat_arrays([self._ids, _encode(self.tokenizer, missing)])
         return slots
 
 
-def _encode(tokenizer: Tokenizer, texts: list[str]) -> pa.ListArray:
-    encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-    return pa.array([encoding.ids for encoding in encodings], _ID_LISTS)
+def _stems_and_tails(words: pa.Array) -> pa.Array:
+    """Two parts for each word, so that ``Word``, ``word,`` and ``word.`` share one cache entry.
+
+    A word of Latin letters gives them in lower case, then its closing punctuation. Any other word
+    stays whole, with an empty tail.
+    """
+    stems = pc.ascii_rtrim(words, _PUNCTUATION)
+    plain = pc.match_substring_regex(stems, _LATIN_WORD)
+    data, offsets = flat_bytes(pc.if_else(plain, pc.ascii_lower(words), words))
+    bounds = np.repeat(offsets, 2)[:-1]
+    bounds[1::2] += pc.if_else(plain, pc.binary_length(stems), pc.binary_length(words)).to_numpy()
+    return blob_array(data, bounds).cast(pa.string())
+
+
+def _joined(lists: pa.ListArray, bounds: pa.Array | np.ndarray) -> pa.ListArray:
+    """Concatenate the lists between each two bounds."""
+    return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.flatten())
+
+
+def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+    strings, ids = texts.to_numpy(zero_copy_only=False).tolist(), []
+    for start in range(0, len(strings), _TEXTS_PER_CALL):
+        call = strings[start : start + _TEXTS_PER_CALL]
+        ids += [own.ids for own in tokenizer.encode_batch_fast(call, add_special_tokens=False)]
+    return pa.array(ids, _ID_LISTS)
