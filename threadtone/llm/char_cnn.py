@@ -17,6 +17,7 @@ Example = tuple[str, str, str]
 
 _PARTS, _CHARACTERS, _EMBEDDING, _WIDTH, _FILTERS = 3, 128, 8, 5, 24
 _STEPS, _BATCH, _LEARNING_RATE = 300, 48, 0.02
+_CHARACTERS_PER_SLICE = 4096
 
 
 class Network(NamedTuple):
@@ -27,18 +28,17 @@ class Network(NamedTuple):
     output_bias: np.ndarray
 
 
-class _Activations(NamedTuple):
-    offsets: np.ndarray
-    windows: np.ndarray
-    inputs: np.ndarray
-    hidden: np.ndarray
-    pooled: np.ndarray
-    margins: np.ndarray
-
-
 def margins_of(network: Network, examples: Sequence[Example]) -> np.ndarray:
-    batches = (examples[start : start + _BATCH] for start in range(0, len(examples), _BATCH))
-    return np.concatenate([[], *(_forward(network, batch).margins for batch in batches)])
+    """Convolve a slice of the characters at a time, so that a string may be of any length."""
+    windows, offsets = _windows(examples)
+    pooled = np.zeros((len(offsets) - 1, _FILTERS))
+    for start in range(0, len(windows), _CHARACTERS_PER_SLICE):
+        _, hidden = _convolve(network, windows[start : start + _CHARACTERS_PER_SLICE])
+        first = np.searchsorted(offsets, start, "right") - 1
+        parts = slice(first, np.searchsorted(offsets, start + len(hidden)))
+        peaks = np.maximum.reduceat(hidden, np.maximum(offsets[parts] - start, 0))
+        pooled[parts] = np.maximum(pooled[parts], peaks)
+    return _read_out(network, pooled)
 
 
 def fit_network(examples: Sequence[Example], labels: np.ndarray, seed: int) -> Network:
@@ -66,27 +66,29 @@ def initial_network(random: np.random.Generator) -> Network:
 
 def loss_gradients(network: Network, examples: Sequence[Example], labels: np.ndarray) -> Network:
     """The gradient of the mean logistic loss for each array of the network."""
-    seen = _forward(network, examples)
-    errors = (sigmoid(seen.margins) - labels) / len(examples)
-    lengths = np.diff(seen.offsets)
+    windows, offsets = _windows(examples)
+    inputs, hidden = _convolve(network, windows)
+    pooled = np.maximum.reduceat(hidden, offsets[:-1])
+    errors = (sigmoid(_read_out(network, pooled)) - labels) / len(examples)
+    lengths = np.diff(offsets)
 
-    peaks = (seen.hidden == np.repeat(seen.pooled, lengths, axis=0)) & (seen.hidden > 0)
-    ties = np.maximum(np.add.reduceat(peaks, seen.offsets[:-1], dtype=np.int32), 1)
+    peaks = (hidden == np.repeat(pooled, lengths, axis=0)) & (hidden > 0)
+    ties = np.maximum(np.add.reduceat(peaks, offsets[:-1], dtype=np.int32), 1)
     at_pooled = np.outer(errors, network.output).reshape(-1, _FILTERS)
     at_hidden = peaks * np.repeat(at_pooled / ties, lengths, axis=0)
     at_inputs = (at_hidden @ network.kernel.T).reshape(-1, _EMBEDDING)
-    by_character = [np.bincount(seen.windows.ravel(), axis, _CHARACTERS) for axis in at_inputs.T]
+    by_character = [np.bincount(windows.ravel(), axis, _CHARACTERS) for axis in at_inputs.T]
     return Network(
         embedding=np.column_stack(by_character),
-        kernel=seen.inputs.T @ at_hidden,
+        kernel=inputs.T @ at_hidden,
         kernel_bias=at_hidden.sum(axis=0),
-        output=errors @ seen.pooled.reshape(len(examples), -1),
+        output=errors @ pooled.reshape(len(examples), -1),
         output_bias=errors.sum(keepdims=True),
     )
 
 
-def _forward(network: Network, examples: Sequence[Example]) -> _Activations:
-    """Run examples of any lengths as one sequence, with padding that keeps them apart."""
+def _windows(examples: Sequence[Example]) -> tuple[np.ndarray, np.ndarray]:
+    """The characters around each one, and where parts start. Padding keeps the examples apart."""
     padding = "\0" * (_WIDTH // 2)
     parts = [
         part
@@ -95,10 +97,13 @@ def _forward(network: Network, examples: Sequence[Example]) -> _Activations:
     ]
     joined = f"{padding}{''.join(parts)}{padding}".encode("ascii", "replace")
     windows = np.lib.stride_tricks.sliding_window_view(np.frombuffer(joined, np.uint8), _WIDTH)
-    offsets = offsets_of(np.array([len(part) for part in parts]))
+    return windows, offsets_of(np.array([len(part) for part in parts]))
+
 
+def _convolve(network: Network, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     inputs = network.embedding.take(windows, axis=0).reshape(len(windows), -1)
-    hidden = np.maximum(inputs @ network.kernel + network.kernel_bias, 0)
-    pooled = np.maximum.reduceat(hidden, offsets[:-1])
-    margins = pooled.reshape(len(examples), -1) @ network.output + network.output_bias
-    return _Activations(offsets, windows, inputs, hidden, pooled, margins)
+    return inputs, np.maximum(inputs @ network.kernel + network.kernel_bias, 0)
+
+
+def _read_out(network: Network, pooled: np.ndarray) -> np.ndarray:
+    return pooled.reshape(-1, _PARTS * _FILTERS) @ network.output + network.output_bias

@@ -24,6 +24,7 @@ from threadtone.llm.frames import bounded_sample, saved, text_or_empty
 
 MIN_RECALL = 0.99
 MAX_EXAMPLES_PER_CLASS = 2000
+MAX_EXAMPLE_CHARS = 512
 LEARNED = "learned"
 
 # Each kind's pattern, whose last group is the secret, and the fewest characters the secret has.
@@ -125,10 +126,12 @@ def train_secret_model(
     odds, or lower if it takes that to find ``min_recall`` of the held-out secrets. Rows without a
     value or label are ignored, and a repeated value counts once, as a secret if any row says so.
     With fewer than four values of either class there is nothing to learn from, and no model.
+    Rows of more than ``MAX_EXAMPLE_CHARS`` are not sampled, though the model scores any length.
     """
     context = [text_or_empty(side).alias(side) for side in ("before", "after")]
     distinct = saved(
         findings.where((F.col("value") != "") & F.col("is_secret").isNotNull())
+        .where(F.length(F.concat_ws("", "before", "value", "after")) <= MAX_EXAMPLE_CHARS)
         .groupBy("value")
         .agg(F.max(F.struct("is_secret", *context)).alias("row"))
         .select("row.before", "value", "row.after", "row.is_secret")
@@ -185,12 +188,10 @@ def _with_variants(
     Every setting also gets a random key, as a secret, and every harmless setting a name made of
     the words around it.
     """
-    keys = [
-        (before, "".join(random.choices(random.choice(_KEY_ALPHABETS), k=size)), after)
-        for before, _, after in secrets + harmless
-        for size in [random.randint(20, 48)]
-    ]
-    names = []
+    keys, names = [], []
+    for before, _, after in secrets + harmless:
+        key = random.choices(random.choice(_KEY_ALPHABETS), k=random.randint(20, 48))
+        keys.append((before, "".join(key), after))
     for before, _, after in harmless:
         words = re.findall("[a-z]+", f"{before} {after}".lower()) + [str(random.randrange(2100))]
         joint = random.choice(["", "_", "-", "/", "."])
