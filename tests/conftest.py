@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
         .master("local[4]")
         .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "4")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.checkpoint.dir", str(scratch / "shared"))
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
         # Far from UTC, so that any dependence on the session's time zone shows.
