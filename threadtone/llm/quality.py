@@ -60,7 +60,9 @@ def judge_quality(
     )
 
 
-def plan_cascade(docs: DataFrame, rules: Rules, sample_size: int = SAMPLE_SIZE) -> list[CascadeStep]:
+def plan_cascade(
+    docs: DataFrame, rules: Rules, sample_size: int = SAMPLE_SIZE
+) -> list[CascadeStep]:
     """Measure the rules on at most ``sample_size`` documents, and put them in order."""
     if not rules:
         return []
@@ -99,9 +101,10 @@ def order_rules(
 
 def standard_rules() -> dict[str, Column]:
     """Reject texts that are very short, repeat themselves, or fail one of ``style_rules``."""
-    words = _words(text_or_empty())
-    repetitive = let(words, lambda words: _is_repetitive(_repeated_words(words), F.size(words)))
-    return {"too_short": F.size(words) < MIN_WORDS, "repetitive": repetitive} | style_rules()
+    text = text_or_empty()
+    long_enough = text.rlike(rf"\A\s*+(?:\S++\s*+){{{MIN_WORDS}}}")
+    repetitive = let(_words(text), lambda w: _is_repetitive(_repeated_words(w), F.size(w)))
+    return {"too_short": ~long_enough, "repetitive": repetitive} | style_rules()
 
 
 def style_rules() -> dict[str, Column]:
@@ -163,7 +166,7 @@ def _is_repetitive(repeated: Column, words: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs twice. Only texts with such a window are sorted."""
+    """How many words lie in a window that occurs twice. Only texts that have one are sorted."""
     windows = F.transform(
         F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS),
         lambda start: F.concat_ws(" ", *(F.get(words, start + n) for n in range(WINDOW_WORDS))),
