@@ -217,14 +217,17 @@ def test_only_the_newest_version_of_a_comment_counts(spark, run, output, stop_at
     assert_rows(table.read(), [("twice", 1, 0, 1)])
 
 
-@pytest.mark.parametrize("stop_at", ["reactions/manifests", "stories/manifests"])
-def test_comments_and_stories_match_in_either_order(spark, tmp_path, output, stop_at):
+@pytest.mark.parametrize(
+    ("stop_at", "limit"), [("reactions/manifests", 100), ("stories/manifests", 1)]
+)
+def test_comments_and_stories_match_in_either_order(spark, tmp_path, output, stop_at, limit):
+    model = toy_model(spark, broadcast_limit=limit)
     comments = Inbox(spark, tmp_path / "comments", schemas.COMMENTS)
     submissions = Inbox(spark, tmp_path / "submissions", schemas.SUBMISSIONS)
 
     def catch_up():
         streams = comments.stream, submissions.stream
-        stories.start_first_day_reactions(*streams, toy_model(spark), output).awaitTermination()
+        stories.start_first_day_reactions(*streams, model, output).awaitTermination()
         return stories.reaction_table(spark, output).read().select("n", "n_pos", "first_delay")
 
     comments.receive(at(HOUR - 1), at(HOUR + DAY - 1, "good"), at(HOUR + DAY))
