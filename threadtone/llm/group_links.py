@@ -27,9 +27,8 @@ def link_within_groups(members: DataFrame, details: DataFrame, matcher: Matcher)
     """Links (``doc_id``, ``other``) with the same components as all matches inside the groups.
 
     ``members`` has a ``group``, a ``doc_id``, and as ``load`` the share of a block that the member
-    takes. ``details`` has one row per ``doc_id`` with the columns that ``matcher`` reads.
+    takes; it is read twice. ``details`` has one row per ``doc_id`` with what ``matcher`` reads.
     """
-    members = saved(members)
     sizes = members.groupBy("group").agg(F.count("*").alias("size"), _blocks().alias("blocks"))
     sized = skew_safe_join(members, sizes, "group")
 

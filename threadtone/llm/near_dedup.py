@@ -25,7 +25,7 @@ from threadtone.llm.frames import distinct_documents, ids_and_texts, saved
 from threadtone.llm.group_links import Matches, link_within_groups
 from threadtone.llm.hyperminhash import REGISTERS
 from threadtone.llm.shingles import hashed_shingles, numbered_shingles
-from threadtone.operators.joins import skew_safe_join
+from threadtone.operators.joins import rows_with_keys, skew_safe_join
 
 # A block holds about this many documents at most, and about this much of their text.
 BLOCK_DOCUMENTS = 512
@@ -90,16 +90,22 @@ def find_near_duplicates(
     sketches = saved(_sketches(texts, similarity.words))
     with_words = sketches.where(F.col("n_shingles") > 0)
     originals = saved(with_words.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
-    distinct = sketches.drop("digest").join(originals, "doc_id", "semi")
+    distinct = sketches.select("doc_id", "registers").join(originals, "doc_id", "semi")
 
-    buckets = _buckets(distinct, hyperminhash.band_width(similarity.percent / 100))
-    buckets = buckets.withColumn("load", F.lit(1 / block_documents))
-    clusters = connected_components(link_within_groups(buckets, distinct, similarity.plausible))
+    buckets = saved(_buckets(distinct, hyperminhash.band_width(similarity.percent / 100)))
+    plausible = link_within_groups(
+        buckets.withColumn("load", F.lit(1 / block_documents)),
+        rows_with_keys(sketches.drop("digest"), buckets, "doc_id"),
+        similarity.plausible,
+    )
+    clusters = connected_components(plausible)
 
     members = clusters.select(
         F.col("component_id").alias("group"), F.explode(F.array(*clusters.columns)).alias("doc_id")
     ).distinct()
-    candidates = saved(members.join(distinct, "doc_id").join(texts, "doc_id"))
+    own_sketches = rows_with_keys(sketches.drop("digest"), members, "doc_id")
+    own_texts = rows_with_keys(texts, members, "doc_id")
+    candidates = saved(members.join(own_sketches, "doc_id").join(own_texts, "doc_id"))
     load = F.greatest(F.lit(1 / block_documents), F.octet_length("text") / BLOCK_TEXT_BYTES)
     links = link_within_groups(
         candidates.select("group", "doc_id", F.least(load, F.lit(0.5)).alias("load")),
@@ -164,7 +170,7 @@ def _buckets(sketches: DataFrame, width: int) -> DataFrame:
         .groupBy("size", "least", "members")
         .agg(F.min("group").alias("group"))
     )
-    return skew_safe_join(bands, shared.select("group"), "group", "semi")
+    return rows_with_keys(bands, saved(shared.select("group")), "group")
 
 
 def _as_set(values: np.ndarray) -> np.ndarray:
