@@ -1,7 +1,8 @@
 """Groups of near copies, found with HyperMinHash and confirmed on the full shingle sets.
 
 1. Each text is sketched where it is read. Texts with the same shingle set go on as one.
-2. Sketches that share a band of registers meet in a bucket.
+2. Sketches that share a band of registers meet in a bucket. Members of crowded buckets are
+   regrouped by their rarest shingles, which loses no link but parts mere sharers of boilerplate.
 3. Inside buckets, sketches are linked if their estimated similarity could be at the threshold.
    These links form clusters of candidates.
 4. Only the texts of candidates are compared, inside their clusters, and those links are exact.
@@ -15,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadtone.llm import hyperminhash
@@ -31,6 +32,9 @@ from threadtone.operators.joins import rows_with_keys, skew_safe_join
 BLOCK_DOCUMENTS = 512
 BLOCK_TEXT_BYTES = 2 << 20
 
+# A bucket is crowded if it fills more blocks than this.
+CROWDED_BLOCKS = 4
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -93,6 +97,7 @@ def find_near_duplicates(
     distinct = sketches.select("doc_id", "registers").join(originals, "doc_id", "semi")
 
     buckets = saved(_buckets(distinct, hyperminhash.band_width(similarity.percent / 100)))
+    buckets = _without_crowds(buckets, texts, similarity, CROWDED_BLOCKS * block_documents)
     plausible = link_within_groups(
         buckets.withColumn("load", F.lit(1 / block_documents)),
         rows_with_keys(sketches.drop("digest"), buckets, "doc_id"),
@@ -152,25 +157,58 @@ def _sketches(texts: DataFrame, words: int) -> DataFrame:
 
 
 def _buckets(sketches: DataFrame, width: int) -> DataFrame:
-    """The ``group`` and ``doc_id`` of sketches that share a band.
-
-    Close copies share most bands, so buckets with the same members are kept only once.
-    """
+    """The ``group`` and ``doc_id`` of sketches that share a band."""
     size = 2 * width
     keys = [
         F.xxhash64(F.lit(band), F.substring("registers", band * size + 1, size))
         for band in range(REGISTERS // width)
     ]
-    bands = saved(sketches.select(F.explode(F.array(*keys)).alias("group"), "doc_id"))
+    return _shared_groups(sketches.select(F.explode(F.array(*keys)).alias("group"), "doc_id"))
+
+
+def _without_crowds(
+    buckets: DataFrame, texts: DataFrame, similarity: Similarity, most_members: int
+) -> DataFrame:
+    """Replace the crowded buckets by groups of their members that share a rare shingle.
+
+    This is prefix filtering. Sort all shingles by rarity: two linked sets have their first common
+    one after at most ``100 - percent`` percent of either, so they still meet in a group.
+    """
+    crowds = saved(buckets.groupBy("group").count().where(F.col("count") > most_members))
+    if crowds.isEmpty():
+        return buckets
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, 1 << 20):
+            sets = list(map(_as_set, hashed_shingles(batch["text"], similarity.words)))
+            doc_ids = np.repeat(batch["doc_id"].to_numpy(), [len(shingles) for shingles in sets])
+            yield pa.record_batch({"group": np.concatenate(sets).view(np.int64), "doc_id": doc_ids})
+
+    crowded = rows_with_keys(texts, rows_with_keys(buckets, crowds, "group"), "doc_id")
+    shingles = saved(crowded.mapInArrow(list_shingles, "group long, doc_id long"))
+    own = Window.partitionBy("doc_id")
+    rarer = F.row_number().over(own.orderBy("count", "group")).cast("long") - 1
+    prefixes = (
+        skew_safe_join(shingles, shingles.groupBy("group").count(), "group")
+        .withColumn("rare", 100 * rarer <= (100 - similarity.percent) * F.count("*").over(own))
+        .where("rare AND count > 1")
+    )
+    others = skew_safe_join(buckets, crowds, "group", "anti")
+    return saved(others.union(_shared_groups(prefixes.select("group", "doc_id"))))
+
+
+def _shared_groups(members: DataFrame) -> DataFrame:
+    """The members of groups of two or more. Groups with the same members are kept only once."""
+    members = saved(members)
     shared = (
-        bands.groupBy("group")
+        members.groupBy("group")
         .agg(F.count("*").alias("size"), F.min("doc_id"), F.bit_xor(F.xxhash64("doc_id")))
         .toDF("group", "size", "least", "members")
         .where(F.col("size") > 1)
         .groupBy("size", "least", "members")
         .agg(F.min("group").alias("group"))
     )
-    return rows_with_keys(bands, saved(shared.select("group")), "group")
+    return rows_with_keys(members, saved(shared.select("group")), "group")
 
 
 def _as_set(values: np.ndarray) -> np.ndarray:
