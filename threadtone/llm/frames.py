@@ -32,14 +32,11 @@ def unused_name(frame: DataFrame, stem: str) -> str:
 
 
 def with_fields(frame: DataFrame, record: Column) -> DataFrame:
-    """Append a struct's fields as columns, in place of any columns of the same names.
-
-    The struct is computed once per row; later filters cannot pull copies of it towards the scan.
-    """
-    fields = F.inline(F.array(record))
-    added = {name.lower() for name in frame.select(fields).columns}
-    others = (name.replace("`", "``") for name in frame.columns if name.lower() not in added)
-    return frame.select(*(f"`{name}`" for name in others), fields)
+    """Append a struct's fields as columns, in place of any columns of the same names."""
+    name = unused_name(frame, "record")
+    holder = frame.withColumn(name, record)
+    replaced = holder.schema[name].dataType.names
+    return holder.drop(*replaced).select("*", f"{name}.*").drop(name)
 
 
 def saved(frame: DataFrame) -> DataFrame:

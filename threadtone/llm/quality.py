@@ -14,7 +14,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadtone.llm.frames import bounded_sample, let, saved, text_or_empty, with_fields
+from threadtone.llm.frames import (
+    bounded_sample,
+    let,
+    saved,
+    text_or_empty,
+    unused_name,
+    with_fields,
+)
 
 MIN_WORDS = 10
 WINDOW_WORDS = 5
@@ -54,10 +61,10 @@ def judge_quality(
     verdict = F.when(F.lit(False), F.lit(""))
     for step in plan_cascade(docs, rules, sample_size):
         verdict = verdict.when(rules[step.rule], step.rule)
-    return with_fields(
-        docs,
-        let(verdict, lambda rule: F.struct(rule.isNull().alias("kept"), rule.alias("rejected_by"))),
-    )
+    # A generator keeps Spark from running the cascade a second time inside a later filter.
+    judged = docs.select("*", F.explode(F.array(verdict)).alias(name := unused_name(docs, "rule")))
+    fields = F.struct(F.col(name).isNull().alias("kept"), F.col(name).alias("rejected_by"))
+    return with_fields(judged, fields).drop(name)
 
 
 def plan_cascade(
