@@ -4,6 +4,7 @@ import re
 import string
 from collections import Counter, defaultdict
 from itertools import combinations, groupby
+from math import log
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -115,3 +116,32 @@ def url_verdict(url, rules):
 def _runs(numbers):
     runs = groupby(enumerate(sorted(numbers)), key=lambda pair: pair[1] - pair[0])
     return [(run[0][1], run[-1][1] + 1) for run in (list(members) for _, members in runs)]
+
+
+def telling_log_ratios(examples, discount=0.75, evidence=10.83):
+    """Kneser-Ney log-likelihood ratios of the grams that tell texts of a to z apart by label."""
+    counts = [Counter(), Counter()]
+    for text, label in examples:
+        for word in set(text.split()):
+            counts[label].update(f"{word} "[:end][-9:] for end in range(1, len(word) + 2))
+    grams = set(counts[0] + counts[1])
+    trigrams = Counter(f"^^{gram}"[-3:] for gram in grams)
+    bigrams = Counter(gram[1:] for gram in trigrams)
+    unigrams = Counter(gram[1:] for gram in bigrams)
+
+    def smoothed(table, gram, lower):
+        seen = [count for other, count in table.items() if other[:-1] == gram[:-1]]
+        own = max(table[gram] - discount, 0)
+        return (own + discount * len(seen) * lower) / sum(seen) if seen else lower
+
+    shares = [table.total() / (counts[0].total() + counts[1].total()) for table in counts]
+    ratios = {}
+    for gram in grams:
+        seen = [table[gram] for table in counts]
+        if 2 * sum(n * log(n / sum(seen) / p) for n, p in zip(seen, shares) if n) >= evidence:
+            shared = 1 / 128
+            for size, table in enumerate([unigrams, bigrams, trigrams], 1):
+                shared = smoothed(table, f"^^{gram}"[-size:], shared)
+            ordinary, toxic = (smoothed(table, gram, shared) for table in counts)
+            ratios[gram] = log(toxic / ordinary)
+    return ratios

@@ -4,9 +4,18 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from threadtone.llm.calibration import calibrate, sigmoid
-from threadtone.llm.kneser_ney import DISCOUNT, GRAMS, SYMBOLS, character_grams, class_models
+from threadtone.llm.kneser_ney import (
+    DISCOUNT,
+    SYMBOLS,
+    TRIGRAMS,
+    coded_words,
+    interpolate,
+    shared_backoff,
+    word_grams,
+)
 from threadtone.llm.toxicity import score_toxicity, train_toxicity
 from threadtone.runtime import small_table
 
@@ -18,15 +27,43 @@ def labels(spark, pairs):
     return small_table(spark, rows, "doc_id long, toxic int")
 
 
+def grams_of(text):
+    return word_grams(coded_words(pa.array([text]))[0])[0]
+
+
 def test_each_class_model_is_a_distribution_with_shared_backoff():
-    grams = [character_grams(pa.array([text]))[0] for text in ("ab", "xy")]
-    counts = np.stack([np.bincount(own, minlength=GRAMS) for own in grams])
-    first, second = class_models(counts)
-    assert np.allclose(first.reshape(-1, SYMBOLS).sum(axis=1), 1) and first.min() > 0
-    x_then_y = character_grams(pa.array(["xy"]))[0][1]
+    backoff = shared_backoff(np.bincount(grams_of("ab xy") % TRIGRAMS, minlength=TRIGRAMS))
+    backoff = backoff.reshape(-1, SYMBOLS)
+    assert np.allclose(backoff.sum(axis=1), 1) and backoff.min() > 0
+    x, y = divmod(grams_of("xy")[1], SYMBOLS)
     # The first class never saw this context, so it answers with the shared backoff alone.
-    assert second[x_then_y] == pytest.approx(1 - DISCOUNT + DISCOUNT * first[x_then_y])
-    assert first[x_then_y] > 10 / SYMBOLS
+    first = interpolate(np.zeros(SYMBOLS), 0, 0, backoff[x])
+    second = interpolate(np.eye(SYMBOLS)[y], 1, 1, backoff[x])
+    assert (first.sum(), second.sum()) == pytest.approx((1, 1))
+    assert second[y] == pytest.approx(1 - DISCOUNT + DISCOUNT * first[y])
+    assert first[y] > 0.25
+
+
+def test_words_end_at_any_mark_and_ignore_case():
+    words, codes, rows = coded_words(pa.array(["«Да»—да, ab", "", " ", "AB😀нет"]))
+    assert (len(words), list(codes), list(rows)) == (3, [0, 0, 1, 1, 2], [0, 0, 0, 3, 3])
+
+
+def test_ratios_equal_plain_counting_and_carry_over_to_unseen_endings(spark):
+    def with_stem(seed, stem):
+        return " ".join([prose(seed, 40), *(stem + end for end in prose(-seed - 1, 4).split())])
+
+    # Every stretch of five letters in the toxic stem is also common in the ordinary ones.
+    stems = ["quizwoxy", "quizwoch", "vaizwoxy"]
+    texts = {n: with_stem(n, stems[n % 3]) for n in range(150)}
+    toxic = {n: int(n % 3 == 0) for n in texts}
+    model = train_toxicity(documents(spark, texts).repartition(3), labels(spark, toxic.items()))
+
+    expected = brute_force.telling_log_ratios([(texts[n], toxic[n]) for n in texts])
+    numbered = {grams_of(gram)[len(gram) - 1]: ratio for gram, ratio in expected.items()}
+    assert len(numbered) > 10 and dict(zip(*model.log_ratios)) == pytest.approx(numbered)
+    unseen = documents(spark, [(n, with_stem(1000 + n, stem)) for n, stem in enumerate(stems)])
+    assert [row.predicted for row in sorted(score_toxicity(unseen, model).collect())] == [1, 0, 0]
 
 
 def test_calibration_recovers_a_known_curve():
@@ -64,3 +101,8 @@ def test_without_toxic_labels_nothing_is_flagged(spark, known):
 
 def test_training_on_an_empty_table_gives_a_flat_model(spark):
     assert train_toxicity(documents(spark, []), labels(spark, [(1, 1)])).calibration.slope == 0
+
+
+def test_training_on_texts_without_words_gives_a_flat_model(spark):
+    docs = documents(spark, [(1, None), (2, "?!")])
+    assert train_toxicity(docs, labels(spark, [(1, 1), (2, 0)])).calibration.slope == 0

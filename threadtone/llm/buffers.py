@@ -31,10 +31,12 @@ def slices_of(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
         start = stop
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches by the size of their ``text``, to bound the arrays that are made per byte."""
+def small_batches(
+    batches: Iterator[pa.RecordBatch], max_bytes: int, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches by the size of one column, to bound the arrays that are made per byte."""
     for batch in batches:
-        for rows in slices_of(batch["text"], max_bytes):
+        for rows in slices_of(batch[column], max_bytes):
             yield batch[rows]
 
 

@@ -1,71 +1,80 @@
-"""Interpolated Kneser-Ney smoothing for two character models that share their lower orders.
+"""Interpolated Kneser-Ney smoothing for models of spelling that share their lower orders.
 
-Characters are folded to 40 symbols, so a table of all four-grams has a fixed 2,560,000 entries
-whatever the corpus. A gram's index has its oldest symbol as the leading digit.
+A word is a run of letters and digits, folded to 128 symbols and closed by symbol 0. A gram is a
+symbol with up to eight before it in the same word. It is held exactly, as a 63-bit number with the
+oldest symbol as its leading digit, so its context is ``gram // SYMBOLS``.
+
+Each class keeps its own discounted counts of these grams. What the discount frees goes to one
+trigram model, built from the continuation counts of all classes together, so a gram that is rare
+everywhere is about as likely in one class as in another.
 """
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from threadtone.llm.buffers import flat_bytes, offsets_of
+from threadtone.llm.buffers import blob_array, flat_bytes, offsets_of
 
-ORDER = 4
-SYMBOLS = 40
-GRAMS = SYMBOLS**ORDER
+ORDER = 9
+SYMBOLS = 128
+TRIGRAMS = SYMBOLS**3
 DISCOUNT = 0.75
 
-# Symbol 0 is any ASCII separator, 1 any digit, and the next 26 are the letters. All other
-# characters share the symbols that remain.
+# Symbol 1 is any digit, and the next 26 are the letters a to z. All other letters share the
+# symbols that remain.
 _DIGIT, _FIRST_LETTER, _FIRST_OTHER = 1, 2, 28
 
 
-def character_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The gram that ends at each character and at each text's end, and the texts' offsets."""
-    lowered = pc.utf8_lower(texts.cast(pa.string()))
-    padded = pc.binary_join_element_wise(" " * (ORDER - 1), lowered, " ", "")
-    points = np.frombuffer(str(flat_bytes(padded)[0], "utf-8").encode("utf-32-le"), "<i4")
+def coded_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words as blobs of symbols, and for every use the word's number and its row."""
+    closed = pc.binary_join_element_wise(pc.utf8_lower(texts.cast(pa.string())), " ", "")
+    points = np.frombuffer(str(flat_bytes(closed)[0], "utf-8").encode("utf-32-le"), "<i4")
     symbols = _symbol_table(int(points.max()) + 1).take(points)
-    grams = symbols.copy()
-    for back in range(1, ORDER):
-        grams[back:] += symbols[:-back] * SYMBOLS**back
-
-    lengths = pc.utf8_length(padded).to_numpy()
-    padding = offsets_of(lengths)[:-1, None] + np.arange(ORDER - 1)
-    return np.delete(grams, padding.ravel()), offsets_of(lengths - (ORDER - 1))
+    kept = np.flatnonzero(symbols | np.roll(symbols, 1))
+    symbols = symbols[kept]
+    ends = np.flatnonzero(symbols == 0)
+    rows = np.searchsorted(offsets_of(pc.utf8_length(closed).to_numpy()), kept[ends], "right") - 1
+    words = blob_array(symbols, np.append(0, ends + 1)).dictionary_encode()
+    return words.dictionary, words.indices.to_numpy(), rows
+
+
+def word_grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The gram that ends at each symbol of each word, and the number of that word."""
+    symbols, offsets = flat_bytes(words)
+    grams = symbols.astype(np.int64)
+    carried = np.where(symbols[:-1] > 0, SYMBOLS, 0)
+    for _ in range(ORDER - 1):
+        grams[1:] = grams[:-1] * carried + symbols[1:]
+    return grams, np.repeat(np.arange(len(words)), np.diff(offsets))
+
+
+def shared_backoff(continuations: np.ndarray) -> np.ndarray:
+    """The probability of each short gram's last symbol, from how many longer grams end in it."""
+    if len(continuations) == 1:
+        return np.full(SYMBOLS, 1 / SYMBOLS)
+    lower = shared_backoff(np.count_nonzero(continuations.reshape(SYMBOLS, -1), axis=0))
+    counts = continuations.reshape(-1, SYMBOLS)
+    totals = counts.sum(axis=1, keepdims=True)
+    followers = np.count_nonzero(counts, axis=1, keepdims=True)
+    return interpolate(counts, totals, followers, np.resize(lower, counts.shape)).ravel()
 
 
-def class_models(counts: np.ndarray) -> list[np.ndarray]:
-    """For each row of gram counts, the probability of every gram's last symbol given the others.
+def interpolate(
+    counts: np.ndarray, totals: np.ndarray, followers: np.ndarray, backoff: np.ndarray
+) -> np.ndarray:
+    """The probability of each gram's last symbol, given its context.
 
-    Each class keeps its own discounted counts at the highest order. What the discount frees goes
-    to one backoff model, built from the continuation counts of all classes together, so a gram that
-    is rare everywhere is about as likely in one class as in another.
+    The context was seen ``totals`` times, before ``followers`` different symbols. A context that
+    was never seen answers with ``backoff`` alone.
     """
-    shared = _backoff_model(counts.sum(axis=0))
-    return [_interpolate(own, shared) for own in counts]
+    smoothed = np.maximum(counts - DISCOUNT, 0) + DISCOUNT * followers * backoff
+    return np.where(totals > 0, smoothed / np.maximum(totals, 1), backoff)
 
 
 def _symbol_table(size: int) -> np.ndarray:
-    table = _FIRST_OTHER + np.arange(max(size, 128), dtype=np.int32) % (SYMBOLS - _FIRST_OTHER)
-    table[:128] = 0
+    points = np.arange(max(size, 128), dtype="<u4")
+    table = (_FIRST_OTHER + points % (SYMBOLS - _FIRST_OTHER)).astype(np.uint8)
+    table[~np.char.isalnum(points.view("<U1"))] = 0
     table[ord("0") : ord("9") + 1] = _DIGIT
     table[ord("a") : ord("z") + 1] = np.arange(_FIRST_LETTER, _FIRST_OTHER)
     return table
-
-
-def _backoff_model(counts: np.ndarray) -> np.ndarray:
-    """The model one order lower, in which a gram counts once for each symbol seen before it."""
-    if len(counts) == SYMBOLS:
-        return np.full(SYMBOLS, 1 / SYMBOLS)
-    continuations = np.count_nonzero(counts.reshape(SYMBOLS, -1), axis=0)
-    return _interpolate(continuations, _backoff_model(continuations))
-
-
-def _interpolate(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    by_context = counts.reshape(-1, SYMBOLS)
-    model = np.tile(lower, len(counts) // len(lower)).reshape(-1, SYMBOLS)
-    seen = np.flatnonzero(by_context.any(axis=1))
-    own = np.maximum(by_context[seen] - DISCOUNT, 0) / by_context[seen].sum(axis=1, keepdims=True)
-    model[seen] = own + (1 - own.sum(axis=1, keepdims=True)) * model[seen]
-    return model.ravel()
