@@ -4,6 +4,9 @@ A task gets a bounded block of members, compares only those that it has not yet
 returns one link per member. A group too large for one block is split, and a few hubs go to all its
 blocks. Members that reach the hubs' main component are thereby connected with each other. Only the
 others, the strays, meet the remaining blocks, so no match that joins two components is missed.
+
+In a long chain nearly every member is a stray. If the caller knows smaller groups that hold every
+match, such a group's strays are compared inside those instead, which keeps the work linear.
 """
 
 from collections.abc import Callable
@@ -14,20 +17,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadtone.llm.frames import saved
-from threadtone.operators.joins import skew_safe_join
+from threadtone.operators.joins import rows_with_keys, skew_safe_join
 
 HUBS = 16
 
+# Each member is sent once for each block of strays. Beyond this many, subgroups cost less.
+MAX_STRAY_BLOCKS = 16
+
 # Given the rows of a block, a function that says which of some rows match one row.
 Matches = Callable[[int, np.ndarray], np.ndarray]
 Matcher = Callable[[pa.Table], Matches]
 
 
-def link_within_groups(members: DataFrame, details: DataFrame, matcher: Matcher) -> DataFrame:
+def link_within_groups(
+    members: DataFrame, details: DataFrame, matcher: Matcher, subgroups: DataFrame | None = None
+) -> DataFrame:
     """Links (``doc_id``, ``other``) with the same components as all matches inside the groups.
 
     ``members`` has a ``group``, a ``doc_id``, and as ``load`` the share of a block that the member
     takes; it is read twice. ``details`` has one row per ``doc_id`` with what ``matcher`` reads.
+    ``subgroups`` has a ``group`` and a ``doc_id``, such that any two members that match share one.
     """
     sizes = members.groupBy("group").agg(F.count("*").alias("size"), _blocks().alias("blocks"))
     sized = skew_safe_join(members, sizes, "group")
@@ -47,17 +56,31 @@ def link_within_groups(members: DataFrame, details: DataFrame, matcher: Matcher)
     links = within.select("doc_id", "other")
     if within.where("stray").isEmpty():
         return links
-    return links.union(saved(_link_strays(within, details, matcher)))
-
 
-def _link_strays(within: DataFrame, details: DataFrame, matcher: Matcher) -> DataFrame:
-    """Compare each block of a group's strays with each block of the whole group."""
-    members = saved(
+    split = saved(
         within.where(F.col("blocks") > 1)
         .groupBy("group", "doc_id", "load", "blocks")
         .agg(F.bool_and("stray").alias("stray"))
     )
-    strays = members.where("stray").groupBy("group").agg(_blocks().alias("stray_blocks"))
+    strays = split.where("stray").groupBy("group").agg(_blocks().alias("stray_blocks"))
+    is_loose = F.col("stray_blocks") > MAX_STRAY_BLOCKS
+    if subgroups is not None and not strays.where(is_loose).isEmpty():
+        loose = skew_safe_join(split, strays.where(is_loose), "group", "semi")
+        links = links.union(link_within_groups(_around_strays(loose, subgroups), details, matcher))
+        strays = strays.where(~is_loose)
+    return links.union(saved(_link_strays(split, strays, details, matcher)))
+
+
+def _around_strays(members: DataFrame, subgroups: DataFrame) -> DataFrame:
+    """The members again, in those of their subgroups that hold a stray."""
+    regrouped = saved(subgroups.join(members.select("doc_id", "load", "stray"), "doc_id"))
+    return rows_with_keys(regrouped, regrouped.where("stray"), "group").drop("stray")
+
+
+def _link_strays(
+    members: DataFrame, strays: DataFrame, details: DataFrame, matcher: Matcher
+) -> DataFrame:
+    """Compare each block of a group's strays with each block of the whole group."""
 
     def tile(stray_block: Column, block: Column, asks: bool) -> Column:
         fields = {"stray_block": stray_block, "block": block, "asks": F.lit(asks)}

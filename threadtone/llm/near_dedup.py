@@ -116,6 +116,7 @@ def find_near_duplicates(
         candidates.select("group", "doc_id", F.least(load, F.lit(0.5)).alias("load")),
         candidates.drop("group"),
         similarity.confirmed,
+        subgroups=buckets,
     )
 
     by_digest = originals.join(connected_components(links), "doc_id", "left").select(
