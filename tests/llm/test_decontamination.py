@@ -4,7 +4,7 @@ import pytest
 
 from tests.checks import assert_rows
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_TEXTS, documents
+from tests.llm.corpus import ODD_TEXTS, documents, prose
 from threadtone.llm.decontamination import MAX_AUTOMATON_BYTES, find_contamination
 
 
@@ -41,6 +41,14 @@ def test_questions_and_answers_are_found_at_their_original_offsets(spark):
     assert {row["_hits"] for row in found} == {"mine"}
 
 
+def test_a_template_that_all_items_share_hits_only_where_an_item_goes_on(spark):
+    template = "which of the following statements is the most"
+    items = [(n, f"{template} case{n} {prose(n, 10)}") for n in range(5000)]
+    docs = documents(spark, [(1, f"{template} likely? " * 20_000 + items[7][1])])
+    (row,) = find_contamination(docs, benchmark(spark, items)).collect()
+    assert (row.n_hit, row.item_ids, row.contaminated) == (19, ["7"], False)
+
+
 def test_empty_tables(spark):
     assert_rows(find_contamination(documents(spark, []), benchmark(spark, [(1, "a")])), [])
     found = find_contamination(documents(spark, [(1, "a b")]), benchmark(spark, []))

@@ -5,8 +5,9 @@ with A to Z lower-cased. A window is 13 consecutive words of an item, or all the
 item. A word of a document is hit if it lies inside an occurrence of a window.
 
 The automaton does not hold the windows, which overlap, but the items cut into tiles of seven
-words. Every window contains a whole tile, so growing each occurrence of a tile by the words around
-it finds exactly the same hits with a thirteenth of the states.
+words. Every window contains a whole tile, so looking up the seven windows around each occurrence
+of a tile finds exactly the same hits with a thirteenth of the states. That takes the same time
+however many items share the tile, as those of a templated benchmark do.
 """
 
 import math
@@ -35,6 +36,9 @@ _HITS = (
     " passages: array<struct<first_word: long, end_word: long, start: long, end: long>>>"
 )
 
+# The ids of the items that hold each window, by its words.
+Owners = dict[bytes, list[str | None]]
+
 
 def find_contamination(
     docs: DataFrame,
@@ -97,7 +101,7 @@ def _scan(items: DataFrame, window: int, earlier: Column) -> Column:
     @F.arrow_udf(_HITS)
     def scan(texts: pa.Array, known: pa.Array) -> pa.Array:
         found = [
-            _hits(shared.value, text.as_py(), before)
+            _hits(*shared.value, window, text.as_py(), before)
             for text, before in zip(texts, known.to_pylist())
         ]
         return pa.array(found, known.type)
@@ -114,56 +118,56 @@ def _spelled(words: Sequence[bytes]) -> str:
     return f" {b' '.join(words).decode('latin-1')} "
 
 
-def _build_automaton(items: Sequence[tuple[str, str]], window: int) -> ahocorasick.Automaton:
-    """Map each tile to its length and its settings: words before, words after, words needed."""
-    tiles = defaultdict(lambda: defaultdict(set))
+def _tile_words(window: int) -> int:
+    return (window + 1) // 2
+
+
+def _build_automaton(
+    items: Sequence[tuple[str, str]], window: int
+) -> tuple[ahocorasick.Automaton, Owners]:
+    """An automaton that gives each tile's number of words, and the items that hold each window."""
+    automaton, owners = ahocorasick.Automaton(), defaultdict(list)
     for item_id, text in items:
-        words = tuple(_normal_words(text))
+        words = _normal_words(text)
         if not words:
             continue
-        length = len(words) if len(words) <= window else (window + 1) // 2
-        needed = min(window, len(words)) - length
+        length = len(words) if len(words) <= window else _tile_words(window)
         for start in range(0, len(words) - length + 1, length):
-            end = start + length
-            before, after = words[max(start - needed, 0) : start], words[end : end + needed]
-            tiles[words[start:end]][before[::-1], after, needed].add(item_id)
-
-    automaton = ahocorasick.Automaton()
-    for tile, settings in tiles.items():
-        automaton.add_word(_spelled(tile), (len(tile), list(settings.items())))
+            automaton.add_word(_spelled(words[start : start + length]), length)
+        for start in range(max(len(words) - window, 0) + 1):
+            owners[b" ".join(words[start : start + window])].append(item_id)
     automaton.make_automaton()
-    return automaton
+    return automaton, dict(owners)
 
 
 def _occurrences(
-    automaton: ahocorasick.Automaton, words: list[bytes]
-) -> Iterator[tuple[int, int, set]]:
-    """The first word, end word and items of each stretch that is made of occurring windows."""
-    if not len(automaton):
+    automaton: ahocorasick.Automaton, owners: Owners, window: int, words: list[bytes]
+) -> Iterator[tuple[int, int, bytes]]:
+    """The first word, end word and spelling of each window that occurs."""
+    if not owners:
         return
     spelled, end, counted = _spelled(words), 0, 0
-    for last, (length, settings) in automaton.iter(spelled):
+    for last, length in automaton.iter(spelled):
         end += spelled.count(" ", counted, last)
         start, counted = end - length, last
-        for (before, after, needed), item_ids in settings:
-            left = _agreeing(before, words[max(start - needed, 0) : start][::-1])
-            right = _agreeing(after, words[end : end + needed])
-            if left + right >= needed:
-                yield start - left, end + right, item_ids
-
-
-def _agreeing(wanted: Sequence[bytes], found: Sequence[bytes]) -> int:
-    differing = (n for n, (one, other) in enumerate(zip(wanted, found)) if one != other)
-    return next(differing, min(len(wanted), len(found)))
-
-
-def _hits(automaton: ahocorasick.Automaton, text: str, earlier: dict | None) -> tuple:
-    words = _normal_words(text)
-    items = set(earlier["item_ids"] if earlier else ())
+        spans = [(start, end)]
+        if length == _tile_words(window):
+            firsts = range(max(end - window, 0), min(start, len(words) - window) + 1)
+            spans += [(first, first + window) for first in firsts]
+        for first, stop in spans:
+            if (spelling := b" ".join(words[first:stop])) in owners:
+                yield first, stop, spelling
+
+
+def _hits(
+    automaton: ahocorasick.Automaton, owners: Owners, window: int, text: str, earlier: dict | None
+) -> tuple:
+    words, found = _normal_words(text), set()
     stretches = [(p["first_word"], p["end_word"]) for p in earlier["passages"]] if earlier else []
-    for first, end, item_ids in _occurrences(automaton, words):
+    for first, end, spelling in _occurrences(automaton, owners, window, words):
         stretches.append((first, end))
-        items |= item_ids
+        found.add(spelling)
+    items = set(earlier["item_ids"] if earlier else ()).union(*map(owners.get, found))
 
     runs = []
     for first, end in sorted(stretches):
