@@ -8,16 +8,20 @@ through both deduplication stages untouched, and rows that share an id leave the
 table stays empty, and other columns pass through whatever their names.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtone.llm.decontamination import find_contamination
-from threadtone.llm.frames import saved
 from threadtone.llm.line_dedup import remove_repeated_lines
 from threadtone.llm.near_dedup import drop_near_duplicates
-from threadtone.llm.packing import cut_pieces, group_count, pack_pieces
+from threadtone.llm.packing import assemble_sequences, cut_pieces, group_count, pack_pieces
 from threadtone.llm.quality import judge_quality
 from threadtone.llm.queries import read_table, word_encoder
+from threadtone.runtime import releasing_shuffles, session_builder, work_folder
+from threadtone.sources.files import Location
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,12 +67,45 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, writing each result as Parquet in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = saved(stage(spark, docs, sf_dir))
+    return run_into(spark, sf_dir, work_folder(spark, "corpus"))
+
+
+def run_into(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Write each stage's result under its name in ``output``, and return the last one.
+
+    A result appears only once it is complete. Started again after a stop, the run keeps the
+    results that it finds, so use a new ``output`` for other input.
+    """
+    docs = read_table(spark, folder, "documents")
+    for name, stage in STAGES:
+        table = Location(spark, output) / name
+        if not table.exists():
+            _publish(stage(spark, docs, folder), table)
+        docs = spark.read.parquet(table.path)
     return docs
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run or resume the stages, write the padded ``sequences``, and print each table's rows."""
+    parser = argparse.ArgumentParser(description="Turn documents into training sequences.")
+    parser.add_argument("--input", required=True, help="holds documents and benchmark as Parquet")
+    parser.add_argument("--output", required=True, help="gets a table for each stage")
+    options = parser.parse_args(arguments)
+
+    spark = session_builder("threadtone-corpus").getOrCreate()
+    pieces = run_into(spark, options.input, options.output)
+    output = Location(spark, options.output)
+    if not (output / "sequences").exists():
+        _publish(assemble_sequences(pieces), output / "sequences")
+    for name in [*dict(STAGES), "sequences"]:
+        print(f"{name}: {spark.read.parquet((output / name).path).count()} rows")
+
+
+def _publish(rows: DataFrame, table: Location) -> None:
+    with table.staged() as staging, releasing_shuffles(table.spark):
+        rows.write.parquet(staging.path)
+
+
 def _packed(docs: DataFrame) -> DataFrame:
     """Fold all other columns into one, where an operator's output cannot replace them."""
     row = F.struct(docs["*"]).dropFields("text")
@@ -79,3 +116,7 @@ def _unpacked(packed: DataFrame, docs: DataFrame) -> DataFrame:
     return packed.select(
         *(name if name == "text" else F.col("row")[name].alias(name) for name in docs.columns)
     )
+
+
+if __name__ == "__main__":
+    main()
