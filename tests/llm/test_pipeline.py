@@ -1,5 +1,7 @@
 """The pipeline on a small corpus with one made-up case for each stage."""
 
+import pytest
+
 import corpus_pipeline
 from tests.checks import assert_rows
 from tests.llm.corpus import as_blob, documents, prose
@@ -41,3 +43,22 @@ def test_each_stage_removes_its_case_and_keeps_the_columns(spark, tmp_path, ids_
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert_rows(corpus_pipeline.run(spark, write_tables(spark, tmp_path, [])), [])
+
+
+def test_the_command_resumes_after_a_stop(spark, tmp_path, monkeypatch, capsys, ids_of):
+    def stop(spark, docs, folder):
+        return docs.where("raise_error('stopped') IS NULL")
+
+    def run_with_broken(*names):
+        broken = [(name, stop if name in names else stage) for name, stage in stages]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", broken)
+        corpus_pipeline.main(["--input", folder, "--output", f"{folder}/out"])
+
+    stages, folder = corpus_pipeline.STAGES, write_tables(spark, tmp_path, [(1, ARTICLE), (2, "")])
+    with pytest.raises(Exception, match="stopped"):
+        run_with_broken("decontamination")
+    run_with_broken("quality_rules", "line_dedup", "near_dedup")
+
+    (sequence,) = spark.read.parquet(f"{folder}/out/sequences").collect()
+    assert sequence.ids == as_blob(ids_of(ARTICLE)).ljust(4 * 2048, b"\0")
+    assert "decontamination: 1 rows" in capsys.readouterr().out
