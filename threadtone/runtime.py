@@ -31,6 +31,12 @@ def session_builder(app_name: str = "threadtone") -> SparkSession.Builder:
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.skewJoin.enabled": "true",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            # Fits and micro-batches repeat their plans. With room in the cache and one class
+            # loader for all sessions, each plan's code is compiled and warmed up only once.
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.artifact.isolation.enabled": "false",
+            # Recording where each column expression was written costs several calls to the JVM.
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
         }
     )
 
