@@ -52,6 +52,11 @@ def session_settings(spark, settings):
             spark.conf.set(key, value)
 
 
+def working_tables(spark):
+    """The intermediate tables in the session's shared folder."""
+    return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("table-*"))
+
+
 def _sort_key(row):
     def comparable(value):
         return float(f"{value:.8f}") if isinstance(value, float) else value

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.checks import session_settings
+from tests.checks import assert_rows, session_settings, working_tables
 from tests.forum import NEW_YEAR, comment, story, write_archive
 from threadtone.operators import joins
 from threadtone.operators.activity import first_day_matches, first_day_reactions, posting_times
@@ -14,7 +14,14 @@ from threadtone.operators.joins import skew_safe_join
 from threadtone.operators.sketches import frequent_ngrams
 from threadtone.operators.tallies import count_flags
 from threadtone.plans import breakdowns, estimates, evaluation, reports, scoring, text
-from threadtone.runtime import shared_folder, spread, work_folder
+from threadtone.runtime import (
+    map_concurrently,
+    materialize_table,
+    releasing_tables,
+    shared_folder,
+    spread,
+    work_folder,
+)
 from threadtone.sources import schemas
 from threadtone.sources.archive import Archive
 from threadtone.sources.json_lines import parse_json_lines
@@ -151,6 +158,17 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert work_folder(spark, "trial").startswith(spark.conf.get("spark.checkpoint.dir") + "/trial")
 
 
+def test_a_block_releases_the_tables_that_it_wrote_and_no_others(spark):
+    earlier, before = materialize_table(spark.range(3)), working_tables(spark)
+    with pytest.raises(Exception, match="stopped"), releasing_tables(spark):
+        outer, _ = map_concurrently(spark, materialize_table, [earlier, earlier])
+        with releasing_tables(spark):
+            materialize_table(outer)
+        assert len(working_tables(spark) - before) == 2 and outer.count() == 3
+        materialize_table(outer.coalesce(1).where("raise_error('stopped') IS NULL"))
+    assert working_tables(spark) == before and earlier.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -22,7 +22,7 @@ from threadtone.jobs.records import comment_table, submission_table
 from threadtone.jobs.reporting import Scope
 from threadtone.jobs.training import TUNING, train_and_test
 from threadtone.learning.fitting import QUICK, TrainingSettings
-from threadtone.runtime import session_builder, spread
+from threadtone.runtime import releasing_tables, session_builder, spread
 from threadtone.sources import schemas
 from threadtone.sources.model_store import load_model
 from threadtone.sources.report_csv import write_report
@@ -236,7 +236,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         subparser.set_defaults(command=command)
         _add_options(subparser, command)
     options = vars(parser.parse_args(arguments))
-    _call(options["command"], options | {"spark": session_builder().getOrCreate()})
+    spark = session_builder().getOrCreate()
+    with releasing_tables(spark):
+        _call(options["command"], options | {"spark": spark})
 
 
 def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from threadtone.functions.dates import utc_day
 from threadtone.operators.joins import rows_with_keys
 from threadtone.operators.versions import COMMENT_PRECEDENCE, SUBMISSION_PRECEDENCE, latest_versions
-from threadtone.runtime import materialize, materialize_table
+from threadtone.runtime import materialize, materialize_table, releasing_tables
 from threadtone.sources import schemas
 from threadtone.sources.stored_table import StoredTable, TableVersion, month_part
 
@@ -38,8 +38,10 @@ class RecordTable(StoredTable):
         delivered = latest_versions(fetches, self.precedence).withColumn("updated_in", stamp)
         if base.number == 0:
             return base.append(delivered.withColumn("inserted_in", stamp))
+        with releasing_tables(self.spark):
+            return self._merge(base, materialize(delivered))
 
-        delivered = materialize(delivered)
+    def _merge(self, base: TableVersion, delivered: DataFrame) -> TableVersion:
         stored = rows_with_keys(base.read(), delivered, "id").select(
             "id",
             "inserted_in",
@@ -50,7 +52,7 @@ class RecordTable(StoredTable):
         changes = materialize_table(
             delivered.join(stored, "id", "left")
             .where(f"inserted_in IS NULL OR {is_newer}")
-            .withColumn("inserted_in", F.coalesce("inserted_in", stamp))
+            .withColumn("inserted_in", F.coalesce("inserted_in", "updated_in"))
         )
         old_parts = [part for (part,) in changes.select("old_part").distinct().collect()]
         if not old_parts:

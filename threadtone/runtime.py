@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 from uuid import uuid4
 
@@ -20,6 +21,9 @@ MAX_CONCURRENT_JOBS = 10
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# The tables written so far in the innermost ``releasing_tables`` block.
+_OWN_TABLES: ContextVar[list[str]] = ContextVar("own_tables")
+
 
 def session_builder(app_name: str = "threadtone") -> SparkSession.Builder:
     """A session builder with the settings the jobs are designed for.
@@ -71,14 +75,31 @@ def materialize_table(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once, into Parquet in the shared folder.
 
     Unlike a checkpoint, the result has a measured size and can be read by column, which pays off
-    when it feeds further joins.
+    when it feeds further joins. It stays until an enclosing ``releasing_tables`` block ends.
     """
     spark = frame.sparkSession
     path = work_folder(spark, "table")
+    _OWN_TABLES.get([]).append(path)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def releasing_tables(spark: SparkSession) -> Iterator[None]:
+    """When this block ends or fails, remove the tables that ``materialize_table`` wrote within it.
+
+    Nothing else is removed. A result that is needed afterwards must be written out in the block.
+    """
+    paths = []
+    outer = _OWN_TABLES.set(paths)
+    try:
+        yield
+    finally:
+        _OWN_TABLES.reset(outer)
+        for table in map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), paths):
+            table.getFileSystem(spark._jsc.hadoopConfiguration()).delete(table, True)
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Within this block, Spark frees a query's shuffle files as soon as the query ends.
@@ -113,5 +134,8 @@ def map_concurrently(
 ) -> list[Result]:
     """Apply ``action`` to each item, letting their Spark jobs share the cluster."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [future.result() for future in futures]
