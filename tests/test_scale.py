@@ -129,6 +129,21 @@ def test_a_lookup_reaches_the_scan_and_shuffles_the_table_only_if_it_must(
     assert found.count() == table.join(wanted, "id").count()
 
 
+@pytest.mark.parametrize(("words", "most_shuffled"), [(1, 100_000), (128, 6_000), (1 << 21, 1_010)])
+def test_too_many_keys_to_broadcast_still_keep_other_rows_out_of_the_shuffle(
+    spark, plan_of, monkeypatch, words, most_shuffled
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEY_BYTES", 0)
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    table = spark.range(-50_000, 50_000).selectExpr("nullif(id, 1) AS id", "id AS id_word")
+    keys = spark.range(-50_000, 50_000, 100).selectExpr("int(id) AS id")
+    with session_settings(spark, AS_IF_LARGE):
+        found = joins.rows_with_keys(table, keys.union(keys), "id")
+        assert re.search("(?s)SortMergeJoin.*Exchange.*BroadcastHashJoin", plan_of(found))
+    assert_rows(found, [(n, n) for n in range(-50_000, 50_000, 100)])
+    assert joins._passing_filter(table, keys, "id").count() <= most_shuffled
+
+
 def test_the_overall_report_shuffles_each_side_once(spark, odd_folder, plan_of):
     with session_settings(spark, AS_IF_LARGE):
         plan = plan_of(reports.sentiment_overall(spark, odd_folder))

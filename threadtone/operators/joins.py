@@ -1,12 +1,16 @@
 """Equi-joins for keys that may be hot, and for a few keys in a large table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Up to this many keys become a filter that the scan applies, and up to this size is broadcast.
 MAX_LISTED_KEYS = 200
 MAX_BROADCAST_KEY_BYTES = 32 << 20
 
+# More keys are broadcast as a Bloom filter of at most this many 64-bit words. With 16 million keys,
+# it lets about one in twenty-five of the other rows through.
+FILTER_WORDS = 1 << 21
+
 _KEY_OVERHEAD_BYTES = 32
 
 
@@ -29,7 +33,8 @@ def rows_with_keys(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The rows of ``table`` whose ``key`` occurs in ``keys``, which must be cheap to reread.
 
     The keys' range, or a short list of them, reaches the scan, which then skips most of a table
-    that is sorted by the key. The table is shuffled only if the keys are too many to broadcast.
+    that is sorted by the key. Rows are shuffled only if the keys are too many to broadcast, and
+    then only those that pass a Bloom filter of the keys.
     """
     column = F.col(key)
     keys = keys.select(key).where(column.isNotNull()).distinct()
@@ -41,4 +46,19 @@ def rows_with_keys(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     in_range = table.where(column.between(least, greatest))
     if total_size <= MAX_BROADCAST_KEY_BYTES:
         return in_range.join(F.broadcast(keys), key, "left_semi").select(table.columns)
-    return skew_safe_join(in_range, keys, key, "left_semi").select(table.columns)
+    likely = _passing_filter(in_range, keys, key)
+    return skew_safe_join(likely, keys, key, "left_semi").select(table.columns)
+
+
+def _passing_filter(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """All rows with one of the ``keys``, and some others. A key sets three bits of one word."""
+    digest = F.xxhash64(F.col(key).cast("string"))
+
+    def bit(shift: int) -> Column:
+        place = F.shiftrightunsigned(digest, shift).bitwiseAND(63).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+    word, bits = F.pmod(digest, F.lit(FILTER_WORDS)), bit(46).bitwiseOR(bit(52)).bitwiseOR(bit(58))
+    words = keys.groupBy(word.alias(f"{key}_word")).agg(F.bit_or(bits).alias(f"{key}_bits"))
+    is_set = (words[0] == word) & (words[1].bitwiseAND(bits) == bits)
+    return table.join(F.broadcast(words), is_set, "left_semi")
