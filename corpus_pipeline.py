@@ -20,7 +20,7 @@ from threadtone.llm.near_dedup import drop_near_duplicates
 from threadtone.llm.packing import assemble_sequences, cut_pieces, group_count, pack_pieces
 from threadtone.llm.quality import judge_quality
 from threadtone.llm.queries import read_table, word_encoder
-from threadtone.runtime import releasing_shuffles, session_builder, work_folder
+from threadtone.runtime import releasing_shuffles, releasing_tables, session_builder, work_folder
 from threadtone.sources.files import Location
 
 
@@ -73,14 +73,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def run_into(spark: SparkSession, folder: str, output: str) -> DataFrame:
     """Write each stage's result under its name in ``output``, and return the last one.
 
-    A result appears only once it is complete. Started again after a stop, the run keeps the
-    results that it finds, so use a new ``output`` for other input.
+    A result appears only once it is complete, and its stage's working tables then go. Started again
+    after a stop, the run keeps the results that it finds, so use a new ``output`` for other input.
     """
     docs = read_table(spark, folder, "documents")
     for name, stage in STAGES:
         table = Location(spark, output) / name
         if not table.exists():
-            _publish(stage(spark, docs, folder), table)
+            with releasing_tables(spark):
+                _publish(stage(spark, docs, folder), table)
         docs = spark.read.parquet(table.path)
     return docs
 
