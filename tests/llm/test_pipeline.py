@@ -3,7 +3,7 @@
 import pytest
 
 import corpus_pipeline
-from tests.checks import assert_rows
+from tests.checks import assert_rows, working_tables
 from tests.llm.corpus import as_blob, documents, prose
 from threadtone.llm.frames import saved
 
@@ -45,7 +45,7 @@ def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert_rows(corpus_pipeline.run(spark, write_tables(spark, tmp_path, [])), [])
 
 
-def test_the_command_resumes_after_a_stop(spark, tmp_path, monkeypatch, capsys, ids_of):
+def test_the_command_resumes_and_tidies_up(spark, tmp_path, monkeypatch, capsys, ids_of):
     def stop(spark, docs, folder):
         return docs.where("raise_error('stopped') IS NULL")
 
@@ -55,9 +55,11 @@ def test_the_command_resumes_after_a_stop(spark, tmp_path, monkeypatch, capsys,
         corpus_pipeline.main(["--input", folder, "--output", f"{folder}/out"])
 
     stages, folder = corpus_pipeline.STAGES, write_tables(spark, tmp_path, [(1, ARTICLE), (2, "")])
+    before = working_tables(spark)
     with pytest.raises(Exception, match="stopped"):
         run_with_broken("decontamination")
     run_with_broken("quality_rules", "line_dedup", "near_dedup")
+    assert working_tables(spark) == before
 
     (sequence,) = spark.read.parquet(f"{folder}/out/sequences").collect()
     assert sequence.ids == as_blob(ids_of(ARTICLE)).ljust(4 * 2048, b"\0")
