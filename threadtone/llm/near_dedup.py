@@ -2,7 +2,7 @@
 
 1. Each text is sketched where it is read. Texts with the same shingle set go on as one.
 2. Sketches that share a band of registers meet in a bucket. Members of crowded buckets are
-   regrouped by their rarest shingles, which loses no link but parts mere sharers of boilerplate.
+   regrouped by their rarest shingles, which loses no link but parts mere sharers of a template.
 3. Inside buckets, sketches are linked if their estimated similarity could be at the threshold.
    These links form clusters of candidates.
 4. Only the texts of candidates are compared, inside their clusters, and those links are exact.
@@ -188,14 +188,33 @@ def _without_crowds(
     crowded = rows_with_keys(texts, rows_with_keys(buckets, crowds, "group"), "doc_id")
     shingles = saved(crowded.mapInArrow(list_shingles, "group long, doc_id long"))
     own = Window.partitionBy("doc_id")
-    rarer = F.row_number().over(own.orderBy("count", "group")).cast("long") - 1
+    size, rarer = F.count("*").over(own), F.row_number().over(own.orderBy("count", "group")) - 1
     prefixes = (
         skew_safe_join(shingles, shingles.groupBy("group").count(), "group")
-        .withColumn("rare", 100 * rarer <= (100 - similarity.percent) * F.count("*").over(own))
-        .where("rare AND count > 1")
+        .withColumns({"size": size, "rest": size - rarer})
+        .where(f"count > 1 AND 100 * rest >= {similarity.percent} * size")
     )
     others = skew_safe_join(buckets, crowds, "group", "anti")
-    return saved(others.union(_shared_groups(prefixes.select("group", "doc_id"))))
+    return saved(others.union(_shared_groups(_within_reach(prefixes, similarity.percent))))
+
+
+def _within_reach(prefixes: DataFrame, percent: int) -> DataFrame:
+    """The members that could have a link whose first common shingle is that of their ``group``.
+
+    Such a pair shares at most the ``rest`` of either set from that shingle on, so a member can only
+    reach partners up to a certain ``size``. Form letters that differ by a little too much reach
+    none, and leave here without being compared.
+    """
+    reach = F.expr(f"({100 + percent} * rest) div {percent} - size").alias("reach")
+    members = saved(prefixes.select("group", "doc_id", "size", reach))
+    bounds = members.groupBy("group").agg(
+        F.min("size").alias("least_size"), F.max("reach").alias("most_reach")
+    )
+    return (
+        skew_safe_join(members, bounds, "group")
+        .where("least_size <= reach AND size <= most_reach")
+        .select("group", "doc_id")
+    )
 
 
 def _shared_groups(members: DataFrame) -> DataFrame:
