@@ -22,7 +22,8 @@ def quality_counts(text):
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
-def without_repeated_lines(docs, min_chars):
+def without_repeated_lines(docs, min_chars, min_documents=10):
+    holders = Counter(line for text in docs.values() for line in set((text or "").split("\n")))
     seen, result = set(), {}
     for doc_id, text in sorted(docs.items()):
         lines = (text or "").split("\n")
@@ -30,7 +31,8 @@ def without_repeated_lines(docs, min_chars):
         removed = set()
         for first, end in combinations(range(len(filled) + 1), 2):
             run = tuple(lines[n] for n in filled[first:end])
-            if run in seen and sum(map(len, run)) >= min_chars:
+            common = all(holders[line] >= min_documents for line in run)
+            if run in seen and (common or sum(map(len, run)) >= min_chars):
                 removed.update(range(filled[first], filled[end - 1] + 1))
             seen.add(run)
         kept = "\n".join(line for n, line in enumerate(lines) if n not in removed)

@@ -11,14 +11,35 @@ from threadtone.llm.line_dedup import remove_repeated_lines
 from threadtone.llm.prefix_doubling import _common_length, _later_members, rank_suffixes
 
 
-def test_tangled_runs_match_a_plain_search_across_slabs(spark):
+@pytest.mark.parametrize("min_documents", [10, 55, 1000], ids=["common", "mixed", "rare"])
+def test_tangled_runs_match_a_plain_search_across_slabs(spark, min_documents):
     random = Random(3)
     lines = ["a", "b", "cc", "ddd", "long line", "", " "]
     texts = ["\n".join(random.choices(lines + [f"only {n}"], k=n % 25)) for n in range(80)]
     docs = dict(enumerate([*texts, *ODD_TEXTS, texts[24], "a\n" * 20], -5))
-    rows = remove_repeated_lines(documents(spark, docs), min_chars=7, slab_entries=16).collect()
+    rows = remove_repeated_lines(
+        documents(spark, docs), min_chars=7, slab_entries=16, min_documents=min_documents
+    ).collect()
     found = {row.doc_id: (row.text, list(map(tuple, row.removed_runs))) for row in rows}
-    assert found == brute_force.without_repeated_lines(docs, 7)
+    assert found == brute_force.without_repeated_lines(docs, 7, min_documents)
+
+
+def test_a_short_banner_in_many_documents_stays_only_in_the_first(spark):
+    banner = "Subscribe to our made-up news!"
+    docs = {n: f"above {n}\n{banner}\nbelow {n}" for n in range(30)}
+    later = [(n, f"above {n}\nbelow {n}", [(1, 1)]) for n in range(1, 30)]
+    assert len(banner) == 30
+    assert_rows(remove_repeated_lines(documents(spark, docs)), [(0, docs[0], []), *later])
+
+
+def test_short_lines_go_by_their_documents_and_not_by_their_copies(spark):
+    docs = {n: f"x\n\ny\nrare\nonly {n}\nrare" for n in range(9)}
+    rows = [*docs.items(), (8, docs[8]), (None, "rare"), (9, "y\n\nx")]
+    later = [(n, f"rare\nonly {n}\nrare", [(0, 2)]) for n in range(1, 9)]
+    assert_rows(
+        remove_repeated_lines(documents(spark, rows)),
+        [(None, "rare", []), (0, docs[0], []), *later, (9, "", [(0, 0), (2, 2)])],
+    )
 
 
 def test_odd_ids_long_texts_and_other_columns(spark):
@@ -40,6 +61,8 @@ def test_an_empty_table_stays_empty(spark):
     assert_rows(remove_repeated_lines(documents(spark, [])), [])
     with pytest.raises(ValueError, match="min_chars"):
         remove_repeated_lines(documents(spark, []), min_chars=0)
+    with pytest.raises(ValueError, match="min_documents"):
+        remove_repeated_lines(documents(spark, []), min_documents=0)
 
 
 def test_ranks_put_suffixes_in_lexicographic_order(spark):

@@ -1,10 +1,11 @@
 """Deleting later copies of runs of lines, found with a suffix array over line ids.
 
 A run is one or more consecutive lines of a document; blank lines neither count nor interrupt it.
-It is deleted if it has at least ``min_chars`` characters and the same lines also start earlier: in
-a document with a smaller id, or further up in the same one. So a banner or a copied section goes,
-while a short line such as ``}`` goes only as part of a longer copy. The first occurrence of every
-line stays.
+It is a copy if the same lines also start earlier: in a document with a smaller id, or further up in
+the same one. A copy is deleted if it has at least ``min_chars`` characters, or if all its lines are
+common: held by at least ``min_documents`` documents. So a copied section goes, and so does a banner
+of any length, while a short line that a few documents share by chance goes only as part of a longer
+copy. The first occurrence of every line stays.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,10 +16,14 @@ from threadtone.llm.prefix_doubling import SLAB_ENTRIES, rank_suffixes, serial,
 from threadtone.operators.joins import skew_safe_join
 
 MIN_CHARS = 50
+MIN_DOCUMENTS = 10
 
 
 def remove_repeated_lines(
-    docs: DataFrame, min_chars: int = MIN_CHARS, slab_entries: int = SLAB_ENTRIES
+    docs: DataFrame,
+    min_chars: int = MIN_CHARS,
+    slab_entries: int = SLAB_ENTRIES,
+    min_documents: int = MIN_DOCUMENTS,
 ) -> DataFrame:
     """Rewrite ``text`` without the later copies, and list them in ``removed_runs``.
 
@@ -29,9 +34,11 @@ def remove_repeated_lines(
     """
     if min_chars < 1:
         raise ValueError(f"min_chars must be positive, got {min_chars}")
+    if min_documents < 1:
+        raise ValueError(f"min_documents must be positive, got {min_documents}")
     docs = docs.drop("removed_runs")
     named = distinct_documents(docs)
-    suffixes = rank_suffixes(saved(_suffixes(_repeated_lines(named), min_chars)))
+    suffixes = rank_suffixes(saved(_suffixes(_repeated_lines(named, min_documents), min_chars)))
     runs = saved(_maximal_runs(with_longest_repeat(suffixes, slab_entries), min_chars))
 
     # The runs grow with the corpus, so they are joined the same way at every size.
@@ -42,8 +49,8 @@ def remove_repeated_lines(
     return marked.withColumns({"text": text, "removed_runs": F.coalesce(removed, F.array())})
 
 
-def _repeated_lines(docs: DataFrame) -> DataFrame:
-    """Each occurrence of a line that has several, with the line's ``id``.
+def _repeated_lines(docs: DataFrame, min_documents: int) -> DataFrame:
+    """Each occurrence of a line that has several, with its ``id`` and whether it is ``common``.
 
     ``line`` is its number in the text, and ``place`` its number among the lines that are not blank.
     """
@@ -60,8 +67,10 @@ def _repeated_lines(docs: DataFrame) -> DataFrame:
             F.unhex(F.left(F.sha2("entry.text", 256), F.lit(32))).alias("digest"),
         )
     )
-    repeated = lines.groupBy("digest").count().where(F.col("count") > 1)
-    names = saved(repeated.select("digest", serial().alias("id")))
+    common = (F.count_distinct("doc_id") >= min_documents).alias("common")
+    counted = lines.groupBy("digest").agg(F.count("*").alias("count"), common)
+    repeated = counted.where(F.col("count") > 1)
+    names = saved(repeated.select("digest", "common", serial().alias("id")))
     return skew_safe_join(lines, names, "digest").drop("digest")
 
 
@@ -71,12 +80,16 @@ def _suffixes(lines: DataFrame, min_chars: int) -> DataFrame:
     A line that occurs once ends every repeat, so a suffix stays inside its stretch of repeated
     lines. It is followed until the lines after its first make a run that is long enough: any longer
     copy is a chain of such overlapping ones, so sorting deeper would change nothing.
+
+    ``n_common`` counts those first lines up to the first that is not common.
     """
     in_document = Window.partitionBy("doc_id").orderBy("place")
     stretch = Window.partitionBy("doc_id", "stretch")
     in_stretch = stretch.orderBy("end")
-    entry = F.struct("id", "line", "end")
+    entry = F.struct("id", "line", "end", "common")
+    removable = (F.sum("chars").over(stretch) >= min_chars) | F.bool_or("common").over(stretch)
     following = F.collect_list("next").over(in_stretch.rangeBetween(0, min_chars - 1))
+    first_rare = F.array_position(F.array_append("ahead.common", False), False)
     return (
         lines.withColumns(
             {
@@ -84,8 +97,8 @@ def _suffixes(lines: DataFrame, min_chars: int) -> DataFrame:
                 "end": F.sum("chars").over(in_document),
             }
         )
-        .withColumns({"size": F.sum("chars").over(stretch), "next": F.lead(entry).over(in_stretch)})
-        .where(F.col("size") >= min_chars)
+        .withColumns({"removable": removable, "next": F.lead(entry).over(in_stretch)})
+        .where("removable")
         .withColumn("ahead", F.concat(F.array(entry), following))
         .select(
             "doc_id",
@@ -94,14 +107,17 @@ def _suffixes(lines: DataFrame, min_chars: int) -> DataFrame:
             F.col("ahead.id").alias("ids"),
             F.col("ahead.line").alias("numbers"),
             F.col("ahead.end").alias("ends"),
+            (first_rare - 1).cast("int").alias("n_common"),
         )
     )
 
 
 def _maximal_runs(suffixes: DataFrame, min_chars: int) -> DataFrame:
-    """Merge the copies that are long enough, where they overlap or touch, into runs."""
-    final = F.col("repeat") - 1
-    copies = suffixes.where(F.get("ends", final) - F.col("start") >= min_chars).select(
+    """Merge the copies that are long enough or common, where they overlap or touch, into runs."""
+    repeat = F.col("repeat")
+    is_long = F.get("ends", repeat - 1) - F.col("start") >= min_chars
+    final = F.when(is_long, repeat).otherwise(F.least(repeat, "n_common")) - 1
+    copies = suffixes.where(final >= 0).select(
         "doc_id", F.col("numbers")[0].alias("first"), F.get("numbers", final).alias("last")
     )
     in_document = Window.partitionBy("doc_id").orderBy("first")
