@@ -3,7 +3,8 @@
 The patterns find three kinds of secret: ``assign``, the value given to a password, token or key;
 ``access``, a cloud access key id; and ``hex``, a long hexadecimal string. Any other long string of
 key characters that has a digit or an inner capital is a candidate, and becomes a finding of kind
-``learned`` if the network's calibrated probability reaches the threshold.
+``learned`` if the network's calibrated probability reaches the threshold. Where pattern matches
+cover some of a candidate, each part that they leave is scored on its own, however short.
 """
 
 import re
@@ -40,6 +41,7 @@ PATTERNS = {
 _KINDS = [*PATTERNS, LEARNED]
 _CANDIDATE = r"[A-Za-z0-9+/_][A-Za-z0-9+/_.@-]{10,}[A-Za-z0-9+/_]={0,2}"
 _UNLIKE_A_WORD = r"[0-9]|[a-z][A-Z]"
+_SEPARATORS = "/._@-="
 # A text without any of these has neither a pattern match nor a candidate.
 _WORTH_SCANNING = rf"{_UNLIKE_A_WORD}|[:=]|AKIA|[a-f]{{32}}"
 # Numbers, dates and addresses, e-mail addresses, and words joined by punctuation.
@@ -175,11 +177,23 @@ def _spans(text: str) -> list[tuple[str, int, int]]:
                 spans.append((kind, start, end))
                 taken[start:end] = True
     for match in re.finditer(_CANDIDATE, text):
-        if re.search(_UNLIKE_A_WORD, match[0]) and not taken[match.start() : match.end()].any():
-            spans.append((LEARNED, *match.span()))
+        if re.search(_UNLIKE_A_WORD, match[0]):
+            spans += [(LEARNED, *part) for part in _uncovered(text, taken, *match.span())]
     return sorted(spans, key=lambda span: (span[1], _KINDS.index(span[0])))
 
 
+def _uncovered(text: str, taken: np.ndarray, start: int, end: int) -> Iterator[tuple[int, int]]:
+    """The parts of a span that are not ``taken``, less the separator next to a taken part."""
+    edges = start + np.flatnonzero(np.diff(taken[start:end], prepend=True, append=True))
+    for left, right in edges.reshape(-1, 2).tolist():
+        if left > start and text[left] in _SEPARATORS:
+            left += 1
+        if right < end and text[right - 1] in _SEPARATORS:
+            right -= 1
+        if left < right:
+            yield left, right
+
+
 def _with_variants(
     secrets: list[Example], harmless: list[Example], random: Random
 ) -> tuple[list[Example], np.ndarray]:
