@@ -129,19 +129,35 @@ def test_a_lookup_reaches_the_scan_and_shuffles_the_table_only_if_it_must(
     assert found.count() == table.join(wanted, "id").count()
 
 
-@pytest.mark.parametrize(("words", "most_shuffled"), [(1, 100_000), (128, 6_000), (1 << 21, 1_010)])
 def test_too_many_keys_to_broadcast_still_keep_other_rows_out_of_the_shuffle(
-    spark, plan_of, monkeypatch, words, most_shuffled
+    spark, plan_of, monkeypatch
 ):
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEY_BYTES", 0)
-    monkeypatch.setattr(joins, "FILTER_WORDS", words)
-    table = spark.range(-50_000, 50_000).selectExpr("nullif(id, 1) AS id", "id AS id_word")
+    table = spark.range(-50_000, 50_000).selectExpr("nullif(id, 1) AS id", "id AS page")
     keys = spark.range(-50_000, 50_000, 100).selectExpr("int(id) AS id")
     with session_settings(spark, AS_IF_LARGE):
         found = joins.rows_with_keys(table, keys.union(keys), "id")
         assert re.search("(?s)SortMergeJoin.*Exchange.*BroadcastHashJoin", plan_of(found))
     assert_rows(found, [(n, n) for n in range(-50_000, 50_000, 100)])
-    assert joins._passing_filter(table, keys, "id").count() <= most_shuffled
+    assert joins.split_by_keys(table, keys, "id")[0].count() <= 1_010
+
+
+@pytest.mark.parametrize(
+    ("keys", "most_bytes", "most_strangers"),
+    [(0, 1 << 30, 0), (2_000, 1 << 30, 400), (400_000, 1 << 30, 400), (400_000, 200_000, 17_000)],
+)
+def test_the_key_filter_grows_with_the_keys(spark, monkeypatch, keys, most_bytes, most_strangers):
+    monkeypatch.setattr(joins, "MAX_FILTER_BYTES", most_bytes)
+    likely, others = joins.split_by_keys(spark.range(keys + 100_000), spark.range(keys), "id")
+    assert others.where(F.col("id") < keys).isEmpty()
+    assert likely.count() - keys == 100_000 - others.count() <= most_strangers
+
+
+@pytest.mark.parametrize("how", ["inner", "semi", "left", "anti"])
+def test_a_sparse_join_equals_a_plain_one(spark, how):
+    table = spark.range(300).selectExpr("nullif(id % 100, 7) AS key", "id AS `a.b`")
+    few = spark.range(20).selectExpr("nullif(id div 2 * 15, 0) AS key", "id AS extra")
+    assert_rows(joins.sparse_join(table, few, "key", how), table.join(few, "key", how).collect())
 
 
 def test_the_overall_report_shuffles_each_side_once(spark, odd_folder, plan_of):

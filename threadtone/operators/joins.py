@@ -1,18 +1,28 @@
 """Equi-joins for keys that may be hot, and for a few keys in a large table."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadtone.runtime import materialize
+
 # Up to this many keys become a filter that the scan applies, and up to this size is broadcast.
 MAX_LISTED_KEYS = 200
 MAX_BROADCAST_KEY_BYTES = 32 << 20
 
-# More keys are broadcast as a Bloom filter of at most this many 64-bit words. With 16 million keys,
-# it lets about one in twenty-five of the other rows through.
-FILTER_WORDS = 1 << 21
+# A Bloom filter gets this many bits for each key, and then lets one in 400 other rows through.
+# At its greatest size it still holds back five in six rows with two billion keys.
+FILTER_BITS_PER_KEY = 16
+MAX_FILTER_BYTES = 1 << 30
 
 _KEY_OVERHEAD_BYTES = 32
 
+# A key sets four bits of one page of the filter. Spark's bitmap aggregate fixes a page's size.
+_PAGE_BYTES = 4096
+_PROBES = 4
+_LEAST_PAGES = 16
+
 
 def skew_safe_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join on a key such that adaptive execution can split a hot key over many tasks.
@@ -29,6 +39,52 @@ def skew_safe_join(left: DataFrame, right: DataFrame, key: str, how: str = "inne
     return joined.withColumn(key, rebuilt)
 
 
+def sparse_join(table: DataFrame, few: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An ``inner``, ``semi``, ``left`` or ``anti`` join in which few rows of ``table`` match.
+
+    Only the rows that pass a Bloom filter of the other side are shuffled, so ``few`` must be cheap
+    to reread. Left and anti joins scan ``table`` twice. The plan is the same at every size.
+    """
+    if how not in ("inner", "semi", "left", "anti"):
+        raise ValueError(f"Unsupported join type {how}")
+    likely, others = split_by_keys(table, few, key)
+    joined = skew_safe_join(likely, few.hint("merge"), key, how)
+    if how in ("inner", "semi"):
+        return joined
+    return others.unionByName(joined, allowMissingColumns=True)
+
+
+def split_by_keys(table: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may occur in ``keys``, and the rows whose key surely does not.
+
+    Neither is shuffled. What is broadcast is a Bloom filter, sized by the number of keys.
+    """
+    wanted = keys.count() * FILTER_BITS_PER_KEY / 8
+    pages = max(math.ceil(min(wanted, MAX_FILTER_BYTES) / _PAGE_BYTES), _LEAST_PAGES)
+    # No column of the table has so long a name.
+    name = "_" * max(map(len, table.columns)) + "digest"
+    digest = F.xxhash64(F.col(key).cast("string"))
+    page = F.pmod(F.xxhash64(name), F.lit(pages))
+    places = [F.pmod(F.shiftright(name, 16 * n), F.lit(8 * _PAGE_BYTES)) for n in range(_PROBES)]
+    bitmaps = materialize(
+        keys.select(digest.alias(name))
+        .select(page.alias("page"), F.explode(F.array(*places)).alias("place"))
+        .repartition("page")
+        .groupBy("page")
+        .agg(F.bitmap_construct_agg("place"))
+    )
+
+    def is_set(place: Column) -> Column:
+        byte = F.substr(bitmaps[1], F.shiftright(place, 3) + 1, F.lit(1))
+        return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (place % 8).cast("int")) == 1
+
+    # A generator keeps Spark from computing a costly key anew for each probe.
+    probed = table.select("*", F.explode(F.array(digest)).alias(name))
+    passes = (bitmaps[0] == page) & F.least(*map(is_set, places))
+    sides = (probed.join(F.broadcast(bitmaps), passes, how) for how in ("semi", "anti"))
+    return tuple(side.drop(name) for side in sides)
+
+
 def rows_with_keys(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The rows of ``table`` whose ``key`` occurs in ``keys``, which must be cheap to reread.
 
@@ -46,19 +102,4 @@ def rows_with_keys(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     in_range = table.where(column.between(least, greatest))
     if total_size <= MAX_BROADCAST_KEY_BYTES:
         return in_range.join(F.broadcast(keys), key, "left_semi").select(table.columns)
-    likely = _passing_filter(in_range, keys, key)
-    return skew_safe_join(likely, keys, key, "left_semi").select(table.columns)
-
-
-def _passing_filter(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """All rows with one of the ``keys``, and some others. A key sets three bits of one word."""
-    digest = F.xxhash64(F.col(key).cast("string"))
-
-    def bit(shift: int) -> Column:
-        place = F.shiftrightunsigned(digest, shift).bitwiseAND(63).cast("int")
-        return F.call_function("shiftleft", F.lit(1).cast("long"), place)
-
-    word, bits = F.pmod(digest, F.lit(FILTER_WORDS)), bit(46).bitwiseOR(bit(52)).bitwiseOR(bit(58))
-    words = keys.groupBy(word.alias(f"{key}_word")).agg(F.bit_or(bits).alias(f"{key}_bits"))
-    is_set = (words[0] == word) & (words[1].bitwiseAND(bits) == bits)
-    return table.join(F.broadcast(words), is_set, "left_semi")
+    return sparse_join(in_range, keys, key, "semi").select(table.columns)
