@@ -3,7 +3,8 @@
 import re
 import string
 from collections import Counter, defaultdict
-from itertools import combinations, groupby
+from hashlib import sha256
+from itertools import accumulate, combinations, groupby
 from math import log
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -115,6 +116,92 @@ def url_verdict(url, rules):
     return host, path, *(max(fitting)[3:] if fitting else (None, "allow"))
 
 
+def digest_of(*parts):
+    return sha256("".join(parts).encode()).hexdigest()
+
+
+def leaf_of(*fields):
+    return digest_of(*("-" if v is None else f"{len(str(v).encode())}:{v}" for v in fields))
+
+
+def hash_tree(nodes, fanout):
+    """The top of the nodes, and for each the siblings to its left and right on every level."""
+    paths, places = [[] for _ in nodes], list(range(len(nodes)))
+    while len(nodes) > 1:
+        for path, at in zip(paths, places):
+            first = at - at % fanout
+            path.append(("".join(nodes[first:at]), "".join(nodes[at + 1 : first + fanout])))
+        nodes = [digest_of(*nodes[at : at + fanout]) for at in range(0, len(nodes), fanout)]
+        places = [at // fanout for at in places]
+    return nodes[0], paths
+
+
+def folded(leaf, proof):
+    for left, right in proof:
+        leaf = digest_of(left, leaf, right)
+    return leaf
+
+
+def manifest(rows, fanout=2):
+    """Id, leaf, subroot, root and proof of rows of id, source, language, length and text."""
+    languages = defaultdict(list)
+    for row in rows:
+        doc_id, _, language, *_ = row
+        name = language is not None, (language or "").encode()
+        languages[name].append((doc_id is not None, doc_id, leaf_of(*row)))
+    members = [sorted(languages[name]) for name in sorted(languages)]
+    trees = [hash_tree([leaf for *_, leaf in own], fanout) for own in members]
+    root, crowns = hash_tree([subroot for subroot, _ in trees], fanout)
+    return [
+        (doc_id, leaf, subroot, root, path + crown)
+        for own, (subroot, paths), crown in zip(members, trees, crowns)
+        for (_, doc_id, leaf), path in zip(own, paths)
+    ]
+
+
+def token_groups(text, byte_level, pieces):
+    """The runs of ids of both tokenizers that spell the same bytes, from one call of each."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [byte for byte in range(256) if byte not in printable]
+    byte_of = {chr(b): b for b in printable} | {chr(256 + n): b for n, b in enumerate(others)}
+
+    def piece_bytes(piece):
+        is_byte = re.fullmatch("<0x..>", piece)
+        return bytes([int(piece[1:-1], 16)]) if is_byte else piece.replace("\u2581", " ").encode()
+
+    spaced = f" {text or ''}"
+    encoded, b = byte_level.encode(spaced, add_special_tokens=False), pieces.encode(text or "")
+    a_bytes = [bytes(map(byte_of.get, token)) for token in encoded.tokens]
+    b_bytes = [piece_bytes(pieces.id_to_piece(number)) for number in b]
+    if not b"".join(a_bytes) == b"".join(b_bytes) == spaced.encode():
+        return []
+    a_ends, b_ends = (
+        {end: n for n, end in enumerate(accumulate(map(len, own), initial=0))}
+        for own in (a_bytes, b_bytes)
+    )
+    a, cuts = encoded.ids, sorted(a_ends.keys() & b_ends.keys())
+    return [(a[a_ends[x] : a_ends[y]], b[b_ends[x] : b_ends[y]]) for x, y in zip(cuts, cuts[1:])]
+
+
+def alignments(texts, byte_level, pieces):
+    """Per text: both numbers of tokens, links, best links, their summed counts, and its groups."""
+    aligned = [token_groups(text, byte_level, pieces) for text in texts]
+    counts, highest = Counter((a[-1], b[-1]) for own in aligned for a, b in own), Counter()
+    for (_, b_id), count in counts.items():
+        highest[b_id] = max(highest[b_id], count)
+    return [
+        (
+            sum(len(a) for a, _ in own),
+            sum(len(b) for _, b in own),
+            len(own),
+            sum(counts[a[-1], b[-1]] == highest[b[-1]] for a, b in own),
+            sum(counts[a[-1], b[-1]] for a, b in own),
+            ";".join("|".join(",".join(map(str, ids)) for ids in group) for group in own),
+        )
+        for own in aligned
+    ]
+
+
 def _runs(numbers):
     runs = groupby(enumerate(sorted(numbers)), key=lambda pair: pair[1] - pair[0])
     return [(run[0][1], run[-1][1] + 1) for run in (list(members) for _, members in runs)]

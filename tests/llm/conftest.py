@@ -2,9 +2,10 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from threadtone.llm.queries import END_ID, TOKENIZER_FILE, word_encoder
+from threadtone.llm.queries import ALIGNED_FILES, END_ID, TOKENIZER_FILE, word_encoder
 
 
 @pytest.fixture(scope="session")
@@ -24,3 +25,12 @@ def ids_of():
     """A text's ids, from one call of the tokenizer on all of it."""
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
     return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, END_ID]
+
+
+@pytest.fixture(scope="session")
+def plain_tokenizers():
+    """The two aligned tokenizers, as their libraries load them."""
+    first, second = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ALIGNED_FILES)
+    byte_level = Tokenizer.from_file(first)
+    byte_level.encode_special_tokens = True
+    return byte_level, SentencePieceProcessor(model_file=second)

@@ -6,7 +6,7 @@ from hashlib import sha256
 
 import pyarrow.parquet as pq
 
-from tests.checks import assert_rows
+from tests.checks import assert_matches_sql, assert_rows
 from tests.llm import brute_force
 from tests.llm.corpus import as_blob, assert_gapless
 from threadtone.llm import queries
@@ -104,3 +104,17 @@ def test_decontamination(spark, sample_folder, sample_texts):
         for digest in [sha256(",".join(ids).encode()).hexdigest()]
     ]
     assert_rows(queries.decontamination(spark, sample_folder), expected)
+
+
+def test_tokenizer_alignment(spark, sample_folder, sample_texts, plain_tokenizers):
+    plain = brute_force.alignments(sample_texts.values(), *plain_tokenizers)
+    expected = [
+        (doc_id, n_a, n_b, links, links, best, total, groups and brute_force.digest_of(groups))
+        for doc_id, (n_a, n_b, links, best, total, groups) in zip(sample_texts, plain)
+    ]
+    assert_rows(queries.tokenizer_alignment(spark, sample_folder), expected)
+
+
+def test_exact_dedup(spark, sample_folder):
+    found = queries.exact_dedup(spark, sample_folder)
+    assert_matches_sql(found, sample_folder, queries.EXACT_DEDUP_SQL)

@@ -3,11 +3,10 @@
 Documents are rows with an integer ``doc_id`` and a ``text``.
 
 - Filters: ``quality``, ``urls``, ``toxicity``, ``secret_scan`` and ``decontamination``.
-- Deduplication: ``line_dedup``, ``near_dedup`` and ``substring_dedup``.
-- Output: ``packing`` and ``token_files``.
+- Deduplication: ``exact_dedup``, ``line_dedup``, ``near_dedup`` and ``substring_dedup``.
+- Output: ``packing``, ``token_files``, ``alignment`` and ``manifest``.
 
-``queries`` applies each of them to a folder of tables. Nothing else in the library imports this
-package.
+``queries`` applies them to a folder of tables. Nothing else in the library imports this package.
 """
 
 import sys

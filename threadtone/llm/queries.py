@@ -9,7 +9,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadtone.llm.alignment import align_tokens, count_links, score_links, spelled_groups
 from threadtone.llm.decontamination import find_contamination
+from threadtone.llm.exact_dedup import find_exact_copies
+from threadtone.llm.frames import saved
 from threadtone.llm.line_dedup import remove_repeated_lines
 from threadtone.llm.near_dedup import Similarity, find_near_duplicates
 from threadtone.llm.packing import cut_pieces, group_count, pack_pieces
@@ -23,6 +26,7 @@ from threadtone.llm.secret_scan import (
 )
 from threadtone.llm.substring_dedup import remove_repeated_bytes
 from threadtone.llm.token_files import read_documents, write_token_files
+from threadtone.llm.tokenizer_pair import TokenizerPair
 from threadtone.llm.tokens import DocumentEncoder
 from threadtone.llm.toxicity import score_toxicity, train_toxicity
 from threadtone.llm.urls import ALLOW, BLOCK, judge_urls
@@ -30,6 +34,7 @@ from threadtone.runtime import work_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
+ALIGNED_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 # The verdict, host and path of each rule that ``url_filter`` applies.
 URL_RULES = (
@@ -51,6 +56,12 @@ def word_encoder(spark: SparkSession, tokenizer_folder: str | None = None) -> Do
     return DocumentEncoder(spark, path, END_ID, by_word=True)
 
 
+def aligned_tokenizers(spark: SparkSession, tokenizer_folder: str | None = None) -> TokenizerPair:
+    """The pair of ``ALIGNED_FILES``, by default from the folder that TOKENIZER_DIR names."""
+    folder = tokenizer_folder or os.environ["TOKENIZER_DIR"]
+    return TokenizerPair(spark, *(os.path.join(folder, name) for name in ALIGNED_FILES))
+
+
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's basic counts, and whether it passes all quality rules."""
     rules = {"base": F.col("base_failed")} | style_rules()
@@ -149,6 +160,40 @@ def decontamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers line up on each document, and how usual its links are in the corpus."""
+    aligned = saved(align_tokens(_texts(spark, folder), aligned_tokenizers(spark)).drop("text"))
+    digest = F.when(F.col("n_a") > 0, F.sha2(spelled_groups("alignment"), 256)).otherwise("")
+    return score_links(aligned, count_links(aligned)).select(
+        "doc_id",
+        "n_a",
+        "n_b",
+        F.col("n_links").alias("n_groups"),
+        "n_links",
+        "n_best",
+        "count_sum",
+        digest.alias("groups_sha256"),
+    )
+
+
+def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of texts that are equal but for their white space."""
+    digest = F.sha2("normal_text", 256).alias("text_sha256")
+    copies = find_exact_copies(_texts(spark, folder))
+    return copies.select("doc_id", "keep_id", "group_size", "kept", digest)
+
+
+EXACT_DEDUP_SQL = r"""
+SELECT doc_id, min(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+    doc_id = keep_id AS kept, sha256(normal) AS text_sha256
+FROM (
+    SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS normal
+    FROM documents
+)
+WINDOW copies AS (PARTITION BY normal)
+"""
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")
 

@@ -1,6 +1,8 @@
 """Token ids of documents, from a tokenizer file of the ``tokenizers`` library."""
 
 import os
+from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -10,16 +12,17 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from threadtone.llm.buffers import blob_array, flat_bytes
+from threadtone.llm.word_cache import WordCache, joined_lists
 
 # How much text to hand to ``DocumentEncoder.encode`` at a time.
 BATCH_BYTES = 3 << 20
 
-_CACHE_BYTES = 48 << 20
+ID_LISTS = pa.list_(pa.uint32())
+
 _TEXTS_PER_CALL = 32
 _PUNCTUATION = ".,;:!?#$%&*)\""
 _LATIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 _PROBE = " It's  2 o'clock,\n\nSaid\tZoë. - (twice)! NO!?"
-_ID_LISTS = pa.list_(pa.uint32())
 
 
 class DocumentEncoder:
@@ -36,7 +39,7 @@ class DocumentEncoder:
         definition = Path(path).read_text(encoding="utf-8")
         tokenizer = Tokenizer.from_str(definition)
         probe = pa.array([_PROBE])
-        if by_word and _WordCache(tokenizer).encode(probe) != _encode(tokenizer, probe):
+        if by_word and _word_by_word(tokenizer)(probe) != encode_whole(tokenizer, probe):
             raise ValueError(f"{path} does not encode a text word by word")
         self.end_id = end_id
         self.id_count = max(*tokenizer.get_vocab().values(), end_id) + 1
@@ -47,48 +50,38 @@ class DocumentEncoder:
         """All ids laid end to end, and the offset of each text, then their total."""
         # A worker keeps a broadcast value from task to task, and with it the words it has seen.
         state = self._shared.value
-        if "cache" not in state:
+        if "encode" not in state:
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            state["cache"] = _WordCache(Tokenizer.from_str(state["definition"]))
-        cache = state["cache"]
-        lists = cache.encode(texts) if self._by_word else _encode(cache.tokenizer, texts)
+            tokenizer = Tokenizer.from_str(state["definition"])
+            whole = partial(encode_whole, tokenizer)
+            state["encode"] = _word_by_word(tokenizer) if self._by_word else whole
+        lists = state["encode"](texts)
         offsets = lists.offsets.to_numpy().astype(np.int64)
         ids = np.insert(lists.flatten().to_numpy(), offsets[1:], self.end_id)
         return ids.astype("<u4", copy=False), offsets + np.arange(len(offsets))
 
 
-class _WordCache:
-    """The ids of words in the order first seen, which puts the frequent ones in front."""
+def encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+    """The ids of each text, without special tokens."""
+    strings, ids = texts.to_numpy(zero_copy_only=False).tolist(), []
+    for start in range(0, len(strings), _TEXTS_PER_CALL):
+        call = strings[start : start + _TEXTS_PER_CALL]
+        ids += [own.ids for own in tokenizer.encode_batch_fast(call, add_special_tokens=False)]
+    return pa.array(ids, ID_LISTS)
+
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        self.tokenizer = tokenizer
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], _ID_LISTS)
+def _word_by_word(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.ListArray]:
+    cache = WordCache(partial(encode_whole, tokenizer))
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        if self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
-            kept = len(self._words) * 3 // 4
-            self._words, self._ids = self._words[:kept], self._ids[:kept]
+    def encode(texts: pa.Array) -> pa.ListArray:
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
         coded = words.flatten().dictionary_encode()
         parts = _stems_and_tails(coded.dictionary).dictionary_encode()
-        slots = self._slots(parts.dictionary)
-        by_part = self._ids.take(slots).take(parts.indices)
-        by_word = _joined(by_part, np.arange(0, len(by_part) + 1, 2))
-        return _joined(by_word.take(coded.indices), words.offsets)
+        by_part = cache.lookup(parts.dictionary).take(parts.indices)
+        by_word = joined_lists(by_part, np.arange(0, len(by_part) + 1, 2))
+        return joined_lists(by_word.take(coded.indices), words.offsets)
 
-    def _slots(self, distinct: pa.Array) -> np.ndarray:
-        """Where each word is in the cache, once the missing ones have been added."""
-        wanted = pc.index_in(self._words, value_set=distinct).fill_null(-1).to_numpy()
-        cached = np.flatnonzero(wanted >= 0)
-        slots = np.full(len(distinct), -1)
-        slots[wanted[cached]] = cached
-
-        missing = distinct.filter(slots < 0)
-        slots[slots < 0] = len(self._words) + np.arange(len(missing))
-        self._words = pa.concat_arrays([self._words, missing])
-        self._ids = pa.concat_arrays([self._ids, _encode(self.tokenizer, missing)])
-        return slots
+    return encode
 
 
 def _stems_and_tails(words: pa.Array) -> pa.Array:
@@ -103,16 +96,3 @@ def _stems_and_tails(words: pa.Array) -> pa.Array:
     bounds = np.repeat(offsets, 2)[:-1]
     bounds[1::2] += pc.if_else(plain, pc.binary_length(stems), pc.binary_length(words)).to_numpy()
     return blob_array(data, bounds).cast(pa.string())
-
-
-def _joined(lists: pa.ListArray, bounds: pa.Array | np.ndarray) -> pa.ListArray:
-    """Concatenate the lists between each two bounds."""
-    return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.flatten())
-
-
-def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
-    strings, ids = texts.to_numpy(zero_copy_only=False).tolist(), []
-    for start in range(0, len(strings), _TEXTS_PER_CALL):
-        call = strings[start : start + _TEXTS_PER_CALL]
-        ids += [own.ids for own in tokenizer.encode_batch_fast(call, add_special_tokens=False)]
-    return pa.array(ids, _ID_LISTS)
