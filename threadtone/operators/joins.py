@@ -66,17 +66,23 @@ def split_by_keys(table: DataFrame, keys: DataFrame, key: str) -> tuple[DataFram
     digest = F.xxhash64(F.col(key).cast("string"))
     page = F.pmod(F.xxhash64(name), F.lit(pages))
     places = [F.pmod(F.shiftright(name, 16 * n), F.lit(8 * _PAGE_BYTES)) for n in range(_PROBES)]
+
+    def word(at: Column) -> Column:
+        return F.conv(F.hex(F.substr("bits", 8 * at + 1, F.lit(8))), 16, -10).cast("long")
+
     bitmaps = materialize(
         keys.select(digest.alias(name))
         .select(page.alias("page"), F.explode(F.array(*places)).alias("place"))
         .repartition("page")
         .groupBy("page")
-        .agg(F.bitmap_construct_agg("place"))
+        .agg(F.bitmap_construct_agg("place").alias("bits"))
+        .select("page", F.transform(F.sequence(F.lit(0), F.lit(_PAGE_BYTES // 8 - 1)), word))
     )
 
     def is_set(place: Column) -> Column:
-        byte = F.substr(bitmaps[1], F.shiftright(place, 3) + 1, F.lit(1))
-        return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (place % 8).cast("int")) == 1
+        # A word was read with its first byte highest.
+        bit = (place % 64).bitwiseXOR(56).cast("int")
+        return F.getbit(F.get(bitmaps[1], F.shiftright(place, 6).cast("int")), bit) == 1
 
     # A generator keeps Spark from computing a costly key anew for each probe.
     probed = table.select("*", F.explode(F.array(digest)).alias(name))
