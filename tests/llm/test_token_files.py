@@ -1,16 +1,29 @@
+from collections import Counter
+from itertools import groupby, pairwise
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.checks import assert_rows
 from tests.llm.corpus import ODD_TEXTS, as_blob, documents, prose
-from threadtone.llm.grammar import compress, extract
+from threadtone.llm.grammar import compress, extract, pack, unpack
+from threadtone.llm.re_pair import MIN_COUNT
 from threadtone.llm.token_files import read_documents, read_range, write_token_files
 
 VOCABULARY_SIZES = st.sampled_from([1, 2, 30, 61_440, 70_000])
 
 
+def pair_counts(symbols):
+    """How often each pair of neighbours occurs without overlapping itself."""
+    counts = Counter()
+    for pair, run in groupby(pairwise(map(int, symbols))):
+        counts[pair] += (len(list(run)) + 1) // 2
+    return counts
+
+
 @given(st.integers(0, 99), st.integers(1, 9000), VOCABULARY_SIZES, st.data())
 @settings(deadline=None, max_examples=60)
 def test_any_stretch_decodes_to_what_was_compressed(seed, size, terminals, data):
@@ -19,20 +32,45 @@ def test_any_stretch_decodes_to_what_was_compressed(seed, size, terminals, data)
     start, stop = sorted(data.draw(st.integers(0, size)) for _ in range(2))
     assert extract(grammar, 0, size).tolist() == ids.tolist()
     assert extract(grammar, start, stop).tolist() == ids[start:stop].tolist()
+    assert max(pair_counts(unpack(grammar.symbols)).values(), default=0) < MIN_COUNT
 
 
 def test_rules_nest_and_record_their_expansion_lengths():
-    grammar = compress(np.tile([3, 1, 4, 2], 1000), terminals=5)
-    assert len(grammar.symbols) + 2 * len(grammar.rules) < 60
-    lengths = np.concatenate([np.ones(5), grammar.lengths])
-    assert (lengths[grammar.rules].sum(axis=1) == grammar.lengths).all()
-    assert lengths[grammar.symbols].sum() == 4000
+    rules, own_lengths, symbols, _ = map(unpack, compress(np.tile([3, 1, 4, 2], 1000), 5)[1:])
+    assert len(symbols) + len(rules) < 60
+    lengths = np.concatenate([np.ones(5), own_lengths])
+    assert (lengths[rules].reshape(-1, 2).sum(axis=1) == own_lengths).all()
+    assert lengths[symbols].sum() == 4000
 
 
-def test_compression_stops_when_the_symbols_run_out():
-    ids = np.tile(np.random.default_rng(0).integers(0, 61_440, 20_000), 6)
+def test_symbols_widen_for_as_many_rules_as_pay():
+    ids = np.tile(np.random.default_rng(0).integers(0, 61_440, 80_000), 6)
     grammar = compress(ids, 61_440)
-    assert len(grammar.rules) == 4096 and (extract(grammar, 0, len(ids)) == ids).all()
+    assert unpack(grammar.rules).max() > 1 << 17
+    assert max(pair_counts(unpack(grammar.symbols)).values()) < MIN_COUNT
+    assert (extract(grammar, 0, len(ids)) == ids).all()
+
+
+def test_no_pair_that_pays_is_left_in_a_real_shard(encoder, sample_texts):
+    ids, _ = encoder.encode(pa.array(sample_texts.values()))
+    grammar = compress(ids, encoder.id_count)
+    assert max(pair_counts(unpack(grammar.symbols)).values()) < MIN_COUNT
+    assert sum(map(len, grammar[1:])) < 0.6 * 2 * len(ids)
+
+
+def test_passes_compress_as_well_as_one_pair_at_a_time(ids_of):
+    symbols, rules = ids_of(prose("small", 2000)), 0
+    grammar = compress(np.array(symbols), 1 << 16)
+    while (best := pair_counts(symbols).most_common(1)[0])[1] >= MIN_COUNT:
+        text, pair = ("".join(map(chr, own)) for own in (symbols, best[0]))
+        symbols, rules = list(map(ord, text.replace(pair, chr(65_536 + rules)))), rules + 1
+    size = len(unpack(grammar.symbols)) + len(unpack(grammar.rules))
+    assert size < 1.02 * (len(symbols) + 2 * rules)
+
+
+@given(st.lists(st.integers(0, 2**56 - 1)), st.integers(0, 9), st.integers(0, 9))
+def test_any_stretch_of_a_packed_array_unpacks(values, start, stop):
+    assert unpack(pack(np.array(values, np.int64)), start, stop).tolist() == values[start:stop]
 
 
 def test_files_give_back_every_document_and_any_range(spark, encoder, ids_of, tmp_path):

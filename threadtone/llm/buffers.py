@@ -58,6 +58,17 @@ def run_heads(values: np.ndarray) -> np.ndarray:
     return heads
 
 
+def sorted_together(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two arrays of non-negative integers, sorted by key and then by value."""
+    shift = int(values.max(initial=0)).bit_length()
+    if int(keys.max(initial=0)).bit_length() + shift > 63:
+        order = np.lexsort((values, keys))
+        return keys[order], values[order]
+    both = keys.astype(np.int64) << shift | values
+    both.sort()
+    return both >> shift, both & ((1 << shift) - 1)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit integers one to one, with the finaliser of SplitMix64."""
     values = values.astype(np.uint64)

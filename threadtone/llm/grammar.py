@@ -1,129 +1,73 @@
-"""Re-Pair compression of a sequence of token ids, and decoding any stretch of it.
-
-Re-Pair replaces the most frequent pair of neighbours by a new symbol, again and again. Here one
-pass replaces all pairs whose counts are near the highest, and where two overlap the more frequent
-one wins. A handful of array passes then does the work of thousands of single replacements.
-"""
+"""A sequence of token ids as a bit-packed Re-Pair grammar, and decoding any stretch of it."""
 
 from typing import NamedTuple
 
 import numpy as np
 
-from threadtone.llm.buffers import offsets_of, run_heads
+from threadtone.llm.buffers import offsets_of
+from threadtone.llm.re_pair import replace_pairs
 
-# A rule takes the room of four symbols, so a rarer pair would not pay for it.
-MIN_COUNT = 5
 SEEK_STEP = 1024
 
-_NEAR_HIGHEST = 4
-_SLOT_BITS = 17
-_NO_RULE = np.iinfo(np.uint16).max
-_LEAST_ROOM_FOR_RULES = 4096
+# A packed array starts with its length in seven bytes, and its bits per value in the eighth.
+_HEADER_BYTES = 8
 
 
 class Grammar(NamedTuple):
-    """Symbols below ``terminals`` are token ids; symbol ``terminals + n`` stands for ``rules[n]``.
+    """Symbols below ``terminals`` are token ids; symbol ``terminals + n`` stands for rule ``n``.
 
-    ``lengths`` holds the number of ids that each rule expands to, and ``seek`` the number of ids
-    before every ``SEEK_STEP``-th symbol.
+    The other fields are packed arrays. ``rules`` holds two symbols for each rule, ``lengths`` the
+    number of ids that it expands to, and ``seek`` the number of ids before every ``SEEK_STEP``-th
+    of the ``symbols``.
     """
 
     terminals: int
-    rules: np.ndarray
-    lengths: np.ndarray
-    symbols: np.ndarray
-    seek: np.ndarray
-
-
-def symbol_type(terminals: int) -> np.dtype:
-    return np.dtype("<u2" if terminals + _LEAST_ROOM_FOR_RULES <= 1 << 16 else "<u4")
+    rules: bytes
+    lengths: bytes
+    symbols: bytes
+    seek: bytes
 
 
 def compress(ids: np.ndarray, terminals: int) -> Grammar:
-    """Add rules until no pair occurs ``MIN_COUNT`` times, or the symbol type has no value left."""
-    symbols = ids.astype(symbol_type(terminals))
-    rules = np.empty((0, 2), symbols.dtype)
-    lengths = np.ones(terminals, "<u4")
-    least = len(symbols)
-    while room := min(np.iinfo(symbols.dtype).max + 1 - len(lengths), _NO_RULE):
-        pairs = _pair_keys(symbols)
-        values, counts = _repeated_pairs(pairs)
-        # The bar falls in every pass, so that a few left-over pairs do not get one to themselves.
-        least = min(least, counts.max(initial=0)) // _NEAR_HIGHEST
-        chosen = _best_first(values[counts >= least], counts[counts >= least])[:room]
-        if not len(chosen):
-            break
-        symbols = _replace(symbols, pairs, chosen, first_symbol=len(lengths))
-        added = chosen.view(symbols.dtype).reshape(-1, 2)
-        rules = np.concatenate([rules, added])
-        lengths = np.concatenate([lengths, lengths[added].sum(axis=1, dtype="<u4")])
+    """Add rules until no pair pays for one. Symbols get as many bits as the rules need."""
+    symbols, passes = replace_pairs(ids, terminals)
+    lengths = np.ones(terminals, np.int64)
+    for rules in passes:
+        lengths = np.concatenate([lengths, lengths[rules].sum(axis=1)])
+    rules = np.concatenate([np.empty((0, 2), np.int32), *passes]).ravel()
     seek = offsets_of(lengths.take(symbols))[:-1:SEEK_STEP]
-    return Grammar(terminals, rules, lengths[terminals:], symbols, seek)
+    return Grammar(terminals, *map(pack, (rules, lengths[terminals:], symbols, seek)))
 
 
 def extract(grammar: Grammar, start: int, stop: int) -> np.ndarray:
-    """The ids from ``start`` up to ``stop``, expanding only the symbols around them."""
-    first = np.searchsorted(grammar.seek, start, "right") - 1
-    last = np.searchsorted(grammar.seek, stop)
-    symbols = grammar.symbols[first * SEEK_STEP : last * SEEK_STEP]
+    """The ids from ``start`` up to ``stop``, unpacking only the symbols around them."""
+    seek, rules = unpack(grammar.seek), unpack(grammar.rules).reshape(-1, 2).T.copy()
+    lengths = np.concatenate([np.ones(grammar.terminals, np.int64), unpack(grammar.lengths)])
+    first, last = np.searchsorted(seek, start, "right") - 1, np.searchsorted(seek, stop)
+    symbols = unpack(grammar.symbols, first * SEEK_STEP, last * SEEK_STEP)
 
-    places = offsets_of(_lengths(grammar, symbols))
+    places = offsets_of(lengths.take(symbols))
     ids, places = np.empty(places[-1], "<u4"), places[:-1]
     while len(symbols):
         ids[places] = symbols
         pending = np.flatnonzero(symbols >= grammar.terminals)
-        left, right = grammar.rules.take(symbols[pending] - grammar.terminals, axis=0).T
-        places = np.concatenate([places[pending], places[pending] + _lengths(grammar, left)])
-        symbols = np.concatenate([left, right])
-    return ids[start - grammar.seek[first] : stop - grammar.seek[first]]
-
-
-def _lengths(grammar: Grammar, symbols: np.ndarray) -> np.ndarray:
-    return np.concatenate([np.ones(grammar.terminals, "<u4"), grammar.lengths]).take(symbols)
-
-
-def _pair_keys(symbols: np.ndarray) -> np.ndarray:
-    """Each symbol and its successor, read as one integer of twice the width."""
-    width = symbols.itemsize
-    return np.ndarray(max(len(symbols) - 1, 0), f"<u{2 * width}", symbols, strides=width).copy()
-
-
-def _slots(pairs: np.ndarray) -> np.ndarray:
-    bits = 8 * pairs.itemsize
-    factor = pairs.dtype.type(0x9E3779B97F4A7C15 >> (64 - bits))
-    return ((pairs * factor) >> (bits - _SLOT_BITS)).astype(np.intp)
-
-
-def _repeated_pairs(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that occur ``MIN_COUNT`` times or more, and their counts."""
-    ordered, gap = np.sort(pairs), MIN_COUNT - 1
-    surplus = ordered[gap:].compress(ordered[gap:] == ordered[:-gap])
-    firsts = np.flatnonzero(run_heads(surplus))
-    return surplus[firsts], np.diff(firsts, append=len(surplus)) + gap
-
-
-def _best_first(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Order the pairs of one pass. A pair whose hash slot is taken waits for the next."""
-    best = pairs[np.argsort(-counts, kind="stable")]
-    return best[np.sort(np.unique(_slots(best), return_index=True)[1])]
-
-
-def _replace(
-    symbols: np.ndarray, pairs: np.ndarray, chosen: np.ndarray, first_symbol: int
-) -> np.ndarray:
-    table = np.zeros(1 << _SLOT_BITS, np.uint16)
-    table[_slots(chosen)] = np.arange(len(chosen))
-    ranks = table.take(_slots(pairs))
-    ranks |= (chosen.take(ranks) != pairs) * np.uint16(_NO_RULE)
-
-    # In a run of one symbol, only every other pair can be replaced.
-    repeats = np.flatnonzero(pairs[1:] == pairs[:-1]) + 1
-    run_starts = np.maximum.accumulate(repeats * run_heads(repeats - np.arange(len(repeats))))
-    ranks[repeats[(repeats - run_starts) % 2 == 0]] = _NO_RULE
-
-    wins = ranks != _NO_RULE
-    wins[1:] &= ranks[1:] < ranks[:-1]
-    wins[:-1] &= ranks[:-1] < ranks[1:]
-    replaced, places = symbols.copy(), np.flatnonzero(wins)
-    replaced[places] = ranks[places].astype(symbols.dtype) + first_symbol
-    return replaced.compress(np.concatenate([[True], ~wins]))
+        halves = rules.take(symbols.take(pending) - grammar.terminals, axis=1)
+        places, symbols = places.take(pending), halves.ravel()
+        places = np.concatenate([places, places + lengths.take(halves[0])])
+    return ids[start - seek[first] : stop - seek[first]]
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Integers of up to 56 bits, each in as many bits as the greatest needs, lowest bit first."""
+    width = max(int(values.max(initial=0)).bit_length(), 1)
+    octets = values.astype("<u8").view(np.uint8).reshape(-1, 8)
+    bits = np.unpackbits(octets, axis=1, count=width, bitorder="little")
+    header = len(values).to_bytes(_HEADER_BYTES - 1, "little") + bytes([width])
+    return header + np.packbits(bits, bitorder="little").tobytes()
+
+
+def unpack(packed: bytes, start: int = 0, stop: int | None = None) -> np.ndarray:
+    size, width = int.from_bytes(packed[: _HEADER_BYTES - 1], "little"), packed[_HEADER_BYTES - 1]
+    bits = 8 * _HEADER_BYTES + width * np.arange(*slice(start, stop).indices(size))
+    words = np.ndarray(len(packed), "<i8", packed + bytes(7), strides=1)
+    return (words[bits >> 3] >> (bits & 7)) & ((1 << width) - 1)

@@ -2,9 +2,10 @@
 
 The folder holds two Parquet tables:
 
-- ``shards`` has one row per shard of whole documents: its number, its ``doc_ids`` and their
-  ``doc_tokens``, and the arrays of its ``Grammar`` as little-endian blobs.
-- ``index`` has each shard's ``first_token`` in the corpus, and its ``n_tokens``.
+- ``shards`` has one row per shard of whole documents: the ``part`` of the corpus that it is in, its
+  ``offset`` there, its ``doc_ids`` and their ``doc_tokens``, and the fields of its ``Grammar``.
+- ``index`` has each part's ``first_token`` in the corpus, and its ``n_tokens``. A part is what one
+  task wrote, so the index is small, and shards are read without a shuffle.
 """
 
 from collections.abc import Iterator
@@ -12,22 +13,23 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from threadtone.llm.buffers import blob_array, offsets_of, small_batches
 from threadtone.llm.frames import ids_and_texts
-from threadtone.llm.grammar import Grammar, compress, extract, symbol_type
+from threadtone.llm.grammar import Grammar, compress, extract
 from threadtone.llm.tokens import BATCH_BYTES, DocumentEncoder
-from threadtone.operators.ranking import with_running_totals
 from threadtone.runtime import releasing_shuffles
 from threadtone.sources.files import Location
 
 _SHARDS = (
-    "shard long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, terminals long,"
-    " rules binary, lengths binary, symbols binary, seek binary"
+    "part long, offset long, n_tokens long, doc_ids array<long>, doc_tokens array<long>,"
+    " terminals long, rules binary, lengths binary, symbols binary, seek binary"
 )
-_INDEX = "shard long, first_token long, n_tokens long"
+_INDEX = "part long, first_token long, n_tokens long"
 
 # Rows are megabytes each, so sizes must be checked after every one to keep row groups small.
 _LARGE_ROWS = {
@@ -43,25 +45,23 @@ def write_token_files(
 ) -> None:
     """Write the ids of all documents in ascending ``doc_id`` order. ``path`` must not exist.
 
-    A null or empty text is the end id alone. Every row is a document of its own: null ids come
-    first, and repeated ids follow a hash of their texts. Other columns are ignored, and an empty
-    table gives a folder without shards. The folder appears only once it is complete.
+    A null or empty text is the end id alone, and one longer than a shard gets a shard to itself.
+    Every row is a document of its own: null ids come first, and repeated ids follow a hash of their
+    texts. Other columns are ignored, and an empty table gives a folder without shards. The folder
+    appears only once it is complete.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first_shard = TaskContext.get().partitionId() << 32
-        for shard, batch in enumerate(small_batches(batches, shard_text_bytes), first_shard):
+        part, offset = TaskContext.get().partitionId(), 0
+        for batch in small_batches(batches, shard_text_bytes):
             ids, offsets = encoder.encode(batch["text"])
-            arrays = compress(ids, encoder.id_count)._asdict()
-            row = {
-                "shard": [shard],
-                "n_tokens": [len(ids)],
-                "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
-                "doc_tokens": pa.array([np.diff(offsets)]),
-                "terminals": [arrays.pop("terminals")],
-            }
-            yield pa.record_batch(row | {name: [array.tobytes()] for name, array in arrays.items()})
+            place = {"part": part, "offset": offset, "n_tokens": len(ids)}
+            contents = {"doc_ids": batch["doc_id"].to_pylist(), "doc_tokens": np.diff(offsets)}
+            grammar = compress(ids, encoder.id_count)._asdict()
+            yield pa.RecordBatch.from_pylist([place | contents | grammar], schema)
+            offset += len(ids)
 
+    schema = to_arrow_schema(StructType.fromDDL(_SHARDS))
     spark = docs.sparkSession
     order = [F.col("doc_id"), F.xxhash64("text")]
     ordered = ids_and_texts(docs).repartitionByRange(*order).sortWithinPartitions(*order)
@@ -69,11 +69,9 @@ def write_token_files(
     with Location(spark, path).staged() as folder, releasing_shuffles(spark):
         shards.write.options(**_LARGE_ROWS).parquet((folder / "shards").path)
         sizes = spark.read.schema(_SHARDS).parquet((folder / "shards").path)
-        totals = with_running_totals(
-            sizes.select("shard", "n_tokens"), [], [F.col("shard")], {"tokens": F.col("n_tokens")}
-        )
-        first_token = (F.col("running_tokens") - F.col("n_tokens")).alias("first_token")
-        totals.select("shard", first_token, "n_tokens").write.parquet((folder / "index").path)
+        parts = sizes.groupBy("part").agg(F.sum("n_tokens").alias("n_tokens"))
+        first_token = F.sum("n_tokens").over(Window.orderBy("part")) - F.col("n_tokens")
+        parts.withColumn("first_token", first_token).write.parquet((folder / "index").path)
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -105,10 +103,11 @@ def read_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFra
             yield pa.record_batch({"start": [max(start, first)], "ids": [ids.tobytes()]})
 
     first, end = F.col("first_token"), F.col("first_token") + F.col("n_tokens")
-    index = _index(spark, path).where(F.greatest(first, F.lit(start)) < F.least(end, F.lit(stop)))
-    lowest, highest = index.agg(F.min("shard"), F.max("shard")).first()
-    shards = _placed_shards(spark, path, index).where(F.col("shard").between(lowest, highest))
-    return shards.mapInArrow(decode, "start long, ids binary")
+    overlaps = F.greatest(first, F.lit(start)) < F.least(end, F.lit(stop))
+    index = _index(spark, path).where(overlaps)
+    lowest, highest = index.agg(F.min("part"), F.max("part")).first()
+    shards = _placed_shards(spark, path, index).where(F.col("part").between(lowest, highest))
+    return shards.where(overlaps).mapInArrow(decode, "start long, ids binary")
 
 
 def _index(spark: SparkSession, path: str) -> DataFrame:
@@ -117,7 +116,8 @@ def _index(spark: SparkSession, path: str) -> DataFrame:
 
 def _placed_shards(spark: SparkSession, path: str, index: DataFrame) -> DataFrame:
     shards = spark.read.schema(_SHARDS).parquet(f"{path}/shards")
-    return shards.join(index.drop("n_tokens"), "shard")
+    placed = shards.join(F.broadcast(index.drop("n_tokens")), "part")
+    return placed.withColumn("first_token", F.col("first_token") + F.col("offset"))
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -125,11 +125,4 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def _grammar(shard: dict) -> Grammar:
-    symbol = symbol_type(shard["terminals"])
-    return Grammar(
-        terminals=shard["terminals"],
-        rules=np.frombuffer(shard["rules"], symbol).reshape(-1, 2),
-        lengths=np.frombuffer(shard["lengths"], "<u4"),
-        symbols=np.frombuffer(shard["symbols"], symbol),
-        seek=np.frombuffer(shard["seek"], "<i8"),
-    )
+    return Grammar(*(shard[name] for name in Grammar._fields))
