@@ -1,10 +1,16 @@
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from tests.checks import assert_rows
+from tests.checks import assert_rows, working_tables
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, prose
+from threadtone.llm.automaton import Automaton
+from threadtone.llm.benchmark_index import BenchmarkIndex
 from threadtone.llm.decontamination import MAX_AUTOMATON_BYTES, find_contamination
 
 
@@ -49,6 +55,33 @@ def test_a_template_that_all_items_share_hits_only_where_an_item_goes_on(spark):
     assert (row.n_hit, row.item_ids, row.contaminated) == (19, ["7"], False)
 
 
+@given(st.lists(st.lists(st.integers(0, 2), min_size=1, max_size=9), min_size=1), st.integers())
+@settings(deadline=None)
+def test_the_automaton_reports_every_occurrence_of_nested_patterns(patterns, seed):
+    text, lengths = Random(seed).choices([-1, 0, 0, 0, 1, 1, 2], k=400), list(map(len, patterns))
+    stretches = np.concatenate(patterns), np.cumsum(lengths) - lengths, np.array(lengths)
+    found = Automaton.build(*stretches).scan(np.array(text))
+    expected = {(n, len(p)) for p in patterns for n in range(400) if text[n : n + len(p)] == p}
+    assert sorted(zip(*found)) == sorted(expected)
+
+
+def test_a_benchmark_of_megabytes_takes_one_scan_and_writes_nothing(spark):
+    random, words = Random(0), prose("words", 50_000).split()
+    items = [(n, " ".join(random.choices(words, k=60))) for n in range(15_000)]
+    docs = {n: f"{prose(n, 20)} {items[7 * n][1][n:]} {prose(-n, 5)}" for n in range(400)}
+    before = working_tables(spark)
+    found = find_contamination(documents(spark, docs), benchmark(spark, items))
+    rows = {row.doc_id: (row.n_words, row.n_hit, row.item_ids) for row in found.collect()}
+    assert rows == brute_force.contamination(docs, items)
+    assert working_tables(spark) == before
+
+
+def test_windows_whose_hashes_collide_are_hashed_again(monkeypatch):
+    plain = BenchmarkIndex._hash
+    monkeypatch.setattr(BenchmarkIndex, "_hash", lambda own, rows: plain(own, rows) * own.seed)
+    assert BenchmarkIndex.build(pa.array(["a b", "A, b", "b a"]), 13).seed == 1
+
+
 def test_empty_tables(spark):
     assert_rows(find_contamination(documents(spark, []), benchmark(spark, [(1, "a")])), [])
     found = find_contamination(documents(spark, [(1, "a b")]), benchmark(spark, []))

@@ -1,44 +1,38 @@
-"""Finding benchmark passages in documents with an Aho-Corasick automaton.
+"""Finding benchmark passages in documents with one Aho-Corasick automaton.
 
 Texts are normalised to their words: runs of ASCII letters and digits and of non-ASCII characters,
 with A to Z lower-cased. A window is 13 consecutive words of an item, or all the words of a shorter
 item. A word of a document is hit if it lies inside an occurrence of a window.
-
-The automaton does not hold the windows, which overlap, but the items cut into tiles of seven
-words. Every window contains a whole tile, so looking up the seven windows around each occurrence
-of a tile finds exactly the same hits with a thirteenth of the states. That takes the same time
-however many items share the tile, as those of a templated benchmark do.
 """
 
 import math
-import re
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
-import ahocorasick
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadtone.llm.benchmark_index import BenchmarkIndex, Words
+from threadtone.llm.buffers import slices_of
 from threadtone.llm.frames import saved, text_or_empty, unused_name, with_fields
+from threadtone.operators.joins import sparse_join
 from threadtone.operators.ranking import with_running_totals
 
 WINDOW_WORDS = 13
 CONTAMINATED_PERCENT = 5
 
-# The benchmark text in one automaton, which takes about 60 bytes of memory for each byte of it.
-MAX_AUTOMATON_BYTES = 4 << 20
+# The most benchmark text that is broadcast at once. Its index takes about five times as much.
+MAX_AUTOMATON_BYTES = 256 << 20
 
-_WORD = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
-_NORMAL_BYTES = bytes(b if _WORD.match(chr(b)) else ord(" ") for b in range(256)).lower()
+_BATCH_BYTES = 4 << 20
 _HITS = (
     "struct<n_words: long, n_hit: long, item_ids: array<string>,"
     " passages: array<struct<first_word: long, end_word: long, start: long, end: long>>>"
 )
 
-# The ids of the items that hold each window, by its words.
-Owners = dict[bytes, list[str | None]]
-
 
 def find_contamination(
     docs: DataFrame,
@@ -55,33 +49,33 @@ def find_contamination(
     of hit words, with their code point offsets in the original text. A document is contaminated if
     it has hits and they make up at least ``percent`` of its words.
 
-    Documents are scanned once, whole, and are not shuffled. A benchmark larger than
-    ``max_automaton_bytes`` takes one scan for each part of that size, with the same result.
+    Documents of any length are scanned once, whole, and are not shuffled. A benchmark beyond
+    ``max_automaton_bytes`` takes one more scan for each further part of that size, with the same
+    result. Only the hits are kept between those scans.
 
     Null and empty texts have no words, on either side. An item without an id hits words but is not
     listed, and a repeated item is listed once. Rows are judged one by one, so null and repeated
-    ids pass through. An empty benchmark hits nothing. Other columns stay, unless they have one of
-    the five names.
+    ids pass through. An empty benchmark hits nothing, and no documents give an empty table. Other
+    columns stay, unless they have one of the five names.
     """
     if window < 1:
         raise ValueError(f"window must be at least one word, got {window}")
     items = benchmark.select(
         F.col("item_id").cast("string"), F.explode(F.array(*fields)).alias("text")
     ).where(F.col("text") != "")
-    hits = unused_name(docs, "hits")
-    scanned = docs.withColumn(hits, F.lit(None).cast(_HITS))
-    for number, part in enumerate(_parts(items, max_automaton_bytes)):
-        scanned = saved(scanned) if number else scanned
-        scanned = scanned.withColumn(hits, _scan(part, window, F.col(hits)))
+    last, *others = _parts(items, max_automaton_bytes)
+    earlier = unused_name(docs, "hits")
+    docs = _with_hits(docs, others, window, earlier)
 
     hit, words = F.col("n_hit"), F.col("n_words")
     contaminated = (hit > 0) & (100 * hit >= percent * words)
-    return with_fields(scanned, F.col(hits)).drop(hits).withColumn("contaminated", contaminated)
+    scanned = with_fields(docs, _scan(last, window, F.col(earlier))).drop(earlier)
+    return scanned.withColumn("contaminated", contaminated)
 
 
 def _parts(items: DataFrame, max_bytes: int) -> list[DataFrame]:
     """Cut the items into parts that exceed ``max_bytes`` by less than one item."""
-    size = F.octet_length("text")
+    size = F.octet_length(F.concat_ws("", "item_id", "text"))
     total = items.agg(F.sum(size)).first()[0] or 0
     if total <= max_bytes:
         return [items]
@@ -93,88 +87,62 @@ def _parts(items: DataFrame, max_bytes: int) -> list[DataFrame]:
     return [placed.where(F.col("part") == n) for n in range(math.ceil(total / max_bytes))]
 
 
+def _with_hits(docs: DataFrame, parts: Sequence[DataFrame], window: int, name: str) -> DataFrame:
+    """Add the list of each text's hits in ``parts``, or null if it has none."""
+    nothing = F.lit(None).cast(f"array<{_HITS}>")
+    if not parts:
+        return docs.withColumn(name, nothing)
+    key = unused_name(docs, "digest")
+    keyed = docs.withColumn(key, F.sha2(text_or_empty(), 256))
+    scans = (keyed.select(key, _scan(part, window, nothing).alias(name)) for part in parts)
+    hits = reduce(DataFrame.union, (saved(scan.where(F.col(name)["n_hit"] > 0)) for scan in scans))
+    by_text = saved(hits.distinct().groupBy(key).agg(F.collect_list(name).alias(name)))
+    return sparse_join(keyed, by_text, key, "left").drop(key)
+
+
 def _scan(items: DataFrame, window: int, earlier: Column) -> Column:
-    """The hits of ``items`` in a row's text, merged with those of an ``earlier`` scan."""
-    rows = items.select("item_id", "text").collect()
-    shared = items.sparkSession.sparkContext.broadcast(_build_automaton(rows, window))
+    """The hits of ``items`` in a row's text, merged with those of ``earlier`` scans."""
+    item_ids, texts = (c.combine_chunks() for c in items["item_id", "text"].toArrow().columns)
+    index = BenchmarkIndex.build(texts, window)
+    shared = items.sparkSession.sparkContext.broadcast((tuple(index), item_ids))
 
     @F.arrow_udf(_HITS)
     def scan(texts: pa.Array, known: pa.Array) -> pa.Array:
+        arrays, item_ids = shared.value
         found = [
-            _hits(*shared.value, window, text.as_py(), before)
-            for text, before in zip(texts, known.to_pylist())
+            hits
+            for rows in slices_of(texts, _BATCH_BYTES)
+            for hits in _hits(BenchmarkIndex(*arrays), item_ids, texts[rows], known[rows])
         ]
-        return pa.array(found, known.type)
+        return pa.array(found, known.type.value_type)
 
     return scan(text_or_empty(), earlier)
 
 
-def _normal_words(text: str) -> list[bytes]:
-    return text.encode().translate(_NORMAL_BYTES).split()
-
-
-def _spelled(words: Sequence[bytes]) -> str:
-    """Words as the automaton reads them: one character per byte, with a space around each word."""
-    return f" {b' '.join(words).decode('latin-1')} "
-
-
-def _tile_words(window: int) -> int:
-    return (window + 1) // 2
-
-
-def _build_automaton(
-    items: Sequence[tuple[str, str]], window: int
-) -> tuple[ahocorasick.Automaton, Owners]:
-    """An automaton that gives each tile's number of words, and the items that hold each window."""
-    automaton, owners = ahocorasick.Automaton(), defaultdict(list)
-    for item_id, text in items:
-        words = _normal_words(text)
-        if not words:
-            continue
-        length = len(words) if len(words) <= window else _tile_words(window)
-        for start in range(0, len(words) - length + 1, length):
-            automaton.add_word(_spelled(words[start : start + length]), length)
-        for start in range(max(len(words) - window, 0) + 1):
-            owners[b" ".join(words[start : start + window])].append(item_id)
-    automaton.make_automaton()
-    return automaton, dict(owners)
-
-
-def _occurrences(
-    automaton: ahocorasick.Automaton, owners: Owners, window: int, words: list[bytes]
-) -> Iterator[tuple[int, int, bytes]]:
-    """The first word, end word and spelling of each window that occurs."""
-    if not owners:
-        return
-    spelled, end, counted = _spelled(words), 0, 0
-    for last, length in automaton.iter(spelled):
-        end += spelled.count(" ", counted, last)
-        start, counted = end - length, last
-        spans = [(start, end)]
-        if length == _tile_words(window):
-            firsts = range(max(end - window, 0), min(start, len(words) - window) + 1)
-            spans += [(first, first + window) for first in firsts]
-        for first, stop in spans:
-            if (spelling := b" ".join(words[first:stop])) in owners:
-                yield first, stop, spelling
-
-
 def _hits(
-    automaton: ahocorasick.Automaton, owners: Owners, window: int, text: str, earlier: dict | None
-) -> tuple:
-    words, found = _normal_words(text), set()
-    stretches = [(p["first_word"], p["end_word"]) for p in earlier["passages"]] if earlier else []
-    for first, end, spelling in _occurrences(automaton, owners, window, words):
-        stretches.append((first, end))
-        found.add(spelling)
-    items = set(earlier["item_ids"] if earlier else ()).union(*map(owners.get, found))
-
-    runs = []
-    for first, end in sorted(stretches):
-        if runs and first <= runs[-1][1]:
-            runs[-1][1] = max(runs[-1][1], end)
-        else:
-            runs.append([first, end])
-    places = [word.span() for word in _WORD.finditer(text)] if runs else []
-    passages = [(first, end, places[first][0], places[end - 1][1]) for first, end in runs]
-    return len(words), sum(end - first for first, end in runs), sorted(items - {None}), passages
+    index: BenchmarkIndex, item_ids: pa.Array, texts: pa.Array, known: pa.Array
+) -> Iterator[tuple]:
+    words = Words.of(texts)
+    stream, text_starts = words.kept_apart(pc.index_in(words.spellings, index.vocabulary))
+    found = index.find(stream)
+    by_text = np.split(found, np.searchsorted(found[:, 0], text_starts[1:-1]))
+    sizes = np.diff(words.offsets).tolist()
+    for row, (own, earlier) in enumerate(zip(by_text, known.to_pylist())):
+        if not (len(own) or earlier):
+            yield sizes[row], 0, [], []
+            continue
+        stretches = [own[:, :2] - text_starts[row]]
+        items = set(item_ids.take(index.owners(own[:, 2])).drop_null().to_pylist())
+        for hits in earlier or ():
+            stretches.append([(run["first_word"], run["end_word"]) for run in hits["passages"]])
+            items.update(hits["item_ids"])
+        firsts, ends = _merged(np.concatenate(stretches))
+        passages = np.vstack([firsts, ends, words.code_points(row, firsts, ends)]).T.tolist()
+        yield sizes[row], int((ends - firsts).sum()), sorted(items), list(map(tuple, passages))
+
+
+def _merged(stretches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the maximal runs that these stretches cover."""
+    starts, ends = np.sort(stretches, axis=0).T
+    opens = np.append(True, starts[1:] > ends[:-1])
+    return starts[opens], ends[np.roll(opens, -1)]
