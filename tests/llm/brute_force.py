@@ -5,7 +5,7 @@ import string
 from collections import Counter, defaultdict
 from hashlib import sha256
 from itertools import accumulate, combinations, groupby
-from math import log
+from math import log, prod
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -207,30 +207,74 @@ def _runs(numbers):
     return [(run[0][1], run[-1][1] + 1) for run in (list(members) for _, members in runs)]
 
 
-def telling_log_ratios(examples, discount=0.75, evidence=10.83):
-    """Kneser-Ney log-likelihood ratios of the grams that tell texts of a to z apart by label."""
-    counts = [Counter(), Counter()]
-    for text, label in examples:
-        for word in set(text.split()):
-            counts[label].update(f"{word} "[:end][-9:] for end in range(1, len(word) + 2))
-    grams = set(counts[0] + counts[1])
-    trigrams = Counter(f"^^{gram}"[-3:] for gram in grams)
-    bigrams = Counter(gram[1:] for gram in trigrams)
-    unigrams = Counter(gram[1:] for gram in bigrams)
-
-    def smoothed(table, gram, lower):
-        seen = [count for other, count in table.items() if other[:-1] == gram[:-1]]
-        own = max(table[gram] - discount, 0)
-        return (own + discount * len(seen) * lower) / sum(seen) if seen else lower
-
-    shares = [table.total() / (counts[0].total() + counts[1].total()) for table in counts]
-    ratios = {}
-    for gram in grams:
-        seen = [table[gram] for table in counts]
-        if 2 * sum(n * log(n / sum(seen) / p) for n, p in zip(seen, shares) if n) >= evidence:
-            shared = 1 / 128
-            for size, table in enumerate([unigrams, bigrams, trigrams], 1):
-                shared = smoothed(table, f"^^{gram}"[-size:], shared)
-            ordinary, toxic = (smoothed(table, gram, shared) for table in counts)
-            ratios[gram] = log(toxic / ordinary)
-    return ratios
+def pattern_matches(text):
+    """The kind, start and end of every assigned secret, access key id and long hex string."""
+    names = "|".join(
+        "".join(f"[{letter}{letter.upper()}]" for letter in name)
+        for name in ("password", "passwd", "secret", "token", "api_key", "apikey")
+    )
+    kinds = [
+        ("assign", rf"""(?:{names})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 8),
+        ("access", "(AKIA[A-Z0-9]+)", 16),
+        ("hex", "([0-9a-f]+)", 32),
+    ]
+    found = [
+        (kind, *match.span(1))
+        for kind, pattern, shortest in kinds
+        for match in re.finditer(pattern, text or "")
+        if len(match[1]) >= shortest
+    ]
+    return sorted(found, key=lambda match: match[1])
+
+
+def toxicity_margins(examples, texts, toxic_share=0.02):
+    """Log-likelihood differences per word under Kneser-Ney models of labelled texts of a to z."""
+
+    def triples(text):
+        words = ["", "", *text.split()]
+        return list(zip(words, words[1:], words[2:]))
+
+    def spelled(word):
+        return [f"{'^' * 8}{word} "[at : at + 9] for at in range(len(word) + 1)]
+
+    def order(counts, discount):
+        totals, freed = Counter(), Counter()
+        for gram, count in counts.items():
+            totals[gram[:-1]] += count
+            freed[gram[:-1]] += min(count, discount)
+
+        def probability(gram, lower):
+            own, total = max(counts[gram] - discount, 0), totals[gram[:-1]]
+            return (own + freed[gram[:-1]] * lower) / total if total else lower
+
+        return probability
+
+    def with_lower_orders(counts):
+        pairs = Counter(gram[1:] for gram in counts)
+        return [Counter(gram[1:] for gram in pairs), pairs, counts]
+
+    def backed_off(orders, gram, probability):
+        for size, smoothed in enumerate(orders, 1):
+            probability = smoothed(gram[-size:], probability)
+        return probability
+
+    models, seen = [], set()
+    for label in (0, 1):
+        own = Counter(gram for text, mark in examples if mark == label for gram in {*triples(text)})
+        tables, letters = with_lower_orders(own), Counter()
+        for (word,), count in tables[0].items():
+            letters.update(spelled(word) * min(count, 3))
+        models.append(([order(table, 3) for table in tables], order(letters, 3)))
+        seen.update(letters)
+    shared = [order(table, 0.75) for table in with_lower_orders(Counter(g[-3:] for g in seen))]
+
+    def likelihood(gram, of_words, of_letters):
+        symbols = (of_letters(own, backed_off(shared, own, 1 / 128)) for own in spelled(gram[-1]))
+        return backed_off(of_words, gram, prod(symbols))
+
+    def margin(text):
+        both = [[likelihood(gram, *model) for model in models] for gram in triples(text)]
+        toxic = sum(log((1 - toxic_share) * plain + toxic_share * own) for plain, own in both)
+        return (toxic - sum(log(plain) for plain, _ in both)) / (len(both) + 20)
+
+    return list(map(margin, texts))

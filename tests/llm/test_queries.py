@@ -1,6 +1,5 @@
 """Every corpus query on the sample tables, against a plain version or held-out labels."""
 
-import re
 import zlib
 from hashlib import sha256
 
@@ -65,10 +64,10 @@ def test_secret_scan_keeps_all_pattern_matches(spark, sample_folder, sample_text
     rows = queries.secret_scan(spark, sample_folder).collect()
     assert len(rows) == len(sample_texts) and sum(row.n_assign for row in rows) > 5
     for row in rows:
-        matches = [span for span in row.spans.split(",") if span and "learned" not in span]
-        runs = re.findall("[0-9a-f]+", sample_texts[row.doc_id])
-        assert row.n_hex == sum(len(run) >= 32 for run in runs)
-        assert row.n_assign + row.n_access + row.n_hex == len(matches)
+        plain = brute_force.pattern_matches(sample_texts[row.doc_id])
+        matches, kinds = [":".join(map(str, own)) for own in plain], [own[0] for own in plain]
+        assert [span for span in row.spans.split(",") if span and "learned" not in span] == matches
+        assert row[1:4] == tuple(map(kinds.count, ("assign", "access", "hex")))
         assert row.base_sha256 == sha256(",".join(matches).encode()).hexdigest()
 
 

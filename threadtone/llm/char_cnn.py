@@ -1,7 +1,9 @@
 """A small character convolutional network over a string and the text on both sides of it.
 
-Characters are embedded and pass one convolution with a ReLU. Each filter is max-pooled over the
-text before, the whole string and the text after, and a linear layer turns that into a margin.
+Characters are embedded and pass one convolution with a ReLU. Each filter is pooled over the text
+before, the whole string and the text after, and a linear layer turns that into a margin. Pooling
+takes the maximum, which notices one telling spot, and the mean, which tells a string that is random
+throughout from a name with one odd turn.
 """
 
 from collections.abc import Sequence
@@ -16,9 +18,21 @@ from threadtone.llm.calibration import sigmoid
 Example = tuple[str, str, str]
 
 _PARTS, _CHARACTERS, _EMBEDDING, _WIDTH, _FILTERS = 3, 128, 8, 5, 24
-_STEPS, _BATCH, _LEARNING_RATE = 300, 48, 0.02
+_STEPS, _BATCH, _LEARNING_RATE = 600, 48, 0.02
 _CHARACTERS_PER_SLICE = 4096
 
+# Means are far smaller than peaks, and are scaled up so that both are learned equally fast.
+_MEAN_WEIGHT = 8
+
+# The shape of each array of a network.
+SHAPES = (
+    (_CHARACTERS, _EMBEDDING),
+    (_WIDTH * _EMBEDDING, _FILTERS),
+    (_FILTERS,),
+    (_PARTS * 2 * _FILTERS,),
+    (1,),
+)
+
 
 class Network(NamedTuple):
     embedding: np.ndarray
@@ -31,14 +45,15 @@ class Network(NamedTuple):
 def margins_of(network: Network, examples: Sequence[Example]) -> np.ndarray:
     """Convolve a slice of the characters at a time, so that a string may be of any length."""
     windows, offsets = _windows(examples)
-    pooled = np.zeros((len(offsets) - 1, _FILTERS))
+    peaks, sums = np.zeros((2, len(offsets) - 1, _FILTERS))
     for start in range(0, len(windows), _CHARACTERS_PER_SLICE):
         _, hidden = _convolve(network, windows[start : start + _CHARACTERS_PER_SLICE])
         first = np.searchsorted(offsets, start, "right") - 1
         parts = slice(first, np.searchsorted(offsets, start + len(hidden)))
-        peaks = np.maximum.reduceat(hidden, np.maximum(offsets[parts] - start, 0))
-        pooled[parts] = np.maximum(pooled[parts], peaks)
-    return _read_out(network, pooled)
+        starts = np.maximum(offsets[parts] - start, 0)
+        peaks[parts] = np.maximum(peaks[parts], np.maximum.reduceat(hidden, starts))
+        sums[parts] += np.add.reduceat(hidden, starts)
+    return _pooled(peaks, sums, offsets) @ network.output + network.output_bias
 
 
 def fit_network(examples: Sequence[Example], labels: np.ndarray, seed: int) -> Network:
@@ -59,30 +74,30 @@ def fit_network(examples: Sequence[Example], labels: np.ndarray, seed: int) -> N
 
 
 def initial_network(random: np.random.Generator) -> Network:
-    shapes = [(_CHARACTERS, _EMBEDDING), (_WIDTH * _EMBEDDING, _FILTERS), _FILTERS]
-    shapes += [_PARTS * _FILTERS, 1]
-    return Network(*(random.normal(0, 0.15, shape) for shape in shapes))
+    return Network(*(random.normal(0, 0.15, shape) for shape in SHAPES))
 
 
 def loss_gradients(network: Network, examples: Sequence[Example], labels: np.ndarray) -> Network:
     """The gradient of the mean logistic loss for each array of the network."""
     windows, offsets = _windows(examples)
     inputs, hidden = _convolve(network, windows)
-    pooled = np.maximum.reduceat(hidden, offsets[:-1])
-    errors = (sigmoid(_read_out(network, pooled)) - labels) / len(examples)
-    lengths = np.diff(offsets)
-
-    peaks = (hidden == np.repeat(pooled, lengths, axis=0)) & (hidden > 0)
-    ties = np.maximum(np.add.reduceat(peaks, offsets[:-1], dtype=np.int32), 1)
-    at_pooled = np.outer(errors, network.output).reshape(-1, _FILTERS)
-    at_hidden = peaks * np.repeat(at_pooled / ties, lengths, axis=0)
+    peaks, sums = (pool.reduceat(hidden, offsets[:-1]) for pool in (np.maximum, np.add))
+    pooled, lengths = _pooled(peaks, sums, offsets), np.diff(offsets)
+    errors = (sigmoid(pooled @ network.output + network.output_bias) - labels) / len(examples)
+
+    is_peak = hidden == np.repeat(peaks, lengths, axis=0)
+    ties = np.add.reduceat(is_peak, offsets[:-1], dtype=np.int32)
+    at_peaks, at_means = np.hsplit(np.outer(errors, network.output).reshape(len(peaks), -1), 2)
+    at_hidden = is_peak * np.repeat(at_peaks / ties, lengths, axis=0)
+    at_hidden += np.repeat(_MEAN_WEIGHT * at_means / lengths[:, None], lengths, axis=0)
+    at_hidden *= hidden > 0
     at_inputs = (at_hidden @ network.kernel.T).reshape(-1, _EMBEDDING)
     by_character = [np.bincount(windows.ravel(), axis, _CHARACTERS) for axis in at_inputs.T]
     return Network(
         embedding=np.column_stack(by_character),
         kernel=inputs.T @ at_hidden,
         kernel_bias=at_hidden.sum(axis=0),
-        output=errors @ pooled.reshape(len(examples), -1),
+        output=errors @ pooled,
         output_bias=errors.sum(keepdims=True),
     )
 
@@ -105,5 +120,6 @@ def _convolve(network: Network, windows: np.ndarray) -> tuple[np.ndarray, np.nda
     return inputs, np.maximum(inputs @ network.kernel + network.kernel_bias, 0)
 
 
-def _read_out(network: Network, pooled: np.ndarray) -> np.ndarray:
-    return pooled.reshape(-1, _PARTS * _FILTERS) @ network.output + network.output_bias
+def _pooled(peaks: np.ndarray, sums: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    means = sums / np.diff(offsets)[:, None]
+    return np.hstack([peaks, _MEAN_WEIGHT * means]).reshape(-1, _PARTS * 2 * _FILTERS)

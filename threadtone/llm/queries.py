@@ -17,13 +17,8 @@ from threadtone.llm.line_dedup import remove_repeated_lines
 from threadtone.llm.near_dedup import Similarity, find_near_duplicates
 from threadtone.llm.packing import cut_pieces, group_count, pack_pieces
 from threadtone.llm.quality import judge_quality, style_rules, with_measures
-from threadtone.llm.secret_scan import (
-    LEARNED,
-    PATTERNS,
-    label_by_rules,
-    scan_secrets,
-    train_secret_model,
-)
+from threadtone.llm.secret_model import train_secret_model
+from threadtone.llm.secret_scan import LEARNED, PATTERNS, label_by_rules, scan_secrets
 from threadtone.llm.substring_dedup import remove_repeated_bytes
 from threadtone.llm.token_files import read_documents, write_token_files
 from threadtone.llm.tokenizer_pair import TokenizerPair

@@ -8,10 +8,7 @@ cover some of a candidate, each part that they leave is scored on its own, howev
 """
 
 import re
-import string
 from collections.abc import Iterator
-from dataclasses import dataclass
-from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +16,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadtone.llm.calibration import Calibration, calibrate
-from threadtone.llm.char_cnn import Example, Network, fit_network, margins_of
-from threadtone.llm.frames import bounded_sample, saved, text_or_empty
+from threadtone.llm.char_cnn import Example
+from threadtone.llm.frames import text_or_empty
+from threadtone.llm.secret_model import CHARS_AFTER, CHARS_BEFORE, SecretModel
 
-MIN_RECALL = 0.99
-MAX_EXAMPLES_PER_CLASS = 2000
-MAX_EXAMPLE_CHARS = 512
 LEARNED = "learned"
 
 # Each kind's pattern, whose last group is the secret, and the fewest characters the secret has.
@@ -46,46 +40,28 @@ _SEPARATORS = "/._@-="
 _WORTH_SCANNING = rf"{_UNLIKE_A_WORD}|[:=]|AKIA|[a-f]{{32}}"
 # Numbers, dates and addresses, e-mail addresses, and words joined by punctuation.
 _HARMLESS = r"^([0-9+/._-]+|.+@.+\.[a-z]+|[a-z]+[/._-][a-z/._-]*[0-9]{0,4}[a-z/._-]*)$"
-_KEY_ALPHABETS = [
-    string.digits + "abcdef",
-    string.digits + string.ascii_uppercase,
-    string.digits + string.ascii_letters,
-    string.digits + string.ascii_letters + "+/_-",
-]
-_BEFORE, _AFTER = 20, 6
 _FINDINGS = "array<struct<kind: string, start: long, end: long, probability: double>>"
 
 
-@dataclass(frozen=True)
-class SecretModel:
-    network: Network
-    calibration: Calibration
-    threshold: float
-
-    def probabilities(self, examples: list[Example]) -> np.ndarray:
-        return self.calibration.probabilities(margins_of(self.network, examples))
-
-
-def scan_secrets(docs: DataFrame, model: SecretModel | None) -> DataFrame:
+def scan_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
     """Add ``findings``: the kind, start, end and probability of each secret, by start, then kind.
 
     Offsets count code points, and the end is exclusive. Pattern matches stay whatever their
-    probability. Without a model they are the only findings, and have no probability.
+    probability.
 
-    Whole texts are scanned, with no shuffle. Null and empty texts have no findings. Null and
-    repeated ids pass through, and an empty table gives an empty one. Other columns stay, except an
-    earlier ``findings``.
+    Texts of any length are scanned whole, with no shuffle. Null and empty texts have no findings.
+    Null and repeated ids pass through, and an empty table gives an empty one. Other columns stay,
+    except an earlier ``findings``.
     """
 
     @F.arrow_udf(_FINDINGS)
     def scan(texts: pa.Array) -> pa.Array:
         findings = [[] for _ in range(len(texts))]
         for row, spans, examples in _candidates(texts):
-            chances = model.probabilities(examples) if model else [None] * len(spans)
             findings[row] = [
                 (kind, start, end, chance)
-                for (kind, start, end), chance in zip(spans, chances)
-                if kind != LEARNED or (model and chance >= model.threshold)
+                for (kind, start, end), chance in zip(spans, model.probabilities(examples))
+                if kind != LEARNED or chance >= model.threshold
             ]
         fields = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}
         return pa.array(findings, pa.list_(pa.struct(fields | {"probability": pa.float64()})))
@@ -116,56 +92,17 @@ def label_by_rules(docs: DataFrame) -> DataFrame:
     return findings.where(F.col("is_secret") | F.col("value").rlike(_HARMLESS))
 
 
-def train_secret_model(
-    findings: DataFrame,
-    min_recall: float = MIN_RECALL,
-    max_examples_per_class: int = MAX_EXAMPLES_PER_CLASS,
-    seed: int = 0,
-) -> SecretModel | None:
-    """Fit the network on a bounded sample of ``before``, ``value``, ``after`` and ``is_secret``.
-
-    A quarter of the values is held out to calibrate the probabilities and set the threshold: even
-    odds, or lower if it takes that to find ``min_recall`` of the held-out secrets. Rows without a
-    value or label are ignored, and a repeated value counts once, as a secret if any row says so.
-    With fewer than four values of either class there is nothing to learn from, and no model.
-    Rows of more than ``MAX_EXAMPLE_CHARS`` are not sampled, though the model scores any length.
-    """
-    context = [text_or_empty(side).alias(side) for side in ("before", "after")]
-    distinct = saved(
-        findings.where((F.col("value") != "") & F.col("is_secret").isNotNull())
-        .where(F.length(F.concat_ws("", "before", "value", "after")) <= MAX_EXAMPLE_CHARS)
-        .groupBy("value")
-        .agg(F.max(F.struct("is_secret", *context)).alias("row"))
-        .select("row.before", "value", "row.after", "row.is_secret")
-    )
-
-    def sample(is_secret: bool) -> list[Example]:
-        rows = distinct.where(F.col("is_secret") == is_secret).drop("is_secret")
-        return sorted(map(tuple, bounded_sample(rows, max_examples_per_class, "value").collect()))
-
-    secrets, harmless, random = sample(True), sample(False), Random(seed)
-    if min(len(secrets), len(harmless)) < 4:
-        return None
-    held_out, labels = _with_variants(secrets[::4], harmless[::4], random)
-    del secrets[::4], harmless[::4]
-    network = fit_network(*_with_variants(secrets, harmless, random), seed)
-
-    margins = margins_of(network, held_out)
-    curve = calibrate(margins, labels)
-    needed = np.quantile(curve.probabilities(margins[labels]), 1 - min_recall, method="lower")
-    return SecretModel(network, curve, min(float(needed), 0.5))
-
-
 def _candidates(texts: pa.Array) -> Iterator[tuple[int, list[tuple], list[Example]]]:
     """For each text that has any: its row, its spans, and each span with its surroundings."""
     for row in pc.indices_nonzero(pc.match_substring_regex(texts, _WORTH_SCANNING)).to_pylist():
         text = texts[row].as_py()
         if spans := _spans(text):
-            examples = [
-                (text[max(start - _BEFORE, 0) : start], text[start:end], text[end : end + _AFTER])
-                for _, start, end in spans
-            ]
-            yield row, spans, examples
+            yield row, spans, [_example(text, start, end) for _, start, end in spans]
+
+
+def _example(text: str, start: int, end: int) -> Example:
+    before, after = text[max(start - CHARS_BEFORE, 0) : start], text[end : end + CHARS_AFTER]
+    return before, text[start:end], after
 
 
 def _spans(text: str) -> list[tuple[str, int, int]]:
@@ -192,23 +129,3 @@ def _uncovered(text: str, taken: np.ndarray, start: int, end: int) -> Iterator[t
             right -= 1
         if left < right:
             yield left, right
-
-
-def _with_variants(
-    secrets: list[Example], harmless: list[Example], random: Random
-) -> tuple[list[Example], np.ndarray]:
-    """Augment the examples, so that the network learns more than the shapes it was shown.
-
-    Every setting also gets a random key, as a secret, and every harmless setting a name made of
-    the words around it.
-    """
-    keys, names = [], []
-    for before, _, after in secrets + harmless:
-        key = random.choices(random.choice(_KEY_ALPHABETS), k=random.randint(20, 48))
-        keys.append((before, "".join(key), after))
-    for before, _, after in harmless:
-        words = re.findall("[a-z]+", f"{before} {after}".lower()) + [str(random.randrange(2100))]
-        joint = random.choice(["", "_", "-", "/", "."])
-        names.append((before, joint.join(words if joint else map(str.title, words)), after))
-    examples = secrets + keys + harmless + names
-    return examples, np.arange(len(examples)) < len(secrets) + len(keys)
