@@ -1,12 +1,17 @@
 """Toxicity models. The texts and their insults are made up for the tests."""
 
+from collections import Counter
+from random import Random
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from tests.checks import assert_rows
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from threadtone.llm.calibration import calibrate, sigmoid
+from threadtone.llm.class_models import MAX_BROADCAST_KEYS, with_margins
 from threadtone.llm.kneser_ney import (
     DISCOUNT,
     SYMBOLS,
@@ -27,6 +32,25 @@ def labels(spark, pairs):
     return small_table(spark, rows, "doc_id long, toxic int")
 
 
+def sample_text(n):
+    """Every third text is toxic: by a stem with any ending, or by the order of everyday words."""
+    # Every stretch of five letters in the toxic stem is also common in the ordinary ones.
+    stem = ["quizwoxy", "quizwoch", "vaizwoxy"][n % 3]
+    stems = [stem + ending for ending in prose(f"ending{n}", 4).split()]
+    words, phrase = prose(n, 40).split(), "nobody would miss you if you were gone".split()
+    if n % 6 == 3:
+        return " ".join(words[:20] + phrase + words[20:])
+    words += stems if n % 6 < 3 else phrase
+    return " ".join(Random(n).sample(words, len(words)))
+
+
+@pytest.fixture(scope="module")
+def trained(spark):
+    examples = [(sample_text(n), int(n % 3 == 0)) for n in range(300)]
+    texts, toxic = map(enumerate, zip(*examples))
+    return train_toxicity(documents(spark, texts).repartition(3), labels(spark, toxic)), examples
+
+
 def grams_of(text):
     return word_grams(coded_words(pa.array([text]))[0])[0]
 
@@ -49,21 +73,28 @@ def test_words_end_at_any_mark_and_ignore_case():
     assert (len(words), list(codes), list(rows)) == (3, [0, 0, 1, 1, 2], [0, 0, 0, 3, 3])
 
 
-def test_ratios_equal_plain_counting_and_carry_over_to_unseen_endings(spark):
-    def with_stem(seed, stem):
-        return " ".join([prose(seed, 40), *(stem + end for end in prose(-seed - 1, 4).split())])
+def test_margins_equal_plain_counting_whether_broadcast_or_joined(spark, trained):
+    model, examples = trained
+    texts = [sample_text(n) for n in range(1000, 1012)] + [examples[0][0], "", "zzz", "you"] * 2
+    docs = documents(spark, enumerate(texts), _digest="mine")
+    expected = brute_force.toxicity_margins(examples, texts)
+    for broadcast_keys in (MAX_BROADCAST_KEYS, 0):
+        found = with_margins(docs, model.models, "margin", broadcast_keys).drop("text")
+        assert_rows(found, [(n, "mine", margin) for n, margin in enumerate(expected)])
 
-    # Every stretch of five letters in the toxic stem is also common in the ordinary ones.
-    stems = ["quizwoxy", "quizwoch", "vaizwoxy"]
-    texts = {n: with_stem(n, stems[n % 3]) for n in range(150)}
-    toxic = {n: int(n % 3 == 0) for n in texts}
-    model = train_toxicity(documents(spark, texts).repartition(3), labels(spark, toxic.items()))
-
-    expected = brute_force.telling_log_ratios([(texts[n], toxic[n]) for n in texts])
-    numbered = {grams_of(gram)[len(gram) - 1]: ratio for gram, ratio in expected.items()}
-    assert len(numbered) > 10 and dict(zip(*model.log_ratios)) == pytest.approx(numbered)
-    unseen = documents(spark, [(n, with_stem(1000 + n, stem)) for n, stem in enumerate(stems)])
-    assert [row.predicted for row in sorted(score_toxicity(unseen, model).collect())] == [1, 0, 0]
+
+def test_phrases_of_everyday_words_and_unseen_endings_are_caught(spark, trained):
+    unseen = documents(spark, [(n, sample_text(n)) for n in range(6000, 6600)])
+    flagged = score_toxicity(unseen, trained[0]).where("predicted = 1").collect()
+    by_kind = Counter(row.doc_id % 6 for row in flagged)
+    assert by_kind.pop(0) >= 95 and by_kind.pop(3) >= 95 and by_kind.total() <= 4
+
+
+def test_a_thinned_class_keeps_its_share_of_the_probability(spark):
+    docs = documents(spark, [(n, "all alike") for n in range(1000)])
+    known = labels(spark, [(n, int(n < 100)) for n in range(1000)])
+    model = train_toxicity(docs, known, max_documents_per_class=100)
+    assert score_toxicity(docs, model).first().score == pytest.approx(0.1)
 
 
 def test_calibration_recovers_a_known_curve():

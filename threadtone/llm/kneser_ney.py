@@ -1,30 +1,106 @@
-"""Interpolated Kneser-Ney smoothing for models of spelling that share their lower orders.
+"""Interpolated Kneser-Ney models of text, one per class, that share their lowest orders.
 
-A word is a run of letters and digits, folded to 128 symbols and closed by symbol 0. A gram is a
-symbol with up to eight before it in the same word. It is held exactly, as a 63-bit number with the
-oldest symbol as its leading digit, so its context is ``gram // SYMBOLS``.
+A word is a run of letters and digits, folded to 128 symbols and closed by symbol 0. Its probability
+given the two words before it backs off to one word before it, then to none, and then to its
+spelling. There, a symbol given up to eight before it in the word backs off to a trigram model that
+is built from the continuation counts of all classes together. A rare expression is thus about as
+likely in one class as in another.
 
-Each class keeps its own discounted counts of these grams. What the discount frees goes to one
-trigram model, built from the continuation counts of all classes together, so a gram that is rare
-everywhere is about as likely in one class as in another.
+Each class discounts its own counts by ``CLASS_DISCOUNT``. A gram with no more than that keeps
+nothing, and a context with only such grams passes everything down. Neither needs to be stored, so
+the models are small although every gram is counted and scored.
+
+Grams and contexts are named by 64-bit keys. Those of words are the exclusive or of one hash per
+word and distance. A gram of symbols is a 63-bit number with the oldest as its leading digit, and
+its context is ``~(gram // SYMBOLS)``.
 """
 
+from typing import NamedTuple
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
-from threadtone.llm.buffers import blob_array, flat_bytes, offsets_of
+from threadtone.llm.buffers import blob_array, flat_bytes, mix, offsets_of, run_heads
 
 ORDER = 9
 SYMBOLS = 128
 TRIGRAMS = SYMBOLS**3
+
+# The discount of the shared model, and the stronger one that keeps chance out of a small class.
 DISCOUNT = 0.75
+CLASS_DISCOUNT = 3
 
 # Symbol 1 is any digit, and the next 26 are the letters a to z. All other letters share the
 # symbols that remain.
 _DIGIT, _FIRST_LETTER, _FIRST_OTHER = 1, 2, 28
 
 
+class Counts(NamedTuple):
+    """By class, what each stored gram or context has ``kept`` of its ``total``."""
+
+    keys: pd.Index
+    kept: np.ndarray
+    total: np.ndarray
+
+    def smooth(self, grams: np.ndarray, contexts: np.ndarray, logs: np.ndarray) -> None:
+        """Turn each class's log-probabilities of the order below into those of these grams."""
+        context = self.keys.get_indexer(contexts)
+        known = np.flatnonzero(context >= 0)
+        context, gram = context[known], self.keys.get_indexer(grams[known])
+        stored = np.flatnonzero(gram >= 0)
+        for own, kept, total in zip(logs, self.kept, self.total):
+            seen = np.maximum(total[context], 1)
+            own[known] += np.log1p(-kept[context] / seen)
+            gains = stored[kept[gram[stored]] > 0]
+            direct = np.log(kept[gram[gains]] / seen[gains])
+            own[known[gains]] = np.logaddexp(own[known[gains]], direct)
+
+
+class Grams:
+    """All grams of a batch of texts.
+
+    Attributes:
+        words: The distinct words, with their ``hashes``.
+        codes: For each use of a word, that word's number. ``rows`` has its text.
+        keys: For each use, the keys of the word, of the one before it and of the one before that.
+    """
+
+    def __init__(self, texts: pa.Array) -> None:
+        self.words, self.codes, self.rows = coded_words(texts)
+        spellings = self.words.to_numpy(zero_copy_only=False)
+        self.hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), "u8").view(np.int64)
+        self.keys, opens_text = [self.hashes[self.codes]], run_heads(self.rows)
+        for distance in (1, 2):
+            earlier = np.where(opens_text, 0, np.roll(self.keys[-1], 1))
+            self.keys.append(mix(earlier + distance).view(np.int64))
+
+    def needed_keys(self) -> np.ndarray:
+        """Every key that ``log_probabilities`` may look up."""
+        spelled = word_grams(self.words)[0]
+        of_words = (keys for order in self._orders() for keys in order)
+        return pd.unique(np.concatenate([spelled, ~(spelled // SYMBOLS), *of_words]))
+
+    def log_probabilities(self, counts: Counts, backoff: np.ndarray) -> np.ndarray:
+        """By class, the log-probability of each use of a word."""
+        spelled, owners = word_grams(self.words)
+        logs = np.tile(np.log(backoff[spelled % TRIGRAMS]), (len(counts.kept), 1))
+        counts.smooth(spelled, ~(spelled // SYMBOLS), logs)
+        logs = np.array([np.bincount(owners, own) for own in logs], np.float64)
+        alone, *in_context = self._orders()
+        counts.smooth(*alone, logs)
+        logs = logs.take(self.codes, axis=1)
+        for grams, contexts in in_context:
+            counts.smooth(grams, contexts, logs)
+        return logs
+
+    def _orders(self) -> list[tuple[np.ndarray, np.ndarray]]:
+        word, near, far = self.keys
+        return [(self.hashes, 0 * self.hashes), *((word ^ own, own) for own in (near, near ^ far))]
+
+
 def coded_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct words as blobs of symbols, and for every use the word's number and its row."""
     closed = pc.binary_join_element_wise(pc.utf8_lower(texts.cast(pa.string())), " ", "")

@@ -1,68 +1,47 @@
 """Toxicity scores from one Kneser-Ney model of toxic text and one of ordinary text.
 
-A text's margin is the difference of its two log-likelihoods, divided by its number of words. Even
-a toxic text is mostly ordinary, so the toxic model takes only a small share of each word's
-probability from the toxic counts and the rest from the ordinary model. Grams whose counts differ
-between the classes by no more than chance are taken as equally likely in both. Language and style
-then cancel out, and what remains are expressions that ordinary texts hardly ever use.
+Both models see three words at a time and the spelling of each, so they know a hostile phrase of
+everyday words as well as a slur with a new ending. Language and style cancel out in the margin
+between them, which a curve fitted on held-out folds turns into a probability.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadtone.functions.draws import fold_of
-from threadtone.llm.buffers import run_heads, slices_of, small_batches
+from threadtone.functions.draws import fold_of, uniform_draw
 from threadtone.llm.calibration import Calibration, calibrate
-from threadtone.llm.frames import bounded_sample, saved, text_or_empty
-from threadtone.llm.kneser_ney import (
-    SYMBOLS,
-    TRIGRAMS,
-    coded_words,
-    interpolate,
-    shared_backoff,
-    word_grams,
+from threadtone.llm.class_models import (
+    MAX_BROADCAST_KEYS,
+    ClassModels,
+    fit_class_models,
+    with_margins,
 )
+from threadtone.llm.frames import saved, text_or_empty
+from threadtone.runtime import spread
 
 THRESHOLD = 0.3
 TOXIC_SHARE = 0.02
-MAX_TRAINING_DOCUMENTS = 250_000
-
-# The G statistic from which a gram tells the classes apart. Chance reaches it once in a thousand.
-MIN_EVIDENCE = 10.83
-
-# The most telling grams that are ever broadcast, over the models of all folds: 64 megabytes.
-MAX_TELLING_GRAMS = 1 << 22
-
-# Every text is taken to have this many more words, so that one gram cannot decide a short one.
-_NEUTRAL_WORDS = 20
+MAX_DOCUMENTS_PER_CLASS = 5000
 
 _FOLDS = 3
-_CLASSES = ("ordinary", "toxic")
-_CELLS = [f"{label}_{fold}" for fold in range(_FOLDS) for label in _CLASSES]
-_BATCH_BYTES = 2 << 20
 
 # With no labels at all, every text gets a score of about 0.05.
 _UNINFORMED = Calibration(0.0, -3.0)
 
-# The telling grams in ascending order, and the log-likelihood ratio of each.
-LogRatios = tuple[np.ndarray, np.ndarray]
-
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Where the two class models differ, and the curve from margins to probabilities.
+    """The two class models, and the curve from their margins to probabilities.
 
     Margins have a long tail, so the curve is applied to ``asinh(margin / scale)``.
     """
 
-    log_ratios: LogRatios
-    toxic_share: float
+    models: ClassModels
     scale: float
     calibration: Calibration
 
@@ -70,188 +49,76 @@ class ToxicityModel:
 def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
-    max_documents: int = MAX_TRAINING_DOCUMENTS,
+    max_documents_per_class: int = MAX_DOCUMENTS_PER_CLASS,
     toxic_share: float = TOXIC_SHARE,
 ) -> ToxicityModel:
-    """Count all grams of at most ``max_documents`` labelled documents, and calibrate out of fold.
+    """Count all grams of a bounded sample of each class, and calibrate out of fold.
+
+    The probabilities are corrected to the classes' shares among all labels.
 
     ``labels`` has a ``doc_id`` and ``toxic``, which is 0 or 1. Labels with a null in either are
-    ignored, and a document with both labels is toxic. A word counts once per document. With only
-    one class, or none, the model gives every text the same score. A model too large to broadcast
-    is refused, never cut.
+    ignored, and a document with both labels is toxic. Rows that share an id count once, with the
+    greatest of their texts. With only one class, or none, every text gets the same score.
     """
     if not 0 < toxic_share < 1:
         raise ValueError(f"toxic_share must lie between 0 and 1, got {toxic_share}")
-    known = (
+    known = saved(
         labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
         .groupBy("doc_id")
-        .agg(F.max(F.col("toxic") == 1).alias("toxic"))
+        .agg(F.max(F.col("toxic") == 1).alias("marked"))
     )
-    sample = saved(bounded_sample(known, max_documents, "doc_id"))
-    examples = (
-        docs.select("doc_id", text_or_empty().alias("text"))
-        .join(F.broadcast(sample), "doc_id")
-        .withColumn("fold", fold_of("text", _FOLDS))
-    )
-    *fold_models, log_ratios = _estimate(_by_model(saved(_count_grams(_count_words(examples)))))
+    examples = _examples(docs, known, max_documents_per_class)
+    *fold_models, models = fit_class_models(examples, _FOLDS, toxic_share)
 
-    margin = _margin(docs.sparkSession, fold_models, F.col("fold"), toxic_share)
-    held_out = (
-        examples.withColumn("margin", margin)
-        .groupBy("doc_id", "toxic")
-        .agg(F.max("margin").alias("margin"))
-        .toArrow()
-        .sort_by("doc_id")
+    blind = (
+        with_margins(examples.where(F.col("fold") == fold), own, "margin")
+        for fold, own in enumerate(fold_models)
     )
+    held_out = reduce(DataFrame.unionByName, blind).drop("text").toArrow().sort_by("doc_id")
     if not len(held_out):
-        return ToxicityModel(log_ratios, toxic_share, 1.0, _UNINFORMED)
+        return ToxicityModel(models, 1.0, _UNINFORMED)
     margins = held_out["margin"].to_numpy()
-    scale = float(np.abs(margins).mean() / 10) or 1.0
-    curve = calibrate(np.arcsinh(margins / scale), held_out["toxic"].to_numpy())
-    return ToxicityModel(log_ratios, toxic_share, scale, curve)
+    scale = float(np.abs(margins).mean()) or 1.0
+    curve = calibrate(np.arcsinh(margins / scale), held_out["marked"].to_numpy())
+    thinning = sum(
+        math.log(max(size / max_documents_per_class, 1)) * (1 if toxic else -1)
+        for toxic, size in known.groupBy("marked").count().collect()
+    )
+    return ToxicityModel(models, scale, replace(curve, intercept=curve.intercept + thinning))
 
 
 def score_toxicity(
-    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+    docs: DataFrame,
+    model: ToxicityModel,
+    threshold: float = THRESHOLD,
+    broadcast_keys: int = MAX_BROADCAST_KEYS,
 ) -> DataFrame:
     """Add ``score``, the probability of being toxic, and ``predicted``, 1 from ``threshold`` up.
 
-    The score depends on the whole text and on nothing else, and takes no shuffle. A null text is
-    scored as an empty one. Null and repeated ids pass through, and an empty table gives an empty
-    one. Other columns stay, unless they have one of the two names.
-    """
-    margin = _margin(docs.sparkSession, [model.log_ratios], F.lit(0), model.toxic_share)
-    logit = model.calibration.slope * F.asinh(margin / model.scale) + model.calibration.intercept
-    scored = docs.withColumn("score", 1 / (1 + F.exp(-logit)))
-    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
-
-
-def _count_words(examples: DataFrame) -> DataFrame:
-    """Each ``word`` with the number of texts that use it, by fold and class."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, _BATCH_BYTES):
-            words, codes, rows = coded_words(batch["text"])
-            uses = np.sort(codes.astype(np.int64) * len(batch) + rows)
-            codes, rows = np.divmod(uses[run_heads(uses)], len(batch))
-            counts = np.zeros((len(_CELLS), len(words)), np.int64)
-            np.add.at(counts, (batch["cell"].to_numpy()[rows], codes), 1)
-            yield pa.record_batch([words, *counts], ["word", *_CELLS])
-
-    cell = 2 * F.col("fold") + F.col("toxic").cast("int")
-    labelled = examples.select("text", cell.alias("cell"))
-    return _summed(labelled.mapInArrow(count, _with_cells("word binary")), "word")
-
-
-def _count_grams(words: DataFrame) -> DataFrame:
-    """Each ``gram`` with the summed counts of the words that hold it. A word is spelled once."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, _BATCH_BYTES, "word"):
-            grams, owners = word_grams(batch["word"])
-            distinct, codes = np.unique(grams, return_inverse=True)
-            sums = [np.bincount(codes, batch[name].to_numpy()[owners]) for name in _CELLS]
-            yield pa.record_batch([distinct, *np.array(sums, np.int64)], ["gram", *_CELLS])
-
-    return _summed(words.mapInArrow(count, _with_cells("gram long")), "gram")
-
-
-def _with_cells(key: str) -> str:
-    return ", ".join([key, *(f"{name} long" for name in _CELLS)])
-
+    The score depends on the whole text, however long, and on nothing else. It takes no shuffle
+    unless the model has more than ``broadcast_keys`` and is joined, which gives the same scores.
 
-def _summed(counts: DataFrame, key: str) -> DataFrame:
-    return counts.groupBy(key).agg(*(F.sum(name).alias(name) for name in _CELLS))
-
-
-def _by_model(grams: DataFrame) -> DataFrame:
-    """The counts by class that each ``model`` sees: without one fold each, and at last with all."""
-
-    def without(left_out: int) -> Column:
-        folds = [fold for fold in range(_FOLDS) if fold != left_out]
-        sums = (sum(F.col(f"{name}_{fold}") for fold in folds).alias(name) for name in _CLASSES)
-        return F.struct(F.lit(left_out).alias("model"), *sums)
-
-    context = F.expr(f"gram div {SYMBOLS}").alias("context")
-    counts = grams.select("gram", context, F.inline(F.array(*map(without, range(_FOLDS + 1)))))
-    return counts.where(F.col("ordinary") + F.col("toxic") > 0)
-
-
-def _estimate(counts: DataFrame) -> Iterator[LogRatios]:
-    """Smooth each model's counts. Only trigram totals and the telling grams leave the cluster."""
-    trigrams = (
-        counts.groupBy("model", (F.col("gram") % TRIGRAMS).alias("trigram"))
-        .agg(F.count("*").alias("continuations"), *(F.sum(name).alias(name) for name in _CLASSES))
-        .toArrow()
+    A null text is scored as an empty one. Null and repeated ids pass through, and an empty table
+    gives an empty one. Other columns stay, unless they have one of the two names.
+    """
+    slope, intercept = model.calibration.slope, model.calibration.intercept
+    logit = slope * F.asinh(F.col("score") / model.scale) + intercept
+    return (
+        with_margins(docs, model.models, "score", broadcast_keys)
+        .withColumn("score", 1 / (1 + F.exp(-logit)))
+        .withColumn("predicted", (F.col("score") >= threshold).cast("int"))
     )
-    endings = [trigrams.filter(pc.field("model") == model) for model in range(_FOLDS + 1)]
-    sizes = np.array([[own[name].to_numpy().sum() for own in endings] for name in _CLASSES])
-    telling = _telling_grams(counts, sizes / np.maximum(sizes.sum(axis=0), 1))
-
-    for model, own in enumerate(endings):
-        continuations = np.zeros(TRIGRAMS, np.int64)
-        continuations[own["trigram"].to_numpy()] = own["continuations"].to_numpy()
-        rows = telling.filter(pc.field("model") == model).sort_by("gram")
-        grams = rows["gram"].to_numpy()
-        backoff = shared_backoff(continuations)[grams % TRIGRAMS]
-        ordinary, toxic = (_class_probabilities(rows, name, backoff) for name in _CLASSES)
-        yield grams, np.log(toxic / ordinary)
-
-
-def _telling_grams(counts: DataFrame, shares: np.ndarray) -> pa.Table:
-    """The grams whose counts depart from the classes' ``shares``, with their contexts' counts."""
 
-    def departure(name: str, by_model: np.ndarray) -> Column:
-        expected = (F.col("ordinary") + F.col("toxic")) * F.lit(by_model.tolist())[F.col("model")]
-        return F.when(F.col(name) > 0, 2 * F.col(name) * F.log(F.col(name) / expected)).otherwise(0)
 
-    telling = saved(counts.where(sum(map(departure, _CLASSES, shares)) >= MIN_EVIDENCE))
-    if (size := telling.count()) > MAX_TELLING_GRAMS:
-        raise ValueError(f"{size} grams exceed {MAX_TELLING_GRAMS}; lower max_documents")
-    keys = ["model", "context"]
-    contexts = (
-        counts.join(F.broadcast(telling.select(keys)), keys, "semi")
-        .groupBy(keys)
-        .agg(
-            *(F.sum(name).alias(f"{name}_total") for name in _CLASSES),
-            *(F.count_if(F.col(name) > 0).alias(f"{name}_followers") for name in _CLASSES),
-        )
+def _examples(docs: DataFrame, known: DataFrame, size: int) -> DataFrame:
+    toxic, ordinary = (
+        known.where(F.col("marked") == marked).orderBy(uniform_draw("doc_id", "sample")).limit(size)
+        for marked in (True, False)
     )
-    return telling.join(contexts, keys).toArrow()
-
-
-def _class_probabilities(rows: pa.Table, name: str, backoff: np.ndarray) -> np.ndarray:
-    columns = (name, f"{name}_total", f"{name}_followers")
-    return interpolate(*(rows[column].to_numpy() for column in columns), backoff)
-
-
-def _margin(
-    spark: SparkSession, models: list[LogRatios], choice: Column, toxic_share: float
-) -> Column:
-    """The mean log-likelihood ratio per word under the model numbered ``choice``."""
-    shared = spark.sparkContext.broadcast(models)
-
-    @F.arrow_udf("double")
-    def margin(texts: pa.Array, choices: pa.Array) -> pa.Array:
-        means, numbers = np.empty(len(texts)), choices.to_numpy()
-        for number in np.unique(numbers):
-            chosen = np.flatnonzero(numbers == number)
-            own = texts.take(chosen)
-            for rows in slices_of(own, _BATCH_BYTES):
-                means[chosen[rows]] = _mean_ratios(own[rows], shared.value[number], toxic_share)
-        return pa.array(means)
-
-    return margin(text_or_empty(), choice)
-
-
-def _mean_ratios(texts: pa.Array, model: LogRatios, toxic_share: float) -> np.ndarray:
-    telling, log_ratios = model
-    words, codes, rows = coded_words(texts)
-    grams, owners = word_grams(words)
-    places = np.searchsorted(telling, grams)
-    found = np.append(telling, -1)[places] == grams
-    by_word = np.bincount(owners[found], log_ratios[places[found]], len(words))
-    mixed = np.logaddexp(np.log1p(-toxic_share), np.log(toxic_share) + by_word)
-    mixed[by_word == 0] = 0
-    lengths = np.bincount(rows, minlength=len(texts))
-    return np.bincount(rows, mixed[codes], len(texts)) / (lengths + _NEUTRAL_WORDS)
+    texts = (
+        docs.select("doc_id", text_or_empty().alias("text"))
+        .join(F.broadcast(toxic.union(ordinary)), "doc_id")
+        .groupBy("doc_id", "marked")
+        .agg(F.max("text").alias("text"))
+    )
+    return spread(saved(texts.withColumn("fold", fold_of("text", _FOLDS))))
