@@ -10,8 +10,8 @@ from tests.checks import assert_rows
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from threadtone.llm.deep_shallow import sort_suffixes
-from threadtone.llm.segments import Layout, collapse_stream, concatenated
-from threadtone.llm.substring_dedup import remove_repeated_bytes
+from threadtone.llm.segments import Layout, Segments, collapse_stream, concatenated
+from threadtone.llm.substring_dedup import _measure, _pack, _unpack, remove_repeated_bytes
 
 PASSAGE = prose("passage", 12)
 SCRAPS = st.sampled_from([b"a" * 9, b"ab", b"\xff", b"\0"])
@@ -57,6 +57,33 @@ def test_the_windows_of_a_hot_anchor_spread_over_the_buckets():
     assert largest_route(nothing) > 400 and largest_route(anchors[counts > 20]) <= 20
 
 
+def test_a_few_long_logs_leave_no_bucket_far_above_its_size(spark):
+    def log(seed):
+        numbers = Random(seed).sample(range(10**8), 3000)
+        return "\n".join(f"{number} INFO request handled by worker" for number in numbers)
+
+    layout, bucket_suffixes, docs = Layout(50), 40_000, {n: log(n) for n in range(10)}
+    hot, load = _measure(documents(spark, docs), layout, 0.01, bucket_suffixes / 4)
+    batch = pa.record_batch({"doc_id": list(docs), "text": list(docs.values())})
+
+    def largest_bucket(hot):
+        segments = concatenated(list(layout.cut(batch, hot)))
+        buckets = layout.routes(segments, hot) % int(load / bucket_suffixes)
+        return np.bincount(buckets.astype(int), segments.counts).max()
+
+    assert largest_bucket(hot[:0]) > 10 * bucket_suffixes > 10 * largest_bucket(hot)
+
+
+@pytest.mark.parametrize("buckets", [3, 1 << 24])
+def test_segments_are_packed_for_any_number_of_buckets(buckets):
+    layout, nothing = Layout(50), np.empty(0, np.uint64)
+    (lot,) = layout.cut(pa.record_batch({"doc_id": [-7], "text": [prose(0, 900)]}), nothing)
+    routes = layout.routes(lot, nothing) % buckets
+    for bucket, blob in zip(*_pack(lot.to_records(), routes)):
+        back = Segments.from_records(_unpack(pa.chunked_array([[blob]]), 2 + layout.words))
+        assert all(map(np.array_equal, back, lot.take(np.flatnonzero(routes == bucket))))
+
+
 def test_a_passage_that_is_everywhere_leaves_a_task_once():
     layout, nothing = Layout(50), np.empty(0, np.uint64)
     batches = [pa.record_batch({"doc_id": [n], "text": [PASSAGE]}) for n in range(300, 0, -1)]

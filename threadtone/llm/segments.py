@@ -14,7 +14,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 
 from threadtone.llm.buffers import flat_bytes, mix, ranges, run_heads
 from threadtone.llm.deep_shallow import sort_suffixes
@@ -27,7 +26,6 @@ _CHUNK_BYTES = 1 << 17
 _POSITION_BITS = 18
 _NO_WINDOW = np.iinfo(np.uint64).max
 _SUFFIXES_PER_SORT = 1 << 17
-_COLUMN_TYPES = (np.int64, np.int32, np.uint8, np.uint8, np.uint64)
 
 
 class Segments(NamedTuple):
@@ -42,10 +40,16 @@ class Segments(NamedTuple):
     def take(self, which: np.ndarray) -> "Segments":
         return Segments(*(column.take(which, axis=0) for column in self))
 
-    def to_blob(self) -> bytes:
-        columns = (np.diff(self.doc_ids, prepend=0), *self[1:])
-        typed = (column.astype(kind, copy=False) for column, kind in zip(columns, _COLUMN_TYPES))
-        return zstandard.compress(b"".join(column.tobytes() for column in typed), 1)
+    def to_records(self) -> np.ndarray:
+        """One row of 64-bit words each: the document, the place in it, and the bytes."""
+        places = self.starts << 16 | self.leads << 8 | self.counts
+        return np.column_stack([self.doc_ids, places, self.rows.view(np.int64)])
+
+    @classmethod
+    def from_records(cls, records: np.ndarray) -> "Segments":
+        doc_ids, places = records[:, :2].T.copy()
+        rows = records[:, 2:].astype(np.uint64)
+        return cls(doc_ids, places >> 16, places >> 8 & 255, places & 255, rows)
 
 
 def concatenated(parts: Sequence[Segments]) -> Segments:
@@ -65,14 +69,6 @@ class Layout:
         staircase = np.tri(8 * self.words + 1, 8 * self.words, -1, np.uint8)
         self._masks = (staircase * 255).view(np.uint64)
 
-    def from_blob(self, blob: bytes) -> Segments:
-        data = np.frombuffer(zstandard.decompress(blob), np.uint8)
-        widths = [np.dtype(kind).itemsize for kind in _COLUMN_TYPES[:-1]]
-        size = len(data) // (sum(widths) + 8 * self.words)
-        parts = np.split(data, size * np.cumsum(widths))
-        steps, *places, rows = (part.view(kind) for part, kind in zip(parts, _COLUMN_TYPES))
-        return Segments(np.cumsum(steps), *places, rows.reshape(size, self.words))
-
     def cut(
         self, batch: pa.RecordBatch, hot: np.ndarray, share: int = 0, shares: int = 1
     ) -> Iterator[Segments]:

@@ -3,36 +3,47 @@
 The suffixes of the whole corpus are dealt into buckets of bounded size, such that those with the
 same first ``window`` bytes meet (see ``segments``). Each bucket is put in order by deep-shallow
 sorting, which leaves equal windows side by side. Bytes are compared, never just their hashes.
+
+Buckets and tasks grow in number with the corpus. A lot of segments is sorted by bucket and cut into
+blobs by offsets alone, so dealing costs the same however many buckets there are.
 """
 
 import math
 from collections.abc import Iterator
 from functools import reduce
-from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from threadtone.functions.draws import in_sample
-from threadtone.llm.buffers import mix, offsets_of, run_heads, small_batches
+from threadtone.llm.buffers import (
+    blob_array,
+    flat_bytes,
+    mix,
+    offsets_of,
+    run_heads,
+    small_batches,
+    sorted_together,
+)
 from threadtone.llm.frames import distinct_documents, ids_and_texts, let, saved, text_or_empty
-from threadtone.llm.segments import Layout, Segments, collapse_stream, concatenated, copied_spans
+from threadtone.llm.segments import Layout, Segments, collapse_stream, copied_spans
 
 WINDOW_BYTES = 50
 PASSES = 2
 BUCKET_SUFFIXES = 3 << 20
 
-# Frequent anchors are looked for in this share of the documents, and at most so many are broadcast.
+# Frequent anchors are looked for in this share of all bytes, and at most so many are broadcast.
 # They only decide how suffixes are dealt out, never what is found.
 HOT_SAMPLE = 0.01
 MAX_HOT_ANCHORS = 1 << 20
 
 _BATCH_BYTES = 6 << 20
 _SEGMENTS_PER_LOT = 200_000
+_SAMPLED_STRETCH = 1024
+_BUCKETS_PER_TASK = 4
+_MARK_WORDS = 4
 
 
 def remove_repeated_bytes(
@@ -51,9 +62,10 @@ def remove_repeated_bytes(
     The buckets are built in ``passes`` turns. Each reads all texts and shuffles its share of the
     suffixes, so more passes need less scratch space.
 
-    Null texts are empty. Rows without an id lose nothing and count for nothing. Rows that share an
-    id are one document, with the greatest of their texts. An empty table gives an empty one. Other
-    columns stay, unless they have one of the two names.
+    Null texts are empty, and a very long one is spread over the buckets like any other. Rows
+    without an id lose nothing and count for nothing. Rows that share an id are one document, with
+    the greatest of their texts. An empty table gives an empty one. Other columns stay, unless they
+    have one of the two names.
     """
     layout = Layout(window)
     docs = docs.drop("removed_spans", "kept_bytes")
@@ -61,17 +73,16 @@ def remove_repeated_bytes(
     texts = ids_and_texts(named)
 
     context = docs.sparkSession.sparkContext
-    suffixes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(math.ceil(suffixes / passes / bucket_suffixes), context.defaultParallelism)
-    bucket_segments = suffixes / passes / buckets / (layout.reach / 2 + 1)
-    sample = texts.where(in_sample("doc_id", hot_sample))
-    hot = context.broadcast(_hot_anchors(sample, layout, hot_sample * bucket_segments / 2))
+    anchors, load = _measure(texts, layout, hot_sample, bucket_suffixes / 4)
+    buckets = max(math.ceil(load / passes / bucket_suffixes), context.defaultParallelism)
+    hot = context.broadcast(anchors)
 
     marks = [
         saved(_sort_buckets(_deal(texts, layout, hot, buckets, turn, passes), layout, buckets))
         for turn in range(passes)
     ]
-    marked = named.join(_gather_spans(reduce(DataFrame.union, marks), window), "doc_id", "left")
+    spans = _gather_spans(reduce(DataFrame.union, marks), window, buckets)
+    marked = named.join(spans, "doc_id", "left")
     return (
         docs.where(F.col("doc_id").isNull())
         .unionByName(marked, allowMissingColumns=True)
@@ -80,20 +91,47 @@ def remove_repeated_bytes(
     )
 
 
-def _hot_anchors(sample: DataFrame, layout: Layout, least_documents: float) -> np.ndarray:
-    """The anchors that would crowd a bucket, in ascending order."""
+def _measure(
+    texts: DataFrame, layout: Layout, share: float, hot_suffixes: float
+) -> tuple[np.ndarray, float]:
+    """The ascending anchors with more than ``hot_suffixes``, and the load of all buckets.
+
+    Stretches are sampled rather than documents, so a few long texts cannot hide a hot anchor. The
+    load is counted in suffixes, where one of a hot anchor weighs as much as a whole segment.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lot, _ in _lots(batches, layout, np.empty(0, np.uint64)):
+            yield pa.record_batch({"anchor": layout.anchors(lot).view(np.int64), "n": lot.counts})
+
+    def stretches(data: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.length(data), F.lit(_SAMPLED_STRETCH))
+        drawn = F.filter(starts, lambda at: F.xxhash64("doc_id", at) / 2.0**64 + 0.5 < share)
+        size = F.lit(_SAMPLED_STRETCH + layout.window - 1)
+        return F.transform(drawn, lambda at: F.substr(data, at + 1, size))
+
+    sampled = F.explode(let(F.col("text").cast("binary"), stretches))
+    hot = (
+        texts.select("doc_id", sampled.alias("text"))
+        .mapInArrow(count, "anchor long, n long")
+        .groupBy("anchor")
+        .agg(F.sum("n").alias("n"))
+        .where(F.col("n") > share * hot_suffixes)
+        .orderBy(F.desc("n"), "anchor")
+        .limit(MAX_HOT_ANCHORS)
+        .toArrow()
+    )
+    suffixes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    alone = min(hot["n"].to_numpy().sum() / share, suffixes) if len(hot) else 0
+    return np.sort(hot["anchor"].to_numpy().view(np.uint64)), suffixes + alone * layout.reach / 2
 
-    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, _BATCH_BYTES):
-            for segments in layout.cut(batch, hot=np.empty(0, np.uint64)):
-                found = layout.anchors(segments).view(np.int64)
-                yield pa.record_batch({"anchor": found, "doc_id": segments.doc_ids})
 
-    uses = sample.mapInArrow(anchors, "anchor long, doc_id long").distinct()
-    counts = uses.groupBy("anchor").count()
-    frequent = counts.where(F.col("count") > max(least_documents, 2))
-    top = frequent.orderBy(F.desc("count"), "anchor").limit(MAX_HOT_ANCHORS).toArrow()
-    return np.sort(top["anchor"].to_numpy().view(np.uint64))
+def _lots(
+    batches: Iterator[pa.RecordBatch], layout: Layout, hot: np.ndarray, *turn_of_passes: int
+) -> Iterator[tuple[Segments, np.ndarray]]:
+    parts = small_batches(batches, _BATCH_BYTES)
+    chunks = (chunk for part in parts for chunk in layout.cut(part, hot, *turn_of_passes))
+    return collapse_stream(chunks, _SEGMENTS_PER_LOT)
 
 
 def _deal(
@@ -101,40 +139,33 @@ def _deal(
 ) -> DataFrame:
     """One turn's segments, packed by ``bucket``, with marks for the copies already seen."""
 
-    def pack(segments: Segments, seen: np.ndarray) -> pa.RecordBatch:
-        marks = _pack_marks(seen, buckets)
-        routes = (layout.routes(segments, hot.value) % buckets).astype(np.int64)
-        blobs = {bucket: segments.take(rows).to_blob() for bucket, rows in _rows_by_key(routes)}
-        keys = sorted(blobs.keys() | marks.keys())
-        columns = [pa.array(map(parts.get, keys), pa.binary()) for parts in (blobs, marks)]
-        names = ["bucket", "segments", "marks"]
-        return pa.record_batch([pa.array(keys, pa.int64()), *columns], names)
-
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = small_batches(batches, _BATCH_BYTES)
-        chunks = (chunk for part in parts for chunk in layout.cut(part, hot.value, turn, passes))
-        return starmap(pack, collapse_stream(chunks, _SEGMENTS_PER_LOT))
+        names = ["bucket", "segments", "marks"]
+        for lot, seen in _lots(batches, layout, hot.value, turn, passes):
+            keys, blobs = _pack(lot.to_records(), layout.routes(lot, hot.value) % buckets)
+            yield pa.record_batch([keys, blobs, pa.nulls(len(keys), pa.binary())], names)
+            keys, blobs = _pack_marks(seen, buckets)
+            yield pa.record_batch([keys, pa.nulls(len(keys), pa.binary()), blobs], names)
 
     return texts.mapInArrow(deal, "bucket long, segments binary, marks binary")
 
 
-def _sort_buckets(dealt: DataFrame, layout: Layout, homes: int) -> DataFrame:
+def _sort_buckets(dealt: DataFrame, layout: Layout, buckets: int) -> DataFrame:
     """All marks, packed by the ``home`` of their documents."""
 
     def sort(bucket: pa.Table) -> pa.Table:
-        marks = [_unpack_marks(bucket["marks"])]
-        if blobs := bucket["segments"].drop_null().to_pylist():
-            marks += layout.find_copies(concatenated([layout.from_blob(blob) for blob in blobs]))
-        packed = _pack_marks(np.concatenate(marks), homes)
-        columns = [pa.array(list(packed), pa.int64()), pa.array(packed.values(), pa.binary())]
-        return pa.table(columns, ["home", "marks"])
+        marks = [_unpack(bucket["marks"], _MARK_WORDS)]
+        segments = Segments.from_records(_unpack(bucket["segments"], 2 + layout.words))
+        if len(segments.rows):
+            marks += layout.find_copies(segments)
+        return pa.table(_pack_marks(np.concatenate(marks), buckets), ["home", "marks"])
 
-    return dealt.groupBy("bucket").applyInArrow(sort, "home long, marks binary")
+    return _grouped(dealt, "bucket", buckets).applyInArrow(sort, "home long, marks binary")
 
 
-def _gather_spans(packed: DataFrame, window: int) -> DataFrame:
+def _gather_spans(packed: DataFrame, window: int, homes: int) -> DataFrame:
     def gather(home: pa.Table) -> pa.Table:
-        marks = _unpack_marks(home["marks"])
+        marks = _unpack(home["marks"], _MARK_WORDS)
         by_document = _rows_by_key(marks[:, 0])
         spans = {doc_id: copied_spans(marks[rows], window) for doc_id, rows in by_document}
         starts, ends = np.concatenate(list(spans.values())).T
@@ -143,17 +174,28 @@ def _gather_spans(packed: DataFrame, window: int) -> DataFrame:
         return pa.table({"doc_id": list(spans), "removed_spans": lists})
 
     schema = "doc_id long, removed_spans array<struct<start: long, end: long>>"
-    return packed.groupBy("home").applyInArrow(gather, schema)
+    return _grouped(packed, "home", homes).applyInArrow(gather, schema)
+
+
+def _grouped(packed: DataFrame, key: str, groups: int) -> GroupedData:
+    cores = packed.sparkSession.sparkContext.defaultParallelism
+    return packed.repartition(max(groups // _BUCKETS_PER_TASK, 2 * cores), key).groupBy(key)
+
+
+def _pack(records: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """The distinct keys, and for each one blob of its records."""
+    keys, order = sorted_together(keys.astype(np.int64), np.arange(len(keys)))
+    firsts = np.flatnonzero(run_heads(keys))
+    bounds = np.append(firsts, len(keys)) * records.shape[1]
+    return keys[firsts], blob_array(records.take(order, axis=0).ravel(), bounds)
 
 
-def _pack_marks(marks: np.ndarray, homes: int) -> dict[int, bytes]:
-    by_home = _rows_by_key((mix(marks[:, 0]) % homes).astype(np.int64))
-    return {home: zstandard.compress(marks[rows].T.tobytes(), 1) for home, rows in by_home}
+def _pack_marks(marks: np.ndarray, homes: int) -> tuple[np.ndarray, pa.Array]:
+    return _pack(marks, mix(marks[:, 0]) % homes)
 
 
-def _unpack_marks(blobs: pa.ChunkedArray) -> np.ndarray:
-    parts = [b"", *map(zstandard.decompress, blobs.drop_null().to_pylist())]
-    return np.concatenate([np.frombuffer(part, np.int64).reshape(4, -1).T for part in parts])
+def _unpack(blobs: pa.ChunkedArray, words: int) -> np.ndarray:
+    return flat_bytes(blobs.combine_chunks())[0].view(np.int64).reshape(-1, words)
 
 
 def _rows_by_key(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
