@@ -5,8 +5,9 @@ returns one link per member. A group too large for one block is split, and a few
 blocks. Members that reach the hubs' main component are thereby connected with each other. Only the
 others, the strays, meet the remaining blocks, so no match that joins two components is missed.
 
-In a long chain nearly every member is a stray. If the caller knows smaller groups that hold every
-match, such a group's strays are compared inside those instead, which keeps the work linear.
+Among copies with scattered edits, or in a long chain, nearly every member is a stray. The caller
+may know a shortcut for such a group, or smaller groups that hold every match. Either keeps the work
+close to linear.
 """
 
 from collections.abc import Callable
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadtone.llm.frames import saved
-from threadtone.operators.joins import rows_with_keys, skew_safe_join
+from threadtone.operators.joins import skew_safe_join, sparse_join
 
 HUBS = 16
 
@@ -28,15 +29,23 @@ MAX_STRAY_BLOCKS = 16
 Matches = Callable[[int, np.ndarray], np.ndarray]
 Matcher = Callable[[pa.Table], Matches]
 
+# Given members with their ``group`` and ``stray``: links, and each ``group`` that it gave up on.
+Shortcut = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
+
 
 def link_within_groups(
-    members: DataFrame, details: DataFrame, matcher: Matcher, subgroups: DataFrame | None = None
+    members: DataFrame,
+    details: DataFrame,
+    matcher: Matcher,
+    subgroups: DataFrame | None = None,
+    shortcut: Shortcut | None = None,
 ) -> DataFrame:
     """Links (``doc_id``, ``other``) with the same components as all matches inside the groups.
 
     ``members`` has a ``group``, a ``doc_id``, and as ``load`` the share of a block that the member
     takes; it is read twice. ``details`` has one row per ``doc_id`` with what ``matcher`` reads.
     ``subgroups`` has a ``group`` and a ``doc_id``, such that any two members that match share one.
+    ``shortcut`` gets the groups that have more than one block of strays.
     """
     sizes = members.groupBy("group").agg(F.count("*").alias("size"), _blocks().alias("blocks"))
     sized = skew_safe_join(members, sizes, "group")
@@ -63,43 +72,52 @@ def link_within_groups(
         .agg(F.bool_and("stray").alias("stray"))
     )
     strays = split.where("stray").groupBy("group").agg(_blocks().alias("stray_blocks"))
+    if shortcut and not (many := strays.where(F.col("stray_blocks") > 1)).isEmpty():
+        found, given_up = shortcut(skew_safe_join(split, many, "group", "semi"))
+        links = links.union(found)
+        strays = saved(strays.join(many.join(given_up, "group", "anti"), "group", "anti"))
     is_loose = F.col("stray_blocks") > MAX_STRAY_BLOCKS
     if subgroups is not None and not strays.where(is_loose).isEmpty():
         loose = skew_safe_join(split, strays.where(is_loose), "group", "semi")
         links = links.union(link_within_groups(_around_strays(loose, subgroups), details, matcher))
         strays = strays.where(~is_loose)
-    return links.union(saved(_link_strays(split, strays, details, matcher)))
+    rest = skew_safe_join(split, strays, "group", "semi").withColumnRenamed("stray", "asks")
+    return links.union(saved(link_askers(rest, matcher, details)))
 
 
-def _around_strays(members: DataFrame, subgroups: DataFrame) -> DataFrame:
-    """The members again, in those of their subgroups that hold a stray."""
-    regrouped = saved(subgroups.join(members.select("doc_id", "load", "stray"), "doc_id"))
-    return rows_with_keys(regrouped, regrouped.where("stray"), "group").drop("stray")
-
-
-def _link_strays(
-    members: DataFrame, strays: DataFrame, details: DataFrame, matcher: Matcher
+def link_askers(
+    members: DataFrame, matcher: Matcher, details: DataFrame | None = None
 ) -> DataFrame:
-    """Compare each block of a group's strays with each block of the whole group."""
-
-    def tile(stray_block: Column, block: Column, asks: bool) -> Column:
-        fields = {"stray_block": stray_block, "block": block, "asks": F.lit(asks)}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
+    """Links for all matches of a member that ``asks`` with any member of its ``group``.
 
-    asking = F.transform(_every("blocks"), lambda n: tile(_own("stray_blocks"), n, True))
-    asked = F.transform(_every("stray_blocks"), lambda n: tile(n, _own("blocks"), False))
-    places = F.when(F.col("stray"), F.concat(asking, asked)).otherwise(asked)
-    tiles = skew_safe_join(members, strays, "group").select("group", "doc_id", F.inline(places))
+    Askers and others fill separate blocks, and each pair of blocks with askers meets only once.
+    ``details`` is needed if ``members`` lacks what ``matcher`` reads.
+    """
+    asks, asking = F.col("asks"), F.col("asking")
+    blocks = _blocks(asks).alias("asking"), _blocks(~asks).alias("rest")
+    sizes = members.groupBy("group").agg(*blocks)
+    block = F.when(asks, _own("asking")).otherwise(asking + _own("rest"))
+    partners = F.sequence(F.lit(0), asking + F.when(asks, F.col("rest")).otherwise(0) - 1)
+    placed = skew_safe_join(members, sizes.where(asking > 0), "group")
     return (
-        skew_safe_join(tiles, details, "doc_id")
-        .groupBy("group", "stray_block", "block")
+        (placed if details is None else skew_safe_join(placed, details, "doc_id"))
+        .select("*", block.alias("block"), F.explode(partners).alias("partner"))
+        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        .groupBy("group", "low", "high")
         .applyInArrow(lambda rows: _link_tile(rows, matcher(rows)), "doc_id long, other long")
     )
 
 
-def _blocks() -> Column:
+def _around_strays(members: DataFrame, subgroups: DataFrame) -> DataFrame:
+    """The members again, in those of their subgroups that hold a stray."""
+    regrouped = saved(subgroups.join(members.select("doc_id", "load", "stray"), "doc_id"))
+    return saved(sparse_join(regrouped, regrouped.where("stray"), "group", "semi").drop("stray"))
+
+
+def _blocks(counted: Column | None = None) -> Column:
     """The blocks that a group's load needs. An exact sum gives every retry the same answer."""
-    return F.ceil(F.sum(F.col("load").cast("decimal(18, 9)"))).cast("long")
+    load = F.col("load") if counted is None else F.when(counted, F.col("load")).otherwise(0)
+    return F.ceil(F.sum(load.cast("decimal(18, 9)"))).cast("long")
 
 
 def _own(blocks: str) -> Column:
@@ -127,10 +145,11 @@ def _link_block(block: pa.Table, matches: Matches) -> pa.Table:
 
 
 def _link_tile(tile: pa.Table, matches: Matches) -> pa.Table:
-    doc_ids, asks = tile["doc_id"].to_numpy(), tile["asks"].to_numpy()
-    labels, asked = np.unique(doc_ids, return_inverse=True)[1], np.flatnonzero(~asks)
-    for row in np.flatnonzero(asks):
-        _connect(labels, row, asked, matches)
+    doc_ids, labels = tile["doc_id"].to_numpy(), np.arange(len(tile))
+    blocks, low, high = tile["block"].to_numpy(), tile["low"][0].as_py(), tile["high"][0].as_py()
+    asked = np.flatnonzero(blocks == high)
+    for row in np.flatnonzero(blocks == low):
+        _connect(labels, row, asked[row + 1 :] if low == high else asked, matches)
     others = _least_ids(labels, doc_ids)
     return pa.table({"doc_id": doc_ids, "other": others}).filter(doc_ids != others)
 

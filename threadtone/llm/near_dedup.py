@@ -7,11 +7,13 @@
    These links form clusters of candidates.
 4. Only the texts of candidates are compared, inside their clusters, and those links are exact.
 
-Buckets and clusters may be of any size, and no step lists their pairs; see ``group_links``.
+Buckets and clusters may be of any size, and no step lists their pairs; see ``group_links``. A
+large cluster of near misses is narrowed down by how its members differ; see ``deviations``.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +22,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadtone.llm import hyperminhash
-from threadtone.llm.buffers import flat_bytes, offsets_of, run_heads, small_batches
+from threadtone.llm.buffers import flat_bytes, offsets_of, run_heads, slices_of, small_batches
 from threadtone.llm.components import connected_components
+from threadtone.llm.deviations import link_by_deviations
 from threadtone.llm.frames import distinct_documents, ids_and_texts, saved
 from threadtone.llm.group_links import Matches, link_within_groups
 from threadtone.llm.hyperminhash import REGISTERS
 from threadtone.llm.shingles import hashed_shingles, numbered_shingles
-from threadtone.operators.joins import rows_with_keys, skew_safe_join
+from threadtone.operators.joins import skew_safe_join, sparse_join
 
 # A block holds about this many documents at most, and about this much of their text.
 BLOCK_DOCUMENTS = 512
@@ -81,42 +84,49 @@ class Similarity:
 
 
 def find_near_duplicates(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_documents: int = BLOCK_DOCUMENTS
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    block_documents: int = BLOCK_DOCUMENTS,
+    among: DataFrame | None = None,
 ) -> DataFrame:
     """Each ``doc_id`` with its ``n_shingles``, ``component_id`` and ``kept``.
 
-    ``component_id`` is the smallest id that links reach, and that document is the one kept. Null
-    texts and texts without words are linked with nothing. Rows that share an id are one document,
-    with the greatest of their texts, and rows without an id get no result. Other columns are
-    ignored, and an empty table gives an empty one.
+    ``component_id`` is the smallest id that links reach, and that document is the one kept. With
+    ``among``, only documents whose ``doc_id`` occurs there take part.
+
+    Texts of any length are compared whole. Null texts and texts without words are linked with
+    nothing. Rows that share an id are one document, with the greatest of their texts, and rows
+    without an id get no result. Other columns are ignored, and an empty table gives an empty one.
     """
     texts = distinct_documents(ids_and_texts(docs))
-    sketches = saved(_sketches(texts, similarity.words))
+    sketches = _sketches(texts, similarity.words)
+    if among is not None:
+        sketches = sketches.join(among.hint("merge"), "doc_id", "semi")
+    sketches = saved(sketches)
     with_words = sketches.where(F.col("n_shingles") > 0)
     originals = saved(with_words.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
-    distinct = sketches.select("doc_id", "registers").join(originals, "doc_id", "semi")
+    distinct = sketches["doc_id", "registers"].join(originals.hint("merge"), "doc_id", "semi")
 
     buckets = saved(_buckets(distinct, hyperminhash.band_width(similarity.percent / 100)))
     buckets = _without_crowds(buckets, texts, similarity, CROWDED_BLOCKS * block_documents)
     plausible = link_within_groups(
         buckets.withColumn("load", F.lit(1 / block_documents)),
-        rows_with_keys(sketches.drop("digest"), buckets, "doc_id"),
+        sparse_join(sketches.drop("digest"), buckets.select("doc_id").distinct(), "doc_id"),
         similarity.plausible,
     )
     clusters = connected_components(plausible)
 
-    members = clusters.select(
-        F.col("component_id").alias("group"), F.explode(F.array(*clusters.columns)).alias("doc_id")
-    ).distinct()
-    own_sketches = rows_with_keys(sketches.drop("digest"), members, "doc_id")
-    own_texts = rows_with_keys(texts, members, "doc_id")
-    candidates = saved(members.join(own_sketches, "doc_id").join(own_texts, "doc_id"))
+    group, ends = F.col("component_id").alias("group"), F.explode(F.array(*clusters.columns))
+    members = saved(clusters.select(group, ends.alias("doc_id")).distinct())
+    own_texts = sparse_join(texts, members, "doc_id")
+    candidates = saved(own_texts.join(sketches.drop("digest").hint("merge"), "doc_id"))
     load = F.greatest(F.lit(1 / block_documents), F.octet_length("text") / BLOCK_TEXT_BYTES)
     links = link_within_groups(
         candidates.select("group", "doc_id", F.least(load, F.lit(0.5)).alias("load")),
         candidates.drop("group"),
         similarity.confirmed,
         subgroups=buckets,
+        shortcut=partial(_link_near_misses, candidates, similarity, block_documents),
     )
 
     by_digest = originals.join(connected_components(links), "doc_id", "left").select(
@@ -131,13 +141,44 @@ def find_near_duplicates(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep one row of each group of near copies, and all rows without an id, with all columns."""
-    copies = find_near_duplicates(docs, similarity).where(~F.col("kept")).select("doc_id")
-    kept = distinct_documents(docs).join(saved(copies), "doc_id", "anti")
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), unedited: DataFrame | None = None
+) -> DataFrame:
+    """Keep one row of each group of near copies, and all rows without an id, with all columns.
+
+    Cleaning can cut out just what two copies share. If ``unedited`` holds the documents as they
+    were before, copies by those texts go first, and then copies by the present texts of the rest.
+    """
+    if unedited is None:
+        copies = _copies(docs, similarity)
+    else:
+        ids = docs.select("doc_id").distinct()
+        copies = _copies(unedited, similarity, among=ids)
+        copies = copies.union(_copies(docs, similarity, among=ids.join(copies, "doc_id", "anti")))
+    kept = sparse_join(distinct_documents(docs), copies, "doc_id", "anti")
     return docs.where(F.col("doc_id").isNull()).unionByName(kept)
 
 
+def _copies(docs: DataFrame, similarity: Similarity, among: DataFrame | None = None) -> DataFrame:
+    groups = find_near_duplicates(docs, similarity, among=among)
+    return saved(groups.where(~F.col("kept")).select("doc_id"))
+
+
+def _link_near_misses(
+    texts: DataFrame, similarity: Similarity, block_documents: int, members: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    @F.arrow_udf("array<long>")
+    def shingle_sets(texts: pa.Array) -> pa.Array:
+        parts = (texts[rows] for rows in slices_of(texts, 1 << 20))
+        hashed = (hashes for part in parts for hashes in hashed_shingles(part, similarity.words))
+        return pa.array([_as_set(hashes).view(np.int64) for hashes in hashed])
+
+    sets = members.join(texts.select("doc_id", "text"), "doc_id").select(
+        "group", "doc_id", "stray", shingle_sets("text").alias("marks")
+    )
+    return link_by_deviations(saved(sets), similarity.percent, block_documents)
+
+
 def _sketches(texts: DataFrame, words: int) -> DataFrame:
     """Each text's ``n_shingles``, a 128-bit ``digest`` of its whole set, and its ``registers``."""
 
@@ -185,7 +226,8 @@ def _without_crowds(
             doc_ids = np.repeat(batch["doc_id"].to_numpy(), [len(shingles) for shingles in sets])
             yield pa.record_batch({"group": np.concatenate(sets).view(np.int64), "doc_id": doc_ids})
 
-    crowded = rows_with_keys(texts, rows_with_keys(buckets, crowds, "group"), "doc_id")
+    members = saved(skew_safe_join(buckets, crowds, "group").select("doc_id").distinct())
+    crowded = sparse_join(texts, members, "doc_id")
     shingles = saved(crowded.mapInArrow(list_shingles, "group long, doc_id long"))
     own = Window.partitionBy("doc_id")
     size, rarer = F.count("*").over(own), F.row_number().over(own.orderBy("count", "group")) - 1
@@ -228,7 +270,7 @@ def _shared_groups(members: DataFrame) -> DataFrame:
         .groupBy("size", "least", "members")
         .agg(F.min("group").alias("group"))
     )
-    return rows_with_keys(members, saved(shared.select("group")), "group")
+    return sparse_join(members, saved(shared.select("group")), "group")
 
 
 def _as_set(values: np.ndarray) -> np.ndarray:
