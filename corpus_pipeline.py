@@ -3,23 +3,33 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder of input
 tables. All but the last return the columns that they were given.
 
-A null or empty text falls to the quality rules; the later stages keep it. Rows without an id pass
-through both deduplication stages untouched, and rows that share an id leave them as one. An empty
-table stays empty, and other columns pass through whatever their names.
+Deleting repeated lines cuts out just what makes a text a near copy or part of a benchmark. The two
+stages after it therefore judge each document that reaches them twice: by the text that it has now,
+and by the text that its id has in the input table.
+
+A null or empty text falls to the quality rules; the later stages keep it. Texts of any length are
+judged whole. Rows without an id pass through both deduplication stages untouched, and rows that
+share an id leave them as one. An empty table stays empty. An integer ``n_chars`` follows a text
+that loses lines, and all other columns pass through whatever their names.
 """
 
 import argparse
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from threadtone.llm.decontamination import find_contamination
+from threadtone.llm.frames import saved
 from threadtone.llm.line_dedup import remove_repeated_lines
 from threadtone.llm.near_dedup import drop_near_duplicates
 from threadtone.llm.packing import assemble_sequences, cut_pieces, group_count, pack_pieces
-from threadtone.llm.quality import judge_quality
+from threadtone.llm.quality import judge_quality, standard_rules
 from threadtone.llm.queries import read_table, word_encoder
+from threadtone.operators.joins import sparse_join
 from threadtone.runtime import releasing_shuffles, releasing_tables, session_builder, work_folder
 from threadtone.sources.files import Location
 
@@ -30,23 +40,30 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines, and drop the documents that held nothing else."""
-    cleaned = remove_repeated_lines(_packed(docs))
-    emptied = (F.size("removed_runs") > 0) & ~F.col("text").rlike(r"\S")
-    kept = _unpacked(cleaned.where(~emptied), docs)
-    if "n_chars" not in docs.columns:
-        return kept
-    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Delete later copies of runs of lines, and drop the remains that fail a quality rule."""
+    changed = F.size("removed_runs") > 0
+    is_scrap = changed & reduce(or_, standard_rules().values())
+    # A generator keeps Spark from rebuilding the text for each rule that reads it.
+    cleaned = remove_repeated_lines(_packed(docs)).withColumn("text", F.explode(F.array("text")))
+    cleaned = cleaned.where(~is_scrap)
+    if "n_chars" in docs.columns and isinstance(docs.schema["n_chars"].dataType, IntegralType):
+        length = F.length("text").try_cast(docs.schema["n_chars"].dataType)
+        n_chars = F.when(changed, length).otherwise(F.col("row.n_chars"))
+        cleaned = cleaned.withColumn("row", F.col("row").withField("n_chars", n_chars))
+    return _unpacked(cleaned, docs)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of texts that share 80% of their five-word shingles."""
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, unedited=read_table(spark, sf_dir, "documents"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents in which 5% of the words or more are benchmark text."""
-    found = find_contamination(_packed(docs), read_table(spark, sf_dir, "benchmark"))
+    """Drop the documents in which 5% of the words or more are, or were, benchmark text."""
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    unedited = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    tainted = saved(find_contamination(unedited, benchmark).where("contaminated").select("doc_id"))
+    found = find_contamination(sparse_join(_packed(docs), tainted, "doc_id", "anti"), benchmark)
     return _unpacked(found.where(~F.col("contaminated")), docs)
 
 

@@ -1,6 +1,7 @@
 """The pipeline on a small corpus with one made-up case for each stage."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.checks import assert_rows, working_tables
@@ -35,12 +36,36 @@ def test_each_stage_removes_its_case_and_keeps_the_columns(spark, tmp_path, ids_
         columns, docs, left = docs.dtypes, saved(stage(spark, docs, folder)), left - removed
         assert docs.dtypes == columns
         assert set(map(tuple, docs["doc_id", "kept"].collect())) == {(n, "mine") for n in left}
+    assert_rows(docs.select("n_chars").distinct(), [("mine",)])
 
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, folder).orderBy("start").collect()
     for doc_id, text in clean.items():
         assert b"".join(p.ids for p in pieces if p.doc_id == doc_id) == as_blob(ids_of(text))
 
 
+def test_lost_lines_hide_no_copy_and_no_benchmark_text(spark, tmp_path, ids_of):
+    lines = [prose(f"line{n}", 15) for n in range(30)]
+    # Each later stage also meets the texts that the quality rules would have kept from it.
+    kept = {1: "\n".join(lines), 2: prose(2, 40), 7: None, 8: "", 9: prose(9, 60_000)}
+    rows = kept | {
+        2: f"{lines[0]}\n{kept[2]}",
+        3: "\n".join([*lines[:10], prose(3, 15), *lines[11:]]),
+        4: f"{lines[1]}\na scrap",
+        5: f"{prose(5, 50)}\n{QUESTION}",
+        6: f"{prose(6, 50)}\n{QUESTION}",
+    }
+    folder = write_tables(spark, tmp_path, rows)
+    docs = spark.read.parquet(f"{folder}/documents.parquet").withColumn("n_chars", F.lit(-1))
+    left = set(rows)
+    for (_, stage), removed in zip(corpus_pipeline.STAGES[1:], [{4}, {3}, {5, 6}]):
+        docs, left = saved(stage(spark, docs, folder)), left - removed
+        assert_rows(docs.select("doc_id"), zip(left))
+    expected = [(n, text, len(text) if n == 2 else -1) for n, text in kept.items()]
+    assert_rows(docs.select("doc_id", "text", "n_chars"), expected)
+    packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder).groupBy("doc_id").sum("length")
+    assert_rows(packed, [(n, len(ids_of(text))) for n, text in kept.items()])
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert_rows(corpus_pipeline.run(spark, write_tables(spark, tmp_path, [])), [])
 
