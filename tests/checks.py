@@ -52,6 +52,22 @@ def session_settings(spark, settings):
             spark.conf.set(key, value)
 
 
+def rows_read(frame):
+    """Run a query, and count the rows that its file scans could not skip."""
+
+    def scanned(plan):
+        if plan.nodeName() == "AdaptiveSparkPlan":
+            return scanned(plan.executedPlan())
+        if plan.nodeName().endswith("QueryStage"):
+            return scanned(plan.plan())
+        if plan.nodeName().startswith("Scan parquet"):
+            return plan.longMetric("numOutputRows").value()
+        return sum(scanned(plan.children().apply(n)) for n in range(plan.children().size()))
+
+    frame.collect()
+    return scanned(frame._jdf.queryExecution().executedPlan())
+
+
 def working_tables(spark):
     """The intermediate tables in the session's shared folder."""
     return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("table-*"))

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.checks import assert_matches_sql, assert_rows, rows_of
+from tests.checks import assert_matches_sql, assert_rows, rows_of, rows_read
 from tests.forum import DAY, NEW_YEAR, comment, comments_frame, stories_frame, story, toy_model
 from tests.stops import file_times, stop_before_publishing
 from threadtone.jobs.backfill import backfill_scores, scored_table
@@ -66,7 +66,7 @@ def test_deltas_are_sorted_and_compacted_in_levels(spark, tmp_path, monkeypatch)
         assert keys == sorted(keys)
 
 
-def test_a_merge_is_atomic_repeatable_and_leaves_other_months_alone(spark, tmp_path):
+def test_a_merge_is_atomic_repeatable_and_rewrites_nothing(spark, tmp_path):
     table = comment_table(spark, str(tmp_path))
     stored = table.upsert(
         comments_frame(
@@ -100,10 +100,33 @@ def test_a_merge_is_atomic_repeatable_and_leaves_other_months_alone(spark, tmp_p
             ("fresh", "new", "inserted"),
         ],
     )
-    assert set(stored.paths(["2018-02"])) < set(merged.paths())
+    assert set(stored.paths()) < set(merged.paths())
     assert table.upsert(delivery) == merged
 
 
+def test_scattered_keys_read_and_write_a_small_share_of_a_long_history(spark, tmp_path):
+    def fetches(*span, retrieved_on):
+        columns = "format_string('%07d', id) AS id", "string(id) AS title", "id AS score"
+        times = f"{NEW_YEAR}L AS created_utc", f"{retrieved_on}L AS retrieved_on"
+        return spark.range(*span).selectExpr(*columns, *times)
+
+    def rows_written():
+        return sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet"))
+
+    table, size = submission_table(spark, str(tmp_path)), 900_000
+    table.upsert(fetches(size, retrieved_on=0))
+    # 300 of these ids lie all over the history, and the other 3,000 are new.
+    found = table.lookup(fetches(0, 11 * size, 3_000, retrieved_on=0))
+    assert 300 <= rows_read(found) < 0.1 * size and found.count() == 300
+
+    table.upsert(fetches(1, retrieved_on=1))
+    assert rows_written() == size + 1
+    with patch("threadtone.sources.delta_table.FANOUT", 2):
+        table.upsert(fetches(2, retrieved_on=2))
+    assert rows_written() == size + 3 and len(table.latest().paths()) == 2
+    assert_rows(table.read().groupBy("retrieved_on").count(), [(0, size - 2), (2, 2)])
+
+
 def test_the_daily_report_follows_edits_late_stories_and_emptied_days(spark, tmp_path):
     comments = comment_table(spark, str(tmp_path / "comments"))
     stories = submission_table(spark, str(tmp_path / "stories"))

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from threadtone.jobs.records import RecordTable
 from threadtone.model import SentimentModel
-from threadtone.operators.joins import rows_with_keys
 from threadtone.operators.scoring import flag_comments
-from threadtone.operators.stories import stories_of, with_copies
+from threadtone.operators.stories import with_copies
 from threadtone.operators.tallies import COUNTS, count_flags, net_changes, net_tallies, scale
 from threadtone.runtime import materialize
 from threadtone.sources import schemas
@@ -43,8 +42,8 @@ def refresh_daily_report(
     booked = ledger.latest().notes
     if booked != reflected:
         old, new = (comments.version(notes.get("comments", 0)) for notes in (booked, reflected))
-        known = stories.version(reflected["stories"]).read()
-        arrivals = known.where(F.col("inserted_in") > booked.get("stories", 0))
+        known = stories.version(reflected["stories"])
+        arrivals = known.read().where(F.col("inserted_in") > booked.get("stories", 0))
         adopted = ledger.lookup(arrivals.selectExpr("id AS link_id"))
         ledger.add(_entries(_changed_tallies(old, new, model), adopted, known), **reflected)
 
@@ -70,20 +69,22 @@ def compare_reports(later: TableVersion, earlier: TableVersion) -> DataFrame:
 
 def _changed_tallies(old: TableVersion, new: TableVersion, model: SentimentModel) -> DataFrame:
     """Per story and day, the comments written between two versions less those they replaced."""
-    months = new.parts_changed_since(old)
-    written = new.read(months).where(F.col("updated_in") > old.number)
+    written = new.read(new.parts_changed_since(old)).where(F.col("updated_in") > old.number)
     replacements = written.where(F.col("inserted_in") <= old.number)
+    # One version writes an id only once.
+    current = new.table.combine(written) if new.number > old.number + 1 else written
     gained, lost = (
         count_flags(flag_comments(rows, model), "link_id", "day")
-        for rows in (written, rows_with_keys(old.read(months), replacements, "id"))
+        for rows in (current, old.table.lookup(replacements, old))
     )
     return gained.union(scale(lost, -1)).where(F.col("link_id").isNotNull())
 
 
-def _entries(changes: DataFrame, adopted: DataFrame, stories: DataFrame) -> DataFrame:
+def _entries(changes: DataFrame, adopted: DataFrame, stories: TableVersion) -> DataFrame:
     """Ledger entries that book the changes, and move the tallies whose story has arrived."""
     tallies = materialize(changes.union(adopted))
-    placed = with_copies(tallies, stories_of(tallies, stories), how="left").select(
+    known = stories.table.stored_rows(tallies.selectExpr("link_id AS id"), stories)
+    placed = with_copies(tallies, known, how="left").select(
         F.when(F.col("copies").isNull(), F.col("link_id")).alias("link_id"), "day", *COUNTS
     )
     return _net_entries(placed.union(scale(adopted, -1)))

@@ -1,64 +1,69 @@
 """Stored tables that hold the current version of every comment and story."""
 
+import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadtone.functions.dates import utc_day
-from threadtone.operators.joins import rows_with_keys
+from threadtone.operators.joins import split_by_keys
 from threadtone.operators.versions import COMMENT_PRECEDENCE, SUBMISSION_PRECEDENCE, latest_versions
 from threadtone.runtime import materialize, materialize_table, releasing_tables
 from threadtone.sources import schemas
-from threadtone.sources.stored_table import StoredTable, TableVersion, month_part
+from threadtone.sources.delta_table import FANOUT, DeltaTable
+from threadtone.sources.stored_table import TableVersion
 
 # The table versions in which a row's id first appeared, and in which the row was last written.
 STAMPS = ("inserted_in", "updated_in")
 
 
-class RecordTable(StoredTable):
-    """One row per id, divided by the month of creation, with the version ``STAMPS`` of each row."""
+class RecordTable(DeltaTable):
+    """One row per id, with its version ``STAMPS``. Replaced rows are left out when it is read."""
 
     def __init__(
         self, spark: SparkSession, folder: str, schema: str, precedence: Sequence[str]
     ) -> None:
         stamps = ", ".join(f"{stamp} int" for stamp in STAMPS)
-        super().__init__(spark, folder, f"{schema}, {stamps}", month_part(utc_day()))
+        last_written = partial(latest_versions, precedence=(*STAMPS, *precedence))
+        super().__init__(spark, folder, f"{schema}, {stamps}", "id", last_written)
         self.precedence = precedence
 
+    def read(self, version: TableVersion | None = None) -> DataFrame:
+        """The rows now or in an earlier ``version``. Only those of edited ids are shuffled."""
+        stored = (version or self.latest()).read()
+        edited, plain = split_by_keys(stored, stored.where("updated_in > inserted_in"), "id")
+        return plain.unionByName(self.combine(edited))
+
     def upsert(self, fetches: DataFrame) -> TableVersion:
-        """Merge a delivery, rewriting only the months in which something changes.
+        """Merge a delivery, writing only the rows that it inserts or replaces.
 
         The delivery's newest row of an id is inserted if the id is new, and replaces the stored
         row if it was fetched strictly later. A delivery that changes nothing, such as a repeated
-        one, publishes no version.
+        one, publishes no version. Writes are compacted only with others of about their size.
         """
         base = self.latest()
         stamp = F.lit(base.number + 1)
         delivered = latest_versions(fetches, self.precedence).withColumn("updated_in", stamp)
-        if base.number == 0:
-            return base.append(delivered.withColumn("inserted_in", stamp))
         with releasing_tables(self.spark):
-            return self._merge(base, materialize(delivered))
-
-    def _merge(self, base: TableVersion, delivered: DataFrame) -> TableVersion:
-        stored = rows_with_keys(base.read(), delivered, "id").select(
-            "id",
-            "inserted_in",
-            F.col("retrieved_on").alias("stored_on"),
-            self.part.alias("old_part"),
-        )
+            changes = materialize_table(self._changes(base, delivered))
+            size = changes.count()
+            return self.add(changes, base=base, level=int(math.log(size, FANOUT))) if size else base
+
+    def _changes(self, base: TableVersion, delivered: DataFrame) -> DataFrame:
+        if base.number == 0:
+            return delivered.withColumn("inserted_in", F.col("updated_in"))
+        delivered = materialize(delivered)
+        # Of an id's stored rows, the last written was also fetched last.
+        by_id = self.stored_rows(delivered, base).groupBy("id", "inserted_in")
+        stored = by_id.agg(F.max("retrieved_on").alias("stored_on"))
         is_newer = "coalesce(retrieved_on > stored_on, retrieved_on IS NOT NULL)"
-        changes = materialize_table(
+        return (
             delivered.join(stored, "id", "left")
             .where(f"inserted_in IS NULL OR {is_newer}")
             .withColumn("inserted_in", F.coalesce("inserted_in", "updated_in"))
+            .drop("stored_on")
         )
-        old_parts = [part for (part,) in changes.select("old_part").distinct().collect()]
-        if not old_parts:
-            return base
-        kept = base.read(old_parts).join(changes.select("id"), "id", "left_anti")
-        return base.replace(old_parts, kept.union(changes.select(kept.columns)))
 
 
 def comment_table(spark: SparkSession, folder: str) -> RecordTable:
@@ -78,4 +83,4 @@ def with_actions(later: TableVersion, earlier: TableVersion) -> DataFrame:
         .when(F.col("updated_in") > earlier.number, "updated")
         .otherwise("kept")
     )
-    return later.read().withColumn("action", action).drop(*STAMPS)
+    return later.table.read(later).withColumn("action", action).drop(*STAMPS)

@@ -1,16 +1,22 @@
-"""Keyed tables whose updates cost what the update holds, not what the table holds."""
+"""Keyed tables whose updates and lookups cost what they hold, not what the table holds."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtone.operators.joins import rows_with_keys
-from threadtone.sources.stored_table import StoredTable, TableVersion
+from threadtone.sources.stored_table import PAGE_ROWS, StoredTable, TableVersion
 
 # This many writes of one level are combined into one of the next.
 FANOUT = 8
 
+# Up to this many keys of a lookup are sought one by one. Planning each takes about a millisecond.
+MAX_SOUGHT_KEYS = 10_000
+
+# Spark hands Parquet a longer list of keys as a set, of which only the two ends skip anything.
+_KEYS_PER_LIST = 10
+
 
 class DeltaTable(StoredTable):
     """A table that stores changes as they come, and applies ``combine`` when it is read.
@@ -35,15 +41,45 @@ class DeltaTable(StoredTable):
         """The current rows."""
         return self.combine(super().read())
 
-    def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows whose key occurs in ``keys``."""
-        return self.combine(rows_with_keys(super().read(), keys, self.sorted_by))
+    def lookup(self, keys: DataFrame, version: TableVersion | None = None) -> DataFrame:
+        """The rows whose key occurs in ``keys``, now or in an earlier ``version``."""
+        return self.combine(self.stored_rows(keys, version or self.latest()))
+
+    def stored_rows(self, keys: DataFrame, version: TableVersion) -> DataFrame:
+        """What ``version`` has stored under these keys, before it is combined.
+
+        Keys outside the table's span, such as new ids, are set aside. Each of the others reads
+        about one page of each write, however scattered they are. If they are more than the table
+        has pages, or than ``MAX_SOUGHT_KEYS``, their whole range is scanned instead.
+        """
+        key = F.col(self.sorted_by)
+        least, greatest, rows = version.span()
+        keys = keys.select(key).where(key.between(least, greatest)).distinct()
+        most = min(rows // PAGE_ROWS, MAX_SOUGHT_KEYS)
+        sought = sorted(value for (value,) in keys.take(most + 1))
+        if len(sought) > most:
+            return rows_with_keys(version.read(), keys, self.sorted_by)
+        return version.read(None if sought else []).where(_search_tree(key, sought))
 
-    def add(self, changes: DataFrame, **notes: object) -> TableVersion:
-        """Publish a version with ``changes`` applied."""
-        base, full = self.latest(), []
-        while len(base.parts.get(str(len(full)), ())) >= FANOUT - 1:
-            full.append(str(len(full)))
+    def add(
+        self, changes: DataFrame, base: TableVersion | None = None, level: int = 0, **notes: object
+    ) -> TableVersion:
+        """Publish ``changes`` on top of ``base``, which must still be the newest version.
+
+        A large change may enter at a high ``level``, where small ones do not rewrite it.
+        """
+        base, full = base or self.latest(), []
+        while len(base.parts.get(str(level), ())) >= FANOUT - 1:
+            full.append(str(level))
+            level += 1
         if full:
             changes = self.combine(base.read(full).unionByName(changes))
-        return base.replace(full, changes.withColumn("level", F.lit(len(full))), **notes)
+        return base.replace(full, changes.withColumn("level", F.lit(level)), **notes)
+
+
+def _search_tree(key: Column, ordered: Sequence) -> Column:
+    """Whether ``key`` is among ascending values, as comparisons that a page index can answer."""
+    if len(ordered) <= _KEYS_PER_LIST:
+        return key.isin(ordered)
+    low, high = ordered[: len(ordered) // 2], ordered[len(ordered) // 2 :]
+    return (key < high[0]) & _search_tree(key, low) | (key >= high[0]) & _search_tree(key, high)

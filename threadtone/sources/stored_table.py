@@ -19,6 +19,9 @@ from threadtone.sources.files import Location
 
 UNDATED = "undated"
 
+# The rows in a Parquet page of a sorted table, which is the least that a lookup can read.
+PAGE_ROWS = 256
+
 _PART = "part"
 _MAX_FOLDERS_PER_PART = 32
 
@@ -76,6 +79,11 @@ class StoredTable:
         """The parts that ``rows`` fall into."""
         return sorted(part for (part,) in rows.select(self.part).distinct().collect())
 
+    def measure(self, write: str) -> list:
+        """The least and greatest key of one write, and its number of rows."""
+        rows = self.spark.read.schema(self.schema).parquet((self.data / write).path)
+        return list(rows.agg(F.min(self.sorted_by), F.max(self.sorted_by), F.count("*")).first())
+
     def unused_folders(self) -> list[str]:
         """The data folders that the newest version does not read.
 
@@ -94,12 +102,21 @@ class TableVersion:
     Attributes:
         parts: For each part, the writes that hold its rows.
         notes: What the writer recorded with this version, such as the last batch it applied.
+        spans: For each write of a sorted table, its least and greatest key and its number of rows.
     """
 
     table: StoredTable
     number: int
     parts: dict[str, list[str]] = field(default_factory=dict)
     notes: dict[str, object] = field(default_factory=dict)
+    spans: dict[str, list] = field(default_factory=dict)
+
+    def span(self) -> tuple:
+        """The least and greatest key of a sorted table, and its number of stored rows."""
+        writes = {write for own in self.parts.values() for write in own}
+        spans = [self.spans.get(write) or self.table.measure(write) for write in writes]
+        keys = [key for *ends, _ in spans for key in ends if key is not None]
+        return min(keys, default=None), max(keys, default=None), sum(rows for *_, rows in spans)
 
     def paths(self, parts: Collection[str] | None = None) -> list[str]:
         """The data folders of the given parts, or of all."""
@@ -128,19 +145,22 @@ class TableVersion:
         columns = StructType.fromDDL(self.table.schema).names
         labelled = rows.select(*columns, self.table.part.alias(_PART))
         if key := self.table.sorted_by:
-            arranged = labelled.repartitionByRange(key).sortWithinPartitions(_PART, key)
+            ordered = labelled.repartitionByRange(key).sortWithinPartitions(_PART, key)
+            writer = ordered.write.option("parquet.page.row.count.limit", PAGE_ROWS)
         else:
-            arranged = labelled.hint("rebalance", _PART)
-        arranged.write.partitionBy(_PART).parquet(folder.path)
+            writer = labelled.hint("rebalance", _PART).write
+        writer.partitionBy(_PART).parquet(folder.path)
 
         live = {part: writes for part, writes in self.parts.items() if part not in parts}
         for name in folder.names():
             part = name.removeprefix(f"{_PART}=")
             live[part] = [*live.get(part, []), write]
-        successor = TableVersion(self.table, self.number + 1, live, self.notes | notes)
-        with self.table.manifest(successor.number).staged() as staging:
-            staging.write_json({"parts": successor.parts, "notes": successor.notes})
-        return successor
+        writes = [own for listed in live.values() for own in listed] if key else []
+        spans = {own: self.spans.get(own) or self.table.measure(own) for own in writes}
+        state = {"parts": live, "notes": self.notes | notes, "spans": spans}
+        with self.table.manifest(self.number + 1).staged() as staging:
+            staging.write_json(state)
+        return TableVersion(self.table, self.number + 1, **state)
 
     def append(self, rows: DataFrame, **notes: object) -> "TableVersion":
         """Add rows. Parts that have been appended to very often are compacted on the way."""
