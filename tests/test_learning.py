@@ -1,5 +1,7 @@
 """Fitted models, checked against exact minimisers and on held-out rows."""
 
+import zlib
+from collections import defaultdict
 from itertools import product
 
 import numpy as np
@@ -15,10 +17,11 @@ from tests.brute_force import (
     pairwise_auc,
 )
 from tests.checks import assert_rows, sql_rows
-from tests.forum import comment, comments_frame, labels_frame, learnable_forum, write_archive
+from tests.forum import comment, comments_frame, labels_frame, learnable_forum, story, write_archive
 from threadtone.functions.draws import fold_of
 from threadtone.functions.forum import is_unmarked
 from threadtone.functions.text import TextOptions
+from threadtone.jobs.training import TUNING
 from threadtone.learning.fitting import describe_weights, prepare_examples, train_model
 from threadtone.learning.topics import TopicSettings, story_topics
 from threadtone.learning.vocabulary import fit_vocabulary, select_vocabulary
@@ -259,6 +262,37 @@ def test_the_tuned_job_saves_a_converged_model_and_flags_with_it(spark, folder):
         margins = count_matrix([row.terms for row in scored], terms) @ weights + chosen.weight
         assert chosen.n_scored == len(scored)
         assert chosen.n_flagged == (logistic(margins) > chosen.threshold).sum()
+        if len(labeled) >= 1000:
+            folds = np.array([zlib.crc32(row.id.encode()) % 5 for row in labeled])
+            assert_tuned_for_fresh_folds(*problem, folds, chosen)
+
+
+def assert_tuned_for_fresh_folds(counts, targets, folds, chosen):
+    areas, chances = defaultdict(float), np.empty(len(targets))
+    for penalty, fold in product(TUNING.penalties, range(5)):
+        tested = folds == fold
+        weights, intercept = exact_fit(counts[~tested], targets[~tested], penalty)
+        areas[penalty] += pairwise_auc(counts[tested] @ weights, targets[tested]) / 5
+        if penalty == chosen.reg_param:
+            chances[tested] = logistic(counts[tested] @ weights + intercept)
+
+    def f1(threshold):
+        flagged = chances > threshold
+        return 2 * targets[flagged].sum() / (flagged.sum() + targets.sum())
+
+    assert max(areas.values()) - areas[chosen.reg_param] <= 0.025
+    assert max(map(f1, chances)) - f1(chosen.threshold) <= 0.06
+
+
+def test_the_tuned_job_gives_no_weights_or_flags_for_a_missing_class(spark, tmp_path):
+    comments, labels = learnable_forum(36)
+    judgements = [{"input_id": id, "stance": stance} for id, stance in labels if stance != "-1"]
+    tables = {"forum_comments": comments, "submissions": [story("s1")], "stance_labels": judgements}
+    found = training.tuned_sentiment_job(spark, write_archive(tmp_path, **tables))
+    assert_rows(
+        found.selectExpr("polarity", "isnull(weight)", "isnull(n_flagged)", "n_scored").distinct(),
+        [("pos", False, False, 36), ("neg", True, True, 36)],
+    )
 
 
 @pytest.mark.parametrize("archive", ["sample_folder", "odd_folder", "empty_folder"])

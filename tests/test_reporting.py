@@ -3,6 +3,8 @@
 import csv
 import datetime
 import json
+from dataclasses import replace
+from functools import partial
 from pathlib import Path
 from unittest.mock import patch
 
@@ -21,8 +23,15 @@ from tests.stops import file_times, stop_before_publishing
 from threadtone.cli import main
 from threadtone.jobs.backfill import scored_table
 from threadtone.jobs.daily_report import daily_table
-from threadtone.jobs.reporting import monthly_report_from_files, run_from_tables, write_reports
+from threadtone.jobs.reporting import (
+    Scope,
+    monthly_report_from_files,
+    run_from_tables,
+    run_tuned,
+    write_reports,
+)
 from threadtone.operators.reports import REPORT_KEYS
+from threadtone.learning.fitting import QUICK
 from threadtone.plans import reports
 from threadtone.sources.archive import Archive
 from threadtone.sources.model_store import load_model
@@ -95,7 +104,7 @@ def test_unreadable_daily_lines_are_dropped(spark, tmp_path, order):
     assert_rows(monthly_report_from_files(spark, str(path)), [(1, 2018, 0.75, 0.25)])
 
 
-def test_a_stopped_job_is_finished_with_the_model_it_saved(spark, tmp_path):
+def test_a_stopped_job_goes_on_only_with_its_model_and_settings(spark, odd_folder, tmp_path):
     comments, labels = learnable_forum()
     tables = comments_frame(spark, *comments), stories_frame(spark, story("s1"))
     inputs = *tables, labels_frame(spark, *labels), str(tmp_path / "job")
@@ -103,6 +112,18 @@ def test_a_stopped_job_is_finished_with_the_model_it_saved(spark, tmp_path):
         run_from_tables(*inputs)
     before = file_times(tmp_path)
 
+    other_runs = {
+        "thresholds was": partial(run_from_tables, settings=replace(QUICK, thresholds={"pos": 1})),
+        "scope was": partial(run_from_tables, scope=Scope(fraction=0.05)),
+        "tuned_thresholds was": partial(run_tuned, settings=QUICK),
+    }
+    for difference, other_run in other_runs.items():
+        with pytest.raises(ValueError, match=difference):
+            other_run(*inputs)
+    with pytest.raises(ValueError, match="comments_files was"):
+        run_from_tables(Archive(spark, odd_folder).comments, *inputs[1:])
+    assert file_times(tmp_path) == before
+
     with patch("threadtone.jobs.reporting.train_and_test", side_effect=AssertionError):
         finished = run_from_tables(*inputs)
     assert file_times(tmp_path).items() > before.items()
@@ -135,8 +156,10 @@ def test_the_command_line_takes_model_settings_thresholds_and_a_scope(spark, tmp
     tables = f"--comments {tmp_path}/forum_comments.parquet"
     tables += f" --submissions {tmp_path}/submissions.parquet"
     training = f"--labels {tmp_path}/stance_labels.parquet --penalties 3 0.5 --min-support 60"
-    main(f"run-tuned {tables} {training} --raw-whitespace --output {tmp_path}/job".split())
+    training += " --raw-whitespace --pos-threshold 0.4"
+    main(f"run-tuned {tables} {training} --output {tmp_path}/job".split())
     model = load_model(spark, f"{tmp_path}/job/model")
+    assert model.thresholds["pos"] == 0.4 and model.thresholds["neg"] != QUICK.thresholds["neg"]
     assert model.text.raw_whitespace and model.validation["pos"] == {"reg_param": 0.5, "cv_auc": 1}
     assert_rows(read_report(spark, f"{tmp_path}/job/reports/overall", "overall"), [(1 / 3, 1 / 3)])
 

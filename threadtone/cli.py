@@ -13,6 +13,7 @@ from typing import get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 from threadtone.functions.forum import MARKERS
+from threadtone.functions.polarity import POLARITIES
 from threadtone.functions.text import TextOptions
 from threadtone.jobs import ingest, reporting
 from threadtone.jobs.backfill import backfill_scores, scored_table
@@ -112,10 +113,10 @@ def run_tuned(
     thresholds: dict,
     scope: Scope,
 ) -> None:
-    """Run the whole job on all labels, tuning penalties and, if none is given, thresholds."""
+    """Run the whole job on all labels, tuning penalties and each threshold that is not given."""
     tables = _comments(spark, comments), _submissions(spark, submissions), _labels(spark, labels)
     settings = _settings(TUNING, training, thresholds)
-    tune = not thresholds
+    tune = [polarity for polarity in POLARITIES if polarity not in thresholds]
     _, reports = reporting.run_tuned(*tables, output, settings, scope, tune_thresholds=tune)
     reports.report("overall").show()
 
