@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from tests.checks import assert_rows
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, prose
-from threadtone.llm.alignment import align_tokens, count_links, score_links, spelled_groups
+from threadtone.llm.alignment import align_tokens, count_links, score_links
 from threadtone.llm.frames import saved
 from threadtone.llm.queries import aligned_tokenizers
 
@@ -39,7 +39,7 @@ def test_groups_and_counts_match_a_plain_walk(spark, pair, plain_tokenizers):
     expected = brute_force.alignments(texts, *plain_tokenizers)
     assert expected[0] == expected[1] == expected[8] == (0, 0, 0, 0, 0, "")
     assert_rows(
-        scored.select("doc_id", "row", *counts, spelled_groups("alignment")),
+        scored.select("doc_id", "row", *counts, "groups"),
         [(doc_id, "mine", *own) for (doc_id, _), own in zip(rows, expected)],
     )
 
@@ -57,4 +57,4 @@ def test_tied_pairs_are_all_best_and_unseen_pairs_count_zero(spark, pair):
 def test_a_table_without_tokens_has_no_links(spark, pair, rows):
     aligned = align_tokens(documents(spark, rows), pair)
     scored = score_links(aligned, count_links(aligned))
-    assert_rows(scored.select("count_sum", spelled_groups("alignment")), [(0, "")] * len(rows))
+    assert_rows(scored.select("count_sum", "groups"), [(0, "")] * len(rows))

@@ -17,20 +17,20 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadtone.llm.buffers import blob_array, flat_bytes, offsets_of, slices_of
 from threadtone.llm.frames import text_or_empty, with_fields
 from threadtone.llm.tokenizer_pair import LoadedPair, TokenizerPair
-from threadtone.llm.tokens import BATCH_BYTES
 
 _SIDE = "struct<ids: binary, closes: binary>"
 _PAIR = ["a_id", "b_id"]
 
 # Joins are fastest while their hash tables fit the processor's cache.
 _JOIN_BYTES = 64 << 10
-_TOKENS_PER_SLICE = 1 << 20
+_TEXT_BYTES_PER_SLICE = 2 << 20
+_TOKENS_PER_SLICE = 1 << 19
 
 
 class Tokens(NamedTuple):
@@ -57,9 +57,10 @@ def align_tokens(docs: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
     """
 
     @F.arrow_udf(f"struct<a: {_SIDE}, b: {_SIDE}>")
-    def align(texts: pa.Array) -> pa.Array:
-        parts = (_align(texts[rows], tokenizers.loaded()) for rows in slices_of(texts, BATCH_BYTES))
-        return pa.concat_arrays([alignments for part in parts for alignments in part])
+    def align(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for rows in slices_of(texts, _TEXT_BYTES_PER_SLICE):
+                yield pa.concat_arrays(list(_align(texts[rows], tokenizers.loaded())))
 
     sizes = {f"n_{side}": F.length(f"alignment.{side}.closes").cast("long") for side in "ab"}
     return docs.withColumn("alignment", align(text_or_empty())).withColumns(sizes)
@@ -87,14 +88,16 @@ def count_links(aligned: DataFrame) -> DataFrame:
 
 
 def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
-    """Add ``n_links``, how many of them are best as ``n_best``, and their ``count_sum``.
+    """Add ``n_links``, how many of them are best as ``n_best``, their ``count_sum`` and ``groups``.
+
+    ``groups`` spells the alignment with decimal ids, such as ``a1,a2|b1;a3|b2,b3``.
 
     ``counts`` comes from ``count_links``, whose bound makes it safe to broadcast. A pair that it
-    lacks counts zero, and a row without tokens gets zeros. Other columns stay, unless they have
-    one of the three names. Save ``aligned`` first, or both steps will tokenize it.
+    lacks counts zero. A row without tokens gets zeros and an empty text. Other columns stay, unless
+    they have one of the four names. Save ``aligned`` first, or both steps will tokenize it.
     """
     shared = aligned.sparkSession.sparkContext.broadcast(counts.toArrow().combine_chunks())
-    names = ["n_links", "n_best", "count_sum"]
+    names = ["n_links", "n_best", "count_sum", "groups"]
 
     def score_slice(alignments: pa.StructArray) -> pa.StructArray:
         counted = _links(alignments).join(shared.value, _PAIR, use_threads=False)
@@ -104,25 +107,16 @@ def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
         sums = sums.take(pc.index_in(np.arange(len(alignments)), value_set=sums["row"]))
         columns = sums.select(["count_all", "is_best_sum", "count_sum"]).columns
         totals = (column.cast(pa.int64()).fill_null(0).combine_chunks() for column in columns)
-        return pa.StructArray.from_arrays(totals, names)
+        return pa.StructArray.from_arrays([*totals, _spell(alignments)], names)
 
-    @F.arrow_udf("struct<n_links: long, n_best: long, count_sum: long>")
-    def score(alignments: pa.Array) -> pa.Array:
-        return pa.concat_arrays(list(map(score_slice, _slices(alignments))))
+    @F.arrow_udf("struct<n_links: long, n_best: long, count_sum: long, groups: string>")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for alignments in batches:
+            yield from map(score_slice, _slices(alignments))
 
     return with_fields(aligned, score("alignment"))
 
 
-def spelled_groups(alignment: Column | str) -> Column:
-    """The groups as text, such as ``a1,a2|b1;a3|b2,b3`` with decimal ids. No tokens give ``""``."""
-
-    @F.arrow_udf("string")
-    def spell(alignments: pa.Array) -> pa.Array:
-        return pa.concat_arrays(list(map(_spell, _slices(alignments))))
-
-    return spell(alignment)
-
-
 def _align(texts: pa.Array, pair: LoadedPair) -> Iterator[pa.StructArray]:
     encoded = pair.encode(texts)
     lengths = [pc.binary_length(spellings) for spellings in pair.spellings]

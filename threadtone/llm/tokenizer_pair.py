@@ -6,6 +6,7 @@ tokenizers only about words that it has not seen lately, which gives the same id
 """
 
 import os
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -49,11 +50,10 @@ class LoadedPair:
     """The two tokenizers in one process, and in ``spellings`` the bytes of each one's ids."""
 
     def __init__(self, byte_level: str, pieces: bytes) -> None:
-        self._a = Tokenizer.from_str(byte_level)
-        self._a.encode_special_tokens = True
-        self._b = SentencePieceProcessor(model_proto=pieces)
-        self._cache = WordCache(self._encode_words)
-        self.spellings = _entry_bytes(self._a), _piece_bytes(self._b)
+        a, b = Tokenizer.from_str(byte_level), SentencePieceProcessor(model_proto=pieces)
+        a.encode_special_tokens = True
+        self._cache = WordCache(partial(_encode_words, a, b))
+        self.spellings = _entry_bytes(a), _piece_bytes(b)
 
     def encode(self, texts: pa.Array) -> tuple[pa.ListArray, pa.ListArray]:
         """Both lists of ids for each text. They are empty unless both spell it exactly."""
@@ -67,10 +67,11 @@ class LoadedPair:
         exact = pc.and_(*(pc.equal(text, spaced) for text in spelled))
         return tuple(pc.if_else(exact, ids, pa.scalar([], ID_LISTS)) for ids in sides)
 
-    def _encode_words(self, words: pa.Array) -> pa.StructArray:
-        bare = pc.utf8_slice_codeunits(words, 1).to_numpy(zero_copy_only=False).tolist()
-        pieces = pa.array(self._b.encode(bare, num_threads=1), ID_LISTS)
-        return pa.StructArray.from_arrays([encode_whole(self._a, words), pieces], ["a", "b"])
+
+def _encode_words(a: Tokenizer, b: SentencePieceProcessor, words: pa.Array) -> pa.StructArray:
+    bare = pc.utf8_slice_codeunits(words, 1).to_numpy(zero_copy_only=False).tolist()
+    pieces = pa.array(b.encode(bare, num_threads=1), ID_LISTS)
+    return pa.StructArray.from_arrays([encode_whole(a, words), pieces], ["a", "b"])
 
 
 def _words(texts: pa.Array) -> pa.ListArray:
