@@ -44,6 +44,12 @@ def test_rules_are_ordered_by_the_rejections_they_add_per_cost():
     assert steps == [("quick", 0.2), ("slow", 0.75), ("echo", 0.0), ("idle", 0.0)]
 
 
+def test_noise_in_the_timings_does_not_reorder_nearly_tied_rules():
+    outcomes = [dict(b=n == 0, a=n == 1) for n in range(10)]
+    for noise in (0.9, 1.0, 1.1):
+        assert [step.rule for step in order_rules({"b": noise, "a": 1.0}, outcomes)] == ["a", "b"]
+
+
 def test_a_rejected_row_never_reaches_the_later_rules(spark):
     docs = spark.range(2000).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"))
     outside_the_sample = F.input_file_name() == ""

@@ -7,9 +7,9 @@ rejects it.
 Words are runs of characters other than ASCII white space. A null text is an empty one.
 """
 
-import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from timeit import repeat
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +33,10 @@ _SYMBOL = r"[#*$%&|<>]"
 
 # Differences between two timed jobs below this many seconds are noise.
 _LEAST_COST = 0.005
+_TIMINGS = 3
+
+# Rules with at least this share of the best one's rejections per cost are tied with it.
+_NEAR_TIE = 0.75
 
 # A rule's name, and the condition under which it rejects a row.
 Rules = Mapping[str, Column]
@@ -52,10 +56,11 @@ def judge_quality(
 ) -> DataFrame:
     """Add ``kept``, and in ``rejected_by`` the first rule of the cascade that rejects the row.
 
-    Where several rules would reject a row, which one is named depends on the measured order. A
-    condition that is null does not reject. Rows are judged one by one on their whole text, so null
-    and repeated ids pass through, and an empty table gives an empty one. The standard rules reject
-    null and empty texts as too short. Other columns stay, unless they have one of the two names.
+    Where several rules would reject a row, which one is named depends on the measured order, in
+    which tied rules go by name. A condition that is null does not reject. Rows are judged one by
+    one on their whole text, however long, so null and repeated ids pass through, and an empty table
+    gives an empty one. The standard rules reject null and empty texts as too short. Other columns
+    stay, unless they have one of the two names.
     """
     rules = standard_rules() if rules is None else rules
     verdict = F.when(F.lit(False), F.lit(""))
@@ -78,11 +83,7 @@ def plan_cascade(
     outcomes = [dict(zip(rules, row[0])) for row in sample.select(verdicts).collect()]
 
     def seconds(condition: Column) -> float:
-        job = sample.select(condition)
-        job.limit(1).collect()
-        start = time.perf_counter()
-        job.collect()
-        return time.perf_counter() - start
+        return min(repeat(sample.select(condition).collect, repeat=_TIMINGS, number=1))
 
     reading = seconds(F.col("text").isNull())
     costs = {name: max(seconds(rejects) - reading, _LEAST_COST) for name, rejects in rules.items()}
@@ -94,12 +95,14 @@ def order_rules(
 ) -> list[CascadeStep]:
     """Take next the rule with the most rejections per cost among the rows that are still left.
 
-    A rule that only repeats the verdicts of a cheaper one thus moves to the end.
+    A rule that only repeats the verdicts of a cheaper one thus moves to the end. Ties and near ties
+    go by name, so that noise in the timings seldom changes the order.
     """
-    steps, waiting = [], sorted(costs, key=costs.get)
+    steps, waiting = [], sorted(costs)
     while waiting:
         rejected = {rule: sum(outcome[rule] for outcome in outcomes) for rule in waiting}
-        best = max(waiting, key=lambda rule: rejected[rule] / costs[rule])
+        yields = {rule: rejected[rule] / costs[rule] for rule in waiting}
+        best = next(rule for rule in waiting if yields[rule] >= _NEAR_TIE * max(yields.values()))
         steps.append(CascadeStep(best, costs[best], rejected[best] / max(len(outcomes), 1)))
         waiting.remove(best)
         outcomes = [outcome for outcome in outcomes if not outcome[best]]
