@@ -24,7 +24,7 @@ def test_encoding_by_word_gives_the_ids_of_the_whole_text(encoder, ids_of, texts
 
 
 def test_a_full_word_cache_changes_no_id(encoder, ids_of, monkeypatch):
-    monkeypatch.setattr("threadtone.llm.tokens._CACHE_BYTES", 500)
+    monkeypatch.setattr("threadtone.llm.word_cache.CACHE_BYTES", 500)
     for seed in range(8):
         text = prose(seed % 3, 100)
         assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(text)
