@@ -7,7 +7,7 @@ from uuid import uuid4
 import pyarrow.parquet as pq
 import pytest
 
-from tests.checks import assert_rows, rows_of
+from tests.checks import assert_rows, rows_of, rows_read
 from tests.forum import (
     DAY,
     HOUR,
@@ -26,6 +26,7 @@ from threadtone.jobs.daily_report import daily_table
 from threadtone.learning.fitting import describe_weights, prepare_examples, train_model
 from threadtone.operators.alerts import first_alerts
 from threadtone.sources import schemas
+from threadtone.sources.delta_table import DeltaTable
 from threadtone.sources.screening import accepted, rejected
 from threadtone.streaming import appends, models, reports, stories
 from threadtone.streaming.batches import arriving_lines, arriving_rows, merge_once
@@ -166,7 +167,7 @@ def test_a_tiny_drift_on_a_very_large_day_raises_nothing(spark):
     [lambda n: f"p00{n:05x}", lambda n: f"{n * 2654435761 % 2**32:x}"],
     ids=["sequential", "scattered"],
 )
-def test_a_small_batch_on_a_long_history_writes_only_its_own_rows(spark, tmp_path, story_id):
+def test_a_small_batch_on_a_long_history_touches_only_its_own_rows(spark, tmp_path, story_id):
     ids = [story_id(n) for n in range(100_000)]
     comments = Inbox(spark, tmp_path / "comments", schemas.COMMENTS)
     submissions = Inbox(spark, tmp_path / "submissions", schemas.SUBMISSIONS)
@@ -186,9 +187,15 @@ def test_a_small_batch_on_a_long_history_writes_only_its_own_rows(spark, tmp_pat
         files = (tmp_path / "out").rglob("*.parquet")
         return sum(pq.read_metadata(file).num_rows for file in files)
 
-    history = rows_written(0, ids)
+    def recorded(*arguments):
+        lookups.append(stored_rows(*arguments))
+        return lookups[-1]
+
+    history, lookups, stored_rows = rows_written(0, ids), [], DeltaTable.stored_rows
     # Ten rows for each of the three results, and for the two histories of comments.
-    assert rows_written(5, ids[::10_000]) - history == 50
+    with patch.object(DeltaTable, "stored_rows", recorded):
+        assert rows_written(5, ids[::10_000]) - history == 50
+    assert len(lookups) >= 5 and max(map(rows_read, lookups)) < 0.03 * len(ids)
 
 
 def test_a_late_comment_joins_two_bursts(spark, run, output):
@@ -217,6 +224,15 @@ def test_only_the_newest_version_of_a_comment_counts(spark, run, output, stop_at
     assert_rows(table.read(), [("twice", 1, 0, 1)])
 
 
+def test_bodies_break_ties_between_versions_of_different_batches(spark, run, output):
+    job, table = stories.start_story_sentiment, stories.story_sentiment_table(spark, output)
+    run(job, comment("a", "good"), comment("b", "bad"))
+    run(job, comment("a", "bad"), comment("b", "good"))
+    assert_rows(table.read(), [("s1", 2, 2, 0)])
+    run(job, comment("a", "plain", score=2), comment("b", "good"))
+    assert_rows(table.read(), [("s1", 2, 1, 0)])
+
+
 @pytest.mark.parametrize(
     ("stop_at", "limit"), [("reactions/manifests", 100), ("stories/manifests", 1)]
 )

@@ -1,11 +1,12 @@
 """Streams that keep one or more rows per story current.
 
-A batch writes only its own changes, and reads history only for its own keys. Where a job keeps a
-history next to its result, it publishes the result first. A batch that is replayed before that
-point thus still finds the history as it was before the batch.
+A batch writes only its own changes and looks its keys up in sorted tables; ``DeltaTable`` says what
+that reads. Where a job keeps a history next to its result, it publishes the result first. A batch
+that is replayed before that point thus still finds the history as it was before the batch.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from threadtone.operators.versions import latest_versions
 from threadtone.runtime import materialize
 from threadtone.sources import schemas
 from threadtone.sources.delta_table import DeltaTable
+from threadtone.sources.run_record import files_digest
 from threadtone.streaming.batches import add_once, start
 
 # The part of a comment's precedence that decides what it adds to its story.
@@ -49,11 +51,12 @@ def start_bursts(
 ) -> StreamingQuery:
     """Keep the ``burst_table`` current. A late comment can extend a burst or join two into one."""
     bursts = burst_table(comments.sparkSession, folder)
+    find_stories = _story_finder(submissions, folder)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         flagged = flag_comments(batch, model).select("link_id", "created_utc", "pos", "neg")
         flagged = materialize(flagged)
-        spans = activity_spans(flagged, stories_of(flagged, submissions))
+        spans = activity_spans(flagged, find_stories(flagged))
         add_once(bursts, batch_id, merge_into_bursts(spans))
 
     return start(comments.writeStream.foreachBatch(apply), folder, interval)
@@ -132,20 +135,49 @@ def start_story_sentiment(
     stories = story_sentiment_table(spark, folder)
     schema = f"id string, {_DECISIVE}, {schemas.COUNTS}"
     ledger = DeltaTable(spark, f"{folder}/ledger", schema, "id", _newest)
+    find_stories = _story_finder(submissions, folder)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(_with_counts(latest_versions(batch, _PRECEDENCE), model))
-        booked = materialize(ledger.lookup(arrived))
+        booked = _booked(ledger, arrived)
         differences = _newest(booked.unionByName(arrived)).unionByName(scale(booked, -1))
         differences = differences.withColumn("link_id", without_prefix("link_id"))
         changes = materialize(_net_by_story(differences))
-        known = stories_of(changes, submissions).select(F.col("id").alias("link_id")).distinct()
+        known = find_stories(changes).select(F.col("id").alias("link_id")).distinct()
         add_once(stories, batch_id, changes.join(known, "link_id", "left_semi"))
         add_once(ledger, batch_id, arrived)
 
     return start(comments.writeStream.foreachBatch(apply), folder, interval)
 
 
+def _story_finder(submissions: DataFrame, folder: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that gives the rows of the stories that a batch names in its ``link_id``.
+
+    A table in files is sorted once, and again only if a restart finds other files.
+    """
+    if not submissions.inputFiles():
+        return partial(stories_of, submissions=submissions)
+    path = f"{folder}/sorted-stories/{files_digest(submissions)}"
+    schema = "id string, title string, score bigint"
+    by_id = DeltaTable(submissions.sparkSession, path, schema, "id", lambda rows: rows)
+    add_once(by_id, 0, submissions)
+    return lambda facts: by_id.lookup(facts.selectExpr("link_id AS id"))
+
+
+def _booked(ledger: DeltaTable, arrived: DataFrame) -> DataFrame:
+    """The newest stored version of each arrived comment.
+
+    Its body is read only where it has to break a tie between versions that count differently.
+    """
+    version = ledger.latest()
+    stored = materialize(ledger.stored_rows(arrived, version).withColumn("body", F.lit("")))
+    effect = F.struct("link_id", *COUNTS)
+    rivals = stored.unionByName(arrived).groupBy("id", "retrieved_on", "score")
+    disputed = rivals.agg(F.count_distinct(effect).alias("effects")).where("effects > 1")
+    plain = stored.join(disputed, "id", "left_anti")
+    return materialize(_newest(plain.unionByName(ledger.stored_rows(disputed, version))))
+
+
 def _with_counts(versions: DataFrame, model: SentimentModel) -> DataFrame:
     """Add what each comment adds to its story; all zeros if its body is missing or marked."""
     counts = {"n": F.lit(1), "n_pos": F.col("pos"), "n_neg": F.col("neg")}
