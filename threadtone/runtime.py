@@ -71,8 +71,8 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize_table(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once, into Parquet in the shared folder.
+def materialize_table(frame: DataFrame, **options: str) -> DataFrame:
+    """Compute ``frame`` once, into Parquet in the shared folder, written with ``options``.
 
     Unlike a checkpoint, the result has a measured size and can be read by column, which pays off
     when it feeds further joins. It stays until an enclosing ``releasing_tables`` block ends.
@@ -80,7 +80,7 @@ def materialize_table(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     path = work_folder(spark, "table")
     _OWN_TABLES.get([]).append(path)
-    frame.write.parquet(path)
+    frame.write.options(**options).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
