@@ -5,7 +5,7 @@ tables. All but the last return the columns that they were given.
 
 Deleting repeated lines cuts out just what makes a text a near copy or part of a benchmark. The two
 stages after it therefore judge each document that reaches them twice: by the text that it has now,
-and by the text that its id has in the input table.
+and by the text in the input table that it was cut from.
 
 A null or empty text falls to the quality rules; the later stages keep it. Texts of any length are
 judged whole. Rows without an id pass through both deduplication stages untouched, and rows that
@@ -25,7 +25,7 @@ from pyspark.sql.types import IntegralType
 from threadtone.llm.decontamination import find_contamination
 from threadtone.llm.frames import saved
 from threadtone.llm.line_dedup import remove_repeated_lines
-from threadtone.llm.near_dedup import drop_near_duplicates
+from threadtone.llm.near_dedup import drop_near_duplicates, later_copies
 from threadtone.llm.packing import assemble_sequences, cut_pieces, group_count, pack_pieces
 from threadtone.llm.quality import judge_quality, standard_rules
 from threadtone.llm.queries import read_table, word_encoder
@@ -55,15 +55,18 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of texts that share 80% of their five-word shingles."""
-    return drop_near_duplicates(docs, unedited=read_table(spark, sf_dir, "documents"))
+    unedited = read_table(spark, sf_dir, "documents")
+    return drop_near_duplicates(docs, known=later_copies(unedited, among=_cut_from(docs, unedited)))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents in which 5% of the words or more are, or were, benchmark text."""
     benchmark = read_table(spark, sf_dir, "benchmark")
     unedited = read_table(spark, sf_dir, "documents").select("doc_id", "text")
-    tainted = saved(find_contamination(unedited, benchmark).where("contaminated").select("doc_id"))
-    found = find_contamination(sparse_join(_packed(docs), tainted, "doc_id", "anti"), benchmark)
+    tainted = saved(find_contamination(unedited, benchmark).where("contaminated")["doc_id", "text"])
+    suspects = sparse_join(docs["doc_id", "text"], tainted, "doc_id", "semi")
+    rest = sparse_join(_packed(docs), _cut_from(suspects, tainted), "doc_id", "anti")
+    found = find_contamination(rest, benchmark)
     return _unpacked(found.where(~F.col("contaminated")), docs)
 
 
@@ -124,6 +127,16 @@ def _publish(rows: DataFrame, table: Location) -> None:
         rows.write.parquet(staging.path)
 
 
+def _cut_from(docs: DataFrame, unedited: DataFrame) -> DataFrame:
+    """Each ``doc_id`` whose present lines all occur in its unedited text."""
+    line = F.explode(F.transform(F.split("text", "\n"), lambda own: F.xxhash64(own)))
+    now, then = (rows.select("doc_id", line.alias("line")) for rows in (docs, unedited))
+    both = now.withColumn("was", F.lit(False)).union(then.withColumn("was", F.lit(True)))
+    lines = both.groupBy("doc_id", "line").agg(F.max("was").alias("was"), F.min("was").alias("cut"))
+    present = lines.where("NOT cut").groupBy("doc_id").agg(F.min("was").alias("all_were"))
+    return saved(present.where("all_were").select("doc_id"))
+
+
 def _packed(docs: DataFrame) -> DataFrame:
     """Fold all other columns into one, where an operator's output cannot replace them."""
     row = F.struct(docs["*"]).dropFields("text")

@@ -66,6 +66,13 @@ def test_lost_lines_hide_no_copy_and_no_benchmark_text(spark, tmp_path, ids_of):
     assert_rows(packed, [(n, len(ids_of(text))) for n, text in kept.items()])
 
 
+def test_another_text_under_the_same_id_is_judged_by_itself(spark, tmp_path):
+    folder = write_tables(spark, tmp_path, {1: ARTICLE, 2: ARTICLE, 3: QUESTION})
+    rows = [(n, prose(n, 50)) for n in (1, 2, 3)]
+    for stage in (corpus_pipeline.keep_one_near_copy, corpus_pipeline.drop_contaminated):
+        assert_rows(stage(spark, documents(spark, rows), folder), rows)
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert_rows(corpus_pipeline.run(spark, write_tables(spark, tmp_path, [])), [])
 

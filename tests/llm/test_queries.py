@@ -75,7 +75,7 @@ def test_substring_dedup(spark, sample_folder, sample_texts):
     expected = [
         (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
         for doc_id, (kept, spans) in brute_force.without_repeated_bytes(sample_texts, 50).items()
-        for size in [len(sample_texts[doc_id].encode())]
+        for size in [len((sample_texts[doc_id] or "").encode())]
     ]
     assert_rows(queries.substring_dedup(spark, sample_folder), expected)
 

@@ -141,29 +141,31 @@ def find_near_duplicates(
     )
 
 
+def later_copies(
+    docs: DataFrame, similarity: Similarity = Similarity(), among: DataFrame | None = None
+) -> DataFrame:
+    """The ``doc_id`` of each document that ``find_near_duplicates`` does not keep."""
+    groups = find_near_duplicates(docs, similarity, among=among)
+    return saved(groups.where(~F.col("kept")).select("doc_id"))
+
+
 def drop_near_duplicates(
-    docs: DataFrame, similarity: Similarity = Similarity(), unedited: DataFrame | None = None
+    docs: DataFrame, similarity: Similarity = Similarity(), known: DataFrame | None = None
 ) -> DataFrame:
     """Keep one row of each group of near copies, and all rows without an id, with all columns.
 
-    Cleaning can cut out just what two copies share. If ``unedited`` holds the documents as they
-    were before, copies by those texts go first, and then copies by the present texts of the rest.
+    ``known`` lists the ``doc_id`` of copies that were found another way. Those go first, so none of
+    them is the one that stays of a group.
     """
-    if unedited is None:
-        copies = _copies(docs, similarity)
+    if known is None:
+        copies = later_copies(docs, similarity)
     else:
-        ids = docs.select("doc_id").distinct()
-        copies = _copies(unedited, similarity, among=ids)
-        copies = copies.union(_copies(docs, similarity, among=ids.join(copies, "doc_id", "anti")))
+        others = docs.select("doc_id").distinct().join(known, "doc_id", "anti")
+        copies = known.union(later_copies(docs, similarity, among=others))
     kept = sparse_join(distinct_documents(docs), copies, "doc_id", "anti")
     return docs.where(F.col("doc_id").isNull()).unionByName(kept)
 
 
-def _copies(docs: DataFrame, similarity: Similarity, among: DataFrame | None = None) -> DataFrame:
-    groups = find_near_duplicates(docs, similarity, among=among)
-    return saved(groups.where(~F.col("kept")).select("doc_id"))
-
-
 def _link_near_misses(
     texts: DataFrame, similarity: Similarity, block_documents: int, members: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
