@@ -12,9 +12,9 @@ MAX_LISTED_KEYS = 200
 MAX_BROADCAST_KEY_BYTES = 32 << 20
 
 # A Bloom filter gets this many bits for each key, and then lets one in 400 other rows through.
-# At its greatest size it still holds back five in six rows with two billion keys.
+# At its greatest size it still holds back five in six rows with a billion keys.
 FILTER_BITS_PER_KEY = 16
-MAX_FILTER_BYTES = 1 << 30
+MAX_FILTER_BYTES = 512 << 20
 
 _KEY_OVERHEAD_BYTES = 32
 
