@@ -45,12 +45,12 @@ class ClassModels:
 
     Attributes:
         counts: For each stored ``key``, its ``kept`` and ``total`` count in each class.
-        backoff: The shared probability of the last symbol of every trigram.
+        endings: The trigrams of symbols that were seen, and their shared continuation counts.
         marked_share: The share of each word's probability that the marked class decides.
     """
 
     counts: DataFrame
-    backoff: np.ndarray
+    endings: tuple[np.ndarray, np.ndarray]
     marked_share: float
 
 
@@ -92,10 +92,9 @@ def fit_class_models(examples: DataFrame, folds: int, marked_share: float) -> li
     trigrams, *endings = spelled.groupBy(gram % TRIGRAMS).agg(*in_either).toArrow().columns
 
     def assemble(own: tuple[str, str], ending: pa.ChunkedArray) -> ClassModels:
-        shared = np.bincount(trigrams.to_numpy(), ending.to_numpy(), TRIGRAMS)
         columns = (F.array(*(f"{kind}_{name}" for name in own)).alias(kind) for kind in _MEASURES)
         counts = stored.select("key", *columns).where(F.array_max("kept") > 0)
-        return ClassModels(counts, shared_backoff(shared), marked_share)
+        return ClassModels(counts, (trigrams.to_numpy(), ending.to_numpy()), marked_share)
 
     return list(map(assemble, by_model, endings))
 
@@ -105,11 +104,13 @@ def with_margins(
 ) -> DataFrame:
     """Add each text's margin under ``name``. Models beyond ``broadcast_keys`` are joined."""
     context, share = docs.sparkSession.sparkContext, models.marked_share
-    backoff = context.broadcast(models.backoff)
+    lowest = context.broadcast({"endings": models.endings})
 
     def margins(texts: pa.Array, counts: Counts) -> np.ndarray:
-        grams = Grams(texts)
-        ordinary, own = grams.log_probabilities(counts, backoff.value)
+        grams, state = Grams(texts), lowest.value
+        if "backoff" not in state:
+            state["backoff"] = shared_backoff(np.bincount(*state["endings"], TRIGRAMS))
+        ordinary, own = grams.log_probabilities(counts, state["backoff"])
         ratios = np.logaddexp(np.log1p(-share), np.log(share) + own - ordinary)
         lengths = np.bincount(grams.rows, minlength=len(texts))
         return np.bincount(grams.rows, ratios, len(texts)) / (lengths + NEUTRAL_WORDS)

@@ -22,7 +22,6 @@ from threadtone.llm.class_models import (
     with_margins,
 )
 from threadtone.llm.frames import saved, text_or_empty
-from threadtone.runtime import spread
 
 THRESHOLD = 0.3
 TOXIC_SHARE = 0.02
@@ -118,7 +117,8 @@ def _examples(docs: DataFrame, known: DataFrame, size: int) -> DataFrame:
     texts = (
         docs.select("doc_id", text_or_empty().alias("text"))
         .join(F.broadcast(toxic.union(ordinary)), "doc_id")
+        .repartition(docs.sparkSession.sparkContext.defaultParallelism, "doc_id")
         .groupBy("doc_id", "marked")
         .agg(F.max("text").alias("text"))
     )
-    return spread(saved(texts.withColumn("fold", fold_of("text", _FOLDS))))
+    return saved(texts.withColumn("fold", fold_of("text", _FOLDS)))
