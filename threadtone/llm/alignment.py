@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadtone.llm.buffers import blob_array, flat_bytes, offsets_of, slices_of
-from threadtone.llm.frames import text_or_empty, with_fields
+from threadtone.llm.frames import saved, text_or_empty, with_fields
 from threadtone.llm.tokenizer_pair import LoadedPair, TokenizerPair
 
 _SIDE = "struct<ids: binary, closes: binary>"
@@ -31,6 +31,7 @@ _PAIR = ["a_id", "b_id"]
 _JOIN_BYTES = 64 << 10
 _TEXT_BYTES_PER_SLICE = 2 << 20
 _TOKENS_PER_SLICE = 1 << 19
+_ROW_GROUP_BYTES = 4 << 20
 
 
 class Tokens(NamedTuple):
@@ -61,11 +62,17 @@ def align_tokens(docs: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
         for texts in batches:
             for rows in slices_of(texts, _TEXT_BYTES_PER_SLICE):
                 yield pa.concat_arrays(list(_align(texts[rows], tokenizers.loaded())))
+                pa.default_memory_pool().release_unused()
 
     sizes = {f"n_{side}": F.length(f"alignment.{side}.closes").cast("long") for side in "ab"}
     return docs.withColumn("alignment", align(text_or_empty())).withColumns(sizes)
 
 
+def store_alignments(aligned: DataFrame) -> DataFrame:
+    """Tokenize once, into a table without the texts. Small row groups keep its batches small."""
+    return saved(aligned.drop("text"), **{"parquet.block.size": str(_ROW_GROUP_BYTES)})
+
+
 def count_links(aligned: DataFrame) -> DataFrame:
     """Each linked ``a_id`` and ``b_id`` with its ``count`` over all rows, repeated ones included.
 
@@ -94,7 +101,7 @@ def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
 
     ``counts`` comes from ``count_links``, whose bound makes it safe to broadcast. A pair that it
     lacks counts zero. A row without tokens gets zeros and an empty text. Other columns stay, unless
-    they have one of the four names. Save ``aligned`` first, or both steps will tokenize it.
+    they have one of the four names. Store ``aligned`` first, or both steps will tokenize it.
     """
     shared = aligned.sparkSession.sparkContext.broadcast(counts.toArrow().combine_chunks())
     names = ["n_links", "n_best", "count_sum", "groups"]

@@ -39,10 +39,10 @@ def with_fields(frame: DataFrame, record: Column) -> DataFrame:
     return holder.drop(*replaced).select("*", f"{name}.*").drop(name)
 
 
-def saved(frame: DataFrame) -> DataFrame:
+def saved(frame: DataFrame, **options: str) -> DataFrame:
     """Compute ``frame`` into a table in the shared folder, and free the shuffles that it took."""
     with releasing_shuffles(frame.sparkSession):
-        return materialize_table(frame)
+        return materialize_table(frame, **options)
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:

@@ -9,10 +9,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadtone.llm.alignment import align_tokens, count_links, score_links
+from threadtone.llm.alignment import align_tokens, count_links, score_links, store_alignments
 from threadtone.llm.decontamination import find_contamination
 from threadtone.llm.exact_dedup import find_exact_copies
-from threadtone.llm.frames import saved
 from threadtone.llm.line_dedup import remove_repeated_lines
 from threadtone.llm.near_dedup import Similarity, find_near_duplicates
 from threadtone.llm.packing import cut_pieces, group_count, pack_pieces
@@ -157,7 +156,7 @@ def decontamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """How two tokenizers line up on each document, and how usual its links are in the corpus."""
-    aligned = saved(align_tokens(_texts(spark, folder), aligned_tokenizers(spark)).drop("text"))
+    aligned = store_alignments(align_tokens(_texts(spark, folder), aligned_tokenizers(spark)))
     digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
     return score_links(aligned, count_links(aligned)).select(
         "doc_id",
