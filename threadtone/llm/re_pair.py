@@ -68,11 +68,13 @@ class _Sequence:
 
         # Where two replacements touch, the pair between them is handled with the first.
         befores = befores.compress(befores != np.roll(rights, 1))
-        self._forget(np.concatenate([befores, lefts, rights]))
+        # A new pair can be frequent only where the pair that it takes over from was.
+        formed = befores.compress(self._forget(befores)), lefts.compress(self._forget(rights))
+        self._forget(lefts)
         self.symbols[lefts], self.symbols[rights] = first_symbol + numbers, -1
         self._next[lefts], self._previous[afters] = afters, lefts
 
-        formed = np.concatenate([befores[befores > 0], lefts[afters < len(self.symbols) - 1]])
+        formed = np.concatenate(formed)
         self._index(formed, self.symbols.take(formed), self.symbols.take(self._next.take(formed)))
         return rules
 
@@ -93,9 +95,12 @@ class _Sequence:
         self._counts[chosen[usable < MIN_COUNT]] = 0
         return np.delete(places, blocked), np.delete(ranks, blocked)
 
-    def _forget(self, places: np.ndarray) -> None:
-        np.subtract.at(self._counts, self._pair_at.take(places), 1)
+    def _forget(self, places: np.ndarray) -> np.ndarray:
+        """Uncount the pairs at these places, and say which of them were listed."""
+        pairs = self._pair_at.take(places)
+        np.subtract.at(self._counts, pairs, 1)
         self._pair_at[places] = _NO_PAIR
+        return pairs != _NO_PAIR
 
     def _index(self, places: np.ndarray, lefts: np.ndarray, rights: np.ndarray) -> None:
         """List new pairs. Counts only fall later, so a pair that is rare now is never needed."""

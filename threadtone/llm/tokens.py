@@ -71,7 +71,7 @@ def encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
 
 
 def _word_by_word(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.ListArray]:
-    cache = WordCache(partial(encode_whole, tokenizer))
+    cache = WordCache(partial(_encode_parts, tokenizer))
 
     def encode(texts: pa.Array) -> pa.ListArray:
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
@@ -84,6 +84,15 @@ def _word_by_word(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.ListArray]:
     return encode
 
 
+def _encode_parts(tokenizer: Tokenizer, parts: pa.Array) -> pa.ListArray:
+    """The ids of each part. One of a to z needs no preparing, and goes straight to the model."""
+    plain = pc.match_substring_regex(parts, "^[a-z]+$").to_numpy(zero_copy_only=False)
+    tokenized = map(tokenizer.model.tokenize, parts.filter(plain).to_numpy(zero_copy_only=False))
+    direct = pa.array([[token.id for token in tokens] for tokens in tokenized], ID_LISTS)
+    ids = pa.concat_arrays([direct, encode_whole(tokenizer, parts.filter(~plain))])
+    return ids.take(np.where(plain, np.cumsum(plain), len(direct) + np.cumsum(~plain)) - 1)
+
+
 def _stems_and_tails(words: pa.Array) -> pa.Array:
     """Two parts for each word, so that ``Word``, ``word,`` and ``word.`` share one cache entry.
 
