@@ -147,7 +147,7 @@ def _deal(
             keys, blobs = _pack_marks(seen, buckets)
             yield pa.record_batch([keys, pa.nulls(len(keys), pa.binary()), blobs], names)
 
-    return texts.mapInArrow(deal, "bucket long, segments binary, marks binary")
+    return texts.mapInArrow(deal, "bucket int, segments binary, marks binary")
 
 
 def _sort_buckets(dealt: DataFrame, layout: Layout, buckets: int) -> DataFrame:
@@ -160,7 +160,7 @@ def _sort_buckets(dealt: DataFrame, layout: Layout, buckets: int) -> DataFrame:
             marks += layout.find_copies(segments)
         return pa.table(_pack_marks(np.concatenate(marks), buckets), ["home", "marks"])
 
-    return _grouped(dealt, "bucket", buckets).applyInArrow(sort, "home long, marks binary")
+    return _grouped(dealt, "bucket", buckets).applyInArrow(sort, "home int, marks binary")
 
 
 def _gather_spans(packed: DataFrame, window: int, homes: int) -> DataFrame:
@@ -178,8 +178,10 @@ def _gather_spans(packed: DataFrame, window: int, homes: int) -> DataFrame:
 
 
 def _grouped(packed: DataFrame, key: str, groups: int) -> GroupedData:
+    """Deal the numbered groups out in turn, so that every task gets equally many."""
     cores = packed.sparkSession.sparkContext.defaultParallelism
-    return packed.repartition(max(groups // _BUCKETS_PER_TASK, 2 * cores), key).groupBy(key)
+    tasks = max(math.ceil(groups / _BUCKETS_PER_TASK), cores)
+    return packed.repartitionById(tasks, key).groupBy(key)
 
 
 def _pack(records: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, pa.Array]:
@@ -187,7 +189,7 @@ def _pack(records: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, pa.Array]:
     keys, order = sorted_together(keys.astype(np.int64), np.arange(len(keys)))
     firsts = np.flatnonzero(run_heads(keys))
     bounds = np.append(firsts, len(keys)) * records.shape[1]
-    return keys[firsts], blob_array(records.take(order, axis=0).ravel(), bounds)
+    return keys[firsts].astype(np.int32), blob_array(records.take(order, axis=0).ravel(), bounds)
 
 
 def _pack_marks(marks: np.ndarray, homes: int) -> tuple[np.ndarray, pa.Array]:
