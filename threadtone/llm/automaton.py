@@ -79,9 +79,18 @@ class Automaton(NamedTuple):
         states = states[waiting]
         while len(waiting):
             edges = states.astype(np.int64) << 32 | words[waiting]
-            places = np.searchsorted(self.edges, edges)
-            exists = self.edges.take(places, mode="clip") == edges
+            places = _search_together(self.edges, edges)
+            exists = self.edges.take(places) == edges
             targets[waiting] = places * exists
             again = np.flatnonzero(~exists & (states > 0))
             waiting, states = waiting[again], self.failures[states[again]]
         return targets
+
+
+def _search_together(ordered: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """The last place up to each key. Halving all ranges at once lets their cache misses overlap."""
+    places, size = np.zeros(len(keys), np.intp), len(ordered)
+    while half := size // 2:
+        places += half * (ordered[half:].take(places) <= keys)
+        size -= half
+    return places
