@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from threadtone.llm.frames import distinct_documents, let, saved
 from threadtone.llm.prefix_doubling import SLAB_ENTRIES, rank_suffixes, serial, with_longest_repeat
-from threadtone.operators.joins import skew_safe_join
+from threadtone.operators.joins import skew_safe_join, sparse_join
 
 MIN_CHARS = 50
 MIN_DOCUMENTS = 10
@@ -28,9 +28,10 @@ def remove_repeated_lines(
     """Rewrite ``text`` without the later copies, and list them in ``removed_runs``.
 
     Each maximal run has its ``first`` and ``last`` line, counted from 0 in the original text.
-    Lines end at line feeds and must be equal exactly. Null and empty texts stay as they are, and so
-    do rows without an id. Rows that share an id are one document, with the greatest of their texts.
-    An empty table gives an empty one. Other columns stay, except an earlier ``removed_runs``.
+    Lines end at line feeds and must be equal exactly, and texts and lines may be of any length.
+    Null and empty texts stay as they are, and so do rows without an id. Rows that share an id are
+    one document, with the greatest of their texts. An empty table gives an empty one. Other columns
+    stay, except an earlier ``removed_runs``.
     """
     if min_chars < 1:
         raise ValueError(f"min_chars must be positive, got {min_chars}")
@@ -41,8 +42,7 @@ def remove_repeated_lines(
     suffixes = rank_suffixes(saved(_suffixes(_repeated_lines(named, min_documents), min_chars)))
     runs = saved(_maximal_runs(with_longest_repeat(suffixes, slab_entries), min_chars))
 
-    # The runs grow with the corpus, so they are joined the same way at every size.
-    marked = named.join(runs.hint("merge"), "doc_id", "left")
+    marked = sparse_join(named, runs, "doc_id", "left")
     marked = docs.where(F.col("doc_id").isNull()).unionByName(marked, allowMissingColumns=True)
     removed = F.col("removed_runs")
     text = F.when(removed.isNull(), F.col("text")).otherwise(_without(F.col("text"), removed))
