@@ -29,7 +29,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     The host runs from the first ``://`` to a ``/``, ``?`` or ``#``, with A to Z lower-cased. A null
     URL, or one without ``://``, has an empty host and path. A rule without a path fits every path,
     and one without a host or verdict is ignored. Every row of ``pages`` gives one row, repeats
-    included. Other columns stay, unless they have one of the four names.
+    included, so an empty table gives an empty one. URLs of any length are matched whole. Other
+    columns stay, unless they have one of the four names.
     """
     url = text_or_empty("url")
     pages = pages.drop("rule", "verdict").withColumns(
@@ -40,7 +41,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     return (
         skew_safe_join(
             pages.withColumn(key, F.concat("host", "path")),
-            decisions.withColumnRenamed("address", key),
+            decisions.withColumnRenamed("address", key).hint("merge"),
             key,
             "left",
         )
@@ -64,13 +65,14 @@ def _decide(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     hosts = addresses.withColumn("key", _host_key(F.col("host")))
     domains = join_prefixes(hosts.select("key"), rules.select(F.col("domain").alias("prefix")))
     probes = saved(
-        skew_safe_join(hosts, domains, "key").select(
+        skew_safe_join(hosts, domains.hint("merge"), "key").select(
             F.concat("host", "path").alias("address"),
             _path_key(F.col("prefix"), F.col("path")).alias("key"),
         )
     )
     paths = join_prefixes(probes.select("key"), rules.select("prefix"))
-    fitting = skew_safe_join(probes, skew_safe_join(paths, rules.distinct(), "prefix"), "key")
+    listed = skew_safe_join(paths, rules.distinct().hint("merge"), "prefix")
+    fitting = skew_safe_join(probes, listed.hint("merge"), "key")
     precedence = F.struct(
         F.length("rule"), F.length("domain"), F.col("verdict") == BLOCK, "verdict", "rule"
     )
