@@ -23,6 +23,11 @@ def test_encoding_by_word_gives_the_ids_of_the_whole_text(encoder, ids_of, texts
     assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == list(map(ids_of, texts))
 
 
+def test_words_of_every_latin_letter_get_the_ids_of_the_whole_text(encoder, ids_of):
+    text = " ".join(f"{letter} x{letter}é{letter}," for letter in map(chr, range(0x21, 0x180)))
+    assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(text)
+
+
 def test_a_full_word_cache_changes_no_id(encoder, ids_of, monkeypatch):
     monkeypatch.setattr("threadtone.llm.word_cache.CACHE_BYTES", 500)
     for seed in range(8):

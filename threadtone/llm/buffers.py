@@ -38,6 +38,8 @@ def small_batches(
     for batch in batches:
         for rows in slices_of(batch[column], max_bytes):
             yield batch[rows]
+    # The worker outlives this task, and would keep its peak memory while it waits for the next.
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -48,7 +50,9 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The integers of every range ``[start, start + length)``, one range after the other."""
     offsets = offsets_of(lengths)
-    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
+    integers = np.repeat(starts - offsets[:-1], lengths)
+    integers += np.arange(offsets[-1])
+    return integers
 
 
 def run_heads(values: np.ndarray) -> np.ndarray:
@@ -61,12 +65,15 @@ def run_heads(values: np.ndarray) -> np.ndarray:
 def sorted_together(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Two arrays of non-negative integers, sorted by key and then by value."""
     shift = int(values.max(initial=0)).bit_length()
-    if int(keys.max(initial=0)).bit_length() + shift > 63:
+    bits = int(keys.max(initial=0)).bit_length() + shift
+    if bits > 63:
         order = np.lexsort((values, keys))
         return keys[order], values[order]
-    both = keys.astype(np.int64) << shift | values
+    both = np.left_shift(keys, shift, dtype=np.int64 if bits > 31 else np.int32)
+    both |= values
     both.sort()
-    return both >> shift, both & ((1 << shift) - 1)
+    both = both.astype(np.int64, copy=False)
+    return both >> shift, np.bitwise_and(both, (1 << shift) - 1, out=both)
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -30,13 +30,9 @@ class Grammar(NamedTuple):
 
 def compress(ids: np.ndarray, terminals: int) -> Grammar:
     """Add rules until no pair pays for one. Symbols get as many bits as the rules need."""
-    symbols, passes = replace_pairs(ids, terminals)
-    lengths = np.ones(terminals, np.int64)
-    for rules in passes:
-        lengths = np.concatenate([lengths, lengths[rules].sum(axis=1)])
-    rules = np.concatenate([np.empty((0, 2), np.int32), *passes]).ravel()
+    symbols, rules, lengths = replace_pairs(ids, terminals)
     seek = offsets_of(lengths.take(symbols))[:-1:SEEK_STEP]
-    return Grammar(terminals, *map(pack, (rules, lengths[terminals:], symbols, seek)))
+    return Grammar(terminals, *map(pack, (rules.ravel(), lengths[terminals:], symbols, seek)))
 
 
 def extract(grammar: Grammar, start: int, stop: int) -> np.ndarray:

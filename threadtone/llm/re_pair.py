@@ -1,8 +1,8 @@
 """Re-Pair (Larsson and Moffat, 2000): replace the commonest pair of neighbours, again and again.
 
-The sequence is a linked list, and every pair that could pay for a rule has its count and a list of
-its places. A replacement lowers the counts of the two pairs that it breaks, and only the pairs that
-it forms are counted anew. A pass thus costs what it replaces, not what the sequence holds.
+Every pair that could pay for a rule has its count and a list of its places. A replacement lowers
+the counts of the two pairs that it breaks, and only the pairs that it forms are counted anew. A
+pass thus costs what it replaces, not what the sequence holds.
 
 One pass takes all pairs whose present count is over half the highest. Where their places overlap,
 the commoner pair wins, as it would if they were replaced one after the other. A pair that thereby
@@ -16,105 +16,109 @@ from threadtone.llm.buffers import mix, ranges, run_heads, sorted_together
 # Each use of a rule saves one symbol. The rule costs two symbols and its length.
 MIN_COUNT = 3
 
-_NO_PAIR = 0
+# What a place holds in lieu of a pair's number: a pair too rare to list, or the inside of a symbol.
+_RARE, _INSIDE = 0, -1
 
 
-def replace_pairs(ids: np.ndarray, terminals: int) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The symbols left once no pair occurs ``MIN_COUNT`` times, and the rules of each pass.
+def replace_pairs(ids: np.ndarray, terminals: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The symbols left once no pair occurs ``MIN_COUNT`` times, the rules, and all lengths.
 
-    The rules are numbered from ``terminals`` on, and use only symbols of earlier passes.
+    The rules are numbered from ``terminals`` on, and each uses only earlier symbols.
     """
-    sequence, passes = _Sequence(ids), []
+    sequence, rules = _Sequence(ids, terminals), [np.empty((0, 2), np.int64)]
     while len(chosen := sequence.commonest_pairs()):
-        passes.append(sequence.replace(chosen, first_symbol=terminals))
-        terminals += len(passes[-1])
-    return sequence.symbols[sequence.symbols >= 0], passes
+        rules.append(sequence.replace(chosen))
+    return sequence.symbols(), np.concatenate(rules), sequence.lengths
 
 
 class _Sequence:
-    """Symbols by place, with -1 at both ends and at vacated places, and the index of its pairs."""
+    """Symbols laid over the ids that they stand for, and the index of their pairs.
 
-    def __init__(self, ids: np.ndarray) -> None:
-        self.symbols = np.pad(ids.astype(np.int32), 1, constant_values=-1)
-        self._next = np.arange(1, len(self.symbols) + 1, dtype=np.int32)
-        self._previous = self._next - 2
-        self._pair_at = np.zeros(len(self.symbols), np.int32)
+    A symbol is written on its first and its last id, and a pair's place is where its second symbol
+    starts. Both neighbours thus lie next to a place, and their lengths lead to the places around.
+    """
+
+    def __init__(self, ids: np.ndarray, terminals: int) -> None:
+        self.lengths = np.ones(terminals, np.int32)
+        self._written = ids.astype(np.int32)
+        self._pair_at = np.zeros(len(ids) + 1, np.int32)
 
         # Pair n was first seen at ``_places[_bounds[n] : _bounds[n + 1]]``.
         self._places = np.empty(3 * len(ids), np.int32)
-        self._bounds = np.zeros(2, np.int64)
-        self._counts = np.zeros(1, np.int64)
-        self._index(np.arange(1, len(ids)), self.symbols[1:-2], self.symbols[2:-1])
+        self._bounds, self._counts = np.zeros((2, len(ids) + 2), np.int64)
+        self._halves = np.empty((2, len(ids) + 2), np.int32)
+        self._listed = 1
+        self._index(np.arange(1, len(ids)), self._written[:-1], self._written[1:])
+
+    def symbols(self) -> np.ndarray:
+        return self._written.compress(self._pair_at[:-1] != _INSIDE)
 
     def commonest_pairs(self) -> np.ndarray:
         """The pairs of the next pass, best first. Scrambled ties keep rules shallow."""
-        chosen = np.flatnonzero(_near_highest(self._counts))
+        chosen = np.flatnonzero(_near_highest(self._counts[: self._listed]))
         return chosen[np.argsort((mix(chosen) >> 32).view(np.int64) - (self._counts[chosen] << 32))]
 
-    def replace(self, chosen: np.ndarray, first_symbol: int) -> np.ndarray:
+    def replace(self, chosen: np.ndarray) -> np.ndarray:
         """Replace those of the pairs that win enough places, and return their rules."""
-        places, ranks = self._occurrences(chosen)
-        wins = _winners(ranks, self._next.take(places[:-1]) == places[1:])
-        pays = _near_highest(np.bincount(ranks.compress(wins), minlength=len(chosen)))
-        wins &= pays.take(ranks)
-        lefts, numbers = places.compress(wins), (np.cumsum(pays) - 1).take(ranks.compress(wins))
-
-        rights = self._next.take(lefts).astype(np.intp)
-        befores = self._previous.take(lefts).astype(np.intp)
-        afters = self._next.take(rights).astype(np.intp)
-        examples = np.empty(pays.sum(), np.intp)
-        examples[numbers] = lefts
-        rules = self.symbols[np.column_stack([examples, self._next[examples]])]
-
-        # Where two replacements touch, the pair between them is handled with the first.
-        befores = befores.compress(befores != np.roll(rights, 1))
+        halves = self._halves[:, chosen]
+        before, after = self.lengths[halves]
+        places, ranks = self._occurrences(chosen, after)
+        wins = _winners(ranks, np.diff(places) == after.take(ranks[:-1]))
+        won = np.bincount(ranks.compress(wins), minlength=len(chosen))
+        pays = _near_highest(won)
+        taken = np.flatnonzero(wins & pays.take(ranks))
+        places, ranks = places.take(taken), ranks.take(taken)
+
+        starts, ends = places - before.take(ranks), places + after.take(ranks)
+        symbols = (len(self.lengths) - 1 + np.cumsum(pays, dtype=np.int32)).take(ranks)
+        self._written[starts] = self._written[ends - 1] = symbols
+        self.lengths = np.concatenate([self.lengths, (before + after)[pays]])
+        self._counts[chosen] -= won * pays
+        self._pair_at[places] = _INSIDE
+
+        # Where two replacements touch, the place between them is the end of the first.
+        touched = np.concatenate([ends, starts[:1], starts[1:].compress(starts[1:] != ends[:-1])])
+        broken = self._pair_at.take(touched)
+        np.subtract.at(self._counts, broken, 1)
         # A new pair can be frequent only where the pair that it takes over from was.
-        formed = befores.compress(self._forget(befores)), lefts.compress(self._forget(rights))
-        self._forget(lefts)
-        self.symbols[lefts], self.symbols[rights] = first_symbol + numbers, -1
-        self._next[lefts], self._previous[afters] = afters, lefts
+        formed = touched.compress(broken != _RARE)
+        self._pair_at[formed] = _RARE
+        self._index(formed, self._written.take(formed - 1), self._written.take(formed))
+        return halves.T[pays]
 
-        formed = np.concatenate(formed)
-        self._index(formed, self.symbols.take(formed), self.symbols.take(self._next.take(formed)))
-        return rules
-
-    def _occurrences(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _occurrences(self, chosen: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ascending places that still hold one of the pairs, and that pair's rank."""
         sizes = self._bounds[chosen + 1] - self._bounds[chosen]
         listed = self._places.take(ranges(self._bounds[chosen], sizes))
         held = np.flatnonzero(self._pair_at.take(listed) == np.repeat(chosen, sizes))
-        ranks = np.repeat(np.arange(len(chosen)), sizes)
+        ranks = np.repeat(np.arange(len(chosen), dtype=np.int32), sizes)
         places, ranks = sorted_together(listed.take(held), ranks.take(held))
 
         # In a run of one symbol, only every other pair can be replaced.
         repeats = np.flatnonzero(ranks[1:] == ranks[:-1])
-        repeats = repeats[self._next[places[repeats]] == places[repeats + 1]]
+        repeats = repeats[places[repeats] + after[ranks[repeats]] == places[repeats + 1]]
         run_starts = np.maximum.accumulate(repeats * run_heads(repeats - np.arange(len(repeats))))
         blocked = repeats[(repeats - run_starts) % 2 == 0] + 1
         usable = self._counts[chosen] - np.bincount(ranks[blocked], minlength=len(chosen))
         self._counts[chosen[usable < MIN_COUNT]] = 0
         return np.delete(places, blocked), np.delete(ranks, blocked)
 
-    def _forget(self, places: np.ndarray) -> np.ndarray:
-        """Uncount the pairs at these places, and say which of them were listed."""
-        pairs = self._pair_at.take(places)
-        np.subtract.at(self._counts, pairs, 1)
-        self._pair_at[places] = _NO_PAIR
-        return pairs != _NO_PAIR
-
     def _index(self, places: np.ndarray, lefts: np.ndarray, rights: np.ndarray) -> None:
         """List new pairs. Counts only fall later, so a pair that is rare now is never needed."""
-        pairs = lefts.astype(np.int64) * (int(rights.max(initial=0)) + 1) + rights
+        pairs = np.multiply(lefts, len(self.lengths), dtype=np.int64)
+        pairs += rights
         pairs, places = sorted_together(pairs, places)
         surplus = np.flatnonzero(pairs[MIN_COUNT - 1 :] == pairs[: 1 - MIN_COUNT])
         firsts = np.flatnonzero(run_heads(pairs.take(surplus)))
         sizes = np.diff(firsts, append=len(surplus)) + MIN_COUNT - 1
         places = places.take(ranges(surplus[firsts], sizes))
 
-        self._pair_at[places] = np.repeat(len(self._counts) + np.arange(len(sizes)), sizes)
-        self._places[self._bounds[-1] :][: len(places)] = places
-        self._bounds = np.concatenate([self._bounds, self._bounds[-1] + np.cumsum(sizes)])
-        self._counts = np.concatenate([self._counts, sizes])
+        new, used = self._listed + np.arange(len(sizes), dtype=np.int32), self._bounds[self._listed]
+        self._listed += len(new)
+        self._pair_at[places] = np.repeat(new, sizes)
+        self._places[used : used + len(places)] = places
+        self._bounds[new + 1], self._counts[new] = used + np.cumsum(sizes), sizes
+        self._halves[:, new] = np.divmod(pairs[surplus[firsts]], len(self.lengths))
 
 
 def _near_highest(counts: np.ndarray) -> np.ndarray:

@@ -1,6 +1,7 @@
 """Token ids of documents, from a tokenizer file of the ``tokenizers`` library."""
 
 import os
+import re
 from collections.abc import Callable
 from functools import partial
 from pathlib import Path
@@ -11,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from threadtone.llm.buffers import blob_array, flat_bytes
+from threadtone.llm.buffers import blob_array, flat_bytes, offsets_of
 from threadtone.llm.word_cache import WordCache, joined_lists
 
 # How much text to hand to ``DocumentEncoder.encode`` at a time.
@@ -71,7 +72,7 @@ def encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
 
 
 def _word_by_word(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.ListArray]:
-    cache = WordCache(partial(_encode_parts, tokenizer))
+    cache = WordCache(partial(_encode_parts, tokenizer, _prepared_letters(tokenizer)))
 
     def encode(texts: pa.Array) -> pa.ListArray:
         words = pc.ascii_split_whitespace(texts.cast(pa.string()))
@@ -84,11 +85,27 @@ def _word_by_word(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.ListArray]:
     return encode
 
 
-def _encode_parts(tokenizer: Tokenizer, parts: pa.Array) -> pa.ListArray:
-    """The ids of each part. One of a to z needs no preparing, and goes straight to the model."""
-    plain = pc.match_substring_regex(parts, "^[a-z]+$").to_numpy(zero_copy_only=False)
-    tokenized = map(tokenizer.model.tokenize, parts.filter(plain).to_numpy(zero_copy_only=False))
-    direct = pa.array([[token.id for token in tokens] for tokens in tokenized], ID_LISTS)
+def _prepared_letters(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the tokenizer makes of each Latin letter before its model sees it."""
+
+    def prepared(letter: str) -> str:
+        normal = tokenizer.normalizer.normalize_str(letter) if tokenizer.normalizer else letter
+        splitter = tokenizer.pre_tokenizer
+        return splitter.pre_tokenize_str(normal)[0][0] if splitter else normal
+
+    return {n: prepared(chr(n)) for n in range(256) if re.match(_LATIN_WORD, chr(n))}
+
+
+def _encode_parts(tokenizer: Tokenizer, letters: dict[int, str], parts: pa.Array) -> pa.ListArray:
+    """The ids of each part. One of Latin letters is one word, and goes straight to the model."""
+    plain = pc.match_substring_regex(parts, _LATIN_WORD).to_numpy(zero_copy_only=False)
+    words = parts.filter(plain).to_numpy(zero_copy_only=False)
+    prepared = (word if word.isascii() else word.translate(letters) for word in words)
+    sizes, numbers = [], []
+    for tokens in map(tokenizer.model.tokenize, prepared):
+        sizes.append(len(tokens))
+        numbers += [token.id for token in tokens]
+    direct = pa.ListArray.from_arrays(offsets_of(sizes), np.array(numbers, np.uint32))
     ids = pa.concat_arrays([direct, encode_whole(tokenizer, parts.filter(~plain))])
     return ids.take(np.where(plain, np.cumsum(plain), len(direct) + np.cumsum(~plain)) - 1)
 

@@ -6,8 +6,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from threadtone.llm.buffers import flat_bytes, mix
+
 CACHE_BYTES = 48 << 20
 
+_TAG_BITS = 20
+
 
 class WordCache:
     """The results for words in the order first seen, which puts the frequent ones in front."""
@@ -15,21 +19,24 @@ class WordCache:
     def __init__(self, encode: Callable[[pa.Array], pa.Array]) -> None:
         self._encode = encode
         self._words = pa.array([], pa.string())
-        self._results = encode(self._words)
+        self._results, self._tags = encode(self._words), _tags(self._words)
 
     def lookup(self, distinct: pa.Array) -> pa.Array:
         """The result for each of these words. Only those not seen lately are encoded."""
         if self._words.nbytes + self._results.nbytes > CACHE_BYTES:
             kept = len(self._words) * 3 // 4
             self._words, self._results = self._words[:kept], self._results[:kept]
-        wanted = pc.index_in(self._words, value_set=distinct).fill_null(-1).to_numpy()
-        cached = np.flatnonzero(wanted >= 0)
-        slots = np.full(len(distinct), -1)
-        slots[wanted[cached]] = cached
+            self._tags = self._tags[:kept]
+        tags, asked = _tags(distinct), np.zeros(1 << _TAG_BITS, bool)
+        asked[tags] = True
+        likely = pa.array(np.flatnonzero(asked.take(self._tags)))
+        slots = likely.take(pc.index_in(distinct, value_set=self._words.take(likely)))
+        slots = slots.fill_null(-1).to_numpy().copy()
 
         missing = distinct.filter(slots < 0)
-        slots[slots < 0] = len(self._words) + np.arange(len(missing))
         self._results = pa.concat_arrays([self._results, self._encode(missing)])
+        self._tags = np.concatenate([self._tags, tags[slots < 0]])
+        slots[slots < 0] = len(self._words) + np.arange(len(missing))
         self._words = pa.concat_arrays([self._words, missing])
         return self._results.take(slots)
 
@@ -37,3 +44,12 @@ class WordCache:
 def joined_lists(lists: pa.ListArray, bounds: pa.Array | np.ndarray) -> pa.ListArray:
     """Concatenate the lists between each two bounds."""
     return pa.ListArray.from_arrays(lists.offsets.take(bounds), lists.flatten())
+
+
+def _tags(words: pa.Array) -> np.ndarray:
+    """A short hash of each word's first and last eight bytes, which spares most comparisons."""
+    data, offsets = flat_bytes(words)
+    eights = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=1)
+    unused = (8 * np.maximum(8 - np.diff(offsets), 0)).astype(np.uint64)
+    first, last = eights[offsets[:-1]], eights[np.maximum(offsets[1:] - 8, offsets[:-1])]
+    return (mix(mix(first << unused) ^ last << unused) >> (64 - _TAG_BITS)).astype(np.intp)
