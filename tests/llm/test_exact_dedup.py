@@ -48,7 +48,7 @@ def test_the_caller_says_what_counts_as_equal(spark):
     assert_rows(drop_exact_copies(docs, F.upper), [(1, "Same"), (3, "same ")])
 
 
-def test_texts_that_differ_at_once_enter_no_later_round(spark, monkeypatch):
+def test_texts_that_differ_at_once_enter_no_later_level(spark, monkeypatch):
     def split(members, width):
         entered.append(members.count())
         return plain_split(members, width)

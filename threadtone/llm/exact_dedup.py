@@ -1,11 +1,11 @@
 """Exact copies, found by most-significant-digit radix partitioning of the texts' bytes.
 
-All rows start in one group, and each round splits every group by its members' next digit. A row is
+All rows start in one group, and each level splits every group by its members' next digit. A row is
 settled when it is alone in its group or its text has ended, so rows that end together are equal
 byte for byte. No digest takes part in that verdict.
 
 The first digit is a text's length with its first few bytes. It settles most rows, and their texts
-are never shuffled. Later digits grow sixteenfold, so even a very long text takes only a few rounds.
+are never shuffled. Later digits grow sixteenfold, so even a very long text takes only a few levels.
 A group is only counted, in partial aggregates, and its members are never gathered in one task.
 """
 
@@ -87,7 +87,7 @@ def _partition(members: DataFrame, width: int) -> DataFrame:
 
 
 def _split(members: DataFrame, width: int) -> DataFrame:
-    """One round. A new ``group`` is named by the serial of the member that it would keep."""
+    """One level. A new ``group`` is named by the serial of the member that it would keep."""
     cut = members.select(
         "serial",
         "doc_id",
