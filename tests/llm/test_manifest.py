@@ -1,5 +1,6 @@
 """Manifests. The changed and lost rows are made up for the tests."""
 
+from collections import Counter
 from hashlib import sha256
 
 import pytest
@@ -55,6 +56,29 @@ def test_an_audit_tells_changed_missing_and_added_rows(spark, tmp_path):
     )
 
 
+def test_rows_that_share_an_id_are_paired_with_entries_one_to_one(spark, tmp_path, monkeypatch):
+    def rows(texts):
+        listed = [(doc_id, "web", "en", 1, text) for doc_id in texts for text in texts[doc_id]]
+        return table(spark, listed)
+
+    monkeypatch.setattr("threadtone.llm.manifest._COPIES_PER_LOT", 2)
+    before = {1: "a", 2: "a", 3: "aaaaaa", 4: "ab", 5: "abc", None: "aab"}
+    after = {1: "ax", 2: "aaaa", 3: "a", 4: "a", 5: "axy", None: "abxx"}
+    manifest = write_manifest(rows(before), str(tmp_path / "manifest"))
+    audit = audit_documents(manifest, rows(after)).collect()
+    assert Counter((row.doc_id, row.status) for row in audit if not row.verified) == {
+        (1, "added"): 1,
+        (2, "added"): 3,
+        (3, "missing"): 5,
+        (4, "missing"): 1,
+        (5, "changed"): 2,
+        (None, "changed"): 1,
+        (None, "added"): 1,
+    }
+    present = Counter(leaf for (leaf,) in rows(after).select(TreeLayout().leaf()).collect())
+    assert Counter(row.found for row in audit if row.found) == present
+
+
 def test_an_empty_table_has_no_root(spark, tmp_path):
     manifest = write_manifest(table(spark, []), str(tmp_path / "manifest"))
     assert manifest.root is None

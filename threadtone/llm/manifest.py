@@ -21,13 +21,14 @@ from pyspark.sql import functions as F
 
 from threadtone.llm.frames import saved
 from threadtone.llm.midstates import MidstateTree, Slot, fold, height
-from threadtone.operators.joins import skew_safe_join
 from threadtone.operators.ranking import with_running_totals
 from threadtone.runtime import releasing_tables
 from threadtone.sources.files import Location
 
 INTACT, CHANGED, MISSING, ADDED = "intact", "changed", "missing", "added"
 
+_COPIES_PER_LOT = 1 << 16
+
 _PATH = "array<struct<left: string, right: string>>"
 _PATH_TYPE = pa.list_(pa.struct({"left": pa.string(), "right": pa.string()}))
 _ENTRIES = "tree string, position long, size long, doc_id long, digest string"
@@ -92,13 +93,7 @@ def write_manifest(docs: DataFrame, path: str, layout: TreeLayout = TreeLayout()
     ignored. The folder appears only once it is complete.
     """
     spark = docs.sparkSession
-    tree = F.coalesce(F.concat(F.lit("="), F.col(layout.partition).cast("string")), F.lit(""))
-    leaves = docs.select(
-        tree.alias("tree"),
-        F.col("doc_id").cast("long"),
-        layout.leaf().alias("digest"),
-        F.monotonically_increasing_id().alias("serial"),
-    )
+    leaves = _leaves(docs, layout).withColumn("serial", F.monotonically_increasing_id())
     with Location(spark, path).staged() as folder, releasing_tables(spark):
         entries = _ranked(saved(leaves), "doc_id", "digest", "serial").drop("serial")
         entries.write.parquet((folder / "entries").path)
@@ -124,23 +119,20 @@ def audit_documents(manifest: Manifest, docs: DataFrame) -> DataFrame:
     Each entry gives its ``doc_id``, ``leaf``, ``subroot`` and ``root``, and as ``proof`` the
     siblings to its ``left`` and ``right`` on each level. ``found`` is the leaf of the row that has
     its id now, ``folded_root`` the root with that leaf in its place, and ``verified`` whether that
-    is the root. ``status`` is intact, changed or missing. A distinct row whose id the manifest
-    lacks is listed as added.
+    is the root. ``status`` is intact, changed or missing. A row that is left without an entry is
+    listed as added, also if it repeats an id or a whole row of the manifest.
 
-    Among rows that share an id, or have none, an entry is paired with its own leaf if that is
-    there, and else with the least one. Two empty tables give an empty one.
+    Entries and rows are paired one to one. Among those that share an id, or have none, equal leaves
+    pair first, and the others in ascending order. All rows thus verify only if the dataset is just
+    what the manifest lists. Two empty tables give an empty one.
     """
     layout = manifest.layout
-    key = F.struct(F.col("doc_id").cast("long").alias("doc_id")).alias("key")
-    present = saved(docs.select(key, layout.leaf().alias("found")).distinct())
-    same_id = present.groupBy("key").agg(F.min("found").alias("least"))
-    same_leaf = present.select(F.struct("key", "found").alias("pair"), "found")
-    entries = manifest.entries.select("*", key)
-    pair = F.struct("key", F.col("digest").alias("found"))
-    paired = skew_safe_join(entries, same_id, "key", "left").withColumn("pair", pair)
-    paired = skew_safe_join(paired, same_leaf, "pair", "left").select(
-        *manifest.entries.columns, F.coalesce("found", "least").alias("found")
-    )
+    changes = saved(_changes(manifest.entries, _leaves(docs, layout)))
+    added = changes.where(F.col("position").isNull()).select("doc_id", "found")
+    replaced = changes.select("tree", "position", F.struct("found").alias("now"))
+    found = F.when(F.col("now").isNull(), F.col("digest")).otherwise(F.col("now.found"))
+    paired = manifest.entries.join(replaced.hint("merge"), ["tree", "position"], "left")
+    paired = paired.withColumn("found", found).drop("now")
 
     def audit(block: pa.Table, above: pa.Table) -> pa.Table:
         block, tree = layout.hash_block(block)
@@ -159,7 +151,6 @@ def audit_documents(manifest: Manifest, docs: DataFrame) -> DataFrame:
         return pa.table(columns)
 
     audited = _by_block(paired, layout).cogroup(manifest.blocks.groupBy("tree", "block"))
-    added = skew_safe_join(present, entries.select("key").distinct(), "key", "anti")
     root = F.lit(manifest.root).cast("string")
     status = (
         F.when(F.col("leaf").isNull(), ADDED)
@@ -169,13 +160,59 @@ def audit_documents(manifest: Manifest, docs: DataFrame) -> DataFrame:
     )
     return (
         audited.applyInArrow(audit, _AUDIT)
-        .unionByName(added.select("key.doc_id", "found"), allowMissingColumns=True)
+        .unionByName(added, allowMissingColumns=True)
         .withColumn("root", root)
         .withColumn("verified", F.coalesce(F.col("folded_root") == root, F.lit(False)))
         .withColumn("status", status)
     )
 
 
+def _leaves(docs: DataFrame, layout: TreeLayout) -> DataFrame:
+    tree = F.coalesce(F.concat(F.lit("="), F.col(layout.partition).cast("string")), F.lit(""))
+    columns = tree, F.col("doc_id").cast("long"), layout.leaf()
+    return docs.select(*columns).toDF("tree", "doc_id", "digest")
+
+
+def _changes(entries: DataFrame, leaves: DataFrame) -> DataFrame:
+    """Pair the entries that lost their leaf with the leaves that have no entry, id by id.
+
+    A pair has the entry's ``tree`` and ``position`` and the leaf ``found``. Either may be null.
+    """
+    rows = _unmatched(entries, leaves).withColumn("key", F.struct("doc_id", "is_entry"))
+    order = [F.col("digest"), F.col("tree"), F.col("copy")]
+    ranked = with_running_totals(rows, ["key"], order, {"rows": F.lit(1)})
+    is_entry = F.col("is_entry")
+    return ranked.groupBy("doc_id", "running_rows").agg(
+        F.max(F.when(is_entry, F.col("tree"))).alias("tree"),
+        F.max(F.when(is_entry, F.col("last") - F.col("copy"))).alias("position"),
+        F.max(F.when(~is_entry, F.col("digest"))).alias("found"),
+    )
+
+
+def _unmatched(entries: DataFrame, leaves: DataFrame) -> DataFrame:
+    """A numbered ``copy`` for each time that one side holds a leaf more often than the other.
+
+    Equal entries are neighbours, so their ``last`` position places them all. Copies are only
+    counted at first, and then listed in lots, so that no task gets all copies of one row.
+    """
+    surplus = F.sum(F.when(F.col("position").isNull(), -1).otherwise(1))
+    balance = (
+        entries.unionByName(leaves, allowMissingColumns=True)
+        .groupBy(leaves.columns)
+        .agg(surplus.alias("surplus"), F.max("position").alias("last"))
+    )
+    final = F.abs("surplus") - 1
+    lots = F.sequence(F.lit(0), final, F.lit(_COPIES_PER_LOT))
+    copies = F.sequence("lot", F.least(F.col("lot") + _COPIES_PER_LOT - 1, final))
+    return (
+        saved(balance.where("surplus != 0"))
+        .withColumn("lot", F.explode(lots))
+        .repartition("digest", "lot")
+        .withColumn("is_entry", F.col("surplus") > 0)
+        .select(*leaves.columns, "last", "is_entry", F.explode(copies).alias("copy"))
+    )
+
+
 def _block_paths(nodes: DataFrame, layout: TreeLayout) -> DataFrame:
     """For each block of one tier, its ``top`` and the path ``above`` that."""
 
