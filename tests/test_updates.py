@@ -19,6 +19,7 @@ from threadtone.plans.scoring import CLASSIFY_COMMENTS_SQL
 from threadtone.sources import schemas
 from threadtone.sources.archive import Archive
 from threadtone.sources.delta_table import DeltaTable
+from threadtone.sources.key_filters import covering_ranges, is_within
 from threadtone.sources.stored_table import StoredTable, TableVersion
 
 LATER = NEW_YEAR + 1
@@ -66,6 +67,29 @@ def test_deltas_are_sorted_and_compacted_in_levels(spark, tmp_path, monkeypatch)
         assert keys == sorted(keys)
 
 
+def test_a_crowd_of_recent_keys_with_a_few_old_ones_skips_the_history_between(spark, tmp_path):
+    def keyed(numbers):
+        return numbers.selectExpr("lpad(conv(id, 10, 36), 4, '0') AS key", "id")
+
+    table = DeltaTable(spark, str(tmp_path), "key string, id bigint", "key", lambda rows: rows)
+    table.add(keyed(spark.range(1_000_000)))
+    wanted = keyed(spark.range(960_000, 1_000_000, 2).union(spark.range(0, 960_000, 20_000)))
+    found = table.lookup(wanted)
+    assert rows_read(found) < 60_000
+    assert_rows(found, wanted.collect())
+
+
+@pytest.mark.parametrize("most", [1, 5, 100])
+@pytest.mark.parametrize(
+    "values", [["", "a", "ab", "abc", "b", "é", "～", "😀", "x" * 40], [-30, -4, 0, 1, 2, 10, 19, 100]]
+)
+def test_ranges_cover_every_key(spark, values, most):
+    keys = spark.createDataFrame([(value,) for value in values], ["key"])
+    ranges = covering_ranges(keys, "key", most)
+    assert len(ranges) <= most
+    assert keys.where(is_within(F.col("key"), ranges)).count() == len(values)
+
+
 def test_a_merge_is_atomic_repeatable_and_rewrites_nothing(spark, tmp_path):
     table = comment_table(spark, str(tmp_path))
     stored = table.upsert(

@@ -1,11 +1,12 @@
 """Keyed tables whose updates and lookups cost what they hold, not what the table holds."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadtone.operators.joins import rows_with_keys
+from threadtone.sources.key_filters import covering_ranges, is_among, is_within
 from threadtone.sources.stored_table import PAGE_ROWS, StoredTable, TableVersion
 
 # This many writes of one level are combined into one of the next.
@@ -14,8 +15,10 @@ FANOUT = 8
 # Up to this many keys of a lookup are sought one by one. Planning each takes about a millisecond.
 MAX_SOUGHT_KEYS = 10_000
 
-# Spark hands Parquet a longer list of keys as a set, of which only the two ends skip anything.
-_KEYS_PER_LIST = 10
+# More keys are covered by up to this many ranges, and by no more than one for so many stored rows,
+# which are read in the time that planning a range takes.
+MAX_SOUGHT_RANGES = 2_000
+_ROWS_PER_RANGE = 8 * PAGE_ROWS
 
 
 class DeltaTable(StoredTable):
@@ -50,16 +53,20 @@ class DeltaTable(StoredTable):
 
         Keys outside the table's span, such as new ids, are set aside. Each of the others reads
         about one page of each write, however scattered they are. If they are more than the table
-        has pages, or than ``MAX_SOUGHT_KEYS``, their whole range is scanned instead.
+        has pages, or than ``MAX_SOUGHT_KEYS``, neighbours are read as one range, and the gaps
+        between the ranges are skipped.
         """
         key = F.col(self.sorted_by)
         least, greatest, rows = version.span()
         keys = keys.select(key).where(key.between(least, greatest)).distinct()
         most = min(rows // PAGE_ROWS, MAX_SOUGHT_KEYS)
         sought = sorted(value for (value,) in keys.take(most + 1))
-        if len(sought) > most:
-            return rows_with_keys(version.read(), keys, self.sorted_by)
-        return version.read(None if sought else []).where(_search_tree(key, sought))
+        if len(sought) <= most:
+            return version.read(None if sought else []).where(is_among(key, sought))
+        stored = version.read()
+        if ranges := min(rows // _ROWS_PER_RANGE, MAX_SOUGHT_RANGES):
+            stored = stored.where(is_within(key, covering_ranges(keys, self.sorted_by, ranges)))
+        return rows_with_keys(stored, keys, self.sorted_by)
 
     def add(
         self, changes: DataFrame, base: TableVersion | None = None, level: int = 0, **notes: object
@@ -75,11 +82,3 @@ class DeltaTable(StoredTable):
         if full:
             changes = self.combine(base.read(full).unionByName(changes))
         return base.replace(full, changes.withColumn("level", F.lit(level)), **notes)
-
-
-def _search_tree(key: Column, ordered: Sequence) -> Column:
-    """Whether ``key`` is among ascending values, as comparisons that a page index can answer."""
-    if len(ordered) <= _KEYS_PER_LIST:
-        return key.isin(ordered)
-    low, high = ordered[: len(ordered) // 2], ordered[len(ordered) // 2 :]
-    return (key < high[0]) & _search_tree(key, low) | (key >= high[0]) & _search_tree(key, high)
