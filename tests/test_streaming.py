@@ -198,6 +198,36 @@ def test_a_small_batch_on_a_long_history_touches_only_its_own_rows(spark, tmp_pa
     assert len(lookups) >= 5 and max(map(rows_read, lookups)) < 0.03 * len(ids)
 
 
+@pytest.mark.parametrize(
+    ("job", "counted", "expected"),
+    [
+        (appends.start_classifying, "count(title) FROM parquet.`{}/scored/data/*/part=*`", 11),
+        (reports.start_daily_sentiment, "sum(n) FROM parquet.`{}/data/*/part=*`", 11),
+        (reports.start_state_weeks, "sum(n) FROM parquet.`{}/data/*/part=*`", 7 * 11),
+        (reports.start_alerts, "sum(n) FROM parquet.`{}/hours/data/*/part=*`", 11),
+    ],
+)
+def test_a_batch_reads_only_its_own_stories(spark, tmp_path, output, job, counted, expected):
+    # Story 0 was fetched twice, and story 100000 is missing.
+    posted = spark.range(100_001).selectExpr("string(id % 100000) id", "'t' title", "1L score")
+    posted.write.parquet(str(tmp_path / "posted"))
+    comments = Inbox(spark, tmp_path / "comments", schemas.COMMENTS)
+    links = (f"t3_{n}" for n in range(0, 100_001, 10_000))
+    comments.receive(*(at(0, link_id=link, author_flair_text="Ohio") for link in links))
+
+    def recorded(*arguments):
+        lookups.append(stored_rows(*arguments))
+        return lookups[-1]
+
+    lookups, stored_rows = [], DeltaTable.stored_rows
+    with patch.object(DeltaTable, "stored_rows", recorded):
+        static = spark.read.parquet(str(tmp_path / "posted"))
+        job(comments.stream, static, toy_model(spark), output).awaitTermination()
+    (lookup,) = lookups
+    assert rows_read(lookup) < 3_000
+    assert_rows(spark.sql(f"SELECT {counted.format(output)}"), [(expected,)])
+
+
 def test_a_late_comment_joins_two_bursts(spark, run, output):
     def bursts():
         table = stories.burst_table(spark, output).read()

@@ -6,10 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 from threadtone.jobs.backfill import scored_table
 from threadtone.jobs.ingest import sanitize_lines
 from threadtone.model import SentimentModel
-from threadtone.operators.scoring import classify_comments
+from threadtone.operators.scoring import SCORED_COLUMNS
+from threadtone.operators.stories import with_stories
 from threadtone.sources import schemas
 from threadtone.sources.screening import read_screened
 from threadtone.streaming.batches import add_once, start
+from threadtone.streaming.story_lookup import flag_batch, story_finder
 
 
 def start_sanitizing(lines: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
@@ -32,12 +34,16 @@ def start_classifying(
 ) -> StreamingQuery:
     """Append arriving comments to the scored table, with their stories and flags.
 
-    Each batch is scored like a batch job, which works for a model of any size.
+    Each batch is scored like a batch job, which works for a model of any size, and reads only its
+    own stories.
     """
     scored = scored_table(comments.sparkSession, f"{folder}/scored")
+    find_stories = story_finder(submissions, folder)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        add_once(scored, batch_id, classify_comments(batch, submissions, model))
+        flagged = flag_batch(batch, model, "comment_id", "state", "created_utc", "c_score")
+        paired = with_stories(flagged, find_stories(flagged))
+        add_once(scored, batch_id, paired.select(*SCORED_COLUMNS))
 
     return start(comments.writeStream.foreachBatch(apply), folder, interval)
 

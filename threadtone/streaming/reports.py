@@ -1,7 +1,8 @@
 """Streams that keep time-based reports current, and raise alerts.
 
 Each micro-batch is tallied like a batch job and added to the stored counts. A streaming aggregation
-would have to join every comment to its story first, which sends a hot story through one task.
+would have to join every comment to its story first, which sends a hot story through one task. It
+would also scan the whole story table for every batch, where these look up only the batch's stories.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +13,12 @@ from threadtone.functions.forum import is_state
 from threadtone.jobs.daily_report import daily_table
 from threadtone.model import SentimentModel
 from threadtone.operators.alerts import DEFAULT_RULE, AlertRule, first_alerts, hourly_tallies
-from threadtone.operators.scoring import flag_comments
 from threadtone.operators.tallies import net_tallies, roll_up, tally
 from threadtone.operators.trends import state_week_tallies
 from threadtone.sources import schemas
 from threadtone.sources.stored_table import StoredTable, month_part
 from threadtone.streaming.batches import merge_once, start
+from threadtone.streaming.story_lookup import flag_batch, story_finder
 
 
 def start_daily_sentiment(
@@ -29,9 +30,11 @@ def start_daily_sentiment(
 ) -> StreamingQuery:
     """Keep the ``daily_table`` in ``folder`` current; a late comment corrects its own day."""
     days = daily_table(comments.sparkSession, folder)
+    find_stories = story_finder(submissions, folder)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        tallies = tally(flag_comments(batch, model), submissions, "day")
+        flagged = flag_batch(batch, model, "day")
+        tallies = tally(flagged, find_stories(flagged), "day")
         merge_once(days, batch_id, tallies, lambda rows: net_tallies(rows, "day"))
 
     return start(comments.writeStream.foreachBatch(apply), folder, interval)
@@ -52,12 +55,14 @@ def start_state_weeks(
 ) -> StreamingQuery:
     """Keep the ``state_week_table`` current. A window starts at every UTC midnight."""
     windows = state_week_table(comments.sparkSession, folder)
+    find_stories = story_finder(submissions, folder)
 
     def add_up(rows: DataFrame) -> DataFrame:
         return net_tallies(rows, "state", "window_start")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        tallies = tally(flag_comments(batch, model), submissions, "state", "day")
+        flagged = flag_batch(batch, model, "state", "day")
+        tallies = tally(flagged, find_stories(flagged), "state", "day")
         merge_once(windows, batch_id, state_week_tallies(tallies), add_up)
 
     located = comments.where(is_state("author_flair_text"))
@@ -92,9 +97,11 @@ def start_alerts(
     alerts = alert_table(spark, folder)
     schema = f"day date, hour int, {schemas.COUNTS}"
     hours = StoredTable(spark, f"{folder}/hours", schema, month_part(F.col("day")))
+    find_stories = story_finder(submissions, folder)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        tallies = hourly_tallies(flag_comments(batch, model), submissions)
+        flagged = flag_batch(batch, model, "day", "retrieved_on")
+        tallies = hourly_tallies(flagged, find_stories(flagged))
         merge_once(hours, batch_id, tallies, lambda rows: roll_up(rows, "day", "hour"))
         standing = alerts.latest()
         standing.replace(standing.parts, first_alerts(hours.read(), rule))

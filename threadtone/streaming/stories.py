@@ -6,7 +6,6 @@ that is replayed before that point thus still finds the history as it was before
 """
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,14 +21,13 @@ from threadtone.operators.activity import (
     posting_times,
 )
 from threadtone.operators.scoring import flag_comments, score
-from threadtone.operators.stories import stories_of
 from threadtone.operators.tallies import COUNTS, count_flags, net_changes, scale
 from threadtone.operators.versions import latest_versions
 from threadtone.runtime import materialize
 from threadtone.sources import schemas
 from threadtone.sources.delta_table import DeltaTable
-from threadtone.sources.run_record import files_digest
 from threadtone.streaming.batches import add_once, start
+from threadtone.streaming.story_lookup import flag_batch, story_finder
 
 # The part of a comment's precedence that decides what it adds to its story.
 _DECISIVE = "retrieved_on bigint, score bigint, body string, created_utc bigint, link_id string"
@@ -51,11 +49,10 @@ def start_bursts(
 ) -> StreamingQuery:
     """Keep the ``burst_table`` current. A late comment can extend a burst or join two into one."""
     bursts = burst_table(comments.sparkSession, folder)
-    find_stories = _story_finder(submissions, folder)
+    find_stories = story_finder(submissions, folder)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        flagged = flag_comments(batch, model).select("link_id", "created_utc", "pos", "neg")
-        flagged = materialize(flagged)
+        flagged = flag_batch(batch, model, "created_utc")
         spans = activity_spans(flagged, find_stories(flagged))
         add_once(bursts, batch_id, merge_into_bursts(spans))
 
@@ -135,7 +132,7 @@ def start_story_sentiment(
     stories = story_sentiment_table(spark, folder)
     schema = f"id string, {_DECISIVE}, {schemas.COUNTS}"
     ledger = DeltaTable(spark, f"{folder}/ledger", schema, "id", _newest)
-    find_stories = _story_finder(submissions, folder)
+    find_stories = story_finder(submissions, folder)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(_with_counts(latest_versions(batch, _PRECEDENCE), model))
@@ -150,20 +147,6 @@ def start_story_sentiment(
     return start(comments.writeStream.foreachBatch(apply), folder, interval)
 
 
-def _story_finder(submissions: DataFrame, folder: str) -> Callable[[DataFrame], DataFrame]:
-    """A function that gives the rows of the stories that a batch names in its ``link_id``.
-
-    A table in files is sorted once, and again only if a restart finds other files.
-    """
-    if not submissions.inputFiles():
-        return partial(stories_of, submissions=submissions)
-    path = f"{folder}/sorted-stories/{files_digest(submissions)}"
-    schema = "id string, title string, score bigint"
-    by_id = DeltaTable(submissions.sparkSession, path, schema, "id", lambda rows: rows)
-    add_once(by_id, 0, submissions)
-    return lambda facts: by_id.lookup(facts.selectExpr("link_id AS id"))
-
-
 def _booked(ledger: DeltaTable, arrived: DataFrame) -> DataFrame:
     """The newest stored version of each arrived comment.
 
