@@ -81,7 +81,8 @@ def test_a_crowd_of_recent_keys_with_a_few_old_ones_skips_the_history_between(sp
 
 @pytest.mark.parametrize("most", [1, 5, 100])
 @pytest.mark.parametrize(
-    "values", [["", "a", "ab", "abc", "b", "é", "～", "😀", "x" * 40], [-30, -4, 0, 1, 2, 10, 19, 100]]
+    "values",
+    [["", "a", "ab", "abc", "b", "é", "～", "😀", "x" * 40], [-30, -4, 0, 1, 2, 10, 19, 100]],
 )
 def test_ranges_cover_every_key(spark, values, most):
     keys = spark.createDataFrame([(value,) for value in values], ["key"])
