@@ -67,10 +67,12 @@ def test_deltas_are_sorted_and_compacted_in_levels(spark, tmp_path, monkeypatch)
         assert keys == sorted(keys)
 
 
-def test_a_crowd_of_recent_keys_with_a_few_old_ones_skips_the_history_between(spark, tmp_path):
+def test_a_crowd_of_recent_keys_with_a_few_old_ones_skips_the_rest(spark, tmp_path, monkeypatch):
     def keyed(numbers):
         return numbers.selectExpr("lpad(conv(id, 10, 36), 4, '0') AS key", "id")
 
+    # A million rows get as many ranges as a large table would.
+    monkeypatch.setattr("threadtone.sources.delta_table.ROWS_PER_RANGE", 2_048)
     table = DeltaTable(spark, str(tmp_path), "key string, id bigint", "key", lambda rows: rows)
     table.add(keyed(spark.range(1_000_000)))
     wanted = keyed(spark.range(960_000, 1_000_000, 2).union(spark.range(0, 960_000, 20_000)))

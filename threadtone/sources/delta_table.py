@@ -15,10 +15,10 @@ FANOUT = 8
 # Up to this many keys of a lookup are sought one by one. Planning each takes about a millisecond.
 MAX_SOUGHT_KEYS = 10_000
 
-# More keys are covered by up to this many ranges, and by no more than one for so many stored rows,
-# which are read in the time that planning a range takes.
-MAX_SOUGHT_RANGES = 2_000
-_ROWS_PER_RANGE = 8 * PAGE_ROWS
+# More keys are covered by up to this many ranges, and by no more than one for so many stored rows.
+# A range in the condition costs Spark nearly as much as scanning them.
+MAX_SOUGHT_RANGES = 128
+ROWS_PER_RANGE = 250_000
 
 
 class DeltaTable(StoredTable):
@@ -64,7 +64,7 @@ class DeltaTable(StoredTable):
         if len(sought) <= most:
             return version.read(None if sought else []).where(is_among(key, sought))
         stored = version.read()
-        if ranges := min(rows // _ROWS_PER_RANGE, MAX_SOUGHT_RANGES):
+        if ranges := min(rows // ROWS_PER_RANGE, MAX_SOUGHT_RANGES):
             stored = stored.where(is_within(key, covering_ranges(keys, self.sorted_by, ranges)))
         return rows_with_keys(stored, keys, self.sorted_by)
 
