@@ -29,12 +29,12 @@ INTACT, CHANGED, MISSING, ADDED = "intact", "changed", "missing", "added"
 
 _COPIES_PER_LOT = 1 << 16
 
-_PATH = "array<struct<left: string, right: string>>"
-_PATH_TYPE = pa.list_(pa.struct({"left": pa.string(), "right": pa.string()}))
+PROOF = "array<struct<left: string, right: string>>"
+_PROOF_TYPE = pa.list_(pa.struct({"left": pa.string(), "right": pa.string()}))
 _ENTRIES = "tree string, position long, size long, doc_id long, digest string"
-_BLOCKS = f"tree string, block long, top string, above {_PATH}"
+_BLOCKS = f"tree string, block long, top string, above {PROOF}"
 _AUDIT = (
-    f"doc_id long, leaf string, subroot string, proof {_PATH}, found string, folded_root string"
+    f"doc_id long, leaf string, subroot string, proof {PROOF}, found string, folded_root string"
 )
 
 
@@ -68,6 +68,10 @@ class TreeLayout:
         framed = (F.concat(F.octet_length(v).cast("string"), F.lit(":"), v) for v in values)
         return F.sha2(F.concat(*(F.coalesce(value, F.lit("-")) for value in framed)), 256)
 
+    def block(self) -> Column:
+        """The number of a node's block in its tree."""
+        return F.expr(f"position div {self.block_nodes}")
+
     def hash_block(self, block: pa.Table) -> tuple[pa.Table, MidstateTree]:
         """A block's rows in order, and its part of the tree."""
         block = block.sort_by("position")
@@ -101,7 +105,7 @@ def write_manifest(docs: DataFrame, path: str, layout: TreeLayout = TreeLayout()
         blocks.write.parquet((folder / "blocks").path)
 
         first = _read(folder / "blocks", _BLOCKS).first()
-        root = first and fold(first.top.encode(), _slots(first.above)).decode()
+        root = first and fold(first.top.encode(), slots_of(first.above)).decode()
         (folder / "manifest.json").write_json({"root": root, "layout": asdict(layout)})
     return read_manifest(spark, path)
 
@@ -136,7 +140,7 @@ def audit_documents(manifest: Manifest, docs: DataFrame) -> DataFrame:
 
     def audit(block: pa.Table, above: pa.Table) -> pa.Table:
         block, tree = layout.hash_block(block)
-        paths = tree.paths(_slots(above["above"][0].as_py()))
+        paths = tree.paths(slots_of(above["above"][0].as_py()))
         in_partition = paths[0][: height(block["size"][0].as_py(), layout.fanout)]
         subroot = fold(block["digest"][0].as_py().encode(), in_partition).decode()
         folded = [leaf and fold(leaf, path) for leaf, path in zip(_digests(block["found"]), paths)]
@@ -144,13 +148,13 @@ def audit_documents(manifest: Manifest, docs: DataFrame) -> DataFrame:
             "doc_id": block["doc_id"],
             "leaf": block["digest"],
             "subroot": [subroot] * len(block),
-            "proof": _proofs(paths),
+            "proof": proof_array(paths),
             "found": block["found"],
             "folded_root": pa.array(folded, pa.string()),
         }
         return pa.table(columns)
 
-    audited = _by_block(paired, layout).cogroup(manifest.blocks.groupBy("tree", "block"))
+    audited = by_block(paired, layout).cogroup(manifest.blocks.groupBy("tree", "block"))
     root = F.lit(manifest.root).cast("string")
     status = (
         F.when(F.col("leaf").isNull(), ADDED)
@@ -222,7 +226,7 @@ def _block_paths(nodes: DataFrame, layout: TreeLayout) -> DataFrame:
         return pa.table([[key[0]], [key[1]], [blocks], [digest]], names)
 
     names = ["tree", "position", "size", "digest"]
-    tops = _by_block(nodes.select(names), layout).applyInArrow(
+    tops = by_block(nodes.select(names), layout).applyInArrow(
         top, "tree string, position long, size long, digest string"
     )
     origin = F.struct("tree", F.col("position").alias("block"))
@@ -234,18 +238,18 @@ def _with_paths(nodes: DataFrame, layout: TreeLayout) -> DataFrame:
     """Add the path ``above`` each node. Once every tree has one node left, those form the last."""
     count, largest = nodes.agg(F.count("*"), F.max("size")).first()
     if count <= 1:
-        return nodes.withColumn("above", F.array().cast(_PATH))
+        return nodes.withColumn("above", F.array().cast(PROOF))
     if largest == 1:
         nodes = saved(_ranked(nodes.withColumn("tree", F.lit("")), "origin.tree"))
 
     def descend(block: pa.Table, above: pa.Table) -> pa.Table:
         block, tree = layout.hash_block(block)
-        paths = tree.paths(_slots(above["above"][0].as_py()))
-        return block.select(["origin", "digest"]).append_column("above", _proofs(paths))
+        paths = tree.paths(slots_of(above["above"][0].as_py()))
+        return block.select(["origin", "digest"]).append_column("above", proof_array(paths))
 
     above = saved(_block_paths(nodes, layout)).groupBy("tree", "block")
-    schema = f"origin struct<tree: string, block: long>, digest string, above {_PATH}"
-    return _by_block(nodes, layout).cogroup(above).applyInArrow(descend, schema)
+    schema = f"origin struct<tree: string, block: long>, digest string, above {PROOF}"
+    return by_block(nodes, layout).cogroup(above).applyInArrow(descend, schema)
 
 
 def _ranked(nodes: DataFrame, *order: str) -> DataFrame:
@@ -255,9 +259,8 @@ def _ranked(nodes: DataFrame, *order: str) -> DataFrame:
     return counted.withColumns(places).drop("running_nodes", "total_nodes")
 
 
-def _by_block(nodes: DataFrame, layout: TreeLayout) -> GroupedData:
-    block = F.expr(f"position div {layout.block_nodes}")
-    return nodes.withColumn("block", block).groupBy("tree", "block")
+def by_block(nodes: DataFrame, layout: TreeLayout) -> GroupedData:
+    return nodes.withColumn("block", layout.block()).groupBy("tree", "block")
 
 
 def _read(table: Location, schema: str) -> DataFrame:
@@ -268,9 +271,9 @@ def _digests(column: pa.ChunkedArray) -> list[bytes | None]:
     return column.cast(pa.binary()).to_pylist()
 
 
-def _slots(path: Sequence[Mapping[str, str]]) -> list[Slot]:
+def slots_of(path: Sequence[Mapping[str, str]]) -> list[Slot]:
     return [Slot.between(step["left"].encode(), step["right"].encode()) for step in path]
 
 
-def _proofs(paths: Sequence[Sequence[Slot]]) -> pa.Array:
-    return pa.array([[slot[:2] for slot in path] for path in paths], _PATH_TYPE)
+def proof_array(paths: Sequence[Sequence[Slot]]) -> pa.Array:
+    return pa.array([[slot[:2] for slot in path] for path in paths], _PROOF_TYPE)
