@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.checks import assert_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from threadtone.llm import exact_dedup
-from threadtone.llm.exact_dedup import drop_exact_copies, find_exact_copies
+from threadtone.llm.exact_dedup import drop_exact_copies, drop_known_copies, find_exact_copies
 
 
 @pytest.mark.parametrize("first_digit_bytes", [1, 32])
@@ -61,3 +61,19 @@ def test_texts_that_differ_at_once_enter_no_later_level(spark, monkeypatch):
 
 def test_an_empty_table_stays_empty(spark):
     assert_rows(find_exact_copies(documents(spark, [])), [])
+
+
+def test_a_delivery_loses_what_the_corpus_has_whatever_the_ids(spark):
+    long = prose("long", 1000)
+    corpus = documents(spark, [(90, "a b"), (91, "a b"), (None, None), (92, long), (93, "alone")])
+    fresh = [(4, "new"), (90, "other"), (None, "no id"), (6, f"{long[:-1]}?")]
+    copies = [(1, "a\n b"), (2, ""), (3, long), (4, "new"), (5, "new"), (None, "new")]
+    delivery = documents(spark, copies + fresh, row="mine", kept="mine")
+    expected = [(*row, "mine", "mine") for row in fresh]
+    assert_rows(drop_known_copies(delivery, corpus.select("text")), expected)
+
+
+def test_either_the_delivery_or_the_corpus_may_be_empty(spark):
+    some, none = documents(spark, [(2, "a"), (1, "a")]), documents(spark, [])
+    assert_rows(drop_known_copies(some, none), [(1, "a")])
+    assert_rows(drop_known_copies(none, some), [])

@@ -74,6 +74,25 @@ def drop_exact_copies(
     return find_exact_copies(packed, normalize).where("kept").select("row.*")
 
 
+def drop_known_copies(
+    delivery: DataFrame, corpus: DataFrame, normalize: Callable[[Column], Column] = single_spaced
+) -> DataFrame:
+    """The rows that ``drop_exact_copies`` keeps of ``delivery``, if ``corpus`` lacks their text.
+
+    A row of the corpus wins over a delivered one whatever their ids, so appending the result adds
+    no copy and displaces nothing. Only the corpus's ``text`` is read. Either table may be empty.
+    """
+
+    def rank(is_new: bool, doc_id: Column) -> Column:
+        order = F.lit(is_new).alias("is_new"), doc_id.isNull().alias("unnamed"), doc_id.alias("id")
+        return F.struct(*order).alias("doc_id")
+
+    row, no_id = F.struct(delivery["*"]), F.lit(None).cast(delivery.schema["doc_id"].dataType)
+    new = delivery.select(rank(True, F.col("doc_id")), "text", row.alias("row"))
+    both = new.unionByName(corpus.select(rank(False, no_id), "text"), allowMissingColumns=True)
+    return find_exact_copies(both, normalize).where("kept AND doc_id.is_new").select("row.*")
+
+
 def _partition(members: DataFrame, width: int) -> DataFrame:
     """Split the groups until no member has a ``rest``, and give each ``serial`` its verdict."""
     settled = []
