@@ -11,7 +11,12 @@ from tests.checks import assert_rows
 from tests.llm.corpus import ODD_TEXTS, as_blob, documents, prose
 from threadtone.llm.grammar import compress, extract, pack, unpack
 from threadtone.llm.re_pair import MIN_COUNT
-from threadtone.llm.token_files import read_documents, read_range, write_token_files
+from threadtone.llm.token_files import (
+    fetch_documents,
+    read_documents,
+    read_range,
+    write_token_files,
+)
 
 VOCABULARY_SIZES = st.sampled_from([1, 2, 30, 61_440, 70_000])
 
@@ -91,6 +96,23 @@ def test_files_give_back_every_document_and_any_range(spark, encoder, ids_of, tm
         write_token_files(docs, encoder, path)
 
 
+@pytest.mark.parametrize("asked", [[], [None, -2, 7, 7, 8, 300, 302, 9999], range(-2, 900, 3)])
+def test_documents_are_fetched_by_id(spark, encoder, ids_of, tmp_path, asked):
+    rows = [(None, "no id"), *enumerate(ODD_TEXTS, -2), (7, "twice"), (7, "twice")]
+    rows += [(8, prose(8, 5000)), *((n, prose(n, 20)) for n in range(9, 900))]
+    path = str(tmp_path / "tokens")
+    write_token_files(documents(spark, rows), encoder, path, shard_text_bytes=9000)
+
+    expected, start = [], 0
+    for doc_id, text in rows:
+        ids = ids_of(text)
+        if doc_id is not None and doc_id in asked:
+            expected.append((doc_id, start, len(ids), as_blob(ids)))
+        start += len(ids)
+    wanted = documents(spark, [(doc_id, None) for doc_id in asked], part="mine")
+    assert_rows(fetch_documents(path, wanted), expected)
+
+
 def test_an_empty_table_gives_empty_files(spark, encoder, tmp_path):
     write_token_files(documents(spark, []), encoder, str(tmp_path / "tokens"))
     assert_rows(read_documents(spark, str(tmp_path / "tokens")), [])

@@ -19,9 +19,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from threadtone.llm.buffers import blob_array, offsets_of, small_batches
-from threadtone.llm.frames import ids_and_texts
+from threadtone.llm.frames import ids_and_texts, saved
 from threadtone.llm.grammar import Grammar, compress, extract
 from threadtone.llm.tokens import BATCH_BYTES, DocumentEncoder
+from threadtone.operators.joins import rows_with_keys
 from threadtone.runtime import releasing_shuffles
 from threadtone.sources.files import Location
 
@@ -30,6 +31,7 @@ _SHARDS = (
     " terminals long, rules binary, lengths binary, symbols binary, seek binary"
 )
 _INDEX = "part long, first_token long, n_tokens long"
+_DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 
 # Rows are megabytes each, so sizes must be checked after every one to keep row groups small.
 _LARGE_ROWS = {
@@ -77,20 +79,37 @@ def write_token_files(
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """Each document's ``doc_id``, ``start`` in the corpus, ``n_tokens`` and ``ids``."""
 
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_documents(shard, 0, len(shard["doc_ids"])) for shard in _rows(batches))
+
+    return _placed_shards(spark, path, _index(spark, path)).mapInArrow(decode, _DOCUMENTS)
+
+
+def fetch_documents(path: str, wanted: DataFrame) -> DataFrame:
+    """The rows of ``read_documents`` whose ``doc_id`` occurs in ``wanted``, of any size.
+
+    The shards' lists of ids are searched first, without their grammars. Only the shards that hold a
+    wanted document are then shuffled, and each is expanded only from the first to the last of them.
+
+    Null and unknown ids match nothing, an id that is wanted twice counts once, and one that was
+    written twice gives both rows. Other columns are ignored, and an empty table gives an empty one.
+    """
+
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _rows(batches):
-            sizes = np.array(shard["doc_tokens"])
-            offsets = offsets_of(sizes)
-            columns = {
-                "doc_id": pa.array(shard["doc_ids"], pa.int64()),
-                "start": shard["first_token"] + offsets[:-1],
-                "n_tokens": sizes,
-                "ids": blob_array(extract(_grammar(shard), 0, shard["n_tokens"]), offsets),
-            }
-            yield pa.record_batch(columns)
+            places = np.sort(shard["places"])
+            yield _documents(shard, places[0], places[-1] + 1).take(places - places[0])
 
-    shards = _placed_shards(spark, path, _index(spark, path))
-    return shards.mapInArrow(decode, "doc_id long, start long, n_tokens long, ids binary")
+    shards = _placed_shards(wanted.sparkSession, path, _index(wanted.sparkSession, path))
+    ids = saved(wanted.select(F.col("doc_id").cast("long")).distinct())
+    keys = ["part", "offset", "first_token"]
+    listed = shards.select(*keys, F.posexplode("doc_ids").alias("place", "doc_id"))
+    picked = rows_with_keys(listed, ids, "doc_id").groupBy(keys)
+    picked = saved(picked.agg(F.collect_list("place").alias("places")))
+    # The first two keys skip files and row groups; the third names one shard.
+    for key in keys:
+        shards = rows_with_keys(shards, picked, key)
+    return shards.join(picked.hint("merge"), keys).mapInArrow(decode, _DOCUMENTS)
 
 
 def read_range(spark: SparkSession, path: str, start: int, stop: int) -> DataFrame:
@@ -124,5 +143,18 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     return (row.as_py() for batch in batches for row in batch.to_struct_array())
 
 
+def _documents(shard: dict, start: int, stop: int) -> pa.RecordBatch:
+    """A shard's documents from number ``start`` up to ``stop``."""
+    offsets = offsets_of(shard["doc_tokens"])[start : stop + 1]
+    ids = extract(_grammar(shard), offsets[0], offsets[-1])
+    columns = {
+        "doc_id": pa.array(shard["doc_ids"][start:stop], pa.int64()),
+        "start": shard["first_token"] + offsets[:-1],
+        "n_tokens": np.diff(offsets),
+        "ids": blob_array(ids, offsets - offsets[0]),
+    }
+    return pa.record_batch(columns)
+
+
 def _grammar(shard: dict) -> Grammar:
     return Grammar(*(shard[name] for name in Grammar._fields))
