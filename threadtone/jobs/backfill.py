@@ -11,6 +11,8 @@ from threadtone.model import SentimentModel
 from threadtone.operators.scoring import classify_comments
 from threadtone.operators.tallies import flag_counts
 from threadtone.sources import schemas
+from threadtone.sources.files import Location
+from threadtone.sources.run_record import claim_output, files_digest
 from threadtone.sources.stored_table import UNDATED, StoredTable, month_part
 
 
@@ -30,9 +32,11 @@ def backfill_scores(
     """Score the months that ``table`` does not list as complete; return those still left.
 
     A group of months and the record that they are complete are published together. A restart
-    thus leaves complete months untouched, and writes anew whatever a stop left half-written.
-    ``max_months`` limits how much one run takes on.
+    thus leaves complete months untouched, and writes anew whatever a stop left half-written. It is
+    refused with another model or other input files. ``max_months`` limits what one run takes on.
     """
+    run = {"comments_files": files_digest(comments), "submissions_files": files_digest(submissions)}
+    claim_output(Location(table.spark, table.folder), run | model.identity)
     version = table.latest()
     complete = version.notes.get("complete_months", [])
     filters = _month_filters(comments)

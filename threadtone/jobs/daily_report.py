@@ -11,6 +11,8 @@ from threadtone.operators.tallies import COUNTS, count_flags, net_changes, net_t
 from threadtone.runtime import materialize
 from threadtone.sources import schemas
 from threadtone.sources.delta_table import DeltaTable
+from threadtone.sources.files import Location
+from threadtone.sources.run_record import claim_output
 from threadtone.sources.stored_table import StoredTable, TableVersion, month_part
 
 
@@ -26,12 +28,14 @@ def refresh_daily_report(
     """Bring the report up to the newest versions of both tables, scoring only what changed.
 
     The report notes which table versions it reflects, so a refresh can be repeated, or can catch
-    up on several deliveries at once. All refreshes of one report must use the same model.
+    up on several deliveries at once. It is refused with another model, which would take back
+    flags that an edited comment never had; a report in a new folder starts over.
 
     A ledger beside the report holds daily tallies. Those of comments whose story is still missing
     wait under its ``link_id``, and all others lie under null. A story that arrives late thus only
     moves its tallies, and none of its comments is read again.
     """
+    claim_output(Location(report.spark, report.folder), {"job": "daily_refresh"} | model.identity)
     base = report.latest()
     reflected = {"comments": comments.latest().number, "stories": stories.latest().number}
     if base.notes == reflected:

@@ -1,10 +1,11 @@
 """The sentiment model: two linear classifiers over one table of terms."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from threadtone.functions.polarity import POLARITIES
 from threadtone.functions.term_index import MAX_INDEXED_TERMS, TermIndex
@@ -37,6 +38,18 @@ class SentimentModel:
     validation: Mapping[str, Mapping[str, float | None]] = field(default_factory=dict)
     broadcast_limit: int = MAX_INDEXED_TERMS
 
+    @cached_property
+    def identity(self) -> dict[str, object]:
+        """All that decides the flags, as plain values. The weights' order and layout do not."""
+        row = F.to_json(F.struct("term", *(f"{polarity}_weight" for polarity in POLARITIES)))
+        (checksum,) = self.weights.agg(F.sum(F.xxhash64(row).cast("decimal(28, 0)"))).first()
+        return {
+            "weights_checksum": str(checksum),
+            "intercepts": dict(self.intercepts),
+            "thresholds": dict(self.thresholds),
+            "text": asdict(self.text),
+        }
+
     @cached_property
     def index(self) -> TermIndex | None:
         """The terms and weights, broadcast once per model; None if there are too many."""

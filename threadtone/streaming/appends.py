@@ -10,7 +10,7 @@ from threadtone.operators.scoring import SCORED_COLUMNS
 from threadtone.operators.stories import with_stories
 from threadtone.sources import schemas
 from threadtone.sources.screening import read_screened
-from threadtone.streaming.batches import add_once, start
+from threadtone.streaming.batches import add_once, start, start_job
 from threadtone.streaming.story_lookup import flag_batch, story_finder
 
 
@@ -45,7 +45,7 @@ def start_classifying(
         paired = with_stories(flagged, find_stories(flagged))
         add_once(scored, batch_id, paired.select(*SCORED_COLUMNS))
 
-    return start(comments.writeStream.foreachBatch(apply), folder, interval)
+    return start_job("classifying", model.identity, comments, apply, folder, interval)
 
 
 def read_classified(spark: SparkSession, folder: str) -> DataFrame:

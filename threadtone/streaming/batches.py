@@ -1,10 +1,12 @@
 """Reading arriving files, starting a query, and applying each micro-batch exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from threadtone.sources.files import Location
+from threadtone.sources.run_record import claim_output
 from threadtone.sources.screening import read_lines
 from threadtone.sources.stored_table import StoredTable
 
@@ -32,6 +34,23 @@ def start(writer: DataStreamWriter, folder: str, interval: str | None) -> Stream
     return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
 
 
+def start_job(
+    job: str,
+    settings: Mapping[str, object],
+    arrivals: DataFrame,
+    apply: Callable[[DataFrame, int], None],
+    folder: str,
+    interval: str | None,
+) -> StreamingQuery:
+    """Start a query that calls ``apply`` with each micro-batch and its number.
+
+    A restart as another ``job`` or with other ``settings``, such as another model's, is refused:
+    its batches would not add up with those that are stored.
+    """
+    claim_output(Location(arrivals.sparkSession, folder), {"job": job, **settings})
+    return start(arrivals.writeStream.foreachBatch(apply), folder, interval)
+
+
 def merge_once(
     table: StoredTable,
     batch_id: int,

@@ -1,5 +1,7 @@
 """A stream that refits and publishes the model whenever hand labels arrive."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,7 +13,8 @@ from threadtone.sources import schemas
 from threadtone.sources.delta_table import DeltaTable
 from threadtone.sources.files import Location
 from threadtone.sources.model_store import load_model, save_model
-from threadtone.streaming.batches import add_once, start
+from threadtone.streaming.batches import add_once, start_job
+from threadtone.streaming.story_lookup import row_finder
 
 
 def start_model_refresh(
@@ -23,23 +26,18 @@ def start_model_refresh(
 ) -> StreamingQuery:
     """After each batch, publish a vocabulary and both classifiers fitted on all labels so far.
 
-    The first start stores the ``comments`` sorted by id, and labels are looked up there from then
-    on. A label's comment is cleaned, and its terms are counted, only once, when the label arrives.
+    A label is looked up in the ``comments`` of the start that receives it. Its comment is cleaned,
+    and its terms are counted, only then, so a restart may change any setting but the text options.
     """
     spark = labels.sparkSession
-
-    def by_id(name: str, columns: str) -> DeltaTable:
-        schema = f"id string, {columns}"
-        return DeltaTable(spark, f"{folder}/{name}", schema, "id", lambda rows: rows)
-
-    bodies = by_id("bodies", "body string")
-    examples = by_id("examples", f"{schemas.COUNTS}, clean_text string")
+    cleaned = f"id string, {schemas.COUNTS}, clean_text string"
+    examples = DeltaTable(spark, f"{folder}/examples", cleaned, "id", lambda rows: rows)
     counts = "term string, doc_freq bigint, term_count bigint"
     terms = DeltaTable(spark, f"{folder}/terms", counts, "term", sum_statistics)
-    add_once(bodies, 0, comments.select("id", "body"))
+    find_bodies = row_finder(comments, "body string", f"{folder}/sorted-comments")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        judged = spread(bodies.lookup(batch.selectExpr("input_id AS id")))
+        judged = spread(find_bodies(batch.selectExpr("input_id AS id")))
         fresh = materialize(prepare_examples(judged, batch, options=settings.text))
         add_once(examples, batch_id, fresh)
         add_once(terms, batch_id, sum_statistics(term_statistics(fresh, options=settings.text)))
@@ -48,7 +46,7 @@ def start_model_refresh(
             vocabulary = select_vocabulary(terms.read(), settings.min_support)
             save_model(train_model(spread(examples.read()), settings, vocabulary), release.path)
 
-    return start(labels.writeStream.foreachBatch(apply), folder, interval)
+    return start_job("model_refresh", asdict(settings.text), labels, apply, folder, interval)
 
 
 def latest_model(spark: SparkSession, folder: str) -> SentimentModel:

@@ -17,7 +17,7 @@ from threadtone.operators.tallies import net_tallies, roll_up, tally
 from threadtone.operators.trends import state_week_tallies
 from threadtone.sources import schemas
 from threadtone.sources.stored_table import StoredTable, month_part
-from threadtone.streaming.batches import merge_once, start
+from threadtone.streaming.batches import merge_once, start_job
 from threadtone.streaming.story_lookup import flag_batch, story_finder
 
 
@@ -37,7 +37,7 @@ def start_daily_sentiment(
         tallies = tally(flagged, find_stories(flagged), "day")
         merge_once(days, batch_id, tallies, lambda rows: net_tallies(rows, "day"))
 
-    return start(comments.writeStream.foreachBatch(apply), folder, interval)
+    return start_job("daily_sentiment", model.identity, comments, apply, folder, interval)
 
 
 def state_week_table(spark: SparkSession, folder: str) -> StoredTable:
@@ -66,7 +66,7 @@ def start_state_weeks(
         merge_once(windows, batch_id, state_week_tallies(tallies), add_up)
 
     located = comments.where(is_state("author_flair_text"))
-    return start(located.writeStream.foreachBatch(apply), folder, interval)
+    return start_job("state_weeks", model.identity, located, apply, folder, interval)
 
 
 def alert_table(spark: SparkSession, folder: str) -> StoredTable:
@@ -106,4 +106,4 @@ def start_alerts(
         standing = alerts.latest()
         standing.replace(standing.parts, first_alerts(hours.read(), rule))
 
-    return start(comments.writeStream.foreachBatch(apply), folder, interval)
+    return start_job("alerts", model.identity, comments, apply, folder, interval)

@@ -26,7 +26,7 @@ from threadtone.operators.versions import latest_versions
 from threadtone.runtime import materialize
 from threadtone.sources import schemas
 from threadtone.sources.delta_table import DeltaTable
-from threadtone.streaming.batches import add_once, start
+from threadtone.streaming.batches import add_once, start_job
 from threadtone.streaming.story_lookup import flag_batch, story_finder
 
 # The part of a comment's precedence that decides what it adds to its story.
@@ -56,7 +56,7 @@ def start_bursts(
         spans = activity_spans(flagged, find_stories(flagged))
         add_once(bursts, batch_id, merge_into_bursts(spans))
 
-    return start(comments.writeStream.foreachBatch(apply), folder, interval)
+    return start_job("bursts", model.identity, comments, apply, folder, interval)
 
 
 def reaction_table(spark: SparkSession, folder: str) -> DeltaTable:
@@ -108,7 +108,7 @@ def start_first_day_reactions(
         submissions.select("id", "created_utc", F.lit(True).alias("is_story")),
         allowMissingColumns=True,
     )
-    return start(arrivals.writeStream.foreachBatch(apply), folder, interval)
+    return start_job("first_day_reactions", model.identity, arrivals, apply, folder, interval)
 
 
 def story_sentiment_table(spark: SparkSession, folder: str) -> DeltaTable:
@@ -144,7 +144,7 @@ def start_story_sentiment(
         add_once(stories, batch_id, changes.join(known, "link_id", "left_semi"))
         add_once(ledger, batch_id, arrived)
 
-    return start(comments.writeStream.foreachBatch(apply), folder, interval)
+    return start_job("story_sentiment", model.identity, comments, apply, folder, interval)
 
 
 def _booked(ledger: DeltaTable, arrived: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Finding the stories of a micro-batch without reading the whole story table."""
+"""Finding the stories or comments of a micro-batch without reading their whole table."""
 
 from collections.abc import Callable
 from functools import partial
@@ -6,8 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from threadtone.model import SentimentModel
+from threadtone.operators.joins import rows_with_keys
 from threadtone.operators.scoring import flag_comments
-from threadtone.operators.stories import stories_of
 from threadtone.runtime import materialize
 from threadtone.sources.delta_table import DeltaTable
 from threadtone.sources.run_record import files_digest
@@ -20,14 +20,19 @@ def flag_batch(batch: DataFrame, model: SentimentModel, *columns: str) -> DataFr
 
 
 def story_finder(submissions: DataFrame, folder: str) -> Callable[[DataFrame], DataFrame]:
-    """A function that gives the rows of the stories that a batch names in its ``link_id``.
+    """A function that gives the rows of the stories that a batch names in its ``link_id``."""
+    find = row_finder(submissions, "title string, score bigint", f"{folder}/sorted-stories")
+    return lambda facts: find(facts.selectExpr("link_id AS id"))
 
-    A table in files is sorted once, and again only if a restart finds other files.
+
+def row_finder(table: DataFrame, columns: str, folder: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that gives the ``id`` and ``columns`` of the rows whose ``id`` a batch names.
+
+    A table in files is sorted once, and again only if a restart finds that they have changed.
     """
-    if not submissions.inputFiles():
-        return partial(stories_of, submissions=submissions)
-    path = f"{folder}/sorted-stories/{files_digest(submissions)}"
-    schema = "id string, title string, score bigint"
-    by_id = DeltaTable(submissions.sparkSession, path, schema, "id", lambda rows: rows)
-    add_once(by_id, 0, submissions)
-    return lambda facts: by_id.lookup(facts.selectExpr("link_id AS id"))
+    if not table.inputFiles():
+        return partial(rows_with_keys, table, key="id")
+    path, schema = f"{folder}/{files_digest(table)}", f"id string, {columns}"
+    by_id = DeltaTable(table.sparkSession, path, schema, "id", lambda rows: rows)
+    add_once(by_id, 0, table)
+    return by_id.lookup
