@@ -32,6 +32,7 @@ from threadtone.llm.queries import read_table, word_encoder
 from threadtone.operators.joins import sparse_join
 from threadtone.runtime import releasing_shuffles, releasing_tables, session_builder, work_folder
 from threadtone.sources.files import Location
+from threadtone.sources.run_record import claim_output, files_digest
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -107,15 +108,20 @@ def run_into(spark: SparkSession, folder: str, output: str) -> DataFrame:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run or resume the stages, write the padded ``sequences``, and print each table's rows."""
+    """Run or resume the stages, write the padded ``sequences``, and print each table's rows.
+
+    A run is not resumed if the files of its documents or benchmark have changed since it began.
+    """
     parser = argparse.ArgumentParser(description="Turn documents into training sequences.")
     parser.add_argument("--input", required=True, help="holds documents and benchmark as Parquet")
     parser.add_argument("--output", required=True, help="gets a table for each stage")
     options = parser.parse_args(arguments)
 
     spark = session_builder("threadtone-corpus").getOrCreate()
-    pieces = run_into(spark, options.input, options.output)
     output = Location(spark, options.output)
+    tables = {name: read_table(spark, options.input, name) for name in ("documents", "benchmark")}
+    claim_output(output, {f"{name}_files": files_digest(table) for name, table in tables.items()})
+    pieces = run_into(spark, options.input, options.output)
     if not (output / "sequences").exists():
         _publish(assemble_sequences(pieces), output / "sequences")
     for name in [*dict(STAGES), "sequences"]:

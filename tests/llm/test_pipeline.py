@@ -96,3 +96,7 @@ def test_the_command_resumes_and_tidies_up(spark, tmp_path, monkeypatch, capsys,
     (sequence,) = spark.read.parquet(f"{folder}/out/sequences").collect()
     assert sequence.ids == as_blob(ids_of(ARTICLE)).ljust(4 * 2048, b"\0")
     assert "decontamination: 1 rows" in capsys.readouterr().out
+
+    documents(spark, [(3, "late")]).write.mode("append").parquet(f"{folder}/documents.parquet")
+    with pytest.raises(ValueError, match="documents_files was"):
+        run_with_broken()
