@@ -208,7 +208,7 @@ def _runs(numbers):
 
 
 def pattern_matches(text):
-    """The kind, start and end of every assigned secret, access key id and long hex string."""
+    """The kind, start and end of every secret's assignment, access key id and hex string."""
     names = "|".join(
         "".join(f"[{letter}{letter.upper()}]" for letter in name)
         for name in ("password", "passwd", "secret", "token", "api_key", "apikey")
@@ -219,7 +219,7 @@ def pattern_matches(text):
         ("hex", "([0-9a-f]+)", 32),
     ]
     found = [
-        (kind, *match.span(1))
+        (kind, *match.span())
         for kind, pattern, shortest in kinds
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= shortest

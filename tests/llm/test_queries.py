@@ -71,6 +71,15 @@ def test_secret_scan_keeps_all_pattern_matches(spark, sample_folder, sample_text
         assert row.base_sha256 == sha256(",".join(matches).encode()).hexdigest()
 
 
+def test_secret_scan_lists_an_assignment_from_its_name(spark, tmp_path):
+    # A made-up credential.
+    docs = spark.createDataFrame([(1, f"é😀 Token = '{'f' * 32}'")], "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spans = "assign:3:44,hex:12:44"
+    expected = [(1, 1, 0, 1, sha256(spans.encode()).hexdigest(), spans)]
+    assert_rows(queries.secret_scan(spark, str(tmp_path)), expected)
+
+
 def test_substring_dedup(spark, sample_folder, sample_texts):
     expected = [
         (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
