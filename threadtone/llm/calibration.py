@@ -20,12 +20,15 @@ class Calibration:
         return sigmoid(self.slope * np.asarray(margins, np.float64) + self.intercept)
 
 
-def calibrate(margins: np.ndarray, labels: np.ndarray) -> Calibration:
+def calibrate(
+    margins: np.ndarray, labels: np.ndarray, counts: np.ndarray | int = 1
+) -> Calibration:
     """Fit the curve to boolean labels. It never falls, and is flat if the margins say nothing.
 
-    Platt's softened targets keep the slope finite when the classes are separable.
+    Platt's softened targets keep the slope finite when the classes are separable. ``counts`` is
+    the number of examples that each margin stands for.
     """
-    positives, negatives = labels.sum(), (~labels).sum()
+    positives, negatives = (counts * labels).sum(), (counts * ~labels).sum()
     flat = Calibration(0.0, float(np.log((positives + 1) / (negatives + 1))))
     if not (positives and negatives):
         return flat
@@ -34,13 +37,13 @@ def calibrate(margins: np.ndarray, labels: np.ndarray) -> Calibration:
 
     def loss(weights: np.ndarray) -> float:
         logits = inputs @ weights
-        return np.sum(np.logaddexp(0, logits) - targets * logits)
+        return np.sum(counts * (np.logaddexp(0, logits) - targets * logits))
 
     weights = np.array([flat.slope, flat.intercept])
     for _ in range(_NEWTON_STEPS):
         fitted = sigmoid(inputs @ weights)
-        curvature = (inputs.T * (fitted * (1 - fitted))) @ inputs + 1e-9 * np.eye(2)
-        step = np.linalg.solve(curvature, inputs.T @ (fitted - targets))
+        curvature = (inputs.T * (counts * fitted * (1 - fitted))) @ inputs + 1e-9 * np.eye(2)
+        step = np.linalg.solve(curvature, inputs.T @ (counts * (fitted - targets)))
         while loss(weights - step) > loss(weights):
             step /= 2
         weights -= step

@@ -7,6 +7,7 @@ throughout from a name with one odd turn.
 """
 
 from collections.abc import Sequence
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -56,21 +57,34 @@ def margins_of(network: Network, examples: Sequence[Example]) -> np.ndarray:
     return _pooled(peaks, sums, offsets) @ network.output + network.output_bias
 
 
-def fit_network(examples: Sequence[Example], labels: np.ndarray, seed: int) -> Network:
-    """Minimise the logistic loss with Adam, on batches that hold both classes equally."""
-    random = np.random.default_rng(seed)
-    network = initial_network(random)
-    classes = [np.flatnonzero(labels), np.flatnonzero(~labels)]
-    means, squares = ([np.zeros_like(weights) for weights in network] for _ in range(2))
-    for step in range(1, _STEPS + 1):
-        rows = np.concatenate([random.choice(members, _BATCH // 2) for members in classes])
+def initial_fit(seed: int) -> np.ndarray:
+    """A fit before its first step. One array holds the weights and Adam's two averages for them."""
+    weights = np.concatenate(initial_network(np.random.default_rng(seed)), axis=None)
+    return np.concatenate([weights, np.zeros(2 * len(weights))])
+
+
+def continue_fit(
+    fit: np.ndarray, examples: Sequence[Example], labels: np.ndarray, seed: int, leg: int, legs: int
+) -> np.ndarray:
+    """Minimise the logistic loss with Adam, for one of ``legs`` that together see every example."""
+    fit, batches = fit.copy(), _batches(labels, np.random.default_rng(seed))
+    network, (weights, mean, square) = network_of(fit), np.split(fit, 3)
+    for done in np.array_split(np.arange(len(batches)), legs)[leg]:
+        rows, step = batches[done], done + 1
         gradients = loss_gradients(network, [examples[row] for row in rows], labels[rows])
-        rate = _LEARNING_RATE * (1 - step / _STEPS) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
-        for weights, gradient, mean, square in zip(network, gradients, means, squares):
-            mean += 0.1 * (gradient - mean)
-            square += 0.001 * (gradient**2 - square)
-            weights -= rate * mean / (np.sqrt(square) + 1e-8)
-    return network
+        gradient = np.concatenate(gradients, axis=None)
+        rate = _LEARNING_RATE * (1 - done / len(batches))
+        rate *= (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
+        mean += 0.1 * (gradient - mean)
+        square += 0.001 * (gradient**2 - square)
+        weights -= rate * mean / (np.sqrt(square) + 1e-8)
+    return fit
+
+
+def network_of(fit: np.ndarray) -> Network:
+    """The weights of a fit, as views of it."""
+    ends = np.cumsum([np.prod(shape) for shape in SHAPES])
+    return Network(*map(np.reshape, np.split(fit, ends), SHAPES))
 
 
 def initial_network(random: np.random.Generator) -> Network:
@@ -102,6 +116,17 @@ def loss_gradients(network: Network, examples: Sequence[Example], labels: np.nda
     )
 
 
+def _batches(labels: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """The rows of each step, half from either class. None comes again before all have come."""
+    classes, half = [np.flatnonzero(labels), np.flatnonzero(~labels)], _BATCH // 2
+    draws = half * max(_STEPS, ceil(max(map(len, classes)) / half))
+    orders = [
+        np.concatenate([random.permutation(members) for _ in range(ceil(draws / len(members)))])
+        for members in classes
+    ]
+    return np.hstack([order[:draws].reshape(-1, half) for order in orders])
+
+
 def _windows(examples: Sequence[Example]) -> tuple[np.ndarray, np.ndarray]:
     """The characters around each one, and where parts start. Padding keeps the examples apart."""
     padding = "\0" * (_WIDTH // 2)
