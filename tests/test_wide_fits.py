@@ -100,3 +100,11 @@ def test_a_model_is_tuned_on_the_executors(spark, forum, monkeypatch):
         return fitting.describe_weights(model).select("*", *map(F.lit, model.thresholds.values()))
 
     assert_same_without_mllib(monkeypatch, tuned)
+
+
+def test_penalties_are_searched_on_the_executors(spark, features, monkeypatch):
+    def searched():
+        search = validation.search_penalty(features, "pos", BRIEF)
+        return validation.describe_searches(spark, {"pos": search})
+
+    assert_same_without_mllib(monkeypatch, searched)
