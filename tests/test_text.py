@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tests.checks import assert_matches_sql
 from tests.forum import comment, comments_frame, write_archive
-from threadtone.functions.term_index import TermIndex
+from threadtone.functions.term_index import TermIndex, _lots
 from threadtone.functions.text import TextOptions
 from threadtone.operators.text import sanitize, with_clean_text, with_terms
 from threadtone.plans import text as plans
@@ -117,3 +117,26 @@ def test_term_index_counts_exactly_the_entries_of_the_bag(spark, options, texts)
         expected = Counter(term for term in bag if term in known)
         assert {known[i]: n for i, n in zip(vector.indices, vector.values)} == expected
         assert tuple(sizes) == (len(bag), expected.total())
+
+
+def test_a_large_vocabulary_does_not_make_a_task_hold_more_text(spark):
+    terms = pa.chunked_array([[f"w{n}" for n in range(1 << 18)]])
+    texts = spark.range(6_000, numPartitions=1).selectExpr("repeat('w7 ', 333) AS text")
+
+    def bytes_at_once(lookup, lot):
+        return pa.array([lot.nbytes] * len(lot))
+
+    held = TermIndex(spark, terms, TextOptions())._apply(bytes_at_once, "text", "bigint")
+    sizes = [size for (size,) in texts.select(held).collect()]
+    assert len(sizes) == 6_000 and max(sizes) < 1_100_000
+
+
+@given(st.lists(st.lists(st.none() | st.text(max_size=60), max_size=20), max_size=6))
+@settings(deadline=None, database=None, derandomize=True)
+def test_lots_keep_every_text_whole_and_in_order(batches):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("threadtone.functions.term_index._LOT_BYTES", 40)
+        lots = [lot.to_pylist() for lot in _lots(pa.array(own, pa.string()) for own in batches)]
+    assert sum(lots, []) == sum(batches, []) and all(lots)
+    sizes = [[len((text or "").encode()) + 8 for text in lot] for lot in lots]
+    assert all(sum(own[:-1]) < 40 for own in sizes) and all(sum(own) >= 40 for own in sizes[:-1])

@@ -25,10 +25,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The most terms that are ever broadcast: some tens of megabytes with their weights.
 MAX_INDEXED_TERMS = 1 << 20
 
-# Arrow cannot keep a hash table between calls. Texts are therefore gathered up to this many bytes
-# per term, so that building the table stays a small part of each call.
-_TEXT_BYTES_PER_TERM = 16
-_MAX_GATHERED_BYTES = 8 << 20
+# Texts are looked up in lots of this size. Their n-grams take some fifty times the memory, but
+# Arrow builds its hash table of the terms anew for each lot, so lots should not be tiny either.
+_LOT_BYTES = 1 << 20
 
 _UNICODE_SPACE = r"[\t-\r\x85\p{Z}]"
 
@@ -102,12 +101,13 @@ class TermIndex:
 
     def _apply(self, function: Callable, column: str, result: DataType | str) -> Column:
         shared = self._shared
-        least_bytes = min(_TEXT_BYTES_PER_TERM * len(self.terms), _MAX_GATHERED_BYTES)
 
         def per_task(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             lookup = _Lookup(*shared.value)
-            for texts in _gathered(batches, least_bytes):
+            for texts in _lots(batches):
                 yield function(lookup, texts)
+            # The worker outlives the task, and Arrow's allocator would keep all that it freed.
+            pa.default_memory_pool().release_unused()
 
         per_task.__name__ = function.__name__
         return F.arrow_udf(per_task, result)(column)
@@ -139,13 +139,19 @@ class _Lookup(NamedTuple):
         return rows[known], positions[known]
 
 
-def _gathered(batches: Iterator[pa.Array], least_bytes: int) -> Iterator[pa.Array]:
-    waiting = []
+def _lots(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The same texts, whole and in order. A lot ends with the text that fills ``_LOT_BYTES``."""
+    waiting, room = [], _LOT_BYTES
     for batch in batches:
-        waiting.append(batch)
-        if sum(texts.nbytes for texts in waiting) >= least_bytes:
-            yield pa.concat_arrays(waiting)
-            waiting = []
+        # A text's offset counts too, so that null and empty texts also fill a lot.
+        ends = np.cumsum(pc.binary_length(batch).fill_null(0).to_numpy() + 8, dtype=np.int64)
+        first = 0
+        while (last := np.searchsorted(ends, room)) < len(batch):
+            yield pa.concat_arrays([*waiting, batch[first : last + 1]])
+            waiting, first, room = [], last + 1, ends[last] + _LOT_BYTES
+        if first < len(batch):
+            waiting.append(batch[first:])
+        room -= ends.max(initial=0)
     if waiting:
         yield pa.concat_arrays(waiting)
 
