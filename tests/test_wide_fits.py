@@ -108,3 +108,15 @@ def test_penalties_are_searched_on_the_executors(spark, features, monkeypatch):
         return validation.describe_searches(spark, {"pos": search})
 
     assert_same_without_mllib(monkeypatch, searched)
+
+
+def test_the_weights_of_all_quarters_of_a_backtest_add_up(forum, monkeypatch):
+    dated = F.expr("int(substr(id, 2)) div 20 * 8000000")
+    examples = materialize(fitting.prepare_examples(*forum).withColumn("created_utc", dated))
+    one_quarter = 2 * fitting.fit_vocabulary(examples).count()
+    sizes = validation.backtest_by_quarter(examples, BRIEF).select("vocab_size").collect()
+    routed = []
+    monkeypatch.setattr(fitting, "MAX_DRIVER_WEIGHTS", one_quarter)
+    monkeypatch.setattr(fitting, "fit_wide", lambda *a: routed.append(a[1]) or wide.fit_wide(*a))
+    assert validation.backtest_by_quarter(examples, BRIEF).where("auc > 0.5").count() == 4
+    assert max(sizes)[0] in routed
