@@ -120,3 +120,8 @@ def test_the_weights_of_all_quarters_of_a_backtest_add_up(forum, monkeypatch):
     monkeypatch.setattr(fitting, "fit_wide", lambda *a: routed.append(a[1]) or wide.fit_wide(*a))
     assert validation.backtest_by_quarter(examples, BRIEF).where("auc > 0.5").count() == 4
     assert max(sizes)[0] in routed
+
+
+def test_held_out_probabilities_are_fitted_on_the_executors(forum, monkeypatch):
+    examples = materialize(fitting.prepare_examples(*forum))
+    assert_same_without_mllib(monkeypatch, lambda: validation.predict_out_of_fold(examples, BRIEF))
