@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tests.checks import assert_rows, session_settings, working_tables
 from tests.forum import NEW_YEAR, comment, story, write_archive
-from threadtone.operators import joins
+from threadtone.learning.topics import TopicSettings, _topical_words
+from threadtone.operators import joins, ngrams
 from threadtone.operators.activity import first_day_matches, first_day_reactions, posting_times
 from threadtone.operators.joins import skew_safe_join
 from threadtone.operators.sketches import frequent_ngrams
@@ -102,6 +103,25 @@ def test_text_is_cleaned_and_scored_at_most_once(spark, odd_folder, plan_of, que
     assert not re.search("BatchEvalPython|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+@pytest.mark.parametrize("count", [ngrams.trending_ngrams, ngrams.ngram_counts])
+def test_more_text_is_counted_in_more_tasks_on_both_sides_of_the_shuffle(
+    spark, plan_of, monkeypatch, count
+):
+    comments = spark.range(400, numPartitions=1).selectExpr(
+        "string(id) AS id",
+        "rpad(concat('so it is w', id % 7), 100) AS body",
+        f"{NEW_YEAR} + id * 20000 AS created_utc",
+    )
+    expected = count(comments).collect()
+    monkeypatch.setattr(ngrams, "_TEXT_BYTES_PER_TASK", 2_000)
+    result = count(comments)
+    plan = plan_of(result)
+    assert re.search(r"Exchange shufflepartitionidpassthrough\(.*lot#.*, 20\)", plan)
+    assert re.findall(r"Exchange hashpartitioning\(.*gram#.*, (\d+)\)", plan) == ["20"]
+    assert expected
+    assert_rows(result, expected)
+
+
 def test_json_is_parsed_once(spark, odd_folder, plan_of):
     records = accepted(parse_json_lines(Archive(spark, odd_folder).comment_lines, schemas.COMMENTS))
     assert plan_of(records).count("from_json(") == 1

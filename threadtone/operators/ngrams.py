@@ -1,9 +1,12 @@
 """Exact statistics of words and phrases.
 
 Entries are counted in the task that cleaned them before they are shuffled, so the commonest word
-costs one row per task.
+costs one row per task. A count holds all its distinct grams in memory, so the number of tasks on
+both sides of that shuffle follows the amount of text.
 """
 
+from math import ceil
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,14 +25,21 @@ from threadtone.operators.text import (
 # The fewest comments that must hold a word or phrase for it to be reported or learned.
 MIN_SUPPORT = 10
 
+# How much text one task counts the grams of. Their counts take some fifty times the memory.
+_TEXT_BYTES_PER_TASK = 16 << 20
+
 
 def ngram_counts(comments: DataFrame, min_support: int = MIN_SUPPORT) -> DataFrame:
     """Per ``gram_size`` and ``gram``: the rows that hold it and all its occurrences."""
-    lists = with_views(with_clean_text(comments)).select(gram_lists())
+    lots, tasks = _in_lots(comments)
+    lists = with_views(with_clean_text(lots)).select("lot", gram_lists())
     return (
         explode_marking_first(lists, "grams", "gram")
-        .groupBy("gram_size", "gram")
+        .groupBy("lot", "gram_size", "gram")
         .agg(F.count_if("is_first").alias("doc_freq"), F.count("*").alias("occurrences"))
+        .repartition(tasks, "gram")
+        .groupBy("gram_size", "gram")
+        .agg(F.sum("doc_freq").alias("doc_freq"), F.sum("occurrences").alias("occurrences"))
         .where(F.col("doc_freq") >= min_support)
     )
 
@@ -44,15 +54,19 @@ def trending_ngrams(
     """
     dated = comments.withColumn("start", F.trunc(utc_day(), "month")).dropna(subset=["start"])
     spellings = F.array_distinct(F.concat(*text.GRAM_VIEWS))
-    lists = with_views(with_clean_text(dated)).select("start", spellings.alias("grams"))
+    lots, tasks = _in_lots(dated)
+    lists = with_views(with_clean_text(lots)).select("lot", "start", spellings.alias("grams"))
 
     history = Window.partitionBy("gram").orderBy("start")
     follows_on = F.lag("start").over(history) == F.add_months("start", -1)
     previous = F.when(follows_on, F.lag("doc_freq").over(history)).otherwise(0)
     candidates = (
         explode_entries(lists, "grams", "gram")
-        .groupBy("start", "gram")
+        .groupBy("lot", "start", "gram")
         .agg(F.count("*").alias("doc_freq"))
+        .repartition(tasks, "gram")
+        .groupBy("start", "gram")
+        .agg(F.sum("doc_freq").alias("doc_freq"))
         .withColumn("prev_doc_freq", previous)
         .where(F.col("doc_freq") >= min_support)
         .withColumn("rise", F.col("doc_freq") / (F.col("prev_doc_freq") + 1))
@@ -83,3 +97,12 @@ def rates_by_word(
     mentions = tally_each_comment(flagged, submissions).select(*COUNTS, tokens.alias("words"))
     by_token = rates_by(explode_entries(mentions, "words", "word"), "word")
     return by_token.where((F.col("n") >= min_support) & ~F.col("word").rlike(text.MARK_PATTERN))
+
+
+def _in_lots(comments: DataFrame) -> tuple[DataFrame, int]:
+    """Deal comments into one partition per ``lot`` of text; also return the number of lots."""
+    cores = comments.sparkSession.sparkContext.defaultParallelism
+    size = comments.agg(F.sum(F.octet_length("body"))).first()[0] or 1
+    tasks = cores * ceil(size / _TEXT_BYTES_PER_TASK / cores)
+    lot = F.pmod(F.xxhash64("id", "body"), F.lit(tasks)).cast("int")
+    return comments.withColumn("lot", lot).repartitionById(tasks, "lot"), tasks

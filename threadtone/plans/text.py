@@ -120,7 +120,7 @@ SELECT id, array_to_string(entries, ' ') AS terms, len(entries) AS n_terms FROM
 
 def corpus_ngram_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The unigrams, bigrams and trigrams found in at least ten comment rows, with their counts."""
-    return ngrams.ngram_counts(Archive(spark, folder).comments)
+    return ngrams.ngram_counts(Archive(spark, folder).comment_scan)
 
 
 CORPUS_NGRAM_COUNTS_SQL = f"""
@@ -137,7 +137,7 @@ FROM entries GROUP BY ALL HAVING doc_freq >= 10
 
 def trending_ngrams_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty words and phrases that rose most each month, to explain moves in sentiment."""
-    return ngrams.trending_ngrams(Archive(spark, folder).comments)
+    return ngrams.trending_ngrams(Archive(spark, folder).comment_scan)
 
 
 TRENDING_NGRAMS_BY_MONTH_SQL = f"""
