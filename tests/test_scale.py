@@ -186,6 +186,16 @@ def test_the_overall_report_shuffles_each_side_once(spark, odd_folder, plan_of):
     assert plan.count("Exchange hashpartitioning(link_id") == 2
 
 
+def test_words_used_once_in_a_story_are_counted_but_not_joined_to_it(spark, plan_of):
+    rows = [(f"s{n}", word, 1) for n in range(20) for word in ("so", "it")]
+    rows += [("s0", "ferry", 10), ("s1", "pier", 9), (None, "pier", 5)]
+    uses = materialize_table(spark.createDataFrame(rows, ["link_id", "term", "uses"]))
+    topical = _topical_words(uses, TopicSettings())
+    assert "GreaterThan(uses,1)" in plan_of(topical)
+    assert_rows(topical, [("ferry",)])
+    assert_rows(_topical_words(uses, TopicSettings(min_clumping=0)), [("ferry",), ("it",), ("so",)])
+
+
 def test_sketch_lists_never_enter_a_window(spark, odd_folder, plan_of):
     plan = plan_of(estimates.approx_frequent_ngrams(spark, odd_folder))
     assert plan.index("Window") < plan.index("HashAggregate") < plan.index("commonest")

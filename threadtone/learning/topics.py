@@ -61,7 +61,8 @@ def story_topics(facts: DataFrame, settings: TopicSettings = DEFAULT_TOPICS) ->
     topical word are left out.
     """
     uses = materialize_table(_word_uses(facts))
-    topical = _topical_words(uses, settings)
+    # Once stored, the few topical words have a known size, and spare the uses a shuffle.
+    topical = materialize_table(_topical_words(uses, settings))
     uses = materialize_table(skew_safe_join(uses, topical, "term", "left_semi"))
     if uses.isEmpty():
         return small_table(facts.sparkSession, [], "link_id string, topic int, top_words string")
@@ -102,16 +103,27 @@ def _word_uses(facts: DataFrame) -> DataFrame:
 
 
 def _topical_words(uses: DataFrame, settings: TopicSettings) -> DataFrame:
-    """All words that clump in stories, by the Potthoff-Whittinghill statistic."""
-    sizes = uses.groupBy("link_id").agg(F.sum("uses").alias("size"))
-    all_uses = uses.agg(F.sum("uses")).first()[0] or 0
-    statistics = (
-        skew_safe_join(uses, sizes, "link_id")
+    """All words that clump in stories, by the Potthoff-Whittinghill statistic.
+
+    Most words are used once in a story and meet no other use there, so they stay out of the join.
+    """
+    sizes = materialize_table(uses.groupBy("link_id").agg(F.sum("uses").alias("size")))
+    all_uses = sizes.agg(F.sum("size")).first()[0] or 0
+    meetings = (
+        skew_safe_join(uses.where(F.col("uses") > 1), sizes, "link_id")
+        .groupBy("term")
+        .agg(F.expr("sum(uses / size * (uses - 1)) AS meetings"))
+    )
+    return (
+        uses.where(F.col("link_id").isNotNull())
         .groupBy("term")
-        .agg(F.sum("uses").alias("doc_freq"), F.expr("sum(uses / size * (uses - 1)) AS meetings"))
+        .agg(F.sum("uses").alias("doc_freq"))
+        .where(F.col("doc_freq") >= settings.min_support)
+        .join(meetings, "term", "left")
+        .fillna(0.0, ["meetings"])
         .where(F.col("meetings") * all_uses >= settings.min_clumping * F.pow("doc_freq", 2))
+        .select("term")
     )
-    return statistics.where(F.col("doc_freq") >= settings.min_support).select("term")
 
 
 def _story_vectors(uses: DataFrame, slots: int) -> DataFrame:
