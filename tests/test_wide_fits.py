@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from tests.checks import working_tables
+from tests.checks import assert_rows, working_tables
 from tests.forum import comments_frame, labels_frame, learnable_forum
 from threadtone.jobs import training
 from threadtone.learning import fitting, validation, wide
@@ -114,12 +114,12 @@ def test_the_weights_of_all_quarters_of_a_backtest_add_up(forum, monkeypatch):
     dated = F.expr("int(substr(id, 2)) div 20 * 8000000")
     examples = materialize(fitting.prepare_examples(*forum).withColumn("created_utc", dated))
     one_quarter = 2 * fitting.fit_vocabulary(examples).count()
-    sizes = validation.backtest_by_quarter(examples, BRIEF).select("vocab_size").collect()
+    expected = validation.backtest_by_quarter(examples, BRIEF).collect()
     routed = []
     monkeypatch.setattr(fitting, "MAX_DRIVER_WEIGHTS", one_quarter)
     monkeypatch.setattr(fitting, "fit_wide", lambda *a: routed.append(a[1]) or wide.fit_wide(*a))
-    assert validation.backtest_by_quarter(examples, BRIEF).where("auc > 0.5").count() == 4
-    assert max(sizes)[0] in routed
+    assert_rows(validation.backtest_by_quarter(examples, BRIEF), expected)
+    assert len(expected) == 4 and max(row.vocab_size for row in expected) in routed
 
 
 def test_held_out_probabilities_are_fitted_on_the_executors(forum, monkeypatch):
