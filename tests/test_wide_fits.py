@@ -51,6 +51,13 @@ def assert_same_without_mllib(monkeypatch, run):
         assert tuple(got) == pytest.approx(tuple(wanted), abs=1e-6)
 
 
+def assert_is_mllibs_refit(search, features):
+    wanted = LabeledSet.of(features, "pos").fit(search.penalty, BRIEF.max_iterations)
+    got = search.classifier
+    assert abs(got.coefficients.toArray() - wanted.coefficients.toArray()).max() < 1e-6
+    assert got.intercept == pytest.approx(wanted.intercept, abs=1e-6)
+
+
 @pytest.mark.parametrize(("penalties", "max_iterations"), [((0.01, 10.0), 5), ((3.0, 3.0), 200)])
 def test_many_features_get_mllibs_weights_without_its_optimiser_on_the_driver(
     spark, features, monkeypatch, penalties, max_iterations
@@ -125,3 +132,10 @@ def test_the_weights_of_all_quarters_of_a_backtest_add_up(forum, monkeypatch):
 def test_held_out_probabilities_are_fitted_on_the_executors(forum, monkeypatch):
     examples = materialize(fitting.prepare_examples(*forum))
     assert_same_without_mllib(monkeypatch, lambda: validation.predict_out_of_fold(examples, BRIEF))
+
+
+def test_the_refit_after_a_large_search_stays_on_the_executors(features, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.delattr(fitting, "LogisticRegression")
+        search = validation.search_penalty(features, "pos", BRIEF)
+    assert_is_mllibs_refit(search, features)
