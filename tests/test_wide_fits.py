@@ -4,6 +4,8 @@ from contextlib import ExitStack
 from math import exp
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
@@ -139,3 +141,13 @@ def test_the_refit_after_a_large_search_stays_on_the_executors(features, monkeyp
         patch.delattr(fitting, "LogisticRegression")
         search = validation.search_penalty(features, "pos", BRIEF)
     assert_is_mllibs_refit(search, features)
+
+
+def test_the_state_of_a_fit_travels_one_vector_at_a_time():
+    objectives, state = [wide.Objective(10, 5, 9.0, 1.0)], []
+    for sums in (np.ones(2 * (SIZE + 1)), np.full(SIZE + 2, 0.5)):
+        rows = [{"fit": 0, "sums": sums.tobytes(), "part": None, "state": None}, *reversed(state)]
+        stepped = wide._step(iter([pa.RecordBatch.from_pylist(rows)]), objectives, 5)
+        state = pa.Table.from_batches(stepped).to_pylist()
+        assert max(len(row["state"]) for row in state) == 8 * (SIZE + 1)
+        assert [len(row["weights"]) for row in state if row["weights"]] == [8 * (SIZE + 1)]
