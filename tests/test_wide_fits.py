@@ -10,7 +10,7 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from tests.checks import assert_rows, working_tables
+from tests.checks import assert_rows, session_settings, working_tables
 from tests.forum import comments_frame, labels_frame, learnable_forum
 from threadtone.jobs import training
 from threadtone.learning import fitting, validation, wide
@@ -151,3 +151,18 @@ def test_the_state_of_a_fit_travels_one_vector_at_a_time():
         state = pa.Table.from_batches(stepped).to_pylist()
         assert max(len(row["state"]) for row in state) == 8 * (SIZE + 1)
         assert [len(row["weights"]) for row in state if row["weights"]] == [8 * (SIZE + 1)]
+
+
+def test_more_splits_of_examples_do_not_mean_more_gradients(spark, features, monkeypatch):
+    gradients, sum_blocks = spark.sparkContext.accumulator(0), wide._sum_blocks
+
+    def counted(batches):
+        for sums in sum_blocks(batches):
+            gradients.add(len(sums))
+            yield sums
+
+    monkeypatch.setattr(wide, "_sum_blocks", counted)
+    regression = LabeledSet.of(features, "pos").regression(1.0)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        wide.fit_wide(features.repartition(12), SIZE, [regression], 0)
+    assert gradients.value == 2 * spark.sparkContext.defaultParallelism
