@@ -3,13 +3,14 @@
 from collections import Counter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.checks import assert_matches_sql
 from tests.forum import comment, comments_frame, write_archive
-from threadtone.functions.term_index import TermIndex, _lots
+from threadtone.functions.term_index import TermIndex, _Lookup, _lots
 from threadtone.functions.text import TextOptions
 from threadtone.operators.text import sanitize, with_clean_text, with_terms
 from threadtone.plans import text as plans
@@ -140,3 +141,19 @@ def test_lots_keep_every_text_whole_and_in_order(batches):
     assert sum(lots, []) == sum(batches, []) and all(lots)
     sizes = [[len((text or "").encode()) + 8 for text in lot] for lot in lots]
     assert all(sum(own[:-1]) < 40 for own in sizes) and all(sum(own) >= 40 for own in sizes[:-1])
+
+
+@pytest.mark.parametrize("options", [TextOptions()])
+def test_a_lot_is_looked_up_among_its_own_terms_only(spark, monkeypatch, options):
+    terms = pa.chunked_array([[f"w{n}" for n in range(1 << 18)]])
+    lookup = _Lookup(*TermIndex(spark, terms, options)._shared.value)
+    hashed, index_in = [], pc.index_in
+
+    def counted(entries, value_set):
+        hashed.append(len(value_set))
+        return index_in(entries, value_set=value_set)
+
+    monkeypatch.setattr(pc, "index_in", counted)
+    rows, positions = lookup.known_entries(pa.array(["w7 other", None, "w200000"]))
+    assert set(zip(rows, positions)) == {(0, 7), (2, 200_000)}
+    assert max(hashed) < 10
