@@ -166,3 +166,19 @@ def test_more_splits_of_examples_do_not_mean_more_gradients(spark, features, mon
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
         wide.fit_wide(features.repartition(12), SIZE, [regression], 0)
     assert gradients.value == 2 * spark.sparkContext.defaultParallelism
+
+
+def test_a_task_reads_the_weights_once_for_all_its_blocks(spark, features, monkeypatch):
+    repeats, sum_blocks = spark.sparkContext.accumulator(0), wide._sum_blocks
+
+    def counted(batches):
+        batches = list(batches)
+        repeats.add(sum(len(batch) - batch["fits"].null_count for batch in batches) - 1)
+        return sum_blocks(batches)
+
+    monkeypatch.setattr(wide, "_sum_blocks", counted)
+    labeled = LabeledSet.of(features, "pos")
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
+        (got,) = wide.fit_wide(features, SIZE, [labeled.regression(1.0)], 1)
+    assert repeats.value == 0
+    assert abs(got.coefficients.toArray() - labeled.fit(1.0, 1).coefficients.toArray()).max() < 1e-6
