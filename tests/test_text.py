@@ -157,3 +157,12 @@ def test_a_lot_is_looked_up_among_its_own_terms_only(spark, monkeypatch, options
     rows, positions = lookup.known_entries(pa.array(["w7 other", None, "w200000"]))
     assert set(zip(rows, positions)) == {(0, 7), (2, 200_000)}
     assert max(hashed) < 10
+
+
+def test_terms_that_differ_only_in_the_middle_are_told_apart(spark):
+    known, other, unknown = (f"{'a' * 9}{middle}{'z' * 9}" for middle in "123")
+    index = TermIndex(spark, pa.chunked_array([["b", known, other]]), TextOptions(("unigrams",)))
+    assert list(_Lookup(*index._shared.value).candidates(pa.array([unknown]))) == [1, 2]
+    texts = spark.createDataFrame([(f"{known} {unknown}",), (unknown,), ("",)], "text string")
+    sizes = texts.select(index.sizes("text")).collect()
+    assert [tuple(size) for (size,) in sizes] == [(2, 1), (1, 0), (0, 0)]
