@@ -122,6 +122,13 @@ def test_more_text_is_counted_in_more_tasks_on_both_sides_of_the_shuffle(
     assert_rows(result, expected)
 
 
+@pytest.mark.parametrize("megabytes", [40, 400])
+def test_a_task_counts_a_few_megabytes_of_text_at_any_size(spark, megabytes):
+    comments = spark.range(megabytes * 1_000).selectExpr("id", "repeat('a ', 500) AS body")
+    _, tasks = ngrams._in_lots(comments)
+    assert 3 < megabytes / tasks < 4.2
+
+
 def test_json_is_parsed_once(spark, odd_folder, plan_of):
     records = accepted(parse_json_lines(Archive(spark, odd_folder).comment_lines, schemas.COMMENTS))
     assert plan_of(records).count("from_json(") == 1

@@ -25,8 +25,9 @@ from threadtone.operators.text import (
 # The fewest comments that must hold a word or phrase for it to be reported or learned.
 MIN_SUPPORT = 10
 
-# How much text one task counts the grams of. Their counts take some fifty times the memory.
-_TEXT_BYTES_PER_TASK = 16 << 20
+# How much text one task counts the grams of. Their counts take some fifty times the memory, which
+# every core of an executor needs at the same time.
+_TEXT_BYTES_PER_TASK = 4 << 20
 
 
 def ngram_counts(comments: DataFrame, min_support: int = MIN_SUPPORT) -> DataFrame:
