@@ -143,7 +143,9 @@ def test_lots_keep_every_text_whole_and_in_order(batches):
     assert all(sum(own[:-1]) < 40 for own in sizes) and all(sum(own) >= 40 for own in sizes[:-1])
 
 
-@pytest.mark.parametrize("options", [TextOptions()])
+@pytest.mark.parametrize(
+    "options", [TextOptions(), TextOptions(("unigrams",)), TextOptions(("unigrams", "bigrams"))]
+)
 def test_a_lot_is_looked_up_among_its_own_terms_only(spark, monkeypatch, options):
     terms = pa.chunked_array([[f"w{n}" for n in range(1 << 18)]])
     lookup = _Lookup(*TermIndex(spark, terms, options)._shared.value)
