@@ -168,3 +168,13 @@ def test_terms_that_differ_only_in_the_middle_are_told_apart(spark):
     texts = spark.createDataFrame([(f"{known} {unknown}",), (unknown,), ("",)], "text string")
     sizes = texts.select(index.sizes("text")).collect()
     assert [tuple(size) for (size,) in sizes] == [(2, 1), (1, 0), (0, 0)]
+
+
+@pytest.mark.parametrize("terms", [[], [""], ["é", "so_it"]])
+def test_empty_vocabularies_and_empty_lots_have_no_candidates(spark, terms):
+    index = TermIndex(spark, pa.chunked_array([terms], pa.string()), TextOptions())
+    lookup = _Lookup(*index._shared.value)
+    assert not len(lookup.candidates(pa.array([], pa.string())))
+    for texts in ([None], ["", " "], ["other words"]):
+        rows, positions = lookup.known_entries(pa.array(texts, pa.string()))
+        assert len(rows) == len(positions) == 0
