@@ -1,6 +1,7 @@
 """Fits over many features, checked against MLlib's."""
 
 from contextlib import ExitStack
+from dataclasses import replace
 from math import exp
 from random import Random
 
@@ -182,3 +183,12 @@ def test_a_task_reads_the_weights_once_for_all_its_blocks(spark, features, monke
         (got,) = wide.fit_wide(features, SIZE, [labeled.regression(1.0)], 1)
     assert repeats.value == 0
     assert abs(got.coefficients.toArray() - labeled.fit(1.0, 1).coefficients.toArray()).max() < 1e-6
+
+
+def test_the_refit_of_a_lone_penalty_shares_the_passes_of_its_folds(features, monkeypatch):
+    groups = []
+    monkeypatch.setattr(fitting, "fit_wide", lambda *a: groups.append(a[2]) or wide.fit_wide(*a))
+    search = validation.search_penalty(features, "pos", replace(BRIEF, penalties=(10.0,)))
+    assert [len(group) for group in groups] == [BRIEF.folds + 1]
+    assert len(search.fold_aucs[10.0]) == BRIEF.folds
+    assert_is_mllibs_refit(search, features)
