@@ -1,5 +1,6 @@
 """Fits over many features, checked against MLlib's."""
 
+import tracemalloc
 from contextlib import ExitStack
 from dataclasses import replace
 from math import exp
@@ -8,6 +9,7 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
@@ -39,6 +41,16 @@ def features(spark):
     return materialize(spark.createDataFrame(rows, columns).coalesce(2))
 
 
+@pytest.fixture(scope="module")
+def long_examples(spark):
+    """One partition of 2,000 examples with 1,000 entries each: 24 MB on their way to Python."""
+    rows = spark.range(2_000, numPartitions=1).selectExpr(
+        "id", "1 AS n", "int(id % 4 = 3 OR id % 7 = 0) AS n_pos"
+    )
+    values = F.expr("array_repeat(double(id % 4 + 1), 1000)")
+    return materialize(rows.withColumn("features", array_to_vector(values)))
+
+
 @pytest.fixture(scope="module")
 def forum(spark):
     comments, labels = learnable_forum(60)
@@ -192,3 +204,25 @@ def test_the_refit_of_a_lone_penalty_shares_the_passes_of_its_folds(features, mo
     assert [len(group) for group in groups] == [BRIEF.folds + 1]
     assert len(search.fold_aucs[10.0]) == BRIEF.folds
     assert_is_mllibs_refit(search, features)
+
+
+def test_a_pass_unpacks_few_examples_at_a_time(spark, long_examples, monkeypatch):
+    peaks, sum_blocks = spark.sparkContext.accumulator(0), wide._sum_blocks
+    tasks = spark.sparkContext.accumulator(0)
+
+    def traced(batches):
+        tracemalloc.start()
+        sums = list(sum_blocks(batches))
+        if sums:
+            peaks.add(tracemalloc.get_traced_memory()[1])
+            tasks.add(1)
+        tracemalloc.stop()
+        return iter(sums)
+
+    monkeypatch.setattr(wide, "_sum_blocks", traced)
+    labeled = LabeledSet.of(long_examples, "pos")
+    (got,) = wide.fit_wide(long_examples, 1_000, [labeled.regression(100.0)], 1)
+    assert peaks.value / tasks.value < 16 << 20
+    wanted = labeled.fit(100.0, 1)
+    assert got.coefficients.toArray() == pytest.approx(wanted.coefficients.toArray())
+    assert got.intercept == pytest.approx(wanted.intercept)
