@@ -5,6 +5,7 @@ from contextlib import ExitStack
 from dataclasses import replace
 from math import exp
 from random import Random
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -226,3 +227,18 @@ def test_a_pass_unpacks_few_examples_at_a_time(spark, long_examples, monkeypatch
     wanted = labeled.fit(100.0, 1)
     assert got.coefficients.toArray() == pytest.approx(wanted.coefficients.toArray())
     assert got.intercept == pytest.approx(wanted.intercept)
+
+
+def test_held_out_examples_are_scored_a_few_at_a_time(spark, long_examples):
+    entries, excess = (spark.sparkContext.accumulator(0) for _ in range(2))
+
+    class UnitWeights:
+        def __getitem__(self, positions):
+            entries.add(len(positions))
+            excess.add(max(len(positions) - 100_000, 0))
+            return np.ones(len(positions))
+
+    classifier = wide.WideClassifier(SimpleNamespace(toArray=UnitWeights), 0.0)
+    labeled = LabeledSet.of(long_examples.withColumn("margin", F.expr("double(id % 4)")), "pos")
+    assert labeled.auc(classifier) == pytest.approx(labeled.auc_of("margin"))
+    assert (entries.value, excess.value) == (2_000_000, 0)

@@ -24,7 +24,7 @@ from threadtone.model import DEFAULT_THRESHOLDS, SentimentModel
 from threadtone.operators.labels import labeled_examples
 from threadtone.operators.ngrams import MIN_SUPPORT
 from threadtone.operators.text import with_clean_text
-from threadtone.runtime import map_concurrently, materialize, small_table
+from threadtone.runtime import map_concurrently, materialize, small_batches, small_table
 from threadtone.sources.schemas import TERM_WEIGHTS
 
 # A fitted regression, or None where the training rows lacked one of the two classes.
@@ -157,7 +157,8 @@ class LabeledSet:
         """The classifier's exact area under the ROC curve on these rows."""
         if classifier is None:
             return None
-        return replace(self, rows=classifier.transform(self.rows)).auc_of("rawPrediction")
+        with small_batches(self.rows.sparkSession):
+            return replace(self, rows=classifier.transform(self.rows)).auc_of("rawPrediction")
 
     def auc_of(self, margin: str) -> float | None:
         """The exact ROC area of a column, ties counting half; None if a class is absent."""
